@@ -1,0 +1,37 @@
+"""Feature vectors that any row can be turned into, whatever is null in it or was never seen."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from policylake.functions.text import code
+
+# Only the commonest categories get a feature, which bounds the model's size on any data. A row
+# with a rarer or unseen one is scored like an average row in that respect.
+MOST_CATEGORIES = 1_000
+FEWEST_ROWS_PER_CATEGORY = 5
+
+
+class Encoder:
+    """One-hot encodes ``categories``, learned from training rows, next to non-null ``numbers``."""
+
+    def __init__(self, training: DataFrame, categories: Sequence[str], numbers: Sequence[str]):
+        self._tokens = F.array(*(F.concat_ws("=", F.lit(name), code(name)) for name in categories))
+        self._one_hot = CountVectorizer(
+            inputCol="_tokens",
+            outputCol="_one_hot",
+            vocabSize=MOST_CATEGORIES,
+            minDF=FEWEST_ROWS_PER_CATEGORY,
+        ).fit(training.withColumn("_tokens", self._tokens))
+        self._numbers = list(numbers)
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``features``."""
+        encoded = self._one_hot.transform(rows.withColumn("_tokens", self._tokens))
+        inputs = self._numbers + (["_one_hot"] if self._one_hot.vocabulary else [])
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
+        return assembled.drop("_tokens", "_one_hot")

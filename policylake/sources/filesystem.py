@@ -1,0 +1,47 @@
+"""The few file operations that Spark's reader and writer do not offer."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``. Nothing here deletes or overwrites."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        if not self.exists(path):
+            self._system.mkdirs(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that must still be free."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not move {source} to {target}.")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file with a short text, to be read by ``read_text``."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.writeUTF(text)
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readUTF()
+        finally:
+            stream.close()
