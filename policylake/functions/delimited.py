@@ -2,43 +2,39 @@
 
 Spark's CSV reader binds all files to one column order and silently repairs short, long and
 unclosed records. Deliveries need the opposite: each file has its own header, and a damaged line
-must be reported. So lines are read as text and split here.
+must be reported. So lines are read as text and split here. These functions take and return SQL
+expression text, which keeps a projection of many fields short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The spellings of a missing value, quoted or not.
 NULL_TOKENS = ("", "NULL", "null")
 
 # Quantifiers are possessive, so that matching takes linear time and no stack on long lines.
 _PADDING = r"[ \t]*+"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'{_PADDING}(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_EACH_FIELD = rf"\G({_FIELD}),"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+{_PADDING}"{_INSIDE_QUOTES}\z'
+_QUOTED = r'"(?:[^"]++|"")*+"?'
+_WORDS = rf"(?:{_PADDING}[^, \t]++)*+"
+_EACH_FIELD = rf"\G(?!\z){_PADDING}((?:{_QUOTED})?+{_WORDS}){_PADDING},?"
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line as written, with their quotes and padding."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_EACH_FIELD))
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+def fields_sql(line: str) -> str:
+    """The fields of a line, without the spaces and tabs around them but still with their quotes."""
+    return f"regexp_extract_all({line} || ',', r'{_EACH_FIELD}')"
 
 
-def has_unclosed_quote(line: Column) -> Column:
-    """Whether a field opens a double quote that the line never closes."""
-    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+def is_unclosed_sql(fields: str) -> str:
+    """Whether the last field never closes its quote, and so swallowed the comma put behind it."""
+    return f"endswith(element_at({fields}, -1), ',')"
 
 
-def field_text(field: Column) -> Column:
-    """A field without the spaces, tabs and quotes around it, and with inner quotes undoubled."""
-    bare = F.btrim(field, F.lit(" \t"))
-    inner = F.replace(bare.substr(F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
-    return F.when(bare.startswith('"') & bare.endswith('"'), inner).otherwise(bare)
+def unquoted_sql(field: str) -> str:
+    """A field without the quotes around it, and with its inner quotes undoubled."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"') AND endswith({field}, '"'), {inner}, {field})"""
 
 
-def unless_null_token(text: Column) -> Column:
+def value_sql(field: str) -> str:
     """The text of a field, or null if it spells a missing value."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    spellings = ", ".join(f"""'{token}', '"{token}"'""" for token in NULL_TOKENS)
+    return f"if({field} IN ({spellings}), NULL, {unquoted_sql(field)})"

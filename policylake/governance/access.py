@@ -79,3 +79,10 @@ def visible_claims(star: Star, region_map: DataFrame, principal: Principal) -> D
         return star.fact_claim
     policies = visible_policies(star, region_map, principal).select("policy_number")
     return lookup(star.fact_claim, policies, ["policy_number"], "left_semi")
+
+
+def publish_secure_views(star: Star, region_map: DataFrame, principal: Principal) -> None:
+    """Give a user's SQL session the policies, claims and customers as that user may see them."""
+    visible_policies(star, region_map, principal).createOrReplaceTempView("secure_fact_policy")
+    visible_claims(star, region_map, principal).createOrReplaceTempView("secure_fact_claim")
+    masked(star.dim_customer, principal).createOrReplaceTempView("secure_dim_customer")

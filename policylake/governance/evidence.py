@@ -19,7 +19,7 @@ from policylake.operators.joins import lookup
 from policylake.plans.star import Star
 from policylake.reports.kpis import is_invalid_fact, sums, with_region
 from policylake.reports.premiums import with_claim_totals
-from policylake.session import checkpoint
+from policylake.session import materialize
 
 _VISIBLE = ("visible_regions", "visible_policies", "visible_claims")
 
@@ -44,7 +44,7 @@ def visible_rows_per_user(star: Star, user_roles: DataFrame, region_map: DataFra
 
     The facts are counted per region once, and only those counts meet the users.
     """
-    regions = checkpoint(
+    regions = materialize(
         with_region(star, with_claim_totals(star, star.fact_policy))
         .groupBy("agency_region")
         .agg(F.count("*").alias("visible_policies"), F.sum("claim_count").alias("visible_claims"))

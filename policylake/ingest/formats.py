@@ -6,13 +6,13 @@ line_text, the ``reason`` why it cannot be landed (null if it can), and the raw
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.functions import delimited
+from policylake.functions.delimited import fields_sql, is_unclosed_sql, unquoted_sql, value_sql
 from policylake.functions.text import is_blank
 from policylake.operators.joins import lookup
-from policylake.operators.projection import with_json_document
+from policylake.operators.projection import with_columns_once, with_json_document
 from policylake.schemas import POLICY_FIELDS
 from policylake.sources.deliveries import Delivery
 
@@ -32,46 +32,51 @@ def policy_records(delivery: Delivery) -> DataFrame:
     Missing columns are null, unknown ones are ignored, and of a repeated name the first counts.
     All header layouts are read in the same pass.
     """
-    expected = F.lit(list(POLICY_FIELDS))
+    positions = F.transform(_expected(), lambda name: F.array_position("names", name).cast("int"))
     layouts = _header_names(delivery).select(
-        "source",
-        F.size("names").alias("width"),
-        F.transform(expected, lambda name: F.array_position("names", name).cast("int")).alias("at"),
+        "source", F.size("names").alias("width"), positions.alias("positions")
     )
-    line = F.col("line_text")
     reason = (
         F.when(F.isnull("width"), "NO_HEADER")
-        .when(delimited.has_unclosed_quote(line), "UNCLOSED_QUOTE")
+        .when(F.expr(is_unclosed_sql("fields")), "UNCLOSED_QUOTE")
         .when(F.size("fields") != F.col("width"), "FIELD_COUNT")
     )
-    texts = F.transform("at", lambda position: delimited.field_text(F.get("fields", position - 1)))
-    values = [f"_values[{i}] AS {name}" for i, name in enumerate(POLICY_FIELDS)]
+    lines = lookup(delivery.lines.where(_is_data()), layouts, ["source"])
+    # One loop over the fields: spelled out 22 times, the generated code is too large to be compiled.
+    bound = "transform(positions, position -> get(fields, position - 1))"
+    values = F.expr(f"transform({bound}, field -> {value_sql('field')})")
     return (
-        lookup(_data_lines(delivery), layouts, ["source"])
-        .withColumn("fields", delimited.split_fields(line))
-        .withColumns({"reason": reason, "_values": F.transform(texts, delimited.unless_null_token)})
-        .selectExpr(*LINE, "reason", *values)
+        with_columns_once(lines, {"fields": F.expr(fields_sql("line_text"))})
+        .withColumns({"reason": reason, "texts": values})
+        .selectExpr(*LINE, "reason", *(f"texts[{i}] AS {f}" for i, f in enumerate(POLICY_FIELDS)))
     )
 
 
 def header_drift(delivery: Delivery) -> DataFrame:
     """Per policy file or part of one: the fields that its header lacks, and its unknown names."""
-    is_data = ~F.col("is_first") & ~is_blank("line_text")
-    files = delivery.lines.groupBy("source", "file_name").agg(F.count_if(is_data).alias("data_lines"))
-    expected = F.lit(list(POLICY_FIELDS))
+    data_lines = F.count_if(_is_data()).alias("data_lines")
+    files = delivery.lines.groupBy("source", "file_name").agg(data_lines)
     found = F.array_remove(F.coalesce("names", F.array()), "")
-    differences = {
-        "missing_columns": F.array_except(expected, found),
-        "extra_columns": F.array_except(found, expected),
-    }
-    listed = [F.array_join(F.sort_array(names), ",").alias(n) for n, names in differences.items()]
-    return lookup(files, _header_names(delivery), ["source"]).select("file_name", *listed, "data_lines")
+
+    def listed(names: Column) -> Column:
+        return F.array_join(F.sort_array(names), ",")
+
+    return lookup(files, _header_names(delivery), ["source"]).select(
+        "file_name",
+        listed(F.array_except(_expected(), found)).alias("missing_columns"),
+        listed(F.array_except(found, _expected())).alias("extra_columns"),
+        "data_lines",
+    )
+
+
+def _expected() -> Column:
+    return F.split(F.lit(",".join(POLICY_FIELDS)), ",")
 
 
 def _header_names(delivery: Delivery) -> DataFrame:
-    names = F.transform(delimited.split_fields(F.lower("line_text")), delimited.field_text)
-    return delivery.first_lines.where(~is_blank("line_text")).select("source", names.alias("names"))
+    names = f"transform({fields_sql('lower(line_text)')}, name -> {unquoted_sql('name')}) AS names"
+    return delivery.first_lines.where(~is_blank("line_text")).selectExpr("source", names)
 
 
-def _data_lines(delivery: Delivery) -> DataFrame:
-    return delivery.lines.where(~F.col("is_first") & ~is_blank("line_text"))
+def _is_data() -> Column:
+    return ~F.col("is_first") & ~is_blank("line_text")

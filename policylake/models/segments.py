@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.session import cached, checkpoint, run_together
+from policylake.session import cached, materialize, run_together
 
 FIGURES = ("policy_count", "premium", "claim_count", "incurred")
 
@@ -31,7 +31,7 @@ def with_segments(customers: DataFrame, segments: int = 5, starts: int = 3) -> D
     Logarithms keep a few very large accounts from claiming the segments for themselves. K-means
     finds a local optimum, so several starts run side by side and the tightest result is kept.
     """
-    customers = checkpoint(customers)
+    customers = materialize(customers)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FIGURES]
     spreads = customers.agg(*map(F.stddev_pop, logs)).first()
     # Shifting the points moves no distance, so they are only scaled.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
-from policylake.session import checkpoint
+from policylake.session import materialize
 
 SMALL_TABLE_CELLS = 100_000
 MAX_SWEEPS = 200_000
@@ -28,7 +28,7 @@ def with_balanced_rate(
     columns are rescaled in turn until no rate moves by more than ``tolerance``. A table counted to
     be small is solved in memory, where a sweep takes microseconds; a larger one stays in Spark.
     """
-    cells = checkpoint(cells)
+    cells = materialize(cells)
     fit = _fit_in_memory if cells.count() <= small_table_cells else _fit_in_spark
     return fit(cells, [row, column], weight, total, tolerance)
 
@@ -60,7 +60,7 @@ def _fit_in_spark(
         for axis in axes:
             cells = lookup(cells, cells.groupBy(axis).agg(shortfall), [axis])
             cells = cells.withColumn("rate", rate * F.col("_shortfall")).drop("_shortfall")
-        cells = checkpoint(cells)
+        cells = materialize(cells)
         if cells.where(F.abs(rate / F.col("_before") - 1) > tolerance).isEmpty():
             return cells.drop("_before")
     raise ArithmeticError(f"The table is not balanced after {MAX_SWEEPS} sweeps.")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
-from policylake.session import checkpoint
+from policylake.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,17 +16,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes disappear. The graph shrinks by a constant share per pass, so even a long chain needs
     only logarithmically many, and finished components cost nothing further.
     """
-    edges = checkpoint(_both_ways(links.toDF("node", "other")))
+    edges = materialize(_both_ways(links.toDF("node", "other")))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_least_neighbours(edges, seed=len(merges))))
-        edges = checkpoint(_contracted(edges, merges[-1]))
+        merges.append(materialize(_least_neighbours(edges, seed=len(merges))))
+        edges = materialize(_contracted(edges, merges[-1]))
 
     roots = merges.pop()
     for earlier in reversed(merges):
         later = lookup(earlier, roots.toDF("into", "root"), ["into"])
         roots = later.select("node", F.coalesce("root", "into").alias("into"))
-    roots = checkpoint(roots)
+    roots = materialize(roots)
     sets = roots.groupBy("into").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
     return lookup(roots, sets, ["into"]).drop("into")
 

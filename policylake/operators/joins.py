@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.session import checkpoint
+from policylake.filesystem import FileSystem
+from policylake.session import materialize, scratch_folder
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Measured as compressed Parquet; in memory the same rows take some ten times as much.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
 def lookup(
@@ -39,9 +41,10 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     Spark guesses a summary's size from that of its input, and so shuffles the large side of the
     join before it learns better. A summary beyond the limit is left to such a shuffled join.
     """
-    stored = checkpoint(table)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= limit_bytes else stored
+    folder = scratch_folder(table.sparkSession, "summary")
+    stored = materialize(table, folder)
+    is_small = FileSystem(table.sparkSession, folder).size(folder) <= limit_bytes
+    return F.broadcast(stored) if is_small else stored
 
 
 def having_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,18 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFram
     return lookup(target, source.select(*key), key, "left_anti").unionByName(source)
 
 
+def upsert_in_turn(target: DataFrame, sources: DataFrame, key: Sequence[str], turn: str) -> DataFrame:
+    """The result of many upserts, given as one frame with their positive ``turn`` numbers.
+
+    A row survives unless a later turn has its key. That is one join against keys alone, however
+    many upserts there are, so the wide rows are not shuffled while those keys are few.
+    """
+    everything = target.withColumn(turn, F.lit(0)).unionByName(sources)
+    rewrites = sources.select(*key, F.col(turn).alias("_rewritten_in"))
+    is_later = F.col("_rewritten_in") > F.col(turn)
+    return lookup(everything, rewrites, key, "left_anti", where=is_later).drop(turn)
+
+
 def update_matched(
     target: DataFrame, source: DataFrame, key: str, keep_unmatched: bool = True
 ) -> DataFrame:

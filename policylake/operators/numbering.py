@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.session import checkpoint
+from policylake.session import materialize
+
+# ``monotonically_increasing_id`` is the partition's number followed by this many bits of row count.
+_ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataFrame:
@@ -15,26 +19,26 @@ def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataF
 
     A window over all rows would run in one task. Here each range of the order is numbered by its
     own task, and only one row count per range is collected. The ranges come from a sample, so
-    they are checkpointed: a retried task must find the rows that were counted.
+    they are written down: a retried task must find the rows that were counted.
     """
-    ranges = checkpoint(rows.repartitionByRange(order).sortWithinPartitions(order))
-    sizes = dict(ranges.groupBy(F.spark_partition_id()).count().collect())
+    in_ranges = rows.repartitionByRange(order).sortWithinPartitions(order)
+    placed = materialize(in_ranges.withColumn(name, F.monotonically_increasing_id()))
+    range_no = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first_of_range = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
-    # The low 33 bits of this id count the rows of a partition.
-    place_in_range = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    return ranges.withColumn(name, first_of_range[F.spark_partition_id()] + place_in_range)
+    first_of_range = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[range_no]
+    return placed.withColumn(name, first_of_range + F.col(name) % (1 << _ROW_BITS))
 
 
 def new_surrogate_keys(
     existing: DataFrame, seen: DataFrame, natural_key: str, surrogate_key: str
 ) -> DataFrame:
-    """Keys for the natural keys in ``seen`` that ``existing`` lacks, continuing its sequence.
+    """Keys for the distinct natural keys ``seen`` that ``existing`` lacks, continuing its sequence.
 
     They are handed out in order of the natural key, so they depend neither on row order nor on
     partitioning. Gaps among the existing keys are not reused.
     """
     greatest = existing.agg(F.max(surrogate_key)).first()[0]
-    unknown = seen.select(natural_key).distinct().join(existing, natural_key, "left")
-    unknown = unknown.where(F.col(surrogate_key).isNull()).select(natural_key)
+    unknown = seen.select(natural_key).join(existing, natural_key, "left")
+    unknown = unknown.where(F.isnull(surrogate_key)).select(natural_key)
     return number_rows(unknown, natural_key, surrogate_key, start=(greatest or 0) + 1)

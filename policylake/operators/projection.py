@@ -23,15 +23,20 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     )
 
 
-def with_json_document(rows: DataFrame, text: str, name: str = "document") -> DataFrame:
-    """Add a text column's content as a VARIANT: null unless it is exactly one strict JSON value.
+def with_json_document(rows: DataFrame, text: str) -> DataFrame:
+    """Parse a text column into ``document``, to be read by ``json_value``.
 
-    A key repeated within an object makes a text malformed too. Spark's parser stops after the
-    first value and would overlook trailing text. So the text is parsed as the first element of an
-    array, and counts only if the parser finds the text's own hash right behind it.
+    ``document`` is null unless the text is exactly one strict JSON value with no key repeated in
+    an object. Spark's VARIANT parser stops after the first value and would overlook trailing text.
+    So the text is parsed as the first element of an array, and counts only if the parser finds the
+    text's own hash right behind it.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "string") == seal
-    document = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_columns_once(rows.withColumn("_sealed", sealed), {name: document}).drop("_sealed")
+    if_whole = F.when(F.try_variant_get("document", "$[1]", "string") == seal, F.col("document"))
+    return with_columns_once(rows.withColumn("document", sealed), {"document": if_whole})
+
+
+def json_value(path: str = "", as_type: str = "string") -> Column:
+    """The value at a dotted path of ``document``, or all of it; null if missing or JSON null."""
+    return F.try_variant_get("document", f"$[0].{path}" if path else "$[0]", as_type)

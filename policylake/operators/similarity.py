@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
+from policylake.session import materialize
 
 MAX_EDITS = 2
 
@@ -25,57 +26,48 @@ def similar_texts(texts: DataFrame, block: Sequence[str], text: str) -> DataFram
     Pairs come in both orders, with their ``distance``.
     """
     crowded = texts.groupBy(*block).count().where("count > 1").drop("count")
-    value = F.col(text)
-    signatures = F.concat(
-        F.when(F.length(value) <= LONGEST_SHORT_TEXT + MAX_EDITS, _deletions(value)).otherwise(F.array()),
-        F.when(F.length(value) > LONGEST_SHORT_TEXT, _segments(value)).otherwise(F.array()),
-    )
-    signed = lookup(texts.select(*block, text), crowded, block, "inner").withColumn(
-        "_signature", F.explode(F.array_distinct(signatures))
-    )
+    rivals = lookup(texts.select(*block, text), crowded, block, "inner")
+    value, length = F.col(text), F.length(text)
+    short = _deletions(rivals.where(length <= LONGEST_SHORT_TEXT + MAX_EDITS), value)
+    long = _segments(rivals.where(length > LONGEST_SHORT_TEXT), value)
+    signed = short.union(long).withColumn("_signature", F.xxhash64("_signature", *block))
+    signed = signed.repartition("_signature").distinct()
+    # Nearly all signatures belong to one text alone, and are dropped before the join.
+    holders = F.count("*").over(Window.partitionBy("_signature"))
+    shared = materialize(signed.withColumn("_holders", holders).where("_holders > 1"))
+    others = shared.select("_signature", *block, value.alias("other"))
     return (
-        signed.join(signed.withColumnRenamed(text, "other").hint("merge"), ["_signature", *block])
-        .where(value != F.col("other"))
+        lookup(shared, others, ["_signature", *block], "inner", where=value != F.col("other"))
         .select(*block, text, "other", F.levenshtein(text, "other", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _without(text: Column, position: Column) -> Column:
-    return F.overlay(text, F.lit(""), position, 1)
-
-
-def _deletions(text: Column) -> Column:
-    """Hashes of the text with up to two characters deleted. Deleting past its end deletes nothing."""
+def _deletions(rows: DataFrame, text: Column) -> DataFrame:
+    """A row for each way to delete up to two characters. Deleting past the end deletes nothing."""
     past_end = F.length(text) + 1
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), past_end),
-            lambda first: F.transform(
-                F.sequence(first, past_end),
-                lambda second: F.xxhash64(_without(_without(text, first), second)),
-            ),
-        )
+    remainder = F.overlay(F.overlay(text, F.lit(""), "_first", 1), F.lit(""), "_second", 1)
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(1), past_end)))
+        .withColumn("_second", F.explode(F.sequence("_first", past_end)))
+        .select(*rows.columns, F.xxhash64(remainder).alias("_signature"))
     )
 
 
-def _segments(text: Column) -> Column:
-    """Hashes of the places where a third of a similar text could be found.
+def _segments(rows: DataFrame, text: Column) -> DataFrame:
+    """A row for each place where a third of a similar text could be found.
 
     Two edits leave one of a text's three segments intact and move it by at most two characters
     (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
     """
-    leeway = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
-
-    def of_length(length: Column) -> Column:
-        width = F.floor(length / (MAX_EDITS + 1)).cast("int")
-
-        def moved(shift: Column) -> Column:
-            starts = [F.greatest(width * i + shift + 1, F.lit(1)) for i in range(MAX_EDITS + 1)]
-            hashes = [F.xxhash64(length, F.lit(i), text.substr(at, width)) for i, at in enumerate(starts)]
-            return F.array(*hashes)
-
-        return F.flatten(F.transform(leeway, moved))
-
-    return F.flatten(F.transform(leeway, lambda change: of_length(F.length(text) + change)))
+    length = F.length(text)
+    width = F.floor(F.col("_length") / (MAX_EDITS + 1)).cast("int")
+    start = F.greatest(width * F.col("_segment") + F.col("_shift") + 1, F.lit(1))
+    signature = F.xxhash64("_length", "_segment", text.substr(start, width))
+    return (
+        rows.withColumn("_length", F.explode(F.sequence(length - MAX_EDITS, length + MAX_EDITS)))
+        .withColumn("_segment", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
+        .withColumn("_shift", F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))))
+        .select(*rows.columns, signature.alias("_signature"))
+    )

@@ -20,8 +20,8 @@ from policylake.operators.merge import update_matched
 from policylake.operators.numbering import new_surrogate_keys
 from policylake.operators.ranking import latest_per_key
 from policylake.plans import star
-from policylake.session import checkpoint, run_together
-from policylake.sources.filesystem import FileSystem
+from policylake.session import materialize, run_together
+from policylake.filesystem import FileSystem
 from policylake.sources.warehouse import Warehouse
 
 # Holds one empty folder for each validated state that has been loaded into all five tables.
@@ -49,10 +49,12 @@ class StarLoad:
         run_together(self._warehouse.spark, *loads)
 
     def dim_customer(self, policies: DataFrame) -> None:
-        self._merge("dim_customer", policies, star.customer_attributes(policies))
+        customers = policies.select("customer_id").distinct()
+        self._merge("dim_customer", customers, star.customer_attributes(policies))
 
     def dim_agent(self, policies: DataFrame) -> None:
-        self._merge("dim_agent", star.sold_by_agents(policies), star.agent_attributes(policies))
+        agents = star.sold_by_agents(policies).select("agent_id").distinct()
+        self._merge("dim_agent", agents, star.agent_attributes(policies))
 
     def dim_policy(self, policies: DataFrame) -> None:
         self._merge("dim_policy", policies, star.policy_attributes(policies))
@@ -61,22 +63,24 @@ class StarLoad:
         """Needs the three dimensions to be loaded from the same policies."""
         ids = ("policy_number", "customer_id", "agent_id")
         measures = star.policy_measures(policies).select(*ids, *schemas.POLICY_MEASURES)
-        facts = self._with_keys(measures, star.DIMENSIONS, "inner")
+        facts = lookup(measures, self._keys_of("dim_customer"), ["customer_id"], "inner")
+        facts = lookup(facts, self._keys_of("dim_agent"), ["agent_id"], "inner")
+        # No policy number is hot here, and the merge reuses the partitioning of this last join.
+        facts = facts.join(self._keys_of("dim_policy"), "policy_number")
         self._merge("fact_policy", measures, facts.drop("customer_id", "agent_id"))
 
     def fact_claim(self, claims: DataFrame) -> None:
         """A claim whose claimant or policy is in no dimension gets a null key for it."""
         ids = ("claim_id", "policy_number", "customer_id")
         measures = star.claim_measures(claims).select(*ids, *schemas.CLAIM_MEASURES)
-        facts = self._with_keys(measures, ("dim_customer", "dim_policy"), "left")
+        facts = lookup(measures, self._keys_of("dim_customer"), ["customer_id"])
+        facts = lookup(facts, self._keys_of("dim_policy"), ["policy_number"])
         self._merge("fact_claim", measures, facts.drop("customer_id"))
 
-    def _with_keys(self, rows: DataFrame, dimensions: tuple[str, ...], how: str) -> DataFrame:
-        for name in dimensions:
-            dimension = self._warehouse.table(f"curated.{name}").read()
-            surrogate_key, natural_key = dimension.columns[:2]
-            rows = lookup(rows, dimension.select(surrogate_key, natural_key), [natural_key], how)
-        return rows
+    def _keys_of(self, name: str) -> DataFrame:
+        """The surrogate and natural keys of a dimension, as stored."""
+        dimension = self._warehouse.table(f"curated.{name}").read()
+        return dimension.select(*dimension.columns[:2])
 
     def _merge(self, name: str, seen: DataFrame, source: DataFrame) -> None:
         """Add a keyed, blank row for each new natural key in ``seen``, then fill in ``source``."""
@@ -139,7 +143,7 @@ def _load_increment(warehouse: Warehouse, clock: datetime, old: Versions, new: V
     # A policy that changes hands may leave its former owner with another newest policy.
     owners = ("customer_id", "agent_id")
     replaced = having_keys(policies.read(old.policies), upserted, "policy_number")
-    affected = checkpoint(upserted.select(*owners).union(replaced.select(*owners)))
+    affected = materialize(upserted.select(*owners).union(replaced.select(*owners)))
     current = policies.read(new.policies)
     *_, claims = run_together(
         warehouse.spark,
@@ -164,7 +168,7 @@ def _affected_claims(
     for link in ("customer_id", "policy_number"):
         linked = lookup(unlinked, changed_policies.select(link).distinct(), [link], "left_semi")
         ids = ids.union(linked.select("claim_id"))
-    return checkpoint(having_keys(claims, ids, "claim_id"))
+    return materialize(having_keys(claims, ids, "claim_id"))
 
 
 def _last_loaded(warehouse: Warehouse) -> Versions | None:

@@ -17,9 +17,10 @@ from policylake import schemas
 from policylake.functions.parsing import amount_sql, date_sql, matches_sql, timestamp_sql
 from policylake.functions.times import moment
 from policylake.operators.joins import lookup
-from policylake.operators.projection import with_columns_once, with_json_document
+from policylake.operators.projection import json_value, with_columns_once, with_json_document
 from policylake.operators.ranking import latest_per_key
 from policylake.operators.rules import is_valid, with_failed_rules
+from policylake.session import materialize
 
 
 @dataclass(frozen=True)
@@ -111,8 +112,7 @@ def claim_texts(raw: DataFrame) -> DataFrame:
     """Raw claim rows with the document replaced by its fields, all still text."""
 
     def field(name: str) -> Column:
-        paths = CLAIM_PATHS.get(name, (name,))
-        return F.coalesce(*(F.try_variant_get("document", f"$.{p}", "string") for p in paths))
+        return F.coalesce(*map(json_value, CLAIM_PATHS.get(name, (name,))))
 
     others = [name for name in raw.columns if name != "raw_data"]
     fields = [field(name).alias(name) for name in CLAIMS.fields]
@@ -150,6 +150,11 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(~is_valid()).select("received.*", "failed_rules")
 
 
+def judged_once(judged: DataFrame) -> DataFrame:
+    """Write the verdicts down for several readers, keeping the raw row only where it was rejected."""
+    return materialize(judged.withColumn("received", F.when(~is_valid(), F.col("received"))))
+
+
 def policy_arrivals(valid_policies: DataFrame) -> DataFrame:
     """When each policy number was first loaded."""
     return valid_policies.groupBy("policy_number").agg(F.min("load_timestamp").alias("known_since"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policylake.plans import feeds
 from policylake.plans.star import DerivedStar
-from policylake.sources.dataset import read_table
+from policylake.sources.dataset import read_for_parsing, read_table
 
 
 def judged_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def policies_on_record(spark: SparkSession, data_dir: str, on_arrival: bool = Fa
 def judged_claims(spark: SparkSession, data_dir: str, on_arrival: bool = False) -> DataFrame:
     """The raw claim rows, judged against ``policies_on_record``."""
     known = policies_on_record(spark, data_dir, on_arrival)
-    return feeds.judge_claims(read_table(spark, data_dir, "claims_raw"), known)
+    return feeds.judge_claims(read_for_parsing(spark, data_dir, "claims_raw"), known)
 
 
 def book_star(spark: SparkSession, data_dir: str, former_customers: bool = False) -> DerivedStar:

@@ -19,7 +19,7 @@ from policylake.plans.reconcile import stack, state_of
 from policylake.plans.star import StoredStar, sold_by_agents
 from policylake.plans.validated import merge_claims, merge_policies, policies_by_arrival, retry_orphans
 from policylake.session import run_together
-from policylake.sources.dataset import BOOK_DATE, RUN_CLOCK, read_table
+from policylake.sources.dataset import BOOK_DATE, RUN_CLOCK, read_for_parsing, read_table
 from policylake.sources.warehouse import Warehouse, scratch_warehouse
 
 
@@ -47,7 +47,7 @@ def type_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw claim document as typed columns, whichever address layout it uses."""
-    return feeds.typed_claims(read_table(spark, data_dir, "claims_raw"))
+    return feeds.typed_claims(read_for_parsing(spark, data_dir, "claims_raw"))
 
 
 def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw claim document. Rejected documents are quarantined."""
-    return _verdicts(CLAIMS, judged_claims(spark, data_dir))
+    return _verdicts(CLAIMS, feeds.judged_once(judged_claims(spark, data_dir)))
 
 
 def _verdicts(feed: feeds.Feed, judged: DataFrame) -> DataFrame:
@@ -82,21 +82,21 @@ def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated claims after merging all raw documents, with every valid policy known."""
     warehouse = scratch_warehouse(spark, data_dir)
-    raw = read_table(spark, data_dir, "claims_raw")
+    raw = read_for_parsing(spark, data_dir, "claims_raw")
     merge_claims(warehouse, raw, "pending", known=policies_on_record(spark, data_dir))
     return warehouse.table(CLAIMS.validated_table).read()
 
 
 def _merge_both_feeds(warehouse: Warehouse, data_dir: str, batch: str) -> None:
     merge_policies(warehouse, read_table(warehouse.spark, data_dir, "policies_raw"), batch)
-    merge_claims(warehouse, read_table(warehouse.spark, data_dir, "claims_raw"), batch)
+    merge_claims(warehouse, read_for_parsing(warehouse.spark, data_dir, "claims_raw"), batch)
 
 
 def retry_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load claims as they arrived, then retry those that came before their policy."""
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.log(POLICIES.raw_table).append(read_table(spark, data_dir, "policies_raw"), "pending")
-    raw = read_table(spark, data_dir, "claims_raw")
+    raw = read_for_parsing(spark, data_dir, "claims_raw")
     merge_claims(warehouse, raw, "pending", known=policies_by_arrival(warehouse))
     return retry_orphans(warehouse, "retry")
 
@@ -104,8 +104,8 @@ def retry_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's key: kept from the prior dimension, or next in its sequence."""
     prior = read_table(spark, data_dir, "prior_dim_customer").select("customer_id", "customer_key")
-    policies = read_table(spark, data_dir, "policy_book")
-    new = new_surrogate_keys(prior, policies, "customer_id", "customer_key")
+    customers = read_table(spark, data_dir, "policy_book").select("customer_id").distinct()
+    new = new_surrogate_keys(prior, customers, "customer_id", "customer_key")
     return stack([prior.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))])
 
 
@@ -208,7 +208,7 @@ def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold start: load each feed's first load into empty tables, then all others as an increment."""
     warehouse = scratch_warehouse(spark)
     policies = _master_and_increment(read_table(spark, data_dir, "policies_raw"))
-    claims = _master_and_increment(read_table(spark, data_dir, "claims_raw"))
+    claims = _master_and_increment(read_for_parsing(spark, data_dir, "claims_raw"))
     before, reports = state_of(warehouse), []
     for phase in ("master", "increment"):
         merge_policies(warehouse, policies[phase], phase)
@@ -246,8 +246,8 @@ def policy_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file",
         "annual_premium",
         "policy_status",
-        F.col("replaced.annual_premium").alias("old_annual_premium"),
-        F.col("replaced.policy_status").alias("old_policy_status"),
+        "old_annual_premium",
+        "old_policy_status",
         "data_changed",
     )
 
@@ -256,15 +256,13 @@ def claim_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates of each claim load, with status moves and amount changes."""
     changes = _logged_changes(CLAIMS, data_dir, judged_claims(spark, data_dir, on_arrival=True))
     amount_changes = [
-        (F.col(f"total_{amount}") - F.zeroifnull(f"replaced.total_{amount}"))
+        (F.col(f"total_{amount}") - F.zeroifnull(f"old_total_{amount}"))
         .cast(schemas.MONEY_CHANGE)
         .alias(f"{amount}_change")
         for amount in ("incurred", "paid")
     ]
-    old_status = F.col("replaced.claim_status").alias("old_claim_status")
-    return changes.select(
-        "claim_id", "load_timestamp", "change_type", "claim_status", old_status, *amount_changes
-    )
+    statuses = ("claim_status", "old_claim_status")
+    return changes.select("claim_id", "load_timestamp", "change_type", *statuses, *amount_changes)
 
 
 def _logged_changes(feed: feeds.Feed, data_dir: str, judged: DataFrame) -> DataFrame:

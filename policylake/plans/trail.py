@@ -18,23 +18,21 @@ from policylake.sources.warehouse import Warehouse
 
 
 def changes_per_load(feed: Feed, book: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each load's winning row per key, with the row that it ``replaced`` in ``book`` or since.
+    """Each load's winning row per key, with the ``old_`` fields that it replaced in ``book`` or since.
 
     The window over a key sees one row per load, however often the key is repeated in a load.
     """
-    row = F.struct(*feed.schema.names)
-    previous_load = F.lag(row).over(Window.partitionBy(feed.key).orderBy("load_timestamp"))
-    winners = feed.newest(valid, "load_timestamp").withColumn("_previous", previous_load)
-    replaced_fields = F.col("replaced").dropFields("source_file", "load_timestamp")
+    fields, old = F.struct(*feed.fields), F.col("_old")
+    previous_load = F.lag(fields).over(Window.partitionBy(feed.key).orderBy("load_timestamp"))
     return (
-        winners.join(book.select(feed.key, row.alias("_in_book")), feed.key, "left")
-        .withColumn("replaced", F.coalesce("_previous", "_in_book"))
-        .select(
-            *feed.schema.names,
-            F.when(F.isnull("replaced"), "INSERT").otherwise("UPDATE").alias("change_type"),
-            (~F.struct(*feed.fields).eqNullSafe(replaced_fields)).alias("data_changed"),
-            "replaced",
-        )
+        feed.newest(valid, "load_timestamp")
+        .withColumn("_previous", previous_load)
+        .join(book.select(feed.key, fields.alias("_in_book")), feed.key, "left")
+        .withColumn("_old", F.coalesce("_previous", "_in_book"))
+        .withColumn("change_type", F.when(old.isNull(), "INSERT").otherwise("UPDATE"))
+        .withColumn("data_changed", ~fields.eqNullSafe(old))
+        .selectExpr("*", *(f"_old.{name} AS old_{name}" for name in feed.fields))
+        .drop("_previous", "_in_book", "_old")
     )
 
 
@@ -48,31 +46,31 @@ def log_changes(
 
 
 def counts_per_load(feed: Feed, book: DataFrame, judged: DataFrame) -> DataFrame:
-    """Account for each judged row as rejected, superseded within its load, inserted or updated."""
-    accepted_key = F.when(is_valid(), F.col(feed.key)).alias(feed.key)
-    tallies = judged.groupBy("load_timestamp", "source_file", accepted_key).count()
-    is_rejected = F.isnull(feed.key)
-    rows = tallies.groupBy("load_timestamp").agg(
-        F.min("source_file").alias("first_file"),
-        F.count_distinct("source_file").alias("files"),
-        F.sum("count").alias("rows_read"),
-        F.sum(F.when(is_rejected, F.col("count")).otherwise(0)).alias("rejected_rows"),
+    """Account for each judged row as rejected, superseded within its load, inserted or updated.
+
+    One pass tallies each load's rows both per file and per accepted key.
+    """
+    load, key, rows = "load_timestamp", feed.key, F.col("rows")
+    tallies = (
+        judged.withColumn(key, F.when(is_valid(), F.col(key)))
+        .groupingSets([[load, "source_file"], [load, key]], load, "source_file", key)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("first_load", F.min(load).over(Window.partitionBy(key)))
+        .join(book.select(key, F.lit(True).alias("in_book")), key, "left")
     )
-    first_load = F.min("load_timestamp").over(Window.partitionBy(feed.key))
-    is_insert = F.isnull("_in_book") & (F.col("load_timestamp") == F.col("_first_load"))
-    keys = (
-        tallies.groupBy("load_timestamp", feed.key)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("_first_load", first_load)
-        .join(book.select(feed.key, F.lit(True).alias("_in_book")), feed.key, "left")
-        .groupBy("load_timestamp")
-        .agg(
-            F.sum(F.when(is_rejected, 0).otherwise(F.col("count") - 1)).alias("superseded_rows"),
-            F.count_if(~is_rejected & is_insert).alias("inserted_rows"),
-            F.count_if(~is_rejected & ~is_insert).alias("updated_rows"),
-        )
+    is_file, is_key = F.isnotnull("source_file"), F.isnotnull(key)
+    is_insert = F.isnull("in_book") & (F.col(load) == F.col("first_load"))
+    read = F.sum(F.when(is_file, rows))
+    accepted = F.sum(F.when(is_key, rows).otherwise(0))
+    return tallies.groupBy(F.lit(feed.name).alias("feed"), load).agg(
+        F.min("source_file").alias("first_file"),
+        F.count("source_file").alias("files"),
+        read.alias("rows_read"),
+        (read - accepted).alias("rejected_rows"),
+        (accepted - F.count(key)).alias("superseded_rows"),
+        F.count_if(is_key & is_insert).alias("inserted_rows"),
+        F.count_if(is_key & ~is_insert).alias("updated_rows"),
     )
-    return rows.join(keys, "load_timestamp").withColumn("feed", F.lit(feed.name))
 
 
 def log_counts(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
-from policylake.operators.rules import is_valid
 from policylake.plans import trail
 from policylake.plans.feeds import (
     CLAIMS,
@@ -17,6 +16,7 @@ from policylake.plans.feeds import (
     accepted,
     judge_claims,
     judge_policies,
+    judged_once,
     known_policies,
     policy_arrivals,
     rejected,
@@ -32,6 +32,7 @@ def merge_policies(warehouse: Warehouse, raw: DataFrame, batch: str, audited: bo
     ``batch`` names the merge: running it again completes whatever a crash left undone and repeats
     nothing. An ``audited`` merge also writes the change log and the audit log.
     """
+    # Each write judges these rows for itself, which is faster than keeping a copy of them.
     _merge(warehouse, POLICIES, judge_policies(raw), batch, audited)
 
 
@@ -45,23 +46,21 @@ def merge_claims(
     """Merge raw claim rows like ``merge_policies``. By default all validated policies are known."""
     if known is None:
         known = known_policies(warehouse.table(POLICIES.validated_table).read())
-    _merge(warehouse, CLAIMS, judge_claims(raw, known), batch, audited)
+    _merge(warehouse, CLAIMS, judged_once(judge_claims(raw, known)), batch, audited)
 
 
 def _merge(warehouse: Warehouse, feed: Feed, judged: DataFrame, batch: str, audited: bool) -> None:
     table = warehouse.table(feed.validated_table)
-    raw_only_if_rejected = F.when(~is_valid(), F.col("received"))
-    with cached(judged.withColumn("received", raw_only_if_rejected)) as rows:
-        valid = accepted(rows)
-        writes = [
-            partial(table.upsert, feed.newest(valid), batch),
-            partial(warehouse.log(feed.quarantine).append, rejected(rows), batch),
-        ]
-        if audited:
-            book = table.read(table.version_before(batch))
-            writes.append(partial(trail.log_changes, warehouse, feed, book, valid, batch))
-            writes.append(partial(trail.log_counts, warehouse, feed, book, rows, batch))
-        run_together(warehouse.spark, *writes)
+    valid = accepted(judged)
+    writes = [
+        partial(table.upsert, feed.newest(valid), batch),
+        partial(warehouse.log(feed.quarantine).append, rejected(judged), batch),
+    ]
+    if audited:
+        book = table.read(table.version_before(batch))
+        writes.append(partial(trail.log_changes, warehouse, feed, book, valid, batch))
+        writes.append(partial(trail.log_counts, warehouse, feed, book, judged, batch))
+    run_together(warehouse.spark, *writes)
 
 
 def policies_by_arrival(warehouse: Warehouse) -> DataFrame:

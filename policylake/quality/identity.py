@@ -11,7 +11,7 @@ from policylake.operators.joins import lookup
 from policylake.operators.ranking import top_per_group
 from policylake.operators.similarity import similar_texts
 from policylake.plans.star import newest_policy_of
-from policylake.session import checkpoint
+from policylake.session import materialize
 
 
 def identity_conflicts(policies: DataFrame) -> DataFrame:
@@ -68,9 +68,9 @@ def likely_duplicates(policies: DataFrame) -> DataFrame:
     place, name = ["zip", "first_name"], ["zip", "first_name", "last_name"]
     parts = [unless_empty(code(part)).alias(part) for part in name]
     customers = newest_policy_of(policies, "customer_id").select("customer_id", *parts)
-    customers = checkpoint(customers.dropna())
+    customers = materialize(customers.dropna())
     names = customers.groupBy(*name).agg(F.count("*").alias("bearers"), F.min("customer_id").alias("least_id"))
-    names = checkpoint(names)
+    names = materialize(names)
     second_ids = top_per_group(customers, name, [F.col("customer_id")], 2, "_place")
     second_ids = second_ids.where("_place = 2").select(*name, F.col("customer_id").alias("second_id"))
 

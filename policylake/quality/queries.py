@@ -8,13 +8,17 @@ from policylake.plans.feeds import accepted, claim_texts
 from policylake.plans.inputs import judged_policies
 from policylake.quality import delivered, identity, integrity, profiles
 from policylake.schemas import POLICY_FIELDS
-from policylake.sources.dataset import read_table
+from policylake.sources.dataset import read_for_parsing, read_table
 
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, repeated keys and dangling ids in the raw tables and the books."""
-    tables = ("policies_raw", "claims_raw", "policy_book", "claim_book")
-    return integrity.key_violations(*(read_table(spark, data_dir, name) for name in tables))
+    return integrity.key_violations(
+        read_table(spark, data_dir, "policies_raw"),
+        read_for_parsing(spark, data_dir, "claims_raw"),
+        read_table(spark, data_dir, "policy_book"),
+        read_table(spark, data_dir, "claim_book"),
+    )
 
 
 def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +55,7 @@ def kpi_policy_validity_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_source_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers appear only in policy files, only in claim files, or in both."""
     raw_policies = read_table(spark, data_dir, "policies_raw")
-    return delivered.customer_segments(raw_policies, read_table(spark, data_dir, "claims_raw"))
+    return delivered.customer_segments(raw_policies, read_for_parsing(spark, data_dir, "claims_raw"))
 
 
 def profile_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def profile_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the claim documents really carry, and since when."""
-    return profiles.document_shapes(read_table(spark, data_dir, "claims_raw"))
+    return profiles.document_shapes(read_for_parsing(spark, data_dir, "claims_raw"))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, agents and claimed policies on about 1% of their feed or more."""
     policies = read_table(spark, data_dir, "policies_raw")
-    claims = claim_texts(read_table(spark, data_dir, "claims_raw"))
+    claims = claim_texts(read_for_parsing(spark, data_dir, "claims_raw"))
     sellers = profiles.dominant_keys(policies, {"customer": "customer_id", "agent": "agent_id"})
     return sellers.union(profiles.dominant_keys(claims, {"claimed_policy": "policy_number"}))
 

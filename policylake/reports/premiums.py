@@ -16,7 +16,7 @@ from policylake.operators.ranking import with_descending_rank
 from policylake.plans.star import Star
 from policylake.reports.kpis import agent_contact_quality, sums, with_region
 from policylake.schemas import MONEY_TOTAL
-from policylake.session import checkpoint
+from policylake.session import materialize
 
 DAYS_PER_YEAR = 365
 
@@ -71,7 +71,7 @@ def agent_scorecards(star: Star) -> DataFrame:
     figures = agents.columns[1:]
     cards = agents.join(star.dim_agent, "agent_key").select("agent_id", "agency_region", *figures)
     return with_descending_rank(
-        checkpoint(cards), ["agency_region"], "premium", "premium_rank", band_width=1_000
+        materialize(cards), ["agency_region"], "premium", "premium_rank", band_width=1_000
     )
 
 

@@ -173,13 +173,10 @@ LOAD_AUDIT = schema(
     inserted_rows=LONG,
     updated_rows=LONG,
 )
-
-
-def rejects_of(raw: StructType) -> StructType:
-    """A quarantine: whole raw rows with the rules that they failed."""
-    return extended(raw, failed_rules=TEXT)
-
-
-def changes_of(validated: StructType) -> StructType:
-    """A change log: whole new rows, each with the whole row that it replaced."""
-    return extended(validated, change_type=TEXT, data_changed=BooleanType(), replaced=validated)
+REJECTED_POLICIES = extended(RAW_POLICIES, failed_rules=TEXT)
+REJECTED_CLAIMS = extended(RAW_CLAIMS, failed_rules=TEXT)
+_CHANGE = {"change_type": TEXT, "data_changed": BooleanType()}
+POLICY_CHANGES = extended(POLICIES, **_CHANGE, old_annual_premium=MONEY, old_policy_status=TEXT)
+CLAIM_CHANGES = extended(
+    CLAIMS, **_CHANGE, old_claim_status=TEXT, old_total_incurred=MONEY, old_total_paid=MONEY
+)

@@ -61,10 +61,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where losing an executor cannot change them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, as a table in the shared folder that no lost executor can change.
+
+    This cuts the lineage like ``checkpoint``, but the copy is compressed, its columns can be read
+    one by one, and the optimizer learns its true size.
+    """
+    spark = rows.sparkSession
+    folder = folder or scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

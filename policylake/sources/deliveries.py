@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.text import unless_empty
 from policylake.operators.joins import broadcast_if_small, lookup
-from policylake.sources.filesystem import FileSystem
+from policylake.filesystem import FileSystem
 from policylake.sources.tables import EVERY_FILE
 
 LINES_PER_PART = 500_000
@@ -34,7 +34,8 @@ class Delivery(NamedTuple):
 def staged_delivery(stage: DataFrame) -> Delivery:
     """The delivery that a table of file_name, line_no and line_text describes."""
     lines = stage.withColumns({"source": F.col("file_name"), "is_first": F.col("line_no") == 1})
-    return Delivery(lines, lines.where("is_first").select("source", "line_text"))
+    first_lines = lines.where("is_first").select("source", "line_text")
+    return Delivery(lines, broadcast_if_small(first_lines))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

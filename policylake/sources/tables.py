@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policylake.operators.merge import upsert
-from policylake.operators.ranking import latest_per_key
+from policylake.operators.merge import upsert_in_turn
 from policylake.schemas import LONG, extended
-from policylake.sources.filesystem import FileSystem
+from policylake.filesystem import FileSystem
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -124,10 +123,7 @@ class KeyedTable:
         batches = self._upserts_between(snapshot_version, version)
         if not batches:
             return snapshot
-        changed = self._upserts.read(batches)
-        if len(batches) > 1:
-            changed = latest_per_key(changed, self.key, ["version"])
-        return upsert(snapshot, changed.drop("version"), self.key)
+        return upsert_in_turn(snapshot, self._upserts.read(batches), self.key, "version")
 
     def upserted_rows(self, after: int = 0, until: int | None = None) -> DataFrame:
         """Every row upserted between two versions, with the ``version`` that it made."""

@@ -16,12 +16,12 @@ APPEND_TABLES = {
     "raw.claims_raw": schemas.RAW_CLAIMS,
     "security.user_region_map": schemas.USER_REGION_MAP,
     "quarantine.malformed_lines": schemas.MALFORMED_LINES,
-    "quarantine.policies": schemas.rejects_of(schemas.RAW_POLICIES),
-    "quarantine.claims": schemas.rejects_of(schemas.RAW_CLAIMS),
+    "quarantine.policies": schemas.REJECTED_POLICIES,
+    "quarantine.claims": schemas.REJECTED_CLAIMS,
     "quarantine.claim_retries": schemas.CLAIM_RETRIES,
     "audit.loads": schemas.LOAD_AUDIT,
-    "audit.policies_changes": schemas.changes_of(schemas.POLICIES),
-    "audit.claims_changes": schemas.changes_of(schemas.CLAIMS),
+    "audit.policies_changes": schemas.POLICY_CHANGES,
+    "audit.claims_changes": schemas.CLAIM_CHANGES,
     "audit.policy_arrivals": schemas.POLICY_ARRIVALS,
     "audit.hashed_policies": schemas.HASHED_POLICIES,
 }

@@ -12,17 +12,18 @@ from policylake.plans.feeds import Feed
 from policylake.sources.warehouse import Warehouse
 
 
-def audited_until(warehouse: Warehouse, feed: Feed) -> datetime:
-    """A feed's cursor: the newest load that an audited merge has accounted for."""
-    loads = warehouse.log("audit.loads").read().where(F.col("feed") == feed.name)
-    return loads.agg(F.max("load_timestamp")).first()[0] or datetime.min
-
-
 def pending_rows(raw: DataFrame, cursor: datetime) -> DataFrame:
     """The rows loaded after the cursor. The filter reaches the scan, which skips older files."""
     return raw.where(F.col("load_timestamp") > moment(cursor))
 
 
+def unconsumed_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's raw rows after the newest load that an audited merge has accounted for."""
+    loads = warehouse.log("audit.loads").read().where(F.col("feed") == feed.name)
+    cursor = loads.agg(F.max("load_timestamp")).first()[0] or datetime.min
+    return pending_rows(warehouse.log(feed.raw_table).read(), cursor)
+
+
 def backlog(feed: Feed, pending: DataFrame) -> DataFrame:
     """One row that tells whether anything is pending, how much, and since when."""
     files = pending.groupBy("load_timestamp", "file_name").count()

@@ -18,7 +18,7 @@ from policylake.plans.reconcile import stack, state_of
 from policylake.plans.star import StoredStar
 from policylake.schemas import MONEY_TOTAL
 from policylake.session import run_together
-from policylake.sources.dataset import RUN_CLOCK, read_table
+from policylake.sources.dataset import RUN_CLOCK, read_for_parsing, read_table
 from policylake.sources.warehouse import OPENING_DATA, Warehouse, scratch_warehouse
 from policylake.streaming import backlog, monitors
 from policylake.streaming.loads import claim_task, curated_task, load_tasks, policy_task
@@ -36,7 +36,11 @@ def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def _arrivals(
     warehouse: Warehouse, data_dir: str, *feeds: Feed, cuts: Sequence[datetime] | None = None
 ) -> Iterator[None]:
-    history = {feed.raw_table: _raw(warehouse.spark, data_dir, feed) for feed in feeds}
+    readers = {POLICIES.name: read_table, CLAIMS.name: read_for_parsing}
+    history = {
+        feed.raw_table: readers[feed.name](warehouse.spark, data_dir, OPENING_DATA[feed.raw_table])
+        for feed in feeds
+    }
     return replay(warehouse, history, cuts)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from policylake.session import build_session
 from policylake.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables, write_dataset
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -28,6 +29,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,7 +1,8 @@
-"""Finding the queries, and comparing their results with SQL."""
+"""Finding the queries, comparing their results with SQL, and looking at their plans."""
 
 import importlib
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 
@@ -9,6 +10,7 @@ from policylake.sources.dataset import SCHEMAS, table_path
 from policylake.statements import statement
 
 PACKAGES = ("ingest", "plans", "streaming", "reports", "quality", "governance", "models", "workflow")
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def all_queries():
@@ -47,3 +49,31 @@ def assert_same_rows(actual, expected):
 def assert_matches_statement(result, name, data_dir):
     expected = duckdb_over(data_dir).sql(statement(name)).to_arrow_table()
     assert_same_rows(result.toArrow(), expected)
+
+
+@contextmanager
+def settings(spark, changed):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(rows):
+    """Run a query and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, letter in enumerate(a, start=1):
+        above, row = row, [i]
+        for j, other in enumerate(b):
+            row.append(min(above[j + 1] + 1, row[j] + 1, above[j] + (letter != other)))
+    return row[-1]

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from policylake.statements import statement_names
@@ -8,7 +10,21 @@ from tests.support import all_queries, assert_matches_statement
 STATED = {name: query for name, query in all_queries().items() if name in statement_names()}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir):
+    """The selected comparisons, a few at a time, since one small query leaves most cores idle."""
+    folders = {"sf0.001": f"{data_root}/sf0.001", "awkward": awkward_dir}
+
+    def compare(name, dataset):
+        assert_matches_statement(STATED[name](spark, folders[dataset]), name, folders[dataset])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_root, name):
-    data_dir = f"{data_root}/odd"
-    assert_matches_statement(STATED[name](spark, data_dir), name, data_dir)
+@pytest.mark.parametrize("dataset", ["sf0.001", "awkward"])
+def test_query_matches_its_statement(comparisons, name, dataset):
+    comparisons[name, dataset].result()
