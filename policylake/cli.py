@@ -3,44 +3,56 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from policylake.functions.times import utc_now
-from policylake.governance.access import Principal, publish_secure_views
-from policylake.plans.curated import catch_up_star
-from policylake.plans.feeds import CLAIMS, POLICIES, register_policy_check
-from policylake.plans.reconcile import growth, stack, state_of
+from policylake.governance.access import Principal, grant_regions, publish_secure_views
+from policylake.operators.merge import stack
+from policylake.plans import sql_checks
+from policylake.plans.feeds import FEEDS
+from policylake.plans.orphans import retry_orphans
+from policylake.plans.reconcile import growth, state_of
+from policylake.plans.refresh import catch_up_star
 from policylake.plans.star import StoredStar
-from policylake.plans.validated import retry_orphans
+from policylake.plans.validated import Audit
 from policylake.reports import kpis
 from policylake.session import build_session, run_together
+from policylake.sources import catalog
 from policylake.sources.warehouse import Warehouse
 from policylake.streaming import backlog
 from policylake.streaming.loads import load_tasks
 from policylake.workflow.end_to_end import files_to_reports
 
+Options = argparse.Namespace
 
-def set_up(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Copy a dataset's existing rows into a new warehouse."""
+
+def setup(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Start a new warehouse from a dataset's existing rows."""
     before = state_of(warehouse)
-    warehouse.move_in(options.dataset)
+    if options.in_place:
+        warehouse.adopt(options.dataset)
+    else:
+        warehouse.move_in(options.dataset)
     return growth(before, state_of(warehouse))
 
 
-def run(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+def run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Take new delivered files through every layer, once."""
     folders = (options.policy_folder, options.claim_folder)
-    return files_to_reports(warehouse, *folders, options.clock or utc_now(), options.strict)
+    clock = options.clock or utc_now()
+    return files_to_reports(warehouse, *folders, clock, options.strict, _audit(options))
 
 
-def tasks(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+def tasks(warehouse: Warehouse, options: Options) -> DataFrame:
     """Keep the policy, claim and curated loads running until interrupted."""
-    running = [task for task in load_tasks(warehouse) if task.name not in options.suspended]
+    all_tasks = load_tasks(warehouse, audit=_audit(options))
+    running = [task for task in all_tasks if task.name not in options.suspended]
     before = state_of(warehouse)
     try:
+        warehouse.spark.streams.resetTerminated()
         for task in running:
             task.resume()
         if running:
@@ -50,14 +62,12 @@ def tasks(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return growth(before, state_of(warehouse))
 
 
-def pending(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
+def pending(warehouse: Warehouse, _options: Options) -> DataFrame:
     """Show each feed's backlog of raw rows."""
-    return stack(
-        backlog.backlog(feed, backlog.unconsumed_rows(warehouse, feed)) for feed in (POLICIES, CLAIMS)
-    )
+    return stack(backlog.backlog(feed, backlog.unconsumed_rows(warehouse, feed)) for feed in FEEDS)
 
 
-def retry(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
+def retry(warehouse: Warehouse, _options: Options) -> DataFrame:
     """Recover the quarantined claims whose policy has arrived since."""
     now = utc_now()
     outcomes = retry_orphans(warehouse, f"retry-{now:%Y%m%dT%H%M%S%f}")
@@ -65,43 +75,74 @@ def retry(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
     return outcomes
 
 
-def sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """Run a SQL statement over the layers, the KPI views and a user's secured views."""
-    warehouse.register()
-    register_policy_check(warehouse.spark)
+def grant(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Let a regional analyst see agency regions."""
+    grant_regions(warehouse, options.user, options.regions)
+    return warehouse.log("security.user_region_map").read()
+
+
+def register(warehouse: Warehouse, _options: Options) -> DataFrame:
+    """Declare the four layers' tables in Spark's catalog, for other sessions and engines."""
+    names = catalog.register_layers(warehouse)
+    return warehouse.spark.createDataFrame([(name,) for name in names], "table_name string")
+
+
+def sql(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Query the KPI views and a user's secured views; as an administrator, every table."""
+    principal = Principal(options.user, options.roles)
     star = StoredStar(warehouse)
     kpis.publish(star)
-    region_map = warehouse.log("security.user_region_map").read()
-    publish_secure_views(star, region_map, Principal(options.user, options.roles))
+    publish_secure_views(star, warehouse.log("security.user_region_map").read(), principal)
+    sql_checks.register_policy_check(warehouse.spark)
+    if principal.sees_clear_values:
+        catalog.publish_tables(warehouse)
+        sql_checks.register_claim_check(warehouse.spark)
     return warehouse.spark.sql(options.statement)
 
 
+def _audit(options: Options) -> Audit:
+    return Audit.CHANGES if options.log_changes else Audit.COUNTS
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="policylake")
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     parser.add_argument("--output", help="new folder for the whole result; without it, a preview")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name, job) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=job.__doc__)
+    def add_command(job: Callable[[Warehouse, Options], DataFrame]) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(job.__name__, help=job.__doc__)
         subparser.set_defaults(job=job)
         return subparser
 
-    command("setup", set_up).add_argument("dataset")
-    once = command("run", run)
-    once.add_argument("policy_folder")
-    once.add_argument("claim_folder")
-    once.add_argument("--clock", type=datetime.fromisoformat, help="load time; default: now, in UTC")
-    once.add_argument("--strict", action="store_true", help="fail on a malformed line")
-    scheduled = command("tasks", tasks)
-    scheduled.add_argument("--suspended", nargs="+", default=[], choices=["policies", "claims", "curated"])
-    scheduled.add_argument("--seconds", type=int, help="suspend all tasks after this long")
-    command("pending", pending)
-    command("retry", retry)
-    query = command("sql", sql)
-    query.add_argument("statement")
-    query.add_argument("--user", default="", help="whom the secure_* views are for")
-    query.add_argument("--roles", nargs="+", default=[])
+    command = add_command(setup)
+    command.add_argument("dataset")
+    command.add_argument("--in-place", action="store_true", help="read the dataset, do not copy it")
+
+    command = add_command(run)
+    command.add_argument("policy_folder")
+    command.add_argument("claim_folder")
+    command.add_argument("--clock", type=datetime.fromisoformat, help="load time; default: now")
+    command.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    command.add_argument("--log-changes", action="store_true", help="also write the change logs")
+
+    command = add_command(tasks)
+    task_names = ["policies", "claims", "curated"]
+    command.add_argument("--suspended", nargs="+", default=[], choices=task_names)
+    command.add_argument("--seconds", type=int, help="suspend all tasks after this long")
+    command.add_argument("--log-changes", action="store_true", help="also write the change logs")
+
+    command = add_command(grant)
+    command.add_argument("user")
+    command.add_argument("regions", nargs="+")
+
+    command = add_command(sql)
+    command.add_argument("statement")
+    command.add_argument("--user", default="", help="whom the secure_* views are for")
+    command.add_argument("--roles", nargs="+", default=[])
+
+    for job in (pending, retry, register):
+        add_command(job)
     return parser
 
 

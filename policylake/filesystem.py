@@ -6,12 +6,16 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. Nothing here deletes or overwrites."""
+    """The Hadoop file system that holds ``location``. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        """The path in a form that means the same from any working folder."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -35,6 +39,10 @@ class FileSystem:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a uniquely named folder that the caller itself has made."""
+        self._system.delete(self._path(folder), True)
+
     def write_text(self, path: str, text: str) -> None:
         """Create a file with a short text, to be read by ``read_text``."""
         stream = self._system.create(self._path(path), False)

@@ -42,3 +42,8 @@ def has_premium_anomaly(lowest: int = LOWEST_PREMIUM, highest: int = HIGHEST_PRE
 def has_invalid_term() -> Column:
     """A date of the term is missing, or the term covers no day."""
     return ~holds(F.col("effective_date") < F.col("expiration_date"))
+
+
+def is_invalid_fact() -> Column:
+    """The policy fact is flagged for an anomalous premium, an invalid term, or both."""
+    return F.greatest("premium_anomaly_flag", "invalid_term_flag") == 1

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.functions.masks import mask_address, mask_contact, mask_ssn
 from policylake.operators.joins import lookup
 from policylake.plans.star import Star
+from policylake.sources.warehouse import Warehouse
 
 # The roles that grant something: clear values and all rows, all rows, and the rows of some regions.
 ADMIN = "R_ADMIN"
@@ -27,12 +29,6 @@ class Principal:
     user: str
     roles: Collection[str] = ()
 
-    @classmethod
-    def from_table(cls, user: str, user_roles: DataFrame) -> Principal:
-        """Look a user's roles up. Names match in any case; at most three roles are fetched."""
-        held = granted_roles(user_roles).where(F.col("user_name") == F.upper(F.lit(user)))
-        return cls(user, frozenset(held.agg(F.collect_set("role_name")).first()[0]))
-
     @property
     def sees_clear_values(self) -> bool:
         return ADMIN in self.roles
@@ -42,10 +38,16 @@ class Principal:
         return ADMIN in self.roles or ANALYTICS in self.roles
 
 
-def granted_roles(user_roles: DataFrame) -> DataFrame:
-    """The rows of the role table that grant something, with user names in upper case."""
+def principals(users: Sequence[str], user_roles: DataFrame) -> list[Principal]:
+    """Look up those roles of some users that grant anything. User names match in any case."""
     granting = user_roles.where(F.col("role_name").isin(ADMIN, ANALYTICS, REGIONAL_ANALYST))
-    return granting.withColumn("user_name", F.upper("user_name"))
+
+    def roles_of(user: str) -> Column:
+        is_user = F.upper("user_name") == F.upper(F.lit(user))
+        return F.collect_set(F.when(is_user, F.col("role_name")))
+
+    held = granting.agg(*map(roles_of, users)).first()
+    return [Principal(user, frozenset(roles)) for user, roles in zip(users, held, strict=True)]
 
 
 def mapped_regions(region_map: DataFrame) -> DataFrame:
@@ -54,6 +56,14 @@ def mapped_regions(region_map: DataFrame) -> DataFrame:
     return region_map.select(*names).dropna().distinct()
 
 
+def grant_regions(warehouse: Warehouse, user: str, regions: Collection[str]) -> None:
+    """Add to the stored region map those of a user's regions that it lacks."""
+    region_map = warehouse.log("security.user_region_map")
+    grants = warehouse.spark.createDataFrame([(user, name) for name in regions], region_map.schema)
+    new = mapped_regions(grants).subtract(mapped_regions(region_map.read()))
+    region_map.append(new, f"grant-{uuid.uuid4().hex}")
+
+
 def masked(rows: DataFrame, principal: Principal) -> DataFrame:
     """Any table with its personal columns masked, unless the user is an administrator."""
     if principal.sees_clear_values:

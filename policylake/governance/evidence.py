@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import sum_where, sums
+from policylake.functions.flags import is_invalid_fact
 from policylake.functions.masks import CONTACT_MASK
 from policylake.functions.ratios import percentage, ratio
 from policylake.governance.access import (
@@ -16,12 +18,8 @@ from policylake.governance.access import (
     masked,
 )
 from policylake.operators.joins import lookup
-from policylake.plans.star import Star
-from policylake.reports.kpis import is_invalid_fact, sums, with_region
-from policylake.reports.premiums import with_claim_totals
-from policylake.session import materialize
-
-_VISIBLE = ("visible_regions", "visible_policies", "visible_claims")
+from policylake.plans.star import Star, with_claim_totals, with_region
+from policylake.scratch import materialize
 
 
 def access_levels(user_roles: DataFrame, region_map: DataFrame) -> DataFrame:
@@ -35,7 +33,10 @@ def access_levels(user_roles: DataFrame, region_map: DataFrame) -> DataFrame:
         user_roles.unionByName(region_map, allowMissingColumns=True)
         .dropna(subset="user_name")
         .groupBy(F.upper("user_name").alias("user_name"))
-        .agg(level.otherwise("NONE").alias("access_level"), holds_any(ADMIN).alias("sees_clear_values"))
+        .agg(
+            level.otherwise("NONE").alias("access_level"),
+            holds_any(ADMIN).alias("sees_clear_values"),
+        )
     )
 
 
@@ -55,13 +56,14 @@ def visible_rows_per_user(star: Star, user_roles: DataFrame, region_map: DataFra
     everything = regions.agg(region_count, *sums("visible_policies"))
     # Claims whose policy is unknown or has no agent belong to no region.
     everything = everything.withColumn("visible_claims", star.fact_claim.agg(F.count("*")).scalar())
-    level = F.col("access_level")
-    counts = [
-        F.when(level == "ALL", everything.select(name).scalar()).when(level == "REGIONAL", F.col(name))
-        for name in _VISIBLE
-    ]
+
+    def visible(figure: str) -> Column:
+        level = F.col("access_level")
+        to_all = F.when(level == "ALL", everything.select(figure).scalar())
+        return F.zeroifnull(to_all.when(level == "REGIONAL", F.col(figure)))
+
     users = lookup(access_levels(user_roles, region_map), regional, ["user_name"])
-    return users.withColumns({name: F.zeroifnull(count) for name, count in zip(_VISIBLE, counts)})
+    return users.withColumns({figure: visible(figure) for figure in everything.columns})
 
 
 def figures_as_seen_by(star: Star, principal: Principal) -> DataFrame:
@@ -74,10 +76,6 @@ def figures_as_seen_by(star: Star, principal: Principal) -> DataFrame:
         F.count_if(is_invalid_fact()).alias("invalid"),
         *sums("annual_premium"),
     )
-
-    def policies_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("policies")).otherwise(0))
-
     return (
         per_customer.join(masked(star.dim_customer, principal), "customer_key")
         .groupBy("state")
@@ -85,7 +83,7 @@ def figures_as_seen_by(star: Star, principal: Principal) -> DataFrame:
             F.sum("policies").alias("total_policies"),
             percentage(F.sum("invalid"), F.sum("policies")).alias("invalid_policy_pct"),
             ratio(F.sum("annual_premium"), F.sum("policies")).alias("avg_premium"),
-            policies_where(F.isnull("email")).alias("policies_without_email"),
-            policies_where(F.col("email") == CONTACT_MASK).alias("masked_email_policies"),
+            sum_where(F.isnull("email"), "policies").alias("policies_without_email"),
+            sum_where(F.col("email") == CONTACT_MASK, "policies").alias("masked_email_policies"),
         )
     )

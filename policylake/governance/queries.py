@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from policylake.governance import access, evidence
 from policylake.governance.access import Principal
+from policylake.operators.merge import stack
 from policylake.plans.inputs import book_star
-from policylake.plans.reconcile import stack
-from policylake.session import run_together
 from policylake.sources.dataset import read_table
 
 # Users who between them show each kind of row access, and both sides of masking.
@@ -21,10 +20,12 @@ MASKING_VIEWERS = ("admin_01", "insight_01")
 
 
 def _per_viewer(
-    spark: SparkSession, data_dir: str, viewers: Sequence[str], view: Callable[[Principal], DataFrame]
+    spark: SparkSession,
+    data_dir: str,
+    viewers: Sequence[str],
+    view: Callable[[Principal], DataFrame],
 ) -> DataFrame:
-    roles = read_table(spark, data_dir, "user_roles")
-    principals = run_together(spark, *(partial(Principal.from_table, user, roles) for user in viewers))
+    principals = access.principals(viewers, read_table(spark, data_dir, "user_roles"))
     return stack(view(who).select(F.lit(who.user).alias("viewer"), "*") for who in principals)
 
 

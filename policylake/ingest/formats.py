@@ -42,7 +42,7 @@ def policy_records(delivery: Delivery) -> DataFrame:
         .when(F.size("fields") != F.col("width"), "FIELD_COUNT")
     )
     lines = lookup(delivery.lines.where(_is_data()), layouts, ["source"])
-    # One loop over the fields: spelled out 22 times, the generated code is too large to be compiled.
+    # One loop over the fields: spelled out 22 times, the generated code is too large to compile.
     bound = "transform(positions, position -> get(fields, position - 1))"
     values = F.expr(f"transform({bound}, field -> {value_sql('field')})")
     return (

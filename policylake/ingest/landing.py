@@ -44,7 +44,7 @@ def land(
     batch: str,
     strict: bool = False,
 ) -> None:
-    """Land a delivery as one load. Malformed lines are quarantined; if ``strict``, nothing lands."""
+    """Land a delivery as one load. A malformed line is quarantined, or fails a ``strict`` load."""
     records = READERS[feed.name](delivery)
     malformed = malformed_lines(feed, records)
     if strict and (line := malformed.first()):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from policylake.ingest.formats import header_drift
 from policylake.ingest.landing import READERS, landing_task, malformed_lines, quarantine_lines
-from policylake.plans.feeds import CLAIMS, POLICIES, Feed, claim_texts
-from policylake.plans.reconcile import stack
-from policylake.session import scratch_folder
+from policylake.operators.merge import stack
+from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed, claim_texts
+from policylake.scratch import scratch_folder
 from policylake.sources.dataset import RUN_CLOCK, read_table
 from policylake.sources.deliveries import staged_delivery, write_files
 from policylake.sources.warehouse import Warehouse, scratch_warehouse
@@ -32,7 +32,8 @@ def _land(
 ) -> Warehouse:
     warehouse = scratch_warehouse(spark)
     folder = deliver_staged_files(spark, data_dir, feed)
-    landing_task(warehouse, feed, folder, lambda: RUN_CLOCK, files_per_batch=files_per_batch).drain()
+    task = landing_task(warehouse, feed, folder, lambda: RUN_CLOCK, files_per_batch=files_per_batch)
+    task.drain()
     return warehouse
 
 
@@ -44,20 +45,19 @@ def land_policy_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw claim table after landing the staged JSON files, with three fields read back."""
     raw = _land(spark, data_dir, CLAIMS).log(CLAIMS.raw_table).read()
-    fields = claim_texts(raw.withColumn("stored", F.col("raw_data")))
-    return fields.withColumnRenamed("stored", "raw_data").select(
-        "raw_data", "claim_id", "policy_number", "claim_status", "file_name", "load_timestamp"
-    )
+    fields = ("claim_id", "policy_number", "claim_status")
+    read_back = claim_texts(raw.withColumn("stored", F.col("raw_data")), *fields)
+    return read_back.selectExpr("stored AS raw_data", *fields, "file_name", "load_timestamp")
 
 
 def stream_land_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the staged claim files a few at a time, and count what each file brought."""
     files = read_table(spark, data_dir, "claim_stage").select("file_name").distinct().count()
     warehouse = _land(spark, data_dir, CLAIMS, files_per_batch=math.ceil(files / WAVES))
-    landed = claim_texts(warehouse.log(CLAIMS.raw_table).read()).select("file_name", "claim_id")
+    landed = claim_texts(warehouse.log(CLAIMS.raw_table).read(), "claim_id")
     malformed = warehouse.log("quarantine.malformed_lines").read().select("file_name", "reason")
     return (
-        landed.unionByName(malformed, allowMissingColumns=True)
+        stack([landed, malformed])
         .groupBy("file_name")
         .agg(
             F.count_if(F.isnull("reason")).alias("landed_rows"),
@@ -75,7 +75,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         return malformed_lines(feed, READERS[feed.name](delivery))
 
     warehouse = scratch_warehouse(spark)
-    quarantine_lines(warehouse, stack(map(malformed, (POLICIES, CLAIMS))), "staged")
+    quarantine_lines(warehouse, stack(map(malformed, FEEDS)), "staged")
     return warehouse.log("quarantine.malformed_lines").read()
 
 

@@ -14,6 +14,7 @@ WITH files AS (
 )
 SELECT file_name,
     array_to_string(list_sort([n FOR n IN expected IF n NOT IN names]), ',') AS missing_columns,
-    array_to_string(list_sort(list_distinct([n FOR n IN names IF n NOT IN expected])), ',') AS extra_columns,
+    array_to_string(list_sort(list_distinct([n FOR n IN names IF n NOT IN expected])), ',')
+        AS extra_columns,
     data_lines
 FROM headers

@@ -6,7 +6,8 @@ SELECT *,
         if(regexp_full_match(f, '(?s)".*"'), replace(f[2:-2], '""', '"'), f)
         FOR f IN [
             trim(padded, ' ' || chr(9))
-            FOR padded IN regexp_extract_all(',' || line_text, ',([ \t]*"(?:[^"]|"")*"[^,]*|[^,]*)', 1)
+            FOR padded IN regexp_extract_all(',' || line_text, ',([ \t]*"(?:[^"]|"")*"[^,]*|[^,]*)',
+                1)
         ]
     ] AS fields
 FROM policy_stage

@@ -1,67 +1,56 @@
 """Claim cost, cancellation risk and expected premium.
 
-All three are generalized linear models, as is usual in insurance pricing: effects multiply, can be
-explained one by one, and are learned in a few passes over the data.
+All three are generalized linear models, as is usual in insurance pricing: their effects multiply
+and can be explained one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.functions.flags import is_closed_claim
 from policylake.functions.text import code
-from policylake.models.features import Encoder
+from policylake.models.rating import RatingTable, fit_log_odds, fit_mean
 from policylake.operators.joins import lookup
-from policylake.session import cached
 
-# A slight ridge penalty, because the one-hot features of a column add up to a constant.
-RIDGE = 1e-3
+SEVERITY_CATEGORIES = ("claim_type", "state", "policy_type", "premium_band")
+CANCELLATION_CATEGORIES = (
+    "policy_type",
+    "payment_frequency",
+    "renewal_flag",
+    "marital_status",
+    "agency_region",
+)
+PREMIUM_CATEGORIES = ("policy_type", "payment_frequency", "state")
 
 # No amount has more than ten whole digits, so no prediction should.
 _LOG_LIMIT = math.log(1e10)
 
 
-def _premium_band() -> Column:
-    """The premium's order of size as a category, so that a mistyped one cannot run away."""
-    return F.floor(F.log("annual_premium") * 2).cast("string")
-
-
-def _fit_linear(encoded: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn a logarithmic ``label``; the result adds ``prediction``, 0 if nothing was learned."""
-    if encoded.isEmpty():
-        return lambda rows: rows.withColumn("prediction", F.lit(0.0))
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(encoded)
-    bounded = F.greatest(F.least("prediction", F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
-    return lambda rows: model.transform(rows).withColumn("prediction", bounded)
-
-
 def severity_predictions(claims: DataFrame, policies: DataFrame, cutoff: date) -> DataFrame:
     """Learn from closed claims that happened before ``cutoff``, and predict the cost of later ones.
 
-    Only what is known at the first notice of loss is used.
+    Only what is known at the first notice of loss is used. The premium counts as a category by its
+    order of size, so that a mistyped one cannot run away with the prediction.
     """
-    cover = policies.select("policy_number", "policy_type", _premium_band().alias("premium_band"))
+    premium_band = F.floor(F.log("annual_premium") * 2).cast("string").alias("premium_band")
+    cover = policies.select("policy_number", "policy_type", premium_band)
     lag = F.greatest(F.datediff("fnol_datetime", "incident_date"), F.lit(0))
-    categories = ["claim_type", "state", "policy_type", "premium_band"]
     closed = claims.where(is_closed_claim() & (F.col("total_incurred") >= 0))
-    closed = lookup(closed, cover, ["policy_number"]).withColumn("log_lag", F.log1p(lag))
+    closed = closed.withColumn("log_lag", F.round(F.log1p(lag), 1))
+    closed = lookup(closed, cover, ["policy_number"])
+
     is_past = F.col("incident_date") < cutoff
-    label = F.log1p("total_incurred").alias("label")
-    with cached(closed.where(is_past).select(*categories, "log_lag", label)) as training:
-        encode = Encoder(training, categories, ["log_lag"])
-        predict = _fit_linear(encode(training))
-    return predict(encode(closed.where(~is_past))).select(
+    log_cost = F.log1p("total_incurred")
+    table = fit_mean(closed.where(is_past), log_cost, SEVERITY_CATEGORIES, ["log_lag"])
+    return closed.where(~is_past).select(
         "claim_id",
         F.col("total_incurred").alias("actual_severity"),
-        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_severity"),
+        F.greatest(F.expm1(_log_amount(table)), F.lit(0.0)).alias("predicted_severity"),
     )
 
 
@@ -72,46 +61,45 @@ def cancellation_risks(policies: DataFrame, cutoff: date, as_of: date) -> DataFr
     an outcome yet, which would overstate the risk.
     """
     status = code("policy_status")
-    ended = policies.where((F.col("expiration_date") <= as_of) & status.isin("CANCELLED", "EXPIRED"))
-    ended = ended.withColumns(
+    has_ended = (F.col("expiration_date") <= as_of) & status.isin("CANCELLED", "EXPIRED")
+    ended = policies.where(has_ended).withColumns(
         {
             "cancelled": (status == "CANCELLED").cast("int"),
             "term_years": F.datediff("expiration_date", "effective_date") / 365,
         }
     )
-    categories = ["policy_type", "payment_frequency", "renewal_flag", "marital_status", "agency_region"]
     is_past = F.col("effective_date") < cutoff
-    with cached(ended.where(is_past).select(*categories, "term_years", "cancelled")) as training:
-        if training.isEmpty():
-            scored = ended.where(~is_past).withColumn("cancel_probability", F.lit(0.5))
-        else:
-            encode = Encoder(training, categories, ["term_years"])
-            learner = LogisticRegression(labelCol="cancelled", family="binomial", regParam=RIDGE, tol=1e-4)
-            scored = learner.fit(encode(training)).transform(encode(ended.where(~is_past)))
-            scored = scored.withColumn("cancel_probability", vector_to_array(F.col("probability"))[1])
-    return scored.select("policy_number", "cancelled", "cancel_probability")
+    past = ended.where(is_past)
+    table = fit_log_odds(past, F.col("cancelled"), CANCELLATION_CATEGORIES, ["term_years"])
+    probability = (1 / (1 + F.exp(-table.score()))).alias("cancel_probability")
+    return ended.where(~is_past).select("policy_number", "cancelled", probability)
 
 
 def premium_anomaly_scores(policies: DataFrame, factor: float = 5.0) -> DataFrame:
-    """Each premium against the one expected for its line, payment plan, state and start date.
+    """Each premium against the one expected for its line, payment plan, state and start quarter.
 
     The model is fitted twice, the second time without the premiums that the first fit found more
     than ``factor`` times off, so that keying errors do not raise the expectation.
     """
-    categories = ["policy_type", "payment_frequency", "state"]
-    priced = policies.where("annual_premium > 0").withColumns(
-        {"label": F.log("annual_premium"), "year": F.unix_date("effective_date") / 365.25}
-    )
-    score = F.abs(F.col("label") - F.col("prediction"))
-    is_anomaly = score > math.log(factor)
-    with cached(priced.select(*categories, "year", "label")) as training:
-        encode = Encoder(training, categories, ["year"])
-        first_fit = _fit_linear(encode(training))(encode(training))
-        predict = _fit_linear(first_fit.where(~is_anomaly).drop("prediction"))
-    return predict(encode(priced)).select(
+    start_year = F.unix_date(F.trunc("effective_date", "quarter")) / 365.25
+    priced = policies.where("annual_premium > 0").withColumn("start_year", start_year)
+    log_premium = F.log("annual_premium")
+    distance = F.abs(log_premium - F.col("log_expected"))
+    is_anomaly = distance > math.log(factor)
+
+    def with_expectation_from(training: DataFrame) -> DataFrame:
+        table = fit_mean(training, log_premium, PREMIUM_CATEGORIES, ["start_year"])
+        return priced.withColumn("log_expected", _log_amount(table))
+
+    plausible = with_expectation_from(priced).where(~is_anomaly)
+    return with_expectation_from(plausible).select(
         "policy_number",
         "annual_premium",
-        F.exp("prediction").alias("expected_premium"),
-        score.alias("anomaly_score"),
+        F.exp("log_expected").alias("expected_premium"),
+        distance.alias("anomaly_score"),
         is_anomaly.alias("is_anomaly"),
     )
+
+
+def _log_amount(table: RatingTable) -> Column:
+    return F.greatest(F.least(table.score(), F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))

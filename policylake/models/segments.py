@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.session import cached, materialize, run_together
+from policylake.scratch import materialize, scratch_scope
+from policylake.session import run_together
 
 FIGURES = ("policy_count", "premium", "claim_count", "incurred")
 
+# The width of a grid cell, in standard deviations.
+GRID_STEP = 0.1
+
 
 def behaviour(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """The ``FIGURES`` of each policyholder."""
@@ -28,20 +33,49 @@ def behaviour(policies: DataFrame, claims: DataFrame) -> DataFrame:
 def with_segments(customers: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Add each customer's ``segment``, by k-means on the standardized logarithms of ``FIGURES``.
 
-    Logarithms keep a few very large accounts from claiming the segments for themselves. K-means
-    finds a local optimum, so several starts run side by side and the tightest result is kept.
+    Logarithms keep a few very large accounts from claiming the segments for themselves.
     """
     customers = materialize(customers)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FIGURES]
     spreads = customers.agg(*map(F.stddev_pop, logs)).first()
     # Shifting the points moves no distance, so they are only scaled.
-    scaled = [log / spread for log, spread in zip(logs, spreads) if spread and spread > 1e-12]
-    if not scaled:
+    point = [
+        log / spread for log, spread in zip(logs, spreads, strict=True) if spread and spread > 1e-12
+    ]
+    if not point:
         return customers.withColumn("segment", F.lit(0))
-    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    learners = [KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment") for seed in range(starts)]
-    with cached(points.select("features")) as training:
-        fits = (partial(learner.fit, training) for learner in learners)
-        models = run_together(customers.sparkSession, *fits)
+
+    axes = [f"axis_{i}" for i in range(len(point))]
+    points = customers.withColumns(dict(zip(axes, point, strict=True)))
+    centres = _centres(points, axes, segments, starts)
+    distances = F.array(*(_squared_distance(axes, centre) for centre in centres))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return points.withColumn("distances", distances).select(
+        *customers.columns, nearest.cast("int").alias("segment")
+    )
+
+
+def _centres(points: DataFrame, axes: list[str], segments: int, starts: int) -> list[list[float]]:
+    """The centres of the tightest of several k-means runs, each of which finds a local optimum.
+
+    All points of a fine grid's cell take part as their mean, weighted by their number. So the
+    customers are read once, and the iterations cost the same however many customers there are.
+    """
+    cells = points.groupBy(*(F.floor(F.col(axis) / GRID_STEP) for axis in axes)).agg(
+        F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("customers")
+    )
+    learners = [
+        KMeans(k=segments, weightCol="customers", seed=seed, tol=0.005, maxIter=50)
+        for seed in range(starts)
+    ]
+    with scratch_scope(points.sparkSession):
+        cells = materialize(cells.select("mean", "customers"))
+        cells = cells.withColumn("features", array_to_vector(F.col("mean")))
+        models = run_together(points.sparkSession, *(partial(k.fit, cells) for k in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _squared_distance(axes: Sequence[str], centre: Sequence[float]) -> Column:
+    offsets = (F.col(axis) - position for axis, position in zip(axes, centre, strict=True))
+    return sum(offset * offset for offset in offsets)

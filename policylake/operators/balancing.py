@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
-from policylake.session import materialize
+from policylake.scratch import materialize
 
 SMALL_TABLE_CELLS = 100_000
 MAX_SWEEPS = 200_000
@@ -43,7 +43,8 @@ def _fit_in_memory(
     for _ in range(MAX_SWEEPS):
         before = rates
         for level in levels:
-            rates = rates * (np.bincount(level, totals) / np.bincount(level, weights * rates))[level]
+            shortfalls = np.bincount(level, totals) / np.bincount(level, weights * rates)
+            rates = rates * shortfalls[level]
         if np.allclose(rates, before, rtol=tolerance, atol=0):
             return cells.sparkSession.createDataFrame(table.append_column("rate", [rates]))
     raise ArithmeticError(f"The table is not balanced after {MAX_SWEEPS} sweeps.")

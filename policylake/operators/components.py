@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
-from policylake.session import materialize
+from policylake.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

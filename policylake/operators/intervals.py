@@ -53,7 +53,8 @@ def share_a_day(
 def split_by_month(rows: DataFrame, start: str, end: str) -> DataFrame:
     """One row per range and calendar month that it touches, with ``month_start`` and ``days``."""
     months = F.sequence(F.trunc(start, "month"), F.date_sub(end, 1), F.expr("INTERVAL 1 MONTH"))
-    days = F.datediff(F.least(end, F.add_months("month_start", 1)), F.greatest(start, "month_start"))
+    month_end = F.add_months("month_start", 1)
+    days = F.datediff(F.least(end, month_end), F.greatest(start, "month_start"))
     return (
         rows.where(F.col(start) < F.col(end))
         .withColumn("month_start", F.explode(months))

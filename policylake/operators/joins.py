@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.filesystem import FileSystem
-from policylake.session import materialize, scratch_folder
+from policylake.scratch import materialize_and_measure
 
 # Measured as compressed Parquet; in memory the same rows take some ten times as much.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
@@ -41,12 +40,15 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     Spark guesses a summary's size from that of its input, and so shuffles the large side of the
     join before it learns better. A summary beyond the limit is left to such a shuffled join.
     """
-    folder = scratch_folder(table.sparkSession, "summary")
-    stored = materialize(table, folder)
-    is_small = FileSystem(table.sparkSession, folder).size(folder) <= limit_bytes
-    return F.broadcast(stored) if is_small else stored
+    stored, size = materialize_and_measure(table)
+    return F.broadcast(stored) if size <= limit_bytes else stored
 
 
-def having_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key occurs in ``wanted``; a mere scan if those keys are few."""
-    return table.join(broadcast_if_small(wanted.select(key).distinct()), key, "left_semi")
+def having_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    Spark knows a stored batch's size from its files. While that is under the broadcast threshold
+    the table is merely scanned, which keeps the shuffles of an incremental load as small as its
+    batch. Beyond the threshold this is an ordinary shuffled join.
+    """
+    return lookup(table, batch.select(key).dropna().distinct(), [key], "left_semi")

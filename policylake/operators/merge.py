@@ -1,8 +1,9 @@
-"""Merges of new rows into the current state of a table. Sources hold one row per key."""
+"""Combining tables, and merging new rows into a table. Sources hold one row per key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,21 +11,26 @@ from pyspark.sql import functions as F
 from policylake.operators.joins import lookup
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several frames. Columns are matched by name, and null where a frame lacks one."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace matched rows whole, nulls included, insert new keys, and leave all other rows."""
     return lookup(target, source.select(*key), key, "left_anti").unionByName(source)
 
 
-def upsert_in_turn(target: DataFrame, sources: DataFrame, key: Sequence[str], turn: str) -> DataFrame:
-    """The result of many upserts, given as one frame with their positive ``turn`` numbers.
+def not_rewritten(
+    rows: DataFrame, rewrites: DataFrame, key: Sequence[str], turn: str
+) -> DataFrame:
+    """The rows whose key is in no row of ``rewrites`` with a later ``turn``.
 
-    A row survives unless a later turn has its key. That is one join against keys alone, however
-    many upserts there are, so the wide rows are not shuffled while those keys are few.
+    This applies any number of upserts in one join against their keys alone, so the wide rows are
+    not shuffled while those keys are few.
     """
-    everything = target.withColumn(turn, F.lit(0)).unionByName(sources)
-    rewrites = sources.select(*key, F.col(turn).alias("_rewritten_in"))
-    is_later = F.col("_rewritten_in") > F.col(turn)
-    return lookup(everything, rewrites, key, "left_anti", where=is_later).drop(turn)
+    keys = rewrites.select(*key, F.col(turn).alias("_rewritten_in"))
+    return lookup(rows, keys, key, "left_anti", where=F.col("_rewritten_in") > F.col(turn))
 
 
 def update_matched(
@@ -32,11 +38,12 @@ def update_matched(
 ) -> DataFrame:
     """Overwrite the columns that ``source`` has, nulls included, and keep the target's others."""
     updated = [name for name in source.columns if name != key]
+    if not keep_unmatched:
+        return source.join(target.drop(*updated), key).select(*target.columns)
     packed = source.select(key, F.struct(*updated).alias("_new"))
-    kept = [name for name in target.columns if name not in updated]
-    return (
-        target.join(packed, key, "left" if keep_unmatched else "inner")
-        .withColumn("_new", F.coalesce("_new", F.struct(*updated)))
-        .select(*kept, "_new.*")
-        .select(*target.columns)
+    return target.join(packed, key, "left").selectExpr(
+        *(
+            f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in updated else name
+            for name in target.columns
+        )
     )

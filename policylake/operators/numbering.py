@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.session import materialize
+from policylake.scratch import materialize
+from policylake.session import run_together
 
 # ``monotonically_increasing_id`` is the partition's number followed by this many bits of row count.
 _ROW_BITS = 33
@@ -24,10 +26,24 @@ def number_rows(rows: DataFrame, order: str, name: str, start: int = 1) -> DataF
     in_ranges = rows.repartitionByRange(order).sortWithinPartitions(order)
     placed = materialize(in_ranges.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _ROW_BITS).cast("int")
+    place_in_range = F.col(name) % (1 << _ROW_BITS)
+
     sizes = dict(placed.groupBy(range_no).count().collect())
-    firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
-    first_of_range = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[range_no]
-    return placed.withColumn(name, first_of_range + F.col(name) % (1 << _ROW_BITS))
+    last_range = max(sizes, default=0)
+    first_numbers = list(accumulate((sizes.get(i, 0) for i in range(last_range)), initial=start))
+    # As JSON the list is one literal, however many ranges there are.
+    first_of_range = F.from_json(F.lit(json.dumps(first_numbers)), "array<bigint>")[range_no]
+    return placed.withColumn(name, first_of_range + place_in_range)
+
+
+def number_after(existing: DataFrame, new: DataFrame, order: str, name: str) -> DataFrame:
+    """Number ``new`` rows by ``order``, continuing after the greatest ``name`` in ``existing``."""
+    (greatest,), numbered = run_together(
+        new.sparkSession,
+        existing.agg(F.max(name)).first,
+        partial(number_rows, new, order, name),
+    )
+    return numbered.withColumn(name, F.col(name) + (greatest or 0))
 
 
 def new_surrogate_keys(
@@ -38,7 +54,5 @@ def new_surrogate_keys(
     They are handed out in order of the natural key, so they depend neither on row order nor on
     partitioning. Gaps among the existing keys are not reused.
     """
-    greatest = existing.agg(F.max(surrogate_key)).first()[0]
-    unknown = seen.select(natural_key).join(existing, natural_key, "left")
-    unknown = unknown.where(F.isnull(surrogate_key)).select(natural_key)
-    return number_rows(unknown, natural_key, surrogate_key, start=(greatest or 0) + 1)
+    unknown = seen.select(natural_key).join(existing, natural_key, "left_anti")
+    return number_after(existing, unknown, natural_key, surrogate_key)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
 
 
 def with_json_document(rows: DataFrame, text: str) -> DataFrame:
-    """Parse a text column into ``document``, to be read by ``json_value``.
+    """Parse a text column into ``document``, to be read by ``json_value`` or ``json_texts``.
 
     ``document`` is null unless the text is exactly one strict JSON value with no key repeated in
     an object. Spark's VARIANT parser stops after the first value and would overlook trailing text.
@@ -37,6 +37,24 @@ def with_json_document(rows: DataFrame, text: str) -> DataFrame:
     return with_columns_once(rows.withColumn("document", sealed), {"document": if_whole})
 
 
-def json_value(path: str = "", as_type: str = "string") -> Column:
-    """The value at a dotted path of ``document``, or all of it; null if missing or JSON null."""
-    return F.try_variant_get("document", f"$[0].{path}" if path else "$[0]", as_type)
+def json_value(as_type: str = "variant") -> Column:
+    """The value in ``document`` as the given type; null where it does not fit that type."""
+    return F.try_variant_get("document", "$[0]", as_type)
+
+
+def json_texts(paths: Sequence[str]) -> Column:
+    """A struct with the values at some dotted paths of ``document``, found in one pass over it.
+
+    Keys are case-sensitive. Strings stay as they are, other values become their JSON text, and a
+    missing key or JSON null gives null.
+    """
+    return json_value(_struct_of(paths))
+
+
+def _struct_of(paths: Sequence[str]) -> str:
+    below: dict[str, list[str]] = {}
+    for path in paths:
+        key, _, rest = path.partition(".")
+        below.setdefault(key, []).append(rest)
+    types = {key: _struct_of(rests) if all(rests) else "string" for key, rests in below.items()}
+    return "struct<" + ",".join(f"{key}:{data_type}" for key, data_type in types.items()) + ">"

@@ -1,4 +1,4 @@
-"""Texts within two edits of each other, found by joins on signatures instead of comparing all pairs.
+"""Texts within two edits of each other, found by a join on signatures, not among all pairs.
 
 Two such texts always share a signature, so no match is missed, and every candidate pair is then
 checked on its whole texts.
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import lookup
-from policylake.session import materialize
+from policylake.scratch import materialize
 
 MAX_EDITS = 2
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +15,19 @@ from pyspark.sql import functions as F
 from policylake import schemas
 from policylake.functions.times import moment
 from policylake.operators.joins import having_keys, lookup
-from policylake.operators.merge import update_matched
-from policylake.operators.numbering import new_surrogate_keys
-from policylake.operators.ranking import latest_per_key
+from policylake.operators.merge import stack, update_matched
+from policylake.operators.numbering import number_after
 from policylake.plans import star
-from policylake.session import materialize, run_together
-from policylake.filesystem import FileSystem
+from policylake.session import run_together
+from policylake.sources.tables import KeyedTable
 from policylake.sources.warehouse import Warehouse
 
-# Holds one empty folder for each validated state that has been loaded into all five tables.
-_LOADED_STATES = "checkpoints.star_loads"
-
 
 class StarLoad:
     """One load of the curated tables, stamped with ``clock``.
 
     A full load rewrites each table. With an ``increment`` name, it stores only the rows that it is
-    given, as an upsert of that name.
+    given, as an upsert of that name, and shuffles only the stored rows that those refer to.
     """
 
     def __init__(self, warehouse: Warehouse, clock: datetime, increment: str | None = None):
@@ -40,158 +35,100 @@ class StarLoad:
         self._clock = clock
         self._increment = increment
 
+    def all_tables(self, policies: DataFrame, claims: DataFrame) -> None:
+        """Load the dimensions and then the facts. New claims get their keys in the meantime."""
+        _, claim_keys = run_together(
+            self._warehouse.spark,
+            partial(self.dimensions, policies),
+            partial(self._new_keys, "fact_claim", claims),
+        )
+        run_together(
+            self._warehouse.spark,
+            partial(self.fact_policy, policies),
+            partial(self.fact_claim, claims, claim_keys),
+        )
+
     def dimensions(self, policies: DataFrame) -> None:
+        """Load the three dimensions, which do not depend on each other."""
         loads = (self.dim_customer, self.dim_agent, self.dim_policy)
         run_together(self._warehouse.spark, *(partial(load, policies) for load in loads))
 
-    def facts(self, policies: DataFrame, claims: DataFrame) -> None:
-        loads = (partial(self.fact_policy, policies), partial(self.fact_claim, claims))
-        run_together(self._warehouse.spark, *loads)
-
     def dim_customer(self, policies: DataFrame) -> None:
-        customers = policies.select("customer_id").distinct()
-        self._merge("dim_customer", customers, star.customer_attributes(policies))
+        """Give each holder of these policies the personal data of the newest one."""
+        new_keys = self._new_keys("dim_customer", policies.select("customer_id").distinct())
+        self._merge_dimension("dim_customer", star.customer_attributes(policies), new_keys)
 
     def dim_agent(self, policies: DataFrame) -> None:
+        """Give each seller of these policies the agency of the newest one."""
         agents = star.sold_by_agents(policies).select("agent_id").distinct()
-        self._merge("dim_agent", agents, star.agent_attributes(policies))
+        new_keys = self._new_keys("dim_agent", agents)
+        self._merge_dimension("dim_agent", star.agent_attributes(policies), new_keys)
 
     def dim_policy(self, policies: DataFrame) -> None:
-        self._merge("dim_policy", policies, star.policy_attributes(policies))
+        """Store each policy's standardized codes and term."""
+        new_keys = self._new_keys("dim_policy", policies)
+        self._merge_dimension("dim_policy", star.policy_attributes(policies), new_keys)
 
     def fact_policy(self, policies: DataFrame) -> None:
-        """Needs the three dimensions to be loaded from the same policies."""
-        ids = ("policy_number", "customer_id", "agent_id")
-        measures = star.policy_measures(policies).select(*ids, *schemas.POLICY_MEASURES)
-        facts = lookup(measures, self._keys_of("dim_customer"), ["customer_id"], "inner")
-        facts = lookup(facts, self._keys_of("dim_agent"), ["agent_id"], "inner")
-        # No policy number is hot here, and the merge reuses the partitioning of this last join.
-        facts = facts.join(self._keys_of("dim_policy"), "policy_number")
-        self._merge("fact_policy", measures, facts.drop("customer_id", "agent_id"))
-
-    def fact_claim(self, claims: DataFrame) -> None:
-        """A claim whose claimant or policy is in no dimension gets a null key for it."""
-        ids = ("claim_id", "policy_number", "customer_id")
-        measures = star.claim_measures(claims).select(*ids, *schemas.CLAIM_MEASURES)
-        facts = lookup(measures, self._keys_of("dim_customer"), ["customer_id"])
-        facts = lookup(facts, self._keys_of("dim_policy"), ["policy_number"])
-        self._merge("fact_claim", measures, facts.drop("customer_id"))
-
-    def _keys_of(self, name: str) -> DataFrame:
-        """The surrogate and natural keys of a dimension, as stored."""
-        dimension = self._warehouse.table(f"curated.{name}").read()
-        return dimension.select(*dimension.columns[:2])
-
-    def _merge(self, name: str, seen: DataFrame, source: DataFrame) -> None:
-        """Add a keyed, blank row for each new natural key in ``seen``, then fill in ``source``."""
-        table = self._warehouse.table(f"curated.{name}")
-        current = table.read()
-        surrogate_key, natural_key = current.columns[:2]
-        blanks = new_surrogate_keys(current, seen, natural_key, surrogate_key)
-        if name in star.DIMENSIONS:
-            blanks = blanks.withColumn("created_at", moment(self._clock))
-            source = source.withColumn("updated_at", moment(self._clock))
-        target = current.unionByName(blanks, allowMissingColumns=True)
-        if self._increment is None:
-            table.replace(update_matched(target, source, natural_key))
+        """Store the policies that have an agent. The dimensions must have been loaded from them.
+
+        A policy has at most one fact, so the fact takes the policy's own surrogate key.
+        """
+        measures = star.policy_measures(policies)
+        facts = self._with_dimension_keys(measures, star.DIMENSIONS, "inner")
+        facts = facts.withColumn("policy_fact_key", F.col("policy_key"))
+        facts = facts.selectExpr(*schemas.FACT_POLICY.names)
+        table = self._table("fact_policy")
+        if self._increment:
+            table.upsert(facts, self._increment)
         else:
-            touched = update_matched(target, source, natural_key, keep_unmatched=False)
-            table.upsert(touched, self._increment)
-
-
-class Versions(NamedTuple):
-    """A state of the validated layer."""
-
-    policies: int
-    claims: int
-
-
-def validated_versions(warehouse: Warehouse) -> Versions:
-    return Versions(*(warehouse.table(f"validated.{name}").version() for name in Versions._fields))
-
-
-def refresh_star(warehouse: Warehouse, clock: datetime, state: Versions | None = None) -> None:
-    """Load the whole star from a state of the validated layer, by default the current one."""
-    state = state or validated_versions(warehouse)
-    policies = warehouse.table("validated.policies").read(state.policies)
-    load = StarLoad(warehouse, clock)
-    load.dimensions(policies)
-    load.facts(policies, warehouse.table("validated.claims").read(state.claims))
-    _note_loaded(warehouse, state)
-
-
-def catch_up_star(warehouse: Warehouse, clock: datetime) -> None:
-    """Load only the rows that the validated changes since the last load can have affected.
-
-    The result is that of ``refresh_star``, except that other rows keep their ``updated_at``. The
-    large tables are scanned, but neither shuffled nor rewritten while the changes are few.
-    """
-    loaded, state = _last_loaded(warehouse), validated_versions(warehouse)
-    if loaded is None:
-        refresh_star(warehouse, clock, state)
-    elif loaded != state:
-        _load_increment(warehouse, clock, loaded, state)
-        _note_loaded(warehouse, state)
-
-
-def _load_increment(warehouse: Warehouse, clock: datetime, old: Versions, new: Versions) -> None:
-    load = StarLoad(warehouse, clock, increment=f"{new.policies}-{new.claims}")
-    policies = warehouse.table("validated.policies")
-    upserted = policies.upserted_rows(old.policies, new.policies)
-    changed = latest_per_key(upserted, ["policy_number"], ["version"])
-
-    # A policy that changes hands may leave its former owner with another newest policy.
-    owners = ("customer_id", "agent_id")
-    replaced = having_keys(policies.read(old.policies), upserted, "policy_number")
-    affected = materialize(upserted.select(*owners).union(replaced.select(*owners)))
-    current = policies.read(new.policies)
-    *_, claims = run_together(
-        warehouse.spark,
-        lambda: load.dim_customer(having_keys(current, affected, "customer_id")),
-        lambda: load.dim_agent(having_keys(current, affected, "agent_id")),
-        lambda: load.dim_policy(changed),
-        lambda: _affected_claims(warehouse, upserted, old, new),
-    )
-    load.facts(changed, claims)
-
-
-def _affected_claims(
-    warehouse: Warehouse, changed_policies: DataFrame, old: Versions, new: Versions
-) -> DataFrame:
-    """The claims that changed, and those whose missing claimant or policy has now turned up."""
-    table = warehouse.table("validated.claims")
-    claims = table.read(new.claims)
-    facts = warehouse.table("curated.fact_claim").read()
-    lacks_key = F.isnull("customer_key") | F.isnull("policy_key")
-    unlinked = having_keys(claims, facts.where(lacks_key), "claim_id")
-    ids = table.upserted_rows(old.claims, new.claims).select("claim_id")
-    for link in ("customer_id", "policy_number"):
-        linked = lookup(unlinked, changed_policies.select(link).distinct(), [link], "left_semi")
-        ids = ids.union(linked.select("claim_id"))
-    return materialize(having_keys(claims, ids, "claim_id"))
-
-
-def _last_loaded(warehouse: Warehouse) -> Versions | None:
-    marks = FileSystem(warehouse.spark, warehouse.root).names_in(warehouse.path(_LOADED_STATES))
-    return Versions(*map(int, marks[-1].split("-"))) if marks else None
-
-
-def _note_loaded(warehouse: Warehouse, state: Versions) -> None:
-    mark = f"{warehouse.path(_LOADED_STATES)}/{state.policies:010d}-{state.claims:010d}"
-    FileSystem(warehouse.spark, warehouse.root).make_folder(mark)
-
-
-def policy_facts_with_ids(stored: star.StoredStar) -> DataFrame:
-    """The policy facts, with the customer and agent ids that their keys lead to."""
-    customers = stored.dim_customer.select("customer_key", "customer_id")
-    agents = stored.dim_agent.select("agent_key", "agent_id")
-    return lookup(lookup(stored.fact_policy, customers, ["customer_key"]), agents, ["agent_key"])
-
-
-def claim_facts_with_ids(stored: star.StoredStar) -> DataFrame:
-    """The claim facts, with the customer id and policy number that their keys lead to."""
-    customer = F.col("customer_id").alias("linked_customer_id")
-    policy = F.col("policy_number").alias("linked_policy_number")
-    customers = stored.dim_customer.select("customer_key", customer)
-    policies = stored.dim_policy.select("policy_key", policy)
-    return lookup(lookup(stored.fact_claim, customers, ["customer_key"]), policies, ["policy_key"])
+            table.replace(stack([facts, table.read().join(measures, "policy_number", "left_anti")]))
+
+    def fact_claim(self, claims: DataFrame, new_keys: DataFrame | None = None) -> None:
+        """Store the claims. One whose claimant or policy is in no dimension gets a null key."""
+        if new_keys is None:
+            new_keys = self._new_keys("fact_claim", claims)
+        measures = star.claim_measures(claims)
+        facts = self._with_dimension_keys(measures, ("dim_customer", "dim_policy"), "left")
+        self._merge("fact_claim", facts.drop("customer_id"), new_keys)
+
+    def _table(self, name: str) -> KeyedTable:
+        return self._warehouse.table(f"curated.{name}")
+
+    def _stored_rows(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A curated table; in an increment, only the rows whose natural key is in ``wanted``."""
+        table = self._table(name)
+        return having_keys(table.read(), wanted, *table.key) if self._increment else table.read()
+
+    def _new_keys(self, name: str, seen: DataFrame) -> DataFrame:
+        """Surrogate keys for those natural keys in ``seen`` that a table lacks."""
+        surrogate_key, natural_key = star.KEYS[name]
+        stored = self._stored_rows(name, seen)
+        unknown = seen.select(natural_key).join(stored, natural_key, "left_anti")
+        return number_after(self._table(name).read(), unknown, natural_key, surrogate_key)
+
+    def _with_dimension_keys(
+        self, measures: DataFrame, dimensions: tuple[str, ...], how: str
+    ) -> DataFrame:
+        facts = measures
+        for name in dimensions:
+            surrogate_key, natural_key = star.KEYS[name]
+            keys = self._stored_rows(name, measures).select(surrogate_key, natural_key)
+            facts = lookup(facts, keys, [natural_key], how)
+        return facts
+
+    def _merge_dimension(self, name: str, attributes: DataFrame, new_keys: DataFrame) -> None:
+        now = moment(self._clock)
+        stamped = attributes.withColumn("updated_at", now)
+        self._merge(name, stamped, new_keys.withColumn("created_at", now))
+
+    def _merge(self, name: str, source: DataFrame, new_keys: DataFrame) -> None:
+        """Add an otherwise blank row for each new key, then overwrite rows with ``source``."""
+        table = self._table(name)
+        target = stack([self._stored_rows(name, source), new_keys])
+        is_rewrite = not self._increment and not table.is_new()
+        merged = update_matched(target, source, *table.key, keep_unmatched=is_rewrite)
+        if self._increment:
+            table.upsert(merged, self._increment)
+        else:
+            table.replace(merged)

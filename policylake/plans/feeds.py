@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,19 +17,25 @@ from policylake import schemas
 from policylake.functions.parsing import amount_sql, date_sql, matches_sql, timestamp_sql
 from policylake.functions.times import moment
 from policylake.operators.joins import lookup
-from policylake.operators.projection import json_value, with_columns_once, with_json_document
+from policylake.operators.projection import json_texts, with_columns_once, with_json_document
 from policylake.operators.ranking import latest_per_key
 from policylake.operators.rules import is_valid, with_failed_rules
-from policylake.session import materialize
+from policylake.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Feed:
-    """What the loads need to know about a feed, and the names of its warehouse tables."""
+    """What the loads need to know about a feed, and the names of its warehouse tables.
+
+    ``amount`` is the field by whose total loads are reconciled. The change log keeps the former
+    values of the ``watched`` fields.
+    """
 
     name: str
     key: str
     schema: StructType
+    amount: str
+    watched: tuple[str, ...]
 
     @property
     def fields(self) -> list[str]:
@@ -61,8 +67,21 @@ class Feed:
         return latest_per_key(typed, [self.key, *within], order)
 
 
-POLICIES = Feed("policies", "policy_number", schemas.POLICIES)
-CLAIMS = Feed("claims", "claim_id", schemas.CLAIMS)
+POLICIES = Feed(
+    name="policies",
+    key="policy_number",
+    schema=schemas.POLICIES,
+    amount="annual_premium",
+    watched=("annual_premium", "policy_status"),
+)
+CLAIMS = Feed(
+    name="claims",
+    key="claim_id",
+    schema=schemas.CLAIMS,
+    amount="total_incurred",
+    watched=("claim_status", "total_incurred", "total_paid"),
+)
+FEEDS = (POLICIES, CLAIMS)
 
 # The accepted shapes of an email address and of an SSN.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
@@ -96,7 +115,7 @@ CLAIM_PARSERS = {
 }
 CLAIM_RULES = {
     "required": "claim_id IS NOT NULL AND policy_number IS NOT NULL AND customer_id IS NOT NULL",
-    "policy": "known_since <= load_timestamp",
+    "policy": "policy_is_known",
     "dates": "incident_date IS NOT NULL AND fnol_datetime IS NOT NULL",
     "amounts": "total_incurred >= 0 AND total_paid >= 0",
 }
@@ -108,15 +127,17 @@ def typed_policies(raw: DataFrame) -> DataFrame:
     return with_columns_once(raw, parsed).withColumnRenamed("file_name", "source_file")
 
 
-def claim_texts(raw: DataFrame) -> DataFrame:
-    """Raw claim rows with the document replaced by its fields, all still text."""
-
-    def field(name: str) -> Column:
-        return F.coalesce(*map(json_value, CLAIM_PATHS.get(name, (name,))))
-
+def claim_texts(raw: DataFrame, *fields: str) -> DataFrame:
+    """Raw claim rows with the document replaced by the named fields, or all, still as text."""
+    paths = {name: CLAIM_PATHS.get(name, (name,)) for name in fields or CLAIMS.fields}
+    texts = json_texts([path for choices in paths.values() for path in choices])
+    first_hits = [
+        f"coalesce({', '.join('texts.' + path for path in choices)}) AS {name}"
+        for name, choices in paths.items()
+    ]
     others = [name for name in raw.columns if name != "raw_data"]
-    fields = [field(name).alias(name) for name in CLAIMS.fields]
-    return with_json_document(raw, "raw_data").select(*fields, *others)
+    documents = with_json_document(raw, "raw_data").withColumn("texts", texts)
+    return documents.selectExpr(*first_hits, *others)
 
 
 def typed_claims(raw: DataFrame) -> DataFrame:
@@ -133,7 +154,8 @@ def judge_policies(raw: DataFrame) -> DataFrame:
 def judge_claims(raw: DataFrame, known: DataFrame) -> DataFrame:
     """Judge raw claim rows by ``CLAIM_RULES``, given each policy number's ``known_since``."""
     claims = lookup(typed_claims(_with_received(raw)), known, ["policy_number"])
-    return with_failed_rules(claims, CLAIM_RULES)
+    claims = claims.withColumn("policy_is_known", F.col("known_since") <= F.col("load_timestamp"))
+    return with_failed_rules(claims, CLAIM_RULES).drop("known_since", "policy_is_known")
 
 
 def _with_received(raw: DataFrame) -> DataFrame:
@@ -142,7 +164,7 @@ def _with_received(raw: DataFrame) -> DataFrame:
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The typed rows that passed every rule."""
-    return judged.where(is_valid()).drop("received", "failed_rules", "known_since")
+    return judged.where(is_valid()).drop("received", "failed_rules")
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -151,7 +173,7 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def judged_once(judged: DataFrame) -> DataFrame:
-    """Write the verdicts down for several readers, keeping the raw row only where it was rejected."""
+    """Write the verdicts down for several readers, with the raw row only where it was rejected."""
     return materialize(judged.withColumn("received", F.when(~is_valid(), F.col("received"))))
 
 
@@ -167,25 +189,3 @@ def known_policies(book: DataFrame, arrivals: DataFrame | None = None) -> DataFr
         return always
     together = always.unionByName(arrivals)
     return together.groupBy("policy_number").agg(F.min("known_since").alias("known_since"))
-
-
-def register_policy_check(spark: SparkSession) -> None:
-    """Let SQL users judge raw text by the policy rules.
-
-    The function is ``is_valid_policy(policy_number, customer_id, email, ssn, annual_premium,
-    effective_date, expiration_date)``. It is inlined into the query and never returns null.
-    """
-    names = ["policy_number", "customer_id", "email", "ssn"]
-    names += ["annual_premium", "effective_date", "expiration_date"]
-    typed = ", ".join(f"{name} {POLICIES.schema[name].dataType.simpleString()}" for name in names)
-    all_rules = " AND ".join(f"({rule})" for rule in POLICY_RULES.values())
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION is_valid_typed_policy({typed}) "
-        f"RETURNS BOOLEAN RETURN coalesce({all_rules}, false)"
-    )
-    texts = ", ".join(f"{name} STRING" for name in names)
-    parsed = ", ".join(POLICY_PARSERS.get(name, str)(name) for name in names)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION is_valid_policy({texts}) "
-        f"RETURNS BOOLEAN RETURN is_valid_typed_policy({parsed})"
-    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policylake.plans import feeds
 from policylake.plans.star import DerivedStar
-from policylake.sources.dataset import read_for_parsing, read_table
+from policylake.sources.dataset import read_claim_documents, read_table
 
 
 def judged_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,14 +22,15 @@ def policies_on_record(spark: SparkSession, data_dir: str, on_arrival: bool = Fa
     book = read_table(spark, data_dir, "policy_book")
     valid = feeds.accepted(judged_policies(spark, data_dir))
     if on_arrival:
-        return feeds.known_policies(book, feeds.policy_arrivals(valid))
+        arrivals = valid.selectExpr("policy_number", "load_timestamp AS known_since")
+        return feeds.known_policies(book, arrivals)
     return feeds.known_policies(book.unionByName(valid).select("policy_number").distinct())
 
 
 def judged_claims(spark: SparkSession, data_dir: str, on_arrival: bool = False) -> DataFrame:
     """The raw claim rows, judged against ``policies_on_record``."""
     known = policies_on_record(spark, data_dir, on_arrival)
-    return feeds.judge_claims(read_for_parsing(spark, data_dir, "claims_raw"), known)
+    return feeds.judge_claims(read_claim_documents(spark, data_dir), known)
 
 
 def book_star(spark: SparkSession, data_dir: str, former_customers: bool = False) -> DerivedStar:

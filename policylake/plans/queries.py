@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, time, timedelta
 from functools import partial
 
@@ -9,19 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake import schemas
+from policylake.functions.times import moment
+from policylake.operators.merge import stack
 from policylake.operators.numbering import new_surrogate_keys
 from policylake.operators.rules import is_valid
-from policylake.plans import curated, feeds, reconcile, trail
-from policylake.plans.curated import StarLoad, refresh_star
-from policylake.plans.feeds import CLAIMS, POLICIES, accepted, rejected
+from policylake.plans import feeds, reconcile, trail
+from policylake.plans.curated import StarLoad
+from policylake.plans.feeds import CLAIMS, POLICIES, Feed, accepted, rejected
 from policylake.plans.inputs import judged_claims, judged_policies, policies_on_record
-from policylake.plans.reconcile import stack, state_of
+from policylake.plans.orphans import retry_orphans
+from policylake.plans.reconcile import state_of
+from policylake.plans.refresh import refresh_star, validated_versions
+from policylake.plans.sql_checks import (
+    CLAIM_ARGUMENTS,
+    POLICY_ARGUMENTS,
+    register_claim_check,
+    register_policy_check,
+)
 from policylake.plans.star import StoredStar, sold_by_agents
-from policylake.plans.validated import merge_claims, merge_policies, policies_by_arrival, retry_orphans
+from policylake.plans.validated import merge_claims, merge_policies, policies_by_arrival
 from policylake.session import run_together
-from policylake.sources.dataset import BOOK_DATE, RUN_CLOCK, read_for_parsing, read_table
+from policylake.sources.catalog import register_layers
+from policylake.sources.dataset import BOOK_DATE, RUN_CLOCK, read_claim_documents, read_table
 from policylake.sources.warehouse import Warehouse, scratch_warehouse
 
+NEXT_RUN_CLOCK = RUN_CLOCK + timedelta(days=1)
+
 
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the layers up twice, to show that this is safe, and count each table by its SQL name."""
@@ -29,7 +43,7 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     prefix = warehouse.root.rpartition("/")[2] + "_"
     for _ in range(2):
         warehouse.move_in(data_dir)
-        names = warehouse.register(prefix)
+        names = register_layers(warehouse, prefix)
     return stack(
         spark.table(f"{prefix}{layer}.{table}").agg(
             F.lit(layer).alias("layer"),
@@ -47,24 +61,25 @@ def type_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw claim document as typed columns, whichever address layout it uses."""
-    return feeds.typed_claims(read_for_parsing(spark, data_dir, "claims_raw"))
+    return feeds.typed_claims(read_claim_documents(spark, data_dir))
 
 
 def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw policy row. Rejected rows are quarantined."""
-    feeds.register_policy_check(spark)
-    return _verdicts(POLICIES, judged_policies(spark, data_dir))
+    register_policy_check(spark)
+    return _verdicts(POLICIES, judged_policies(spark, data_dir), "customer_id")
 
 
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw claim document. Rejected documents are quarantined."""
-    return _verdicts(CLAIMS, feeds.judged_once(judged_claims(spark, data_dir)))
+    return _verdicts(CLAIMS, feeds.judged_once(judged_claims(spark, data_dir)), "policy_number")
 
 
-def _verdicts(feed: feeds.Feed, judged: DataFrame) -> DataFrame:
+def _verdicts(feed: Feed, judged: DataFrame, parent_key: str) -> DataFrame:
     scratch_warehouse(judged.sparkSession).log(feed.quarantine).append(rejected(judged), "pending")
     return judged.select(
-        *feed.fields[:2],
+        feed.key,
+        parent_key,
         F.col("source_file").alias("file_name"),
         "load_timestamp",
         is_valid().alias("is_valid"),
@@ -72,6 +87,29 @@ def _verdicts(feed: feeds.Feed, judged: DataFrame) -> DataFrame:
     )
 
 
+def check_feeds_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw file, how many rows the SQL check functions would accept against today's book."""
+    register_policy_check(spark)
+    book = f"policy_book_{uuid.uuid4().hex}"
+    read_table(spark, data_dir, "policy_book").createTempView(book)
+    register_claim_check(spark, book)
+    return spark.sql(
+        f"""
+        SELECT feed, file_name, count(*) AS rows_read, count_if(is_valid) AS valid_rows
+        FROM (
+            SELECT 'policies', file_name, is_valid_policy({", ".join(POLICY_ARGUMENTS)})
+            FROM {{policies}}
+            UNION ALL
+            SELECT 'claims', file_name, is_valid_claim({", ".join(CLAIM_ARGUMENTS)})
+            FROM {{claims}}
+        ) AS verdicts(feed, file_name, is_valid)
+        GROUP BY feed, file_name
+        """,
+        policies=read_table(spark, data_dir, "policies_raw"),
+        claims=feeds.claim_texts(read_claim_documents(spark, data_dir)),
+    )
+
+
 def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated policies after merging all raw rows into the book as one batch."""
     warehouse = scratch_warehouse(spark, data_dir)
@@ -82,21 +120,16 @@ def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated claims after merging all raw documents, with every valid policy known."""
     warehouse = scratch_warehouse(spark, data_dir)
-    raw = read_for_parsing(spark, data_dir, "claims_raw")
+    raw = read_claim_documents(spark, data_dir)
     merge_claims(warehouse, raw, "pending", known=policies_on_record(spark, data_dir))
     return warehouse.table(CLAIMS.validated_table).read()
 
 
-def _merge_both_feeds(warehouse: Warehouse, data_dir: str, batch: str) -> None:
-    merge_policies(warehouse, read_table(warehouse.spark, data_dir, "policies_raw"), batch)
-    merge_claims(warehouse, read_for_parsing(warehouse.spark, data_dir, "claims_raw"), batch)
-
-
 def retry_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load claims as they arrived, then retry those that came before their policy."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.log(POLICIES.raw_table).append(read_table(spark, data_dir, "policies_raw"), "pending")
-    raw = read_for_parsing(spark, data_dir, "claims_raw")
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(data_dir)
+    raw = read_claim_documents(spark, data_dir)
     merge_claims(warehouse, raw, "pending", known=policies_by_arrival(warehouse))
     return retry_orphans(warehouse, "retry")
 
@@ -145,7 +178,7 @@ def load_fact_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     load.dimensions(policies)
     load.fact_policy(policies)
     keys = ("policy_fact_key", "policy_number", "customer_key", "agent_key", "policy_key")
-    facts = curated.policy_facts_with_ids(StoredStar(warehouse))
+    facts = StoredStar(warehouse).policy_facts_with_ids()
     return facts.select(*keys, "customer_id", "agent_id", *schemas.POLICY_MEASURES)
 
 
@@ -158,7 +191,7 @@ def load_fact_claim(spark: SparkSession, data_dir: str) -> DataFrame:
     load.fact_claim(read_table(spark, data_dir, "claim_book"))
     keys = ("claim_fact_key", "claim_id", "policy_number", "customer_key", "policy_key")
     links = ("linked_customer_id", "linked_policy_number")
-    facts = curated.claim_facts_with_ids(StoredStar(warehouse))
+    facts = StoredStar(warehouse).claim_facts_with_ids()
     return facts.select(*keys, *links, *schemas.CLAIM_MEASURES)
 
 
@@ -175,65 +208,85 @@ def load_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.star_load_summary(before, state_of(warehouse, ["curated"]), sources)
 
 
+def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "policies_raw"), read_claim_documents(spark, data_dir)
+
+
+def _merge_feeds(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, batch: str) -> None:
+    merge_policies(warehouse, policies, batch)
+    merge_claims(warehouse, claims, batch)
+
+
+def _load_star_around_merge(
+    warehouse: Warehouse, policies: DataFrame, claims: DataFrame
+) -> tuple[reconcile.State, reconcile.State]:
+    """Load the star, merge more raw rows and refresh it. Returns all tables after either load.
+
+    The first load reads a fixed version of the validated layer, so the merge need not wait for it.
+    """
+    first_validated = state_of(warehouse, ["validated"])
+    run_together(
+        warehouse.spark,
+        partial(refresh_star, warehouse, RUN_CLOCK, validated_versions(warehouse)),
+        partial(_merge_feeds, warehouse, policies, claims, "second"),
+    )
+    first = {**first_validated, **state_of(warehouse, ["curated"])}
+    refresh_star(warehouse, NEXT_RUN_CLOCK)
+    return first, state_of(warehouse)
+
+
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star from the books, merge the raw rows, refresh it, and show each policy fact.
 
     A fact is ``KEPT`` untouched if its policy lost its agent in the merge.
     """
     warehouse = scratch_warehouse(spark, data_dir)
-    run_together(
-        spark,
-        partial(refresh_star, warehouse, RUN_CLOCK, curated.validated_versions(warehouse)),
-        partial(_merge_both_feeds, warehouse, data_dir, "pending"),
-    )
-    first_facts = warehouse.table("curated.fact_policy").read()
-    refresh_star(warehouse, RUN_CLOCK + timedelta(days=1))
-    refreshed = sold_by_agents(warehouse.table(POLICIES.validated_table).read())
-    outcome = (
-        F.when(F.isnull("_in_first"), "INSERTED")
-        .when(F.isnull("_in_second"), "KEPT")
-        .otherwise("UPDATED")
-        .alias("outcome")
-    )
-    ids = ("customer_id", "agent_id")
+    first, second = _load_star_around_merge(warehouse, *_raw_feeds(spark, data_dir))
+    old_facts = first["fact_policy"].selectExpr("policy_number", "true AS had_fact")
+    unsold = second["policies"].where(F.isnull("agent_id"))
+    outcome = F.when(F.col("lost_agent"), "KEPT").when(F.col("had_fact"), "UPDATED")
     return (
-        curated.policy_facts_with_ids(StoredStar(warehouse))
-        .join(first_facts.selectExpr("policy_number", "true AS _in_first"), "policy_number", "left")
-        .join(refreshed.selectExpr("policy_number", "true AS _in_second"), "policy_number", "left")
-        .select("policy_fact_key", "policy_number", outcome, *ids, *schemas.POLICY_MEASURES)
+        StoredStar(warehouse)
+        .policy_facts_with_ids()
+        .join(old_facts, "policy_number", "left")
+        .join(unsold.selectExpr("policy_number", "true AS lost_agent"), "policy_number", "left")
+        .select(
+            "policy_fact_key",
+            "policy_number",
+            outcome.otherwise("INSERTED").alias("outcome"),
+            "customer_id",
+            "agent_id",
+            *schemas.POLICY_MEASURES,
+        )
     )
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cold start: load each feed's first load into empty tables, then all others as an increment."""
+    """Cold start: put each feed's first load into empty tables, then all others as an increment."""
     warehouse = scratch_warehouse(spark)
-    policies = _master_and_increment(read_table(spark, data_dir, "policies_raw"))
-    claims = _master_and_increment(read_for_parsing(spark, data_dir, "claims_raw"))
-    before, reports = state_of(warehouse), []
-    for phase in ("master", "increment"):
-        merge_policies(warehouse, policies[phase], phase)
-        merge_claims(warehouse, claims[phase], phase)
-        refresh_star(warehouse, RUN_CLOCK)
-        after = state_of(warehouse)
-        reports.append(reconcile.growth(before, after).select(F.lit(phase).alias("phase"), "*"))
-        before = after
-    return stack(reports)
+    masters, increments = zip(*map(_split_off_master, _raw_feeds(spark, data_dir)), strict=True)
+    empty = state_of(warehouse)
+    _merge_feeds(warehouse, *masters, "first")
+    first, second = _load_star_around_merge(warehouse, *increments)
+    phases = {"master": (empty, first), "increment": (first, second)}
+    return stack(
+        reconcile.growth(before, after).select(F.lit(phase).alias("phase"), "*")
+        for phase, (before, after) in phases.items()
+    )
 
 
-def _master_and_increment(raw: DataFrame) -> dict[str, DataFrame]:
-    is_master = F.col("load_timestamp") == raw.agg(F.min("load_timestamp")).scalar()
-    return {"master": raw.where(is_master), "increment": raw.where(~is_master)}
+def _split_off_master(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    (first_load,) = raw.agg(F.min("load_timestamp")).first()
+    is_master = F.col("load_timestamp") == moment(first_load)
+    return raw.where(is_master), raw.where(~is_master)
 
 
 def replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the same raw rows twice, as two deliveries, and count what the second pass changed."""
     warehouse = scratch_warehouse(spark, data_dir)
-    states = []
-    for day, delivery in enumerate(("first", "second")):
-        _merge_both_feeds(warehouse, data_dir, delivery)
-        refresh_star(warehouse, RUN_CLOCK + timedelta(days=day))
-        states.append(state_of(warehouse))
-    return reconcile.differences(*states)
+    raw = _raw_feeds(spark, data_dir)
+    _merge_feeds(warehouse, *raw, "first")
+    return reconcile.differences(*_load_star_around_merge(warehouse, *raw))
 
 
 def policy_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +318,7 @@ def claim_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select("claim_id", "load_timestamp", "change_type", *statuses, *amount_changes)
 
 
-def _logged_changes(feed: feeds.Feed, data_dir: str, judged: DataFrame) -> DataFrame:
+def _logged_changes(feed: Feed, data_dir: str, judged: DataFrame) -> DataFrame:
     warehouse = scratch_warehouse(judged.sparkSession, data_dir)
     book = warehouse.table(feed.validated_table).read()
     trail.log_changes(warehouse, feed, book, accepted(judged), "pending")
@@ -276,7 +329,7 @@ def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after accounting for every load of both feeds."""
     warehouse = scratch_warehouse(spark, data_dir)
 
-    def audit(feed: feeds.Feed, judged: DataFrame) -> None:
+    def audit(feed: Feed, judged: DataFrame) -> None:
         book = warehouse.table(feed.validated_table).read()
         trail.log_counts(warehouse, feed, book, judged, "pending")
 
@@ -285,7 +338,7 @@ def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(audit, POLICIES, judged_policies(spark, data_dir)),
         partial(audit, CLAIMS, judged_claims(spark, data_dir, on_arrival=True)),
     )
-    return warehouse.log("audit.loads").read().drop("first_file")
+    return warehouse.log("audit.loads").read().drop("files_hash")
 
 
 def stamp_record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,26 @@
-"""Measuring what a load did, by comparing the stored tables before and after it."""
+"""Measuring what a load did, by comparing the stored tables before and after it.
+
+Each report stacks a few narrow columns of all tables and aggregates them once, instead of running
+a job for every table and figure.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from policylake.functions.hashes import fingerprint
+from policylake.operators.merge import stack
+from policylake.plans import star
+from policylake.plans.feeds import FEEDS
 from policylake.schemas import MONEY, MONEY_TOTAL
 from policylake.sources.warehouse import KEYED_TABLES, Warehouse
 
 State = Mapping[str, DataFrame]
 
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+_NATURAL_KEYS = {name.split(".")[1]: key for name, (_, (key,)) in KEYED_TABLES.items()}
 
 
 def state_of(warehouse: Warehouse, layers: Sequence[str] = ("validated", "curated")) -> State:
@@ -29,71 +33,75 @@ def state_of(warehouse: Warehouse, layers: Sequence[str] = ("validated", "curate
     }
 
 
-def _amount_total(table: DataFrame) -> Column:
-    """The sum of a table's premium or incurred cost; null for a table with neither."""
-    amounts = [F.col(name) for name in ("annual_premium", "total_incurred") if name in table.columns]
-    amount = amounts[0] if amounts else F.lit(None).cast(MONEY)
-    return F.sum(amount).cast(MONEY_TOTAL).alias("amount_total")
-
-
-def _row_count(table: DataFrame) -> Column:
-    return table.agg(F.count("*")).scalar()
-
-
 def growth(before: State, after: State) -> DataFrame:
     """Per table: its rows and total amount after a load, and how many rows the load added."""
-    return stack(
-        table.agg(F.count("*").alias("row_count"), _amount_total(table)).select(
-            F.lit(name).alias("table_name"),
-            "row_count",
-            (F.col("row_count") - _row_count(before[name])).alias("inserted_rows"),
-            "amount_total",
-        )
-        for name, table in after.items()
+    earlier = (_labelled(rows, name, "before") for name, rows in before.items())
+    later = (_labelled(rows, name, "after", _amount(rows)) for name, rows in after.items())
+    return _per_table([*earlier, *later], after).agg(
+        _rows("after").alias("row_count"),
+        (_rows("after") - _rows("before")).alias("inserted_rows"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("amount_total"),
     )
 
 
 def star_load_summary(before: State, after: State, sources: State) -> DataFrame:
     """Per star table: rows inserted and updated from its source, and the health of its keys."""
-
-    def summary(name: str, table: DataFrame) -> DataFrame:
-        surrogate_key, natural_key = table.columns[:2]
-        missing_keys = [F.isnull(column) for column in table.columns if column.endswith("_key")]
+    parts = []
+    for name, rows in after.items():
+        surrogate_key, natural_key = star.KEYS[name]
+        key_is_missing = [F.isnull(column) for column in rows.columns if column.endswith("_key")]
+        is_unlinked = F.array_contains(F.array(*key_is_missing), True).alias("is_unlinked")
+        key = F.col(surrogate_key).alias("key")
         source_keys = sources[name].select(natural_key).distinct()
-        matched = before[name].join(source_keys, natural_key, "left_semi")
-        return table.agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(surrogate_key).alias("distinct_keys"),
-            F.count_if(F.array_contains(F.array(*missing_keys), True)).alias("unlinked_rows"),
-            _amount_total(table),
-        ).select(
-            F.lit(name).alias("table_name"),
-            (F.col("row_count") - _row_count(before[name])).alias("inserted_rows"),
-            _row_count(matched).alias("updated_rows"),
-            "*",
-        )
-
-    return stack(summary(name, table) for name, table in after.items())
+        parts += [
+            _labelled(before[name], name, "before"),
+            _labelled(before[name].join(source_keys, natural_key), name, "matched"),
+            _labelled(rows, name, "after", key, is_unlinked, _amount(rows)),
+        ]
+    return _per_table(parts, after).agg(
+        (_rows("after") - _rows("before")).alias("inserted_rows"),
+        _rows("matched").alias("updated_rows"),
+        _rows("after").alias("row_count"),
+        F.count_distinct("key").alias("distinct_keys"),
+        F.count_if("is_unlinked").alias("unlinked_rows"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("amount_total"),
+    )
 
 
 def differences(before: State, after: State) -> DataFrame:
-    """Per table: natural keys that were added, lost or changed, and rows that were only restamped."""
-    keys = {name.split(".")[1]: key for name, (_, key) in KEYED_TABLES.items()}
-
-    def side(table: DataFrame, key: Sequence[str], label: str) -> DataFrame:
-        stamp = F.col("updated_at") if "updated_at" in table.columns else F.lit(None)
-        content = F.struct(*table.drop("updated_at").columns)
-        return table.select(*key, content.alias(label), stamp.alias(f"{label}_stamp"))
-
-    return stack(
-        side(before[name], keys[name], "old")
-        .join(side(table, keys[name], "new"), keys[name], "full")
-        .agg(
-            F.lit(name).alias("table_name"),
-            F.count("old").alias("rows_before"),
-            F.count("new").alias("rows_after"),
-            F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("changed_rows"),
-            F.count_if(F.col("old_stamp") != F.col("new_stamp")).alias("restamped_rows"),
-        )
-        for name, table in after.items()
+    """Per table: natural keys that were added, lost or changed, and rows that were restamped."""
+    parts = []
+    for side, state in (("before", before), ("after", after)):
+        for name, rows in state.items():
+            key = F.col(_NATURAL_KEYS[name]).alias("key")
+            content = fingerprint(rows.drop("updated_at").columns).alias(f"content_{side}")
+            stamp = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None)
+            parts.append(_labelled(rows, name, side, key, content, stamp.alias(f"stamp_{side}")))
+    sides = ("content_before", "content_after", "stamp_before", "stamp_after")
+    keys = stack(parts).groupBy("table_name", "key").agg(*(F.max(s).alias(s) for s in sides))
+    return _per_table([keys], after).agg(
+        F.count("content_before").alias("rows_before"),
+        F.count("content_after").alias("rows_after"),
+        F.count_if(F.expr("content_before IS DISTINCT FROM content_after")).alias("changed_rows"),
+        F.count_if(F.expr("stamp_before != stamp_after")).alias("restamped_rows"),
     )
+
+
+def _labelled(rows: DataFrame, table_name: str, side: str, *columns: Column) -> DataFrame:
+    return rows.select(F.lit(table_name).alias("table_name"), F.lit(side).alias("side"), *columns)
+
+
+def _amount(table: DataFrame) -> Column:
+    """A table's premium or incurred cost; null for a table with neither."""
+    amounts = [F.col(feed.amount) for feed in FEEDS if feed.amount in table.columns]
+    return (amounts[0] if amounts else F.lit(None).cast(MONEY)).alias("amount")
+
+
+def _rows(side: str) -> Column:
+    return F.count_if(F.col("side") == side)
+
+
+def _per_table(parts: Sequence[DataFrame], names: Iterable[str]) -> GroupedData:
+    """Group rows by ``table_name``. A blank row for each name gives empty tables a group too."""
+    blanks = parts[0].sparkSession.range(1).select(F.explode(F.lit([*names])).alias("table_name"))
+    return stack([*parts, blanks]).groupBy("table_name")

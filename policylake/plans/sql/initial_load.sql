@@ -17,7 +17,8 @@ WITH policies AS (
     UNION ALL SELECT 'dim_customer', step, customer_id, NULL FROM policies
     UNION ALL SELECT 'dim_agent', step, agent_id, NULL FROM policies WHERE agent_id IS NOT NULL
     UNION ALL SELECT 'dim_policy', step, policy_number, NULL FROM policies
-    UNION ALL SELECT 'fact_policy', step, policy_number, annual_premium FROM policies WHERE agent_id IS NOT NULL
+    UNION ALL SELECT 'fact_policy', step, policy_number, annual_premium FROM policies
+        WHERE agent_id IS NOT NULL
     UNION ALL SELECT 'fact_claim', step, claim_id, total_incurred FROM claims
 ), cells AS (
     SELECT phase, step, unnest([
@@ -25,7 +26,8 @@ WITH policies AS (
     ]) AS table_name
     FROM (VALUES ('master', 1), ('increment', 2)) AS phases (phase, step)
 ), stored AS (
-    SELECT c.phase, c.table_name, w.id, min(w.step) = c.step AS is_new, arg_max(w.amount, w.step) AS amount
+    SELECT c.phase, c.table_name, w.id, min(w.step) = c.step AS is_new,
+        arg_max(w.amount, w.step) AS amount
     FROM cells c
     LEFT JOIN written w ON w.table_name = c.table_name AND w.step <= c.step
     GROUP BY c.phase, c.step, c.table_name, w.id

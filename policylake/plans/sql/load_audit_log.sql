@@ -1,7 +1,8 @@
 WITH verdicts (feed, load_timestamp, source_file, is_accepted) AS (
     SELECT 'policies', load_timestamp, source_file, failed_rules = '' FROM judged_policies
     UNION ALL
-    SELECT 'claims', load_timestamp, source_file, failed_rules = '' AND known_since <= load_timestamp
+    SELECT 'claims', load_timestamp, source_file,
+        failed_rules = '' AND known_since <= load_timestamp
     FROM judged_claims
 ), loads AS (
     SELECT feed, load_timestamp, count(DISTINCT source_file) AS files, count(*) AS rows_read,

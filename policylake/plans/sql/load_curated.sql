@@ -1,5 +1,6 @@
 WITH stored (table_name, existed, matched, unlinked, amount) AS (
-    SELECT 'dim_customer', NOT is_new, customer_id IN (SELECT customer_id FROM policy_book), false, NULL
+    SELECT 'dim_customer', NOT is_new, customer_id IN (SELECT customer_id FROM policy_book), false,
+        NULL
     FROM assign_surrogate_keys
     UNION ALL
     SELECT 'dim_agent', agent_id IN (SELECT agent_id FROM prior_dim_agent),
@@ -20,6 +21,7 @@ SELECT table_name,
     count(existed) AS distinct_keys,
     count(*) FILTER (unlinked) AS unlinked_rows,
     sum(amount)::DECIMAL(22, 2) AS amount_total
-FROM unnest(['dim_customer', 'dim_agent', 'dim_policy', 'fact_policy', 'fact_claim']) AS t (table_name)
+FROM unnest(['dim_customer', 'dim_agent', 'dim_policy', 'fact_policy', 'fact_claim'])
+    AS t (table_name)
 LEFT JOIN stored USING (table_name)
 GROUP BY table_name

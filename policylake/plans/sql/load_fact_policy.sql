@@ -1,4 +1,4 @@
-SELECT row_number() OVER (ORDER BY policy_number) AS policy_fact_key,
+SELECT policy_key AS policy_fact_key,
     policy_number, customer_key, agent_key, policy_key, customer_id, agent_id,
     annual_premium, effective_date, expiration_date,
     (upper(trim(policy_status, ' ')) IS NOT DISTINCT FROM 'ACTIVE')::INT AS active_flag,

@@ -1,5 +1,6 @@
 WITH states AS (
-    SELECT *, to_json(row(*COLUMNS(* EXCLUDE (source_file, load_timestamp, is_raw, step)))) AS fields
+    SELECT *, to_json(row(*COLUMNS(* EXCLUDE (source_file, load_timestamp, is_raw, step))))
+        AS fields
     FROM policy_states
 )
 SELECT n.policy_number, n.load_timestamp, if(n.step = 1, 'INSERT', 'UPDATE') AS change_type,

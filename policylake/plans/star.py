@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from policylake import schemas
 from policylake.functions import flags
 from policylake.functions.text import code, codes, digits, email_address
+from policylake.operators.joins import lookup
 from policylake.operators.merge import upsert
 from policylake.operators.ranking import latest_per_key
 from policylake.sources.warehouse import Warehouse
 
 DIMENSIONS = ("dim_customer", "dim_agent", "dim_policy")
-FACTS = ("fact_policy", "fact_claim")
+
+# The surrogate key and the natural key of each table.
+KEYS = {
+    "dim_customer": ("customer_key", "customer_id"),
+    "dim_agent": ("agent_key", "agent_id"),
+    "dim_policy": ("policy_key", "policy_number"),
+    "fact_policy": ("policy_fact_key", "policy_number"),
+    "fact_claim": ("claim_fact_key", "claim_id"),
+}
 
 # How text is standardized on its way into the star. Columns that are not listed pass unchanged.
 CUSTOMER_CLEANING = {
@@ -98,6 +107,20 @@ class StoredStar:
         types = self.dim_policy.select("policy_key", "policy_type")
         return self.fact_policy.join(types, "policy_key")
 
+    def policy_facts_with_ids(self) -> DataFrame:
+        """The policy facts, with the customer and agent ids that their keys lead to."""
+        customers = self.dim_customer.select("customer_key", "customer_id")
+        agents = self.dim_agent.select("agent_key", "agent_id")
+        facts = lookup(self.fact_policy, customers, ["customer_key"])
+        return lookup(facts, agents, ["agent_key"])
+
+    def claim_facts_with_ids(self) -> DataFrame:
+        """The claim facts, with the customer id and policy number that their keys lead to."""
+        customers = self.dim_customer.selectExpr("customer_key", "customer_id linked_customer_id")
+        policies = self.dim_policy.selectExpr("policy_key", "policy_number linked_policy_number")
+        facts = lookup(self.fact_claim, customers, ["customer_key"])
+        return lookup(facts, policies, ["policy_key"])
+
 
 class DerivedStar:
     """A star worked out on the fly from validated rows, for reports that need no stored keys.
@@ -148,3 +171,20 @@ class DerivedStar:
 
 
 Star = StoredStar | DerivedStar
+
+
+def with_region(star: Star, facts: DataFrame) -> DataFrame:
+    """Add the current ``agency_region`` of each policy fact's agent."""
+    regions = star.dim_agent.select("agent_key", "agency_region")
+    return lookup(facts, regions, ["agent_key"], "inner")
+
+
+def with_claim_totals(star: Star, facts: DataFrame) -> DataFrame:
+    """Add each policy fact's ``claim_count`` and ``incurred``, null if it has no claim.
+
+    Claims are summed first, so no policy is repeated and a master policy is one row in the join.
+    """
+    claims = star.fact_claim.groupBy("policy_number").agg(
+        F.count("*").alias("claim_count"), F.sum("total_incurred").alias("incurred")
+    )
+    return facts.join(claims, "policy_number", "left")

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import broadcast_if_small, lookup
-from policylake.operators.numbering import number_rows
+from policylake.functions.aggregates import sum_where
+from policylake.functions.hashes import fingerprint, record_hash
+from policylake.operators.joins import broadcast_if_small, having_keys, lookup
+from policylake.operators.numbering import number_after, number_rows
 from policylake.operators.rules import is_valid
 from policylake.plans.feeds import Feed
 from policylake.schemas import POLICY_FIELDS
@@ -18,21 +20,25 @@ from policylake.sources.warehouse import Warehouse
 
 
 def changes_per_load(feed: Feed, book: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each load's winning row per key, with the ``old_`` fields that it replaced in ``book`` or since.
+    """Each load's winning row per key, compared with the row that it replaced.
 
-    The window over a key sees one row per load, however often the key is repeated in a load.
+    That is the key's row of an earlier load, or else its row in ``book``. The window over a key
+    sees one row per load, however often the key is repeated within a load.
     """
-    fields, old = F.struct(*feed.fields), F.col("_old")
-    previous_load = F.lag(fields).over(Window.partitionBy(feed.key).orderBy("load_timestamp"))
+    state = F.struct(fingerprint(feed.fields).alias("fingerprint"), *feed.watched)
+    previous_load = F.lag("new").over(Window.partitionBy(feed.key).orderBy("load_timestamp"))
     return (
         feed.newest(valid, "load_timestamp")
-        .withColumn("_previous", previous_load)
-        .join(book.select(feed.key, fields.alias("_in_book")), feed.key, "left")
-        .withColumn("_old", F.coalesce("_previous", "_in_book"))
-        .withColumn("change_type", F.when(old.isNull(), "INSERT").otherwise("UPDATE"))
-        .withColumn("data_changed", ~fields.eqNullSafe(old))
-        .selectExpr("*", *(f"_old.{name} AS old_{name}" for name in feed.fields))
-        .drop("_previous", "_in_book", "_old")
+        .withColumn("new", state)
+        .withColumn("previous", previous_load)
+        .join(book.select(feed.key, state.alias("in_book")), feed.key, "left")
+        .withColumn("old", F.coalesce("previous", "in_book"))
+        .selectExpr(
+            *feed.schema.names,
+            "if(old IS NULL, 'INSERT', 'UPDATE') AS change_type",
+            "new.fingerprint IS DISTINCT FROM old.fingerprint AS data_changed",
+            *(f"old.{name} AS old_{name}" for name in feed.watched),
+        )
     )
 
 
@@ -42,15 +48,16 @@ def log_changes(
     """Append the changes that valid rows make to ``book``, except those logged before."""
     log = warehouse.log(feed.change_log)
     changes = changes_per_load(feed, book, valid)
-    log.append(changes.join(log.read(), [feed.key, "load_timestamp"], "left_anti"), batch)
+    logged = having_keys(log.read(), valid, "load_timestamp")
+    log.append(changes.join(logged, [feed.key, "load_timestamp"], "left_anti"), batch)
 
 
 def counts_per_load(feed: Feed, book: DataFrame, judged: DataFrame) -> DataFrame:
     """Account for each judged row as rejected, superseded within its load, inserted or updated.
 
-    One pass tallies each load's rows both per file and per accepted key.
+    One pass tallies each load's rows twice: per file, and per accepted key.
     """
-    load, key, rows = "load_timestamp", feed.key, F.col("rows")
+    load, key = "load_timestamp", feed.key
     tallies = (
         judged.withColumn(key, F.when(is_valid(), F.col(key)))
         .groupingSets([[load, "source_file"], [load, key]], load, "source_file", key)
@@ -58,43 +65,40 @@ def counts_per_load(feed: Feed, book: DataFrame, judged: DataFrame) -> DataFrame
         .withColumn("first_load", F.min(load).over(Window.partitionBy(key)))
         .join(book.select(key, F.lit(True).alias("in_book")), key, "left")
     )
-    is_file, is_key = F.isnotnull("source_file"), F.isnotnull(key)
+    is_of_file, is_of_key = F.isnotnull("source_file"), F.isnotnull(key)
     is_insert = F.isnull("in_book") & (F.col(load) == F.col("first_load"))
-    read = F.sum(F.when(is_file, rows))
-    accepted = F.sum(F.when(is_key, rows).otherwise(0))
+    rows_read, rows_accepted = sum_where(is_of_file, "rows"), sum_where(is_of_key, "rows")
     return tallies.groupBy(F.lit(feed.name).alias("feed"), load).agg(
-        F.min("source_file").alias("first_file"),
+        F.bit_xor(F.when(is_of_file, F.xxhash64("source_file"))).alias("files_hash"),
         F.count("source_file").alias("files"),
-        read.alias("rows_read"),
-        (read - accepted).alias("rejected_rows"),
-        (accepted - F.count(key)).alias("superseded_rows"),
-        F.count_if(is_key & is_insert).alias("inserted_rows"),
-        F.count_if(is_key & ~is_insert).alias("updated_rows"),
+        rows_read.alias("rows_read"),
+        (rows_read - rows_accepted).alias("rejected_rows"),
+        (rows_accepted - F.count(key)).alias("superseded_rows"),
+        F.count_if(is_of_key & is_insert).alias("inserted_rows"),
+        F.count_if(is_of_key & ~is_insert).alias("updated_rows"),
     )
 
 
 def log_counts(
     warehouse: Warehouse, feed: Feed, book: DataFrame, judged: DataFrame, batch: str
 ) -> None:
-    """Append the loads that the audit log lacks, continuing the feed's batch ids."""
+    """Append the loads that the audit log lacks, continuing the feed's batch ids.
+
+    A load counts as logged if an entry has the same time and the same set of files.
+    """
     log = warehouse.log("audit.loads")
     logged = log.read().where(F.col("feed") == feed.name)
-    last_id = logged.agg(F.max("batch_id")).first()[0] or 0
     counts = counts_per_load(feed, book, judged)
-    new = counts.join(logged, ["load_timestamp", "first_file"], "left_anti")
-    log.append(number_rows(new, "load_timestamp", "batch_id", last_id + 1), f"{feed.name}-{batch}")
+    new = counts.join(logged, ["load_timestamp", "files_hash"], "left_anti")
+    log.append(number_after(logged, new, "load_timestamp", "batch_id"), f"{feed.name}-{batch}")
 
 
 def with_record_hashes(raw_policies: DataFrame) -> DataFrame:
-    """Add the number of each row's load and a SHA-256 of its 22 raw fields.
-
-    The fields are hashed as a JSON array, which keeps null apart from empty text and each field
-    apart from its neighbours.
-    """
+    """Add the number of each row's load, and a hash of its raw fields without their lineage."""
     loads = raw_policies.select("load_timestamp").distinct()
     batch_ids = broadcast_if_small(number_rows(loads, "load_timestamp", "batch_id"))
-    record_hash = F.sha2(F.to_json(F.array(*POLICY_FIELDS)), 256)
-    return lookup(raw_policies, batch_ids, ["load_timestamp"]).withColumn("record_hash", record_hash)
+    numbered = lookup(raw_policies, batch_ids, ["load_timestamp"])
+    return numbered.withColumn("record_hash", record_hash(POLICY_FIELDS))
 
 
 def with_copies(hashed: DataFrame) -> DataFrame:
@@ -102,4 +106,10 @@ def with_copies(hashed: DataFrame) -> DataFrame:
     contents = hashed.groupBy("record_hash").agg(
         F.min("batch_id").alias("first_batch_id"), F.count("*").alias("copies")
     )
-    return lookup(hashed, contents, ["record_hash"])
+    # Most rows were sent once, and need no partner to tell them so.
+    return lookup(hashed, contents.where("copies > 1"), ["record_hash"]).withColumns(
+        {
+            "first_batch_id": F.coalesce("first_batch_id", "batch_id"),
+            "copies": F.coalesce("copies", F.lit(1)),
+        }
+    )

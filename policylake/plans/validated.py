@@ -2,65 +2,74 @@
 
 from __future__ import annotations
 
+from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from policylake.operators.joins import lookup
-from policylake.plans import trail
-from policylake.plans.feeds import (
-    CLAIMS,
-    POLICIES,
-    Feed,
-    accepted,
-    judge_claims,
-    judge_policies,
-    judged_once,
-    known_policies,
-    policy_arrivals,
-    rejected,
-    typed_claims,
-)
-from policylake.session import cached, run_together
+
+from policylake.operators.joins import having_keys
+from policylake.plans import feeds, trail
+from policylake.plans.feeds import CLAIMS, POLICIES, Feed, accepted, rejected
+from policylake.scratch import scratch_scope
+from policylake.session import run_together
 from policylake.sources.warehouse import Warehouse
 
 
-def merge_policies(warehouse: Warehouse, raw: DataFrame, batch: str, audited: bool = False) -> None:
+class Audit(Enum):
+    """How much of a trail a merge leaves, besides its rejected rows."""
+
+    NONE = "none"
+    COUNTS = "counts"
+    """The audit log accounts for every row of every load."""
+    CHANGES = "changes"
+    """In addition, the change log gets each load's changed rows. This doubles a merge's cost."""
+
+
+def merge_policies(
+    warehouse: Warehouse, raw: DataFrame, batch: str, audit: Audit = Audit.NONE
+) -> None:
     """Merge raw policy rows into the validated table. An invalid row changes nothing.
 
     ``batch`` names the merge: running it again completes whatever a crash left undone and repeats
-    nothing. An ``audited`` merge also writes the change log and the audit log.
+    nothing.
     """
-    # Each write judges these rows for itself, which is faster than keeping a copy of them.
-    _merge(warehouse, POLICIES, judge_policies(raw), batch, audited)
+    with scratch_scope(warehouse.spark):
+        # Each write judges these rows for itself, which is faster than keeping a copy of them.
+        _merge(warehouse, POLICIES, feeds.judge_policies(raw), batch, audit)
 
 
 def merge_claims(
     warehouse: Warehouse,
     raw: DataFrame,
     batch: str,
-    audited: bool = False,
+    audit: Audit = Audit.NONE,
     known: DataFrame | None = None,
 ) -> None:
     """Merge raw claim rows like ``merge_policies``. By default all validated policies are known."""
-    if known is None:
-        known = known_policies(warehouse.table(POLICIES.validated_table).read())
-    _merge(warehouse, CLAIMS, judged_once(judge_claims(raw, known)), batch, audited)
+    known = policies_validated(warehouse) if known is None else known
+    with scratch_scope(warehouse.spark):
+        _merge(warehouse, CLAIMS, feeds.judged_once(feeds.judge_claims(raw, known)), batch, audit)
 
 
-def _merge(warehouse: Warehouse, feed: Feed, judged: DataFrame, batch: str, audited: bool) -> None:
+def _merge(warehouse: Warehouse, feed: Feed, judged: DataFrame, batch: str, audit: Audit) -> None:
     table = warehouse.table(feed.validated_table)
-    valid = accepted(judged)
-    writes = [
-        partial(table.upsert, feed.newest(valid), batch),
+    run_together(
+        warehouse.spark,
+        partial(table.upsert, feed.newest(accepted(judged)), batch),
         partial(warehouse.log(feed.quarantine).append, rejected(judged), batch),
-    ]
-    if audited:
-        book = table.read(table.version_before(batch))
-        writes.append(partial(trail.log_changes, warehouse, feed, book, valid, batch))
-        writes.append(partial(trail.log_counts, warehouse, feed, book, judged, batch))
-    run_together(warehouse.spark, *writes)
+    )
+    if audit is Audit.NONE:
+        return
+    before = table.version_before(batch)
+    replaced = having_keys(table.read(before), table.upserted_rows(before, before + 1), feed.key)
+    trail.log_counts(warehouse, feed, replaced, judged, batch)
+    if audit is Audit.CHANGES:
+        trail.log_changes(warehouse, feed, replaced, accepted(judged), batch)
+
+
+def policies_validated(warehouse: Warehouse) -> DataFrame:
+    """The policies that have been merged by now, each as if it had always been known."""
+    return feeds.known_policies(warehouse.table(POLICIES.validated_table).read())
 
 
 def policies_by_arrival(warehouse: Warehouse) -> DataFrame:
@@ -71,46 +80,7 @@ def policies_by_arrival(warehouse: Warehouse) -> DataFrame:
     """
     raw, arrivals = warehouse.log(POLICIES.raw_table), warehouse.log("audit.policy_arrivals")
     for batch in sorted(set(raw.batches()) - set(arrivals.batches())):
-        arrivals.append(policy_arrivals(accepted(judge_policies(raw.read([batch])))), batch)
+        valid = accepted(feeds.judge_policies(raw.read([batch])))
+        arrivals.append(feeds.policy_arrivals(valid), batch)
     opening = warehouse.table(POLICIES.validated_table).read(version=0)
-    return known_policies(opening, arrivals.read())
-
-
-def retry_orphans(warehouse: Warehouse, batch: str) -> DataFrame:
-    """Merge quarantined claims whose only fault was to arrive before a policy that is known now.
-
-    Returns the outcome for each such document: ``RECOVERED``, ``SUPERSEDED`` by a later load of its
-    claim, or still ``WAITING`` for its policy, in which case the next retry looks at it again.
-    """
-    table = warehouse.table(CLAIMS.validated_table)
-    retries = warehouse.log("quarantine.claim_retries")
-    if not retries.has_batch(batch):
-        with cached(_open_orphans(warehouse)) as orphans:
-            merged = table.upserted_rows().drop("version").withColumn("_retried", F.lit(False))
-            cured = orphans.where(F.isnotnull("known_since")).drop("known_since")
-            rivals = lookup(merged, cured.select("claim_id").distinct(), ["claim_id"], "left_semi")
-            winners = CLAIMS.newest(rivals.unionByName(cured.withColumn("_retried", F.lit(True))))
-            table.upsert(winners.where("_retried"), batch)
-            retries.append(_retry_outcomes(orphans, winners), batch)
-    return retries.read([batch])
-
-
-def _open_orphans(warehouse: Warehouse) -> DataFrame:
-    """The typed claims that failed only the policy rule and that no earlier retry has settled."""
-    quarantined = warehouse.log(CLAIMS.quarantine).read().where(F.col("failed_rules") == "policy")
-    settled = warehouse.log("quarantine.claim_retries").read().where(F.col("outcome") != "WAITING")
-    document = ["claim_id", "policy_number", "source_file", "load_timestamp"]
-    settled = settled.withColumnRenamed("file_name", "source_file").select(*document).distinct()
-    orphans = lookup(typed_claims(quarantined.drop("failed_rules")), settled, document, "left_anti")
-    return lookup(orphans, policies_by_arrival(warehouse), ["policy_number"])
-
-
-def _retry_outcomes(orphans: DataFrame, winners: DataFrame) -> DataFrame:
-    newest_loads = winners.select("claim_id", F.col("load_timestamp").alias("_newest_load"))
-    outcome = (
-        F.when(F.isnull("known_since"), "WAITING")
-        .when(F.col("_newest_load") > F.col("load_timestamp"), "SUPERSEDED")
-        .otherwise("RECOVERED")
-    )
-    outcomes = lookup(orphans, newest_loads, ["claim_id"]).withColumn("outcome", outcome)
-    return outcomes.withColumnsRenamed({"source_file": "file_name", "known_since": "policy_known_at"})
+    return feeds.known_policies(opening, arrivals.read())

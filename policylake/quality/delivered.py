@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import sum_where
 from policylake.functions.flags import has_invalid_term, has_premium_anomaly, holds
 from policylake.functions.parsing import matches_sql
 from policylake.functions.ratios import percentage
 from policylake.functions.text import codes, digits
-from policylake.plans.feeds import EMAIL_PATTERN, POLICIES, claim_texts, typed_policies
+from policylake.operators.rules import is_valid
+from policylake.plans.feeds import EMAIL_PATTERN, POLICIES, Feed, claim_texts, typed_policies
 from policylake.reports.kpis import count_segments
 
 
@@ -57,5 +59,27 @@ def policy_validity(raw_policies: DataFrame) -> DataFrame:
 
 def customer_segments(raw_policies: DataFrame, raw_claims: DataFrame) -> DataFrame:
     """How many customer ids occur only in policy files, only in claim files, or in both."""
-    claimants = claim_texts(raw_claims).select("customer_id")
+    claimants = claim_texts(raw_claims, "customer_id").select("customer_id")
     return count_segments(raw_policies.select("customer_id"), claimants)
+
+
+def rule_failures(feed: Feed, judged: DataFrame) -> DataFrame:
+    """Per load month and acceptance rule, how many rows failed it, and how many failed only it.
+
+    The latter are the rows that a fix of this one fault would recover. Rows are counted per
+    combination of failed rules before those are taken apart.
+    """
+    month = F.trunc(F.to_date("load_timestamp"), "month").alias("load_month")
+    return (
+        judged.groupBy(month, "failed_rules")
+        .count()
+        .withColumn("rows_read", F.sum("count").over(Window.partitionBy("load_month")))
+        .where(~is_valid())
+        .withColumn("rule", F.explode(F.split("failed_rules", ",")))
+        .groupBy(F.lit(feed.name).alias("feed"), "load_month", "rule", "rows_read")
+        .agg(
+            F.sum("count").alias("failing_rows"),
+            sum_where(F.col("failed_rules") == F.col("rule"), "count").alias("sole_cause_rows"),
+        )
+        .withColumn("failing_pct", percentage("failing_rows", "rows_read"))
+    )

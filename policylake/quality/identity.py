@@ -11,7 +11,11 @@ from policylake.operators.joins import lookup
 from policylake.operators.ranking import top_per_group
 from policylake.operators.similarity import similar_texts
 from policylake.plans.star import newest_policy_of
-from policylake.session import materialize
+from policylake.scratch import materialize
+
+# Likely duplicates agree exactly on the block, and nearly on the last name.
+_BLOCK = ["zip", "first_name"]
+_FULL_NAME = [*_BLOCK, "last_name"]
 
 
 def identity_conflicts(policies: DataFrame) -> DataFrame:
@@ -65,31 +69,40 @@ def likely_duplicates(policies: DataFrame) -> DataFrame:
     Names are matched, not customers: any number of namesakes are one row with a count and their
     two least ids, which is all that it takes to know each one's best match and match count.
     """
-    place, name = ["zip", "first_name"], ["zip", "first_name", "last_name"]
-    parts = [unless_empty(code(part)).alias(part) for part in name]
+    parts = [unless_empty(code(part)).alias(part) for part in _FULL_NAME]
     customers = newest_policy_of(policies, "customer_id").select("customer_id", *parts)
     customers = materialize(customers.dropna())
-    names = customers.groupBy(*name).agg(F.count("*").alias("bearers"), F.min("customer_id").alias("least_id"))
-    names = materialize(names)
-    second_ids = top_per_group(customers, name, [F.col("customer_id")], 2, "_place")
-    second_ids = second_ids.where("_place = 2").select(*name, F.col("customer_id").alias("second_id"))
-
-    others = names.withColumnRenamed("last_name", "other")
-    similar = (
-        lookup(similar_texts(names, place, "last_name"), others, [*place, "other"], "inner")
-        .groupBy(*name)
-        .agg(F.min(F.struct("distance", "least_id")).alias("nearest"), F.sum("bearers").alias("near"))
-    )
+    names = materialize(_names_with_bearers(customers))
     matches = (
-        names.join(second_ids, name, "left")
-        .join(similar, name, "left")
-        .withColumn("match_count", F.col("bearers") - 1 + F.zeroifnull("near"))
+        names.join(_similar_names(names), _FULL_NAME, "left")
+        .withColumn("match_count", F.col("bearers") - 1 + F.zeroifnull("similar_bearers"))
         .where("match_count > 0")
     )
     namesake = F.coalesce(F.nullif("least_id", "customer_id"), "second_id")
-    return lookup(customers, matches, name, "inner").select(
+    return lookup(customers, matches, _FULL_NAME, "inner").select(
         "customer_id",
         F.coalesce(namesake, "nearest.least_id").alias("best_match_id"),
         F.when(namesake.isNotNull(), 0).otherwise(F.col("nearest.distance")).alias("distance"),
         "match_count",
     )
+
+
+def _names_with_bearers(customers: DataFrame) -> DataFrame:
+    """Per full name: the number of its ``bearers``, their ``least_id`` and any ``second_id``."""
+    bearers = customers.groupBy(*_FULL_NAME).agg(F.count("*").alias("bearers"))
+    first_two = top_per_group(customers, _FULL_NAME, [F.col("customer_id")], 2, "place")
+    ids = first_two.groupBy(*_FULL_NAME).agg(
+        F.min("customer_id").alias("least_id"),
+        F.max(F.when(F.col("place") == 2, F.col("customer_id"))).alias("second_id"),
+    )
+    return ids.join(bearers, _FULL_NAME)
+
+
+def _similar_names(names: DataFrame) -> DataFrame:
+    """Per full name with similar ones: the ``nearest`` of them, and all their bearers together."""
+    others = names.withColumnRenamed("last_name", "other")
+    pairs = lookup(similar_texts(names, _BLOCK, "last_name"), others, [*_BLOCK, "other"], "inner")
+    return pairs.groupBy(*_FULL_NAME).agg(
+        F.min(F.struct("distance", "least_id")).alias("nearest"),
+        F.sum("bearers").alias("similar_bearers"),
+    )

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import sums
 from policylake.functions.flags import holds
 from policylake.functions.text import codes
 from policylake.operators.joins import broadcast_if_small, lookup
+from policylake.operators.merge import stack
 from policylake.operators.ranking import exact_percentiles
 from policylake.plans.feeds import POLICIES, claim_texts
-from policylake.plans.reconcile import stack
 
 
 def key_violations(
@@ -21,8 +22,10 @@ def key_violations(
     Each table is reduced to counts per key once, and all its checks are read off those counts.
     """
     policy_keys = raw_policies.groupBy("policy_number", "load_timestamp").count()
-    documents = claim_texts(raw_claims).groupBy("claim_id", "load_timestamp", "policy_number").count()
-    claim_keys = documents.groupBy("claim_id", "load_timestamp").agg(F.sum("count").alias("count"))
+    claim_in_load = ("claim_id", "load_timestamp")
+    documents = claim_texts(raw_claims, "claim_id", "policy_number")
+    documents = documents.groupBy(*claim_in_load, "policy_number").count()
+    claim_keys = documents.groupBy(*claim_in_load).agg(*sums("count"))
     any_policy = policies.select("policy_number").union(raw_policies.select("policy_number"))
     links = claims.groupBy("policy_number", "customer_id").count()
     links = _with_found(_with_found(links, policies, "policy_number"), policies, "customer_id")
@@ -55,7 +58,9 @@ def key_violations(
 
 
 def _with_found(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, parent.select(key).distinct().withColumn(f"found_{key}", F.lit(True)), [key])
+    """Add ``found_<key>``: true if ``parent`` has the row's key, else null."""
+    keys = parent.select(key).distinct().withColumn(f"found_{key}", F.lit(True))
+    return lookup(rows, keys, [key])
 
 
 def _rows(condition: Column) -> Column:
@@ -71,6 +76,7 @@ def _dangling(key: str) -> Column:
 
 
 def _checks(counted: DataFrame, **violations: Column) -> DataFrame:
+    """One row per named check, with its violations summed over a table of counted rows."""
     figures = {"rows_checked": F.col("count"), **violations}
     totals = counted.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in figures.items()))
     checks = totals.unpivot("rows_checked", list(violations), "check_name", "violations")
@@ -81,16 +87,18 @@ def repeated_policies(valid: DataFrame) -> DataFrame:
     """Per policy of a batch: its winning row, and how many rows and different versions came.
 
     ``had_tie`` says that the winner's own file held another version, so only the fields decided.
+    Rows are reduced to versions, those to the files that last sent them, and those to the policy.
+    Each step combines before its shuffle, so one policy may have any number of versions.
     """
+    content = F.struct(*(name for name in POLICIES.fields if name != POLICIES.key))
     sent = F.struct("load_timestamp", "source_file")
-    versions = valid.groupBy(*POLICIES.fields).agg(F.max(sent).alias("sent"), F.count("*").alias("rows"))
+    versions = valid.groupBy(*POLICIES.fields).agg(
+        F.max(sent).alias("sent"), F.count("*").alias("rows")
+    )
     files = versions.groupBy("policy_number", "sent").agg(
-        F.max(F.struct(*POLICIES.fields)).alias("version"),
-        F.count("*").alias("versions"),
-        F.sum("rows").alias("rows"),
+        F.max(content).alias("content"), F.count("*").alias("versions"), *sums("rows")
     )
-    version = F.col("version")
-    shown = [version[name].alias(name) for name in ("customer_id", "annual_premium", "policy_status")]
+    shown = ("content.customer_id", "content.annual_premium", "content.policy_status")
     policies = files.groupBy("policy_number").agg(
         F.max(F.struct("sent", "versions", *shown)).alias("winner"),
         F.sum("rows").alias("rows_received"),
@@ -114,10 +122,11 @@ def claim_exceptions(claims: DataFrame, policies: DataFrame) -> DataFrame:
     holder = F.col("customer_id").alias("holder_id")
     terms = policies.select("policy_number", holder, "effective_date", "expiration_date")
     incident = F.col("incident_date")
+    in_term = (F.col("effective_date") <= incident) & (incident < F.col("expiration_date"))
     faults = {
         "unknown_policy": F.isnull("holder_id"),
         "not_holder": F.col("customer_id") != F.col("holder_id"),
-        "outside_term": (incident < F.col("effective_date")) | (incident >= F.col("expiration_date")),
+        "outside_term": ~in_term,
         "notice_before_incident": F.to_date("fnol_datetime") < incident,
         "overpaid": F.col("total_paid") > F.col("total_incurred"),
     }
@@ -150,7 +159,9 @@ def outlying_premiums(policies: DataFrame, factor: int = 5, fewest_peers: int =
     """Premiums more than ``factor`` times above or below the median of their line and state."""
     peers = ["policy_type", "state"]
     priced = policies.select("policy_number", *codes(*peers), "annual_premium")
-    medians = exact_percentiles(priced, peers, "annual_premium", {"median_premium": 50}, band_width=100)
+    medians = exact_percentiles(
+        priced, peers, "annual_premium", {"median_premium": 50}, band_width=100
+    )
     medians = medians.select(*peers, "median_premium", F.col("group_rows").alias("peer_count"))
     medians = broadcast_if_small(medians.where(F.col("peer_count") >= fewest_peers))
     premium, median = F.col("annual_premium"), F.col("median_premium")

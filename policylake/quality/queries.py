@@ -4,25 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policylake.plans.feeds import accepted, claim_texts
-from policylake.plans.inputs import judged_policies
+from policylake.plans.feeds import CLAIMS, POLICIES, accepted, claim_texts
+from policylake.plans.inputs import judged_claims, judged_policies
 from policylake.quality import delivered, identity, integrity, profiles
 from policylake.schemas import POLICY_FIELDS
-from policylake.sources.dataset import read_for_parsing, read_table
+from policylake.sources.dataset import read_claim_documents, read_table
 
 
 def key_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, repeated keys and dangling ids in the raw tables and the books."""
     return integrity.key_violations(
         read_table(spark, data_dir, "policies_raw"),
-        read_for_parsing(spark, data_dir, "claims_raw"),
+        read_claim_documents(spark, data_dir),
         read_table(spark, data_dir, "policy_book"),
         read_table(spark, data_dir, "claim_book"),
     )
 
 
 def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per policy of the valid raw rows, with its repeats and conflicting versions counted."""
+    """One row per policy of the valid raw rows, with its repeats and conflicts counted."""
     return integrity.repeated_policies(accepted(judged_policies(spark, data_dir)))
 
 
@@ -55,7 +55,13 @@ def kpi_policy_validity_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_source_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers appear only in policy files, only in claim files, or in both."""
     raw_policies = read_table(spark, data_dir, "policies_raw")
-    return delivered.customer_segments(raw_policies, read_for_parsing(spark, data_dir, "claims_raw"))
+    return delivered.customer_segments(raw_policies, read_claim_documents(spark, data_dir))
+
+
+def reject_reasons_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which acceptance rules cost each feed how many rows, month by month."""
+    policies = delivered.rule_failures(POLICIES, judged_policies(spark, data_dir))
+    return policies.union(delivered.rule_failures(CLAIMS, judged_claims(spark, data_dir)))
 
 
 def profile_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ def profile_policy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that the claim documents really carry, and since when."""
-    return profiles.document_shapes(read_for_parsing(spark, data_dir, "claims_raw"))
+    return profiles.document_shapes(read_claim_documents(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,7 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_dominant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, agents and claimed policies on about 1% of their feed or more."""
     policies = read_table(spark, data_dir, "policies_raw")
-    claims = claim_texts(read_for_parsing(spark, data_dir, "claims_raw"))
+    claims = claim_texts(read_claim_documents(spark, data_dir), "policy_number")
     sellers = profiles.dominant_keys(policies, {"customer": "customer_id", "agent": "agent_id"})
     return sellers.union(profiles.dominant_keys(claims, {"claimed_policy": "policy_number"}))
 

@@ -2,7 +2,8 @@ WITH checks (check_name, rows_checked, violations) AS (
     SELECT 'raw_policy_null_key', count(*), count(*) - count(policy_number) FROM policies_raw
     UNION ALL
     SELECT 'raw_policy_duplicate_key', count(*),
-        count(policy_number) - count(DISTINCT (policy_number, load_timestamp)) FILTER (policy_number IS NOT NULL)
+        count(policy_number) - count(DISTINCT (policy_number, load_timestamp))
+            FILTER (policy_number IS NOT NULL)
     FROM policies_raw
     UNION ALL
     SELECT 'raw_claim_null_key', count(*), count(*) - count(claim_id) FROM claim_texts
@@ -18,7 +19,8 @@ WITH checks (check_name, rows_checked, violations) AS (
     UNION ALL
     SELECT 'policy_without_agent', count(*), count(*) - count(agent_id) FROM policy_book
     UNION ALL
-    SELECT 'claim_orphan', count(*), count(*) FILTER (policy_number NOT IN (SELECT policy_number FROM policy_book))
+    SELECT 'claim_orphan', count(*),
+        count(*) FILTER (policy_number NOT IN (SELECT policy_number FROM policy_book))
     FROM claim_book
     UNION ALL
     SELECT 'claim_unknown_customer', count(*),

@@ -1,6 +1,7 @@
 WITH checked AS (
     SELECT agent_id,
-        regexp_full_match(coalesce(email, ''), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}') AS email_ok,
+        regexp_full_match(coalesce(email, ''), '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')
+            AS email_ok,
         regexp_full_match(coalesce(phone, ''), '\D*(\d\D*){10}') AS phone_ok,
         regexp_full_match(coalesce(ssn, ''), '\D*(\d\D*){9}') AS ssn_ok,
         regexp_full_match(coalesce(zip, ''), ' *\d{5} *') AS zip_ok

@@ -8,6 +8,7 @@ SELECT state, count(*) AS total_policies, count(*) FILTER (is_anomaly) AS premiu
     count(*) - count(annual_premium) AS unreadable_premium_count,
     count(*) FILTER (has_bad_term) AS invalid_term_count,
     count(*) FILTER (is_anomaly OR has_bad_term) AS invalid_policy_count,
-    (round(10000 * invalid_policy_count / total_policies) / 100)::DECIMAL(5, 2) AS invalid_policy_pct
+    (round(10000 * invalid_policy_count / total_policies) / 100)::DECIMAL(5, 2)
+        AS invalid_policy_pct
 FROM checked
 GROUP BY state

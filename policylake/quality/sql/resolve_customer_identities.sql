@@ -3,7 +3,8 @@ WITH RECURSIVE uses AS (
     FROM policy_book
     WHERE regexp_full_match(ssn, '\D*(\d\D*){9}')
     UNION
-    SELECT customer_id, 'email ' || lower(trim(email, ' ')) FROM policy_book WHERE trim(email, ' ') <> ''
+    SELECT customer_id, 'email ' || lower(trim(email, ' ')) FROM policy_book
+        WHERE trim(email, ' ') <> ''
 ), genuine AS (
     SELECT * FROM uses QUALIFY count(*) OVER (PARTITION BY identifier) <= 10
 ), reached (customer_id, other_id) AS (
@@ -14,4 +15,5 @@ WITH RECURSIVE uses AS (
     JOIN genuine a ON a.customer_id = r.other_id
     JOIN genuine b ON b.identifier = a.identifier
 )
-SELECT customer_id, min(other_id) AS person_id, count(*) AS id_count FROM reached GROUP BY customer_id
+SELECT customer_id, min(other_id) AS person_id, count(*) AS id_count FROM reached
+GROUP BY customer_id

@@ -13,7 +13,7 @@ from policylake.operators.ranking import top_per_group
 
 
 def reporting_lags(claims: DataFrame) -> DataFrame:
-    """Days from loss to first notice by channel and claim type: mean, exact median and 90th centile.
+    """Days from loss to first notice by channel and type: mean, exact median and 90th centile.
 
     A notice dated before its loss is a data error. It is counted, but kept out of the figures.
     """

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import sum_where, sums
 from policylake.functions.flags import is_active_policy, is_closed_claim
 from policylake.functions.ratios import percentage
 from policylake.functions.text import code, codes
 from policylake.functions.times import within_days_after
 from policylake.operators.intervals import merge_ranges, share_a_day
-from policylake.plans.star import Star
-from policylake.reports.kpis import with_region
+from policylake.plans.star import Star, with_region
 
 
 def overviews(policies: DataFrame, claims: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def overviews(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def concurrent_cross_sell(star: Star, lines: tuple[str, ...] = ("AUTO", "HOME")) -> DataFrame:
-    """Per agency region, the share of its customers who held all ``lines`` there on one same day."""
+    """Per agency region, the share of its customers who held all ``lines`` there at once."""
     customers = share_a_day(
         with_region(star, star.typed_facts),
         ["agency_region", "customer_key"],
@@ -45,10 +45,11 @@ def concurrent_cross_sell(star: Star, lines: tuple[str, ...] = ("AUTO", "HOME"))
         kinds=[F.col("policy_type") == line for line in lines],
         name="concurrent",
     )
-    regions = customers.groupBy("agency_region").agg(
-        F.count("*").alias("total_customers"), F.count_if("concurrent").alias("concurrent_customers")
+    return customers.groupBy("agency_region").agg(
+        F.count("*").alias("total_customers"),
+        F.count_if("concurrent").alias("concurrent_customers"),
+        percentage(F.count_if("concurrent"), F.count("*")).alias("concurrent_pct"),
     )
-    return regions.withColumn("concurrent_pct", percentage("concurrent_customers", "total_customers"))
 
 
 def new_customer_attachment(star: Star, as_of: date, months: int = 6, days: int = 30) -> DataFrame:
@@ -63,7 +64,10 @@ def new_customer_attachment(star: Star, as_of: date, months: int = 6, days: int
         .where(F.col("first_day") > F.add_months(F.lit(as_of), -months))
         .groupBy("customer_key")
         .agg(F.max(is_added).alias("attached"))
-        .agg(F.count("*").alias("new_customers"), F.count_if("attached").alias("attached_customers"))
+        .agg(
+            F.count("*").alias("new_customers"),
+            F.count_if("attached").alias("attached_customers"),
+        )
         .withColumn("attachment_pct", percentage("attached_customers", "new_customers"))
     )
 
@@ -91,7 +95,8 @@ def line_pairs(policies: DataFrame) -> DataFrame:
         .withColumn("holders", F.max("both_holders").over(Window.partitionBy("held_type")))
     )
     share = F.col("both_holders") / F.col("holders")
-    share_of_all = F.max(F.when(F.isnull("held_type"), share)).over(Window.partitionBy("other_type"))
+    share_in_margin = F.when(F.isnull("held_type"), share)
+    share_of_all = F.max(share_in_margin).over(Window.partitionBy("other_type"))
     return matrix.select(
         "held_type",
         "other_type",
@@ -117,3 +122,35 @@ def spells_of_cover(policies: DataFrame) -> DataFrame:
         .withColumnRenamed("ranges", "policy_count")
         .withColumn("lapse_days", F.datediff("spell_start", previous_end))
     )
+
+
+def renewal_rates(policies: DataFrame, as_of: date, grace_days: int = 30) -> DataFrame:
+    """Per month of expiry and line, the share of expiring policies whose holder took a new one.
+
+    A policy is renewed if another of the same customer and line starts on its expiration date or
+    within ``grace_days`` after it. Only policies whose grace period is over by ``as_of`` count.
+    No two policies are compared: starts and ends become one row per customer, line and day.
+    """
+    start, end = F.col("effective_date"), F.col("expiration_date")
+    events = F.array(
+        F.struct(start.alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(end.alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("ends")),
+    )
+    days = (
+        policies.where(start < end)
+        .select("customer_id", *codes("policy_type"), F.inline(events))
+        .groupBy("customer_id", "policy_type", "day")
+        .agg(*sums("starts", "ends"))
+    )
+    from_the_future = Window.partitionBy("customer_id", "policy_type").orderBy(F.desc("day"))
+    next_start = F.min(F.when(F.col("starts") > 0, F.col("day"))).over(from_the_future)
+    return (
+        days.withColumn("is_renewed", F.datediff(next_start, "day") <= grace_days)
+        .where((F.col("ends") > 0) & (F.date_add("day", grace_days) < as_of))
+        .groupBy(F.trunc("day", "month").alias("expiry_month"), "policy_type")
+        .agg(
+            F.sum("ends").alias("expiring_policies"),
+            sum_where(F.col("is_renewed"), "ends").alias("renewed_policies"),
+        )
+        .withColumn("renewal_pct", percentage("renewed_policies", "expiring_policies"))
+    )

@@ -60,8 +60,8 @@ def policies_at_notice(claims: DataFrame, book: DataFrame, valid_policies: DataF
     """What was on record about each claim's policy when the loss was first reported."""
     records = _policy_states(book, valid_policies)
     records = records.withColumn("valid_to", F.lead("valid_from").over(_timeline()))
-    notice = F.col("fnol_datetime")
-    in_force = (F.col("valid_from") <= notice) & (F.isnull("valid_to") | (notice < F.col("valid_to")))
+    notice, replaced_at = F.col("fnol_datetime"), F.col("valid_to")
+    in_force = (F.col("valid_from") <= notice) & (replaced_at.isNull() | (notice < replaced_at))
     notices = claims.select("claim_id", "policy_number", "fnol_datetime")
     return lookup(notices, records, ["policy_number"], where=in_force).select(
         *notices.columns,
@@ -73,7 +73,7 @@ def policies_at_notice(claims: DataFrame, book: DataFrame, valid_policies: DataF
 
 
 def development_triangle(book: DataFrame, valid: DataFrame, first: date, last: date) -> DataFrame:
-    """Each incident quarter's claims as they stood on the first of each month, ``first`` to ``last``.
+    """Each incident quarter's claims as they stood at each month's start, ``first`` to ``last``.
 
     A state of a claim holds for a run of valuations. States are summed per run before the runs
     are spread over their months, so the claims are not copied once per valuation.

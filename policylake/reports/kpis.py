@@ -6,27 +6,19 @@ with a large share of all policies is then a single row in every join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import sums
+from policylake.functions.flags import is_invalid_fact
 from policylake.functions.ratios import percentage, ratio
 from policylake.functions.times import within_days_after
 from policylake.operators.joins import lookup
 from policylake.operators.ranking import top_per_group
-from policylake.plans.star import Star
+from policylake.plans.star import Star, with_region
 from policylake.schemas import MONEY_CHANGE, MONEY_TOTAL
 
 
-def sums(*names: str) -> list[Column]:
-    """The sum of each named column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
-
-
-def is_invalid_fact() -> Column:
-    """The policy fact has an anomalous premium, an invalid term, or both."""
-    return F.greatest("premium_anomaly_flag", "invalid_term_flag") == 1
-
-
 def agent_contact_quality(star: Star) -> DataFrame:
     """Per agent, the share of policies that lack the customer's email, phone or zip."""
     per_agent = star.fact_policy.groupBy("agent_key").agg(
@@ -112,12 +104,6 @@ def top_cities_by_severity(star: Star, count: int = 5) -> DataFrame:
     )
 
 
-def with_region(star: Star, facts: DataFrame) -> DataFrame:
-    """Add the current ``agency_region`` of each row's agent."""
-    regions = star.dim_agent.select("agent_key", "agency_region")
-    return lookup(facts, regions, ["agent_key"], "inner")
-
-
 def cross_sell(star: Star) -> DataFrame:
     """Per agency region, the share of its customers with both an auto and a home policy there."""
     has_auto, has_home = (F.count_if(F.col("policy_type") == line) > 0 for line in ("AUTO", "HOME"))

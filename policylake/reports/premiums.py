@@ -7,32 +7,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import money_total, sums
 from policylake.functions.flags import HIGHEST_PREMIUM
 from policylake.functions.ratios import percentage, ratio
 from policylake.functions.text import codes
 from policylake.operators.balancing import with_balanced_rate
 from policylake.operators.intervals import split_by_month
+from policylake.operators.merge import stack
 from policylake.operators.ranking import with_descending_rank
-from policylake.plans.star import Star
-from policylake.reports.kpis import agent_contact_quality, sums, with_region
+from policylake.plans.star import Star, with_claim_totals, with_region
+from policylake.reports.kpis import agent_contact_quality
 from policylake.schemas import MONEY_TOTAL
-from policylake.session import materialize
+from policylake.scratch import materialize
 
 DAYS_PER_YEAR = 365
 
 
-def with_claim_totals(star: Star, facts: DataFrame) -> DataFrame:
-    """Add each policy's ``claim_count`` and ``incurred``, summed first so no policy is repeated."""
-    claims = star.fact_claim.groupBy("policy_number").agg(
-        F.count("*").alias("claim_count"), F.sum("total_incurred").alias("incurred")
-    )
-    return facts.join(claims, "policy_number", "left")
-
-
 def _claim_sums() -> list[Column]:
     return [
         F.zeroifnull(F.sum("claim_count")).alias("claim_count"),
-        F.zeroifnull(F.sum("incurred")).cast(MONEY_TOTAL).alias("incurred"),
+        money_total("incurred").alias("incurred"),
     ]
 
 
@@ -48,7 +42,7 @@ def loss_ratios(star: Star) -> DataFrame:
     totals = cells.cube(*groups).agg(
         levels[F.grouping_id().cast("int")].alias("level"),
         *sums("policy_count"),
-        F.sum("annual_premium").cast(MONEY_TOTAL).alias("premium"),
+        money_total("annual_premium").alias("premium"),
         *_claim_sums(),
     )
     loss_ratio = percentage("incurred", "premium", MONEY_TOTAL).alias("loss_ratio_pct")
@@ -83,8 +77,8 @@ def agent_results(star: Star) -> DataFrame:
     return agent_contact_quality(star).join(claims, "agent_id")
 
 
-def earned_premiums(policies: DataFrame, as_of: date) -> DataFrame:
-    """Annual premiums spread over the days that they cover before ``as_of``, by month and line.
+def _earning_months(policies: DataFrame, as_of: date) -> DataFrame:
+    """What policies earned in each ``month_start`` before ``as_of``, per line and term.
 
     Policies with the same line and term are summed before their term is split into months.
     """
@@ -92,18 +86,62 @@ def earned_premiums(policies: DataFrame, as_of: date) -> DataFrame:
     terms = policies.groupBy(*codes("policy_type"), "effective_date", earned_until).agg(
         F.count("*").alias("policies"), *sums("annual_premium")
     )
-    premium_days = F.sum(F.col("annual_premium") * F.col("days"))
+    return split_by_month(terms, "effective_date", "earned_until").withColumns(
+        {
+            "exposure_days": F.col("policies") * F.col("days"),
+            "premium_days": F.col("annual_premium") * F.col("days"),
+        }
+    )
+
+
+def _per_year(days: Column) -> Column:
+    return ratio(days, F.lit(DAYS_PER_YEAR), MONEY_TOTAL)
+
+
+def earned_premiums(policies: DataFrame, as_of: date) -> DataFrame:
+    """Annual premiums spread over the days that they cover before ``as_of``, by month and line."""
     return (
-        split_by_month(terms, "effective_date", "earned_until")
+        _earning_months(policies, as_of)
         .groupBy("month_start", "policy_type")
         .agg(
             F.sum("policies").alias("policies_in_force"),
-            F.sum(F.col("policies") * F.col("days")).alias("exposure_days"),
-            ratio(premium_days, F.lit(DAYS_PER_YEAR), MONEY_TOTAL).alias("earned_premium"),
+            *sums("exposure_days"),
+            _per_year(F.sum("premium_days")).alias("earned_premium"),
         )
     )
 
 
+def accident_year_results(policies: DataFrame, claims: DataFrame, as_of: date) -> DataFrame:
+    """Per calendar year and line: the losses that happened in it against the premium earned in it.
+
+    Unlike a ratio to annual premiums, this does not flatter a growing book, whose young policies
+    have had little time to produce claims. Claims on unknown policies belong to no line.
+    """
+    earned = _earning_months(policies, as_of).withColumn("accident_year", F.year("month_start"))
+    losses = (
+        claims.where(F.col("incident_date") < as_of)
+        .groupBy("policy_number", F.year("incident_date").alias("accident_year"))
+        .agg(F.count("*").alias("claim_count"), F.sum("total_incurred").alias("incurred"))
+        .join(policies.select("policy_number", *codes("policy_type")), "policy_number")
+    )
+    years = (
+        stack([earned, losses])
+        .groupBy("accident_year", "policy_type")
+        .agg(
+            _per_year(F.zeroifnull(F.sum("exposure_days"))).alias("exposure_years"),
+            _per_year(F.zeroifnull(F.sum("premium_days"))).alias("earned_premium"),
+            *_claim_sums(),
+        )
+    )
+    return years.withColumns(
+        {
+            "claim_frequency_pct": percentage("claim_count", "exposure_years", MONEY_TOTAL),
+            "avg_severity": ratio("incurred", "claim_count"),
+            "loss_ratio_pct": percentage("incurred", "earned_premium", MONEY_TOTAL),
+        }
+    )
+
+
 def mix_adjusted_benchmarks(policies: DataFrame) -> DataFrame:
     """Each state's mean premium per line, against a state factor times a line factor.
 

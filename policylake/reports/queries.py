@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylake.plans.curated import refresh_star
+from policylake.operators.merge import stack
 from policylake.plans.feeds import CLAIMS, accepted
 from policylake.plans.inputs import book_star, judged_claims, judged_policies
-from policylake.plans.reconcile import stack
+from policylake.plans.refresh import refresh_star
 from policylake.plans.star import StoredStar
 from policylake.reports import claims, customers, history, kpis, premiums
 from policylake.sources.dataset import BOOK_DATE, RUN_CLOCK, read_table
@@ -20,7 +20,7 @@ LAST_VALUATION = date(2026, 2, 1)
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star, publish the KPIs over it, and ask each view in SQL for its columns and size."""
+    """Load the star, publish the KPIs over it, and ask each view in SQL for its shape."""
     warehouse = scratch_warehouse(spark, data_dir)
     refresh_star(warehouse, RUN_CLOCK)
     kpis.publish(StoredStar(warehouse))
@@ -101,6 +101,18 @@ def coverage_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.spells_of_cover(read_table(spark, data_dir, "policy_book"))
 
 
+def renewal_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of expiring policies that were renewed within 30 days, by month and line."""
+    return customers.renewal_rates(read_table(spark, data_dir, "policy_book"), BOOK_DATE)
+
+
+def accident_year_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim frequency, severity and cost against earned premium, by year of loss and line."""
+    policies = read_table(spark, data_dir, "policy_book")
+    book = read_table(spark, data_dir, "claim_book")
+    return premiums.accident_year_results(policies, book, BOOK_DATE)
+
+
 def loss_ratio_by_region_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim cost against premium by agency region and line, with subtotals."""
     return premiums.loss_ratios(book_star(spark, data_dir))
@@ -152,7 +164,7 @@ def claims_with_policy_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and cost of each incident quarter's claims, from one month's valuation to the next."""
+    """The count and cost of each incident quarter's claims, at each monthly valuation."""
     book = read_table(spark, data_dir, "claim_book")
     valid = accepted(judged_claims(spark, data_dir))
     return history.development_triangle(book, valid, BOOK_DATE, LAST_VALUATION)

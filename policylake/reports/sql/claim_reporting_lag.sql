@@ -3,7 +3,8 @@ SELECT report_channel, claim_type, count(*) AS claim_count, count(*) - count(day
     list_sort(list(days))[(count(days) + 1) // 2]::INT AS median_lag_days,
     list_sort(list(days))[(count(days) * 9 + 9) // 10]::INT AS p90_lag_days
 FROM (
-    SELECT *, if(fnol_datetime::DATE >= incident_date, fnol_datetime::DATE - incident_date, NULL) AS days
+    SELECT *, if(fnol_datetime::DATE >= incident_date, fnol_datetime::DATE - incident_date, NULL)
+        AS days
     FROM book_claims
 )
 GROUP BY report_channel, claim_type

@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT *, count(*) OVER (PARTITION BY line) AS holders, count(DISTINCT customer_id) OVER () AS everyone
+    SELECT *, count(*) OVER (PARTITION BY line) AS holders,
+        count(DISTINCT customer_id) OVER () AS everyone
     FROM (SELECT DISTINCT customer_id, upper(trim(policy_type, ' ')) AS line FROM policy_book)
     WHERE line IS NOT NULL
 )

@@ -1,7 +1,8 @@
 SELECT customer_id,
     count(annual_premium) AS policy_count,
     count(*) FILTER (upper(trim(policy_status, ' ')) = 'ACTIVE') AS active_policies,
-    coalesce(sum(annual_premium) FILTER (upper(trim(policy_status, ' ')) = 'ACTIVE'), 0)::DECIMAL(22, 2)
+    coalesce(sum(annual_premium) FILTER (upper(trim(policy_status, ' ')) = 'ACTIVE'),
+    0)::DECIMAL(22, 2)
         AS active_premium,
     count(DISTINCT upper(trim(policy_type, ' '))) AS lines_held,
     min(effective_date) AS first_policy_date,

@@ -1,7 +1,8 @@
 -- Sums are in cents, and the gap between the two means is a fraction over n * state_n.
 WITH cities AS (
     SELECT state, city, count(*) AS n, (sum(annual_premium) * 100)::HUGEINT AS cents,
-        sum(n) OVER (PARTITION BY state) AS state_n, sum(cents) OVER (PARTITION BY state) AS state_cents
+        sum(n) OVER (PARTITION BY state) AS state_n,
+        sum(cents) OVER (PARTITION BY state) AS state_cents
     FROM sold_policies
     WHERE state IS NOT NULL
     GROUP BY state, city

@@ -1,4 +1,5 @@
-SELECT CASE WHEN holds AND claims THEN 'BOTH_POLICY_AND_CLAIM' WHEN holds THEN 'POLICY_ONLY' ELSE 'CLAIM_ONLY' END
+SELECT CASE WHEN holds AND claims THEN 'BOTH_POLICY_AND_CLAIM' WHEN holds THEN 'POLICY_ONLY'
+    ELSE 'CLAIM_ONLY' END
         AS customer_segment,
     count(*) AS customer_count
 FROM (

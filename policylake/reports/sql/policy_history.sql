@@ -9,5 +9,6 @@ SELECT n.policy_number, row_number() OVER life::INT AS version_no,
 FROM states n
 ANTI JOIN states o ON o.policy_number = n.policy_number AND o.step = n.step - 1
     AND o.customer_id = n.customer_id AND o.annual_premium = n.annual_premium
-    AND o.agent_id IS NOT DISTINCT FROM n.agent_id AND o.policy_status IS NOT DISTINCT FROM n.policy_status
+    AND o.agent_id IS NOT DISTINCT FROM n.agent_id
+        AND o.policy_status IS NOT DISTINCT FROM n.policy_status
 WINDOW life AS (PARTITION BY n.policy_number ORDER BY n.step)

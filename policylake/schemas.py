@@ -165,7 +165,7 @@ LOAD_AUDIT = schema(
     feed=TEXT,
     batch_id=LONG,
     load_timestamp=TIMESTAMP,
-    first_file=TEXT,
+    files_hash=LONG,
     files=LONG,
     rows_read=LONG,
     rejected_rows=LONG,
@@ -180,3 +180,17 @@ POLICY_CHANGES = extended(POLICIES, **_CHANGE, old_annual_premium=MONEY, old_pol
 CLAIM_CHANGES = extended(
     CLAIMS, **_CHANGE, old_claim_status=TEXT, old_total_incurred=MONEY, old_total_paid=MONEY
 )
+
+# Running reports
+CLAIM_NOTICES = schema(notice_date=DATE, report_channel=TEXT, claim_count=LONG)
+REJECT_COUNTS = schema(
+    window_start=TIMESTAMP,
+    window_end=TIMESTAMP,
+    agency_region=TEXT,
+    rows_read=LONG,
+    rejected_rows=LONG,
+)
+CLAIM_MATCHES = schema(
+    claim_id=TEXT, policy_number=TEXT, claim_seen_at=TIMESTAMP, outcome=TEXT, matched_at=TIMESTAMP
+)
+CITY_SEVERITY = schema(state=TEXT, city=TEXT, closed_claims=LONG, incurred=MONEY_TOTAL)

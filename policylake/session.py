@@ -1,19 +1,16 @@
-"""Session settings, shared scratch space and side-by-side Spark jobs."""
+"""Session settings, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
-
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever every partition is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state grows with the number of claims, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,37 +41,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="policylake-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once, as a table in the shared folder that no lost executor can change.
-
-    This cuts the lineage like ``checkpoint``, but the copy is compressed, its columns can be read
-    one by one, and the optimizer learns its true size.
-    """
-    spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` persisted while several jobs read them."""
@@ -83,11 +51,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
     All of them finish before the first failure is raised, so none is left writing unattended.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake import schemas
-from policylake.filesystem import FileSystem
+from policylake.sources.splits import spread
 
 SCHEMAS = {
     "policy_stage": schemas.STAGED_LINES,
@@ -27,9 +27,6 @@ SCHEMAS = {
 BOOK_DATE = date(2025, 7, 1)
 RUN_CLOCK = datetime(2026, 3, 1)
 
-_LEAST_BYTES_PER_TASK = 256 * 1024
-_BYTES_THAT_SPLIT_WELL = 32 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a dataset keeps the named table."""
@@ -41,14 +38,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for rows that take far longer to parse than to move.
-
-    Parquet splits only between row groups, so a table of modest size would be parsed by one or
-    two cores. Such a table is dealt out to all of them first. A large one is never shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    size = FileSystem(spark, data_dir).size(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_THAT_SPLIT_WELL else rows
+def read_claim_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw claim table, spread over all cores for the costly parsing of its documents."""
+    return spread(read_table(spark, data_dir, "claims_raw"), table_path(data_dir, "claims_raw"))

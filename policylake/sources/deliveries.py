@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from policylake.filesystem import FileSystem
 from policylake.functions.text import unless_empty
 from policylake.operators.joins import broadcast_if_small, lookup
-from policylake.filesystem import FileSystem
 from policylake.sources.tables import EVERY_FILE
 
 LINES_PER_PART = 500_000
@@ -39,7 +39,7 @@ def staged_delivery(stage: DataFrame) -> Delivery:
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of a folder's files as a stream, each file once. Pass batches to ``number_lines``."""
+    """The lines of a folder's files as a stream, each file once, for ``number_lines``."""
     FileSystem(spark, folder).make_folder(folder)
     reader = spark.readStream.options(**EVERY_FILE)
     if files_per_batch:
@@ -79,7 +79,7 @@ def number_lines(text: DataFrame) -> Delivery:
         "line_text",
         ((F.col("split") == 0) & (place == 0)).alias("is_first"),
     )
-    first_lines = splits.where("split = 0").select("source", F.col("_first_line").alias("line_text"))
+    first_lines = splits.where("split = 0").selectExpr("source", "_first_line AS line_text")
     return Delivery(lines, first_lines)
 
 
@@ -88,7 +88,7 @@ def _line_offset() -> Column:
 
 
 def _file_name() -> Column:
-    """The name of a source's file. That of a part is escaped as URI, as folder and by the sender."""
+    """The name of a source's file. A part's is escaped thrice: by its sender, as folder, as URI."""
     part_name = unless_empty(F.regexp_extract("source", _PART_PATH, 1))
     plain_name = F.replace(F.substring_index("source", "/", -1), F.lit("+"), F.lit("%2B"))
     return F.coalesce(F.url_decode(F.url_decode(F.url_decode(part_name))), F.url_decode(plain_name))
@@ -97,7 +97,7 @@ def _file_name() -> Column:
 def write_files(
     stage: DataFrame, folder: str, has_header: bool, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Write staged lines to a new delivery folder, in parts, so no task writes a large file whole."""
+    """Write staged lines to a new delivery folder. A large file goes in parts, one per task."""
     part = F.floor((F.col("line_no") - 1) / lines_per_part)
     lines = stage.withColumn("_part", part)
     if has_header:
@@ -114,7 +114,7 @@ def write_files(
 
 
 def _missing_headers(lines: DataFrame) -> DataFrame:
-    """A first line for each part that lacks its file's header: a copy, or blank if there is none."""
+    """A first line for each part that lacks one: its file's header, or blank if there is none."""
     parts = lines.groupBy("file_name", "_part").agg((F.min("line_no") - 1).alias("line_no"))
     headers = lines.where("line_no = 1").select("file_name", "line_text")
     return parts.where("line_no > 0").join(headers, "file_name", "left").fillna({"line_text": ""})

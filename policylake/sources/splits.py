@@ -1,0 +1,29 @@
+"""Keeping all cores busy on Parquet tables that were written with few row groups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from policylake.filesystem import FileSystem
+
+LEAST_BYTES_PER_TASK = 256 * 1024
+USUAL_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+
+def spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from ``path`` if their scan would leave half of the cores idle.
+
+    Parquet splits only between row groups. For rows that take far longer to parse than to move, a
+    shuffle then pays. A table with a row group for every core is never shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = FileSystem(spark, path).size(path)
+    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size >= cores * USUAL_ROW_GROUP_BYTES:
+        return rows
+    # This reads no column, only the files' footers.
+    scan = spark.read.schema(rows.schema).parquet(path)
+    busy_tasks = len(scan.groupBy(F.spark_partition_id()).count().collect())
+    return rows.repartition(tasks) if 2 * busy_tasks <= tasks else rows

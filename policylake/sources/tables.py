@@ -1,47 +1,86 @@
-"""Stored tables on plain Parquet folders.
+"""Stored tables on plain Parquet folders, which have neither MERGE nor transactions.
 
-Every write goes to a staging folder that is renamed into place once it is complete. Readers and
-streams thus see a batch whole or not at all, and a failed job leaves the table as it was. A write
-is named after its batch, so repeating it after a crash does nothing. One job at a time may write
-a keyed table.
+Every write goes to a staging folder that is renamed into place once it is complete. Readers thus
+see a batch whole or not at all, and a failed job leaves the table as it was. A write is named after
+its batch, so repeating it after a crash does nothing. One job at a time may write a keyed table.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policylake.operators.merge import upsert_in_turn
-from policylake.schemas import LONG, extended
 from policylake.filesystem import FileSystem
+from policylake.operators.merge import not_rewritten
+from policylake.schemas import LONG, extended
+from policylake.sources.splits import spread
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+# The batch with the rows that existed before the table did.
+OPENING = "0000000000-opening"
+
 
 class AppendTable:
     """A table that only grows, by one named batch at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        write_options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.schema = schema
         self.location = f"{path}/batches"
         self._staging = f"{path}/staging"
+        self._adoption_note = f"{path}/adopted"
+        self._write_options = write_options or {}
         self._files = FileSystem(spark, path)
 
     def create(self) -> None:
         """Make the table's folder, so that it can be watched or listed while still empty."""
         self._files.make_folder(self.location)
 
+    def open_with(self, rows: DataFrame) -> None:
+        """Start from a copy of existing rows. Doing it again changes nothing."""
+        self.append(rows, OPENING)
+
+    def adopt(self, parquet_path: str) -> None:
+        """Start an empty table from an existing one, which is read in place and never changed."""
+        if not self.batches():
+            absolute = FileSystem(self.spark, parquet_path).absolute(parquet_path)
+            self._files.write_text(self._adoption_note, absolute)
+
+    def adopted_path(self) -> str | None:
+        """Where the opening rows lie, if they were adopted."""
+        if not self._files.exists(self._adoption_note):
+            return None
+        return self._files.read_text(self._adoption_note)
+
     def batches(self) -> list[str]:
-        return self._files.names_in(self.location)
+        """The names of all batches, sorted."""
+        adopted = [OPENING] if self._files.exists(self._adoption_note) else []
+        return adopted + self._files.names_in(self.location)
+
+    def folder(self, batch: str) -> str:
+        """Where the rows of a batch lie."""
+        adopted = self.adopted_path() if batch == OPENING else None
+        return adopted or f"{self.location}/{batch}"
 
     def has_batch(self, batch: str) -> bool:
-        return self._files.exists(f"{self.location}/{batch}")
+        is_adopted = batch == OPENING and self._files.exists(self._adoption_note)
+        return is_adopted or self._files.exists(f"{self.location}/{batch}")
+
+    def size(self, batches: Sequence[str]) -> int:
+        """The bytes that some batches take."""
+        return sum(FileSystem(self.spark, path).size(path) for path in map(self.folder, batches))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name is already there."""
@@ -51,7 +90,8 @@ class AppendTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows where no reader sees them yet, and return the folder for ``publish``."""
         folder = f"{self._staging}/{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
+        declared = rows.selectExpr(*self.schema.names).to(self.schema)
+        declared.write.options(**self._write_options).parquet(folder)
         return folder
 
     def publish(self, staged: str, batch: str) -> None:
@@ -61,23 +101,32 @@ class AppendTable:
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all that are there now."""
-        names = self.batches() if batches is None else batches
-        return _read(self.spark, self.schema, [f"{self.location}/{name}" for name in names])
+        folders = [self.folder(name) for name in (self.batches() if batches is None else batches)]
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.range(0).limit(0).to(self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def stream(self) -> DataFrame:
         """The table as a stream from its first row. Micro-batches consist of whole batches."""
         self.create()
-        reader = self.spark.readStream.schema(self.schema).options(**EVERY_FILE)
-        return reader.parquet(self.location)
+        appended, adopted = self._file_stream(self.location), self.adopted_path()
+        return appended.union(spread(self._file_stream(adopted), adopted)) if adopted else appended
+
+    def _file_stream(self, path: str) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).options(**EVERY_FILE).parquet(path)
 
 
 class KeyedTable:
     """A table with one current row per key: a snapshot and the upserts made since.
 
     An upsert stores only its own rows, so its cost follows the batch rather than the table, and
-    those rows double as the table's change feed. After ``compact_after`` upserts a new snapshot is
-    written, which bounds the work of readers. Writes are numbered; version 0 is the state that the
-    table was opened with.
+    those rows double as the table's change feed. Writes are numbered; version 0 is the state that
+    the table was opened with.
+
+    Every ``compact_after`` upserts, a new snapshot is written if the upserts since the last one
+    have grown to ``compact_share`` of the table. That bounds the work of readers without rewriting
+    a large table for a trickle of changes.
     """
 
     def __init__(
@@ -87,27 +136,32 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         compact_after: int = 24,
+        compact_share: float = 0.05,
     ):
         self.spark = spark
         self.schema = schema
         self.key = key
         self._compact_after = compact_after
+        self._compact_share = compact_share
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._upserts = AppendTable(spark, f"{path}/upserts", extended(schema, version=LONG))
-        self._adopted = f"{path}/adopted"
-        self._files = FileSystem(spark, path)
+
+    def is_new(self) -> bool:
+        """Whether the table has been neither opened nor written."""
+        return not self._snapshots.batches() and not self._upserts.batches()
 
     def open_with(self, rows: DataFrame) -> None:
-        """Start from a copy of existing rows, unless the table has been written before."""
-        if self._is_new():
-            self._snapshots.append(rows, _batch_name(0, "opening"))
+        """Start a new table from a copy of existing rows."""
+        if self.is_new():
+            self._snapshots.open_with(rows)
 
     def adopt(self, parquet_path: str) -> None:
-        """Like ``open_with``, but read an existing Parquet table in place and never change it."""
-        if self._is_new():
-            self._files.write_text(self._adopted, parquet_path)
+        """Start a new table from an existing one, which is read in place and never changed."""
+        if self.is_new():
+            self._snapshots.adopt(parquet_path)
 
     def version(self) -> int:
+        """The number of the last write."""
         return max(map(_version_of, self._upserts.batches() + self._snapshots.batches()), default=0)
 
     def version_before(self, batch: str) -> int:
@@ -117,19 +171,23 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the current one. Later writes do not show."""
-        version = self.version() if version is None else version
-        snapshot_version, folders = self._snapshot(version)
-        snapshot = _read(self.spark, self.schema, folders)
-        batches = self._upserts_between(snapshot_version, version)
-        if not batches:
-            return snapshot
-        return upsert_in_turn(snapshot, self._upserts.read(batches), self.key, "version")
+        snapshot, upserts = self._batches_of(self.version() if version is None else version)
+        return self._with_upserts(self._snapshots.read(snapshot), upserts)
 
     def upserted_rows(self, after: int = 0, until: int | None = None) -> DataFrame:
         """Every row upserted between two versions, with the ``version`` that it made."""
-        until = self.version() if until is None else until
         return self._upserts.read(self._upserts_between(after, until))
 
+    def changed_rows(self, after: int = 0, until: int | None = None) -> DataFrame:
+        """The last row upserted for each key between two versions."""
+        return self._with_upserts(self._snapshots.read([]), self._upserts_between(after, until))
+
+    def changed_share(self, after: int, until: int) -> float:
+        """The size of the upserts between two versions, as a share of the table after them."""
+        snapshot, upserts = self._batches_of(until)
+        table_size = self._snapshots.size(snapshot) + self._upserts.size(upserts)
+        return self._upserts.size(self._upserts_between(after, until)) / max(table_size, 1)
+
     def change_stream(self) -> DataFrame:
         """``upserted_rows`` as a stream."""
         return self._upserts.stream()
@@ -139,8 +197,12 @@ class KeyedTable:
         if self._upserted_as(batch) is not None:
             return
         version = self.version() + 1
-        self._upserts.append(rows.withColumn("version", F.lit(version)), _batch_name(version, batch))
-        if version - self._snapshot(version)[0] >= self._compact_after:
+        stamped = rows.withColumn("version", F.lit(version))
+        self._upserts.append(stamped, _batch_name(version, batch))
+
+        pending = len(self._batches_of(version)[1])
+        is_due = pending % self._compact_after == 0
+        if is_due and self.changed_share(version - pending, version) >= self._compact_share:
             self.compact()
 
     def replace(self, rows: DataFrame) -> None:
@@ -150,25 +212,27 @@ class KeyedTable:
     def compact(self) -> str:
         """Make sure that one Parquet folder holds the current state, and return it."""
         version = self.version()
-        snapshot_version, folders = self._snapshot(version)
-        if snapshot_version < version or not folders:
-            self._snapshots.append(self.read(version), _batch_name(version, "compacted"))
-        return self._snapshot(version)[1][0]
-
-    def _is_new(self) -> bool:
-        return self.version() == 0 and not self._snapshot(0)[1]
-
-    def _snapshot(self, version: int) -> tuple[int, list[str]]:
-        """The newest snapshot up to a version: its own version, and its folder if it has one."""
-        names = [name for name in self._snapshots.batches() if _version_of(name) <= version]
-        if names:
-            return _version_of(names[-1]), [f"{self._snapshots.location}/{names[-1]}"]
-        if self._files.exists(self._adopted):
-            return 0, [self._files.read_text(self._adopted)]
-        return 0, []
-
-    def _upserts_between(self, after: int, until: int) -> list[str]:
-        return [name for name in self._upserts.batches() if after < _version_of(name) <= until]
+        snapshot, upserts = self._batches_of(version)
+        if upserts or not snapshot:
+            snapshot = [_batch_name(version, "compacted")]
+            self._snapshots.append(self.read(version), *snapshot)
+        return self._snapshots.folder(*snapshot)
+
+    def _batches_of(self, version: int) -> tuple[list[str], list[str]]:
+        """What a version consists of: the newest snapshot up to it, if any, and later upserts."""
+        snapshot = [name for name in self._snapshots.batches() if _version_of(name) <= version][-1:]
+        return snapshot, self._upserts_between(max(map(_version_of, snapshot), default=0), version)
+
+    def _with_upserts(self, rows: DataFrame, upserts: Sequence[str]) -> DataFrame:
+        if not upserts:
+            return rows
+        older = rows.withColumn("version", F.lit(0)).union(self._upserts.read(upserts[:-1]))
+        survivors = not_rewritten(older, self._upserts.read(upserts), self.key, "version")
+        return survivors.union(self._upserts.read(upserts[-1:])).drop("version")
+
+    def _upserts_between(self, after: int, until: int | None) -> list[str]:
+        names = [name for name in self._upserts.batches() if _version_of(name) > after]
+        return [name for name in names if until is None or _version_of(name) <= until]
 
     def _upserted_as(self, batch: str) -> int | None:
         names = (name for name in self._upserts.batches() if name.partition("-")[2] == batch)
@@ -181,10 +245,3 @@ def _batch_name(version: int, label: str) -> str:
 
 def _version_of(batch_name: str) -> int:
     return int(batch_name.partition("-")[0])
-
-
-def _read(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    if not folders:
-        # The limit tells the optimizer that there are no rows, so it drops joins with the table.
-        return spark.range(0).limit(0).to(schema)
-    return spark.read.schema(schema).parquet(*folders)

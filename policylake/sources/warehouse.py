@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from policylake import schemas
-from policylake.session import run_together, scratch_folder
+from policylake.scratch import scratch_folder
+from policylake.session import run_together
 from policylake.sources.dataset import read_table, table_path
 from policylake.sources.tables import AppendTable, KeyedTable
 
@@ -35,9 +37,6 @@ KEYED_TABLES = {
     "curated.fact_claim": (schemas.FACT_CLAIM, ["claim_id"]),
 }
 
-# The layers that analysts query. Quarantine and audit tables are read through this module only.
-CATALOG_LAYERS = ("raw", "validated", "curated", "security")
-
 # The dataset table that each warehouse table starts from.
 OPENING_DATA = {
     "raw.policies_raw": "policies_raw",
@@ -48,6 +47,10 @@ OPENING_DATA = {
     "curated.dim_agent": "prior_dim_agent",
     "security.user_region_map": "user_region_map",
 }
+MERGE_TARGETS = tuple(name for name in OPENING_DATA if name in KEYED_TABLES)
+
+# Raw rows are read whole and are costly to parse. Small row groups let many tasks share one file.
+RAW_WRITE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
 
 
 class Warehouse:
@@ -62,65 +65,34 @@ class Warehouse:
 
     def log(self, name: str) -> AppendTable:
         """One of ``APPEND_TABLES``."""
-        return AppendTable(self.spark, self.path(name), APPEND_TABLES[name])
+        options = RAW_WRITE_OPTIONS if name.startswith("raw.") else None
+        return AppendTable(self.spark, self.path(name), APPEND_TABLES[name], options)
 
     def table(self, name: str) -> KeyedTable:
         """One of ``KEYED_TABLES``."""
         return KeyedTable(self.spark, self.path(name), *KEYED_TABLES[name])
 
+    def any_table(self, name: str) -> AppendTable | KeyedTable:
+        """A table of either kind."""
+        return self.table(name) if name in KEYED_TABLES else self.log(name)
+
     def move_in(self, data_dir: str) -> None:
         """Copy a dataset's existing rows into the layers. Doing it again changes nothing."""
-
-        def copy(name: str, source: str) -> None:
-            rows = read_table(self.spark, data_dir, source)
-            if name in KEYED_TABLES:
-                self.table(name).open_with(rows)
-            else:
-                self.log(name).append(rows, "opening")
-
-        run_together(self.spark, *(partial(copy, *names) for names in OPENING_DATA.items()))
-
-    def adopt(self, data_dir: str) -> None:
-        """Start the validated tables and dimensions from a dataset's, without copying them."""
-        for name, source in OPENING_DATA.items():
-            if name in KEYED_TABLES:
-                self.table(name).adopt(table_path(data_dir, source))
-
-    def register(self, prefix: str = "") -> list[str]:
-        """Declare the tables in Spark's catalog as ``<prefix><layer>.<table>``; return the names.
-
-        The catalog tables are external. One of a keyed table shows the state at the time of this
-        call, so call it again after a load.
-        """
-        for layer in CATALOG_LAYERS:
-            location = _sql_text(self.path(layer))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
-        names = [name for name in APPEND_TABLES | KEYED_TABLES if name.startswith(CATALOG_LAYERS)]
-        run_together(self.spark, *(partial(self._register_table, name, prefix) for name in names))
-        return names
-
-    def _register_table(self, name: str, prefix: str) -> None:
-        if name in KEYED_TABLES:
-            table = self.table(name)
-            location = _sql_text(table.compact())
-        else:
-            table = self.log(name)
-            table.create()
-            location = _sql_text(table.location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({table.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
+        copies = (
+            partial(self.any_table(name).open_with, read_table(self.spark, data_dir, source))
+            for name, source in OPENING_DATA.items()
         )
-        self.spark.sql(f"ALTER TABLE {prefix}{name} SET LOCATION {location}")
-
+        run_together(self.spark, *copies)
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def adopt(self, data_dir: str, names: Iterable[str] = tuple(OPENING_DATA)) -> None:
+        """Like ``move_in``, but read the dataset's tables where they are instead of copying."""
+        for name in names:
+            self.any_table(name).adopt(table_path(data_dir, OPENING_DATA[name]))
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
-    """A new warehouse in the shared folder, empty or starting from a dataset's books."""
+    """A new warehouse in the shared folder: empty, or with a dataset's books and dimensions."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     if data_dir is not None:
-        warehouse.adopt(data_dir)
+        warehouse.adopt(data_dir, MERGE_TARGETS)
     return warehouse

@@ -1,4 +1,4 @@
-"""Looking at the raw rows that the loads have not consumed yet, without consuming them."""
+"""Looking at the rows that the loads have not consumed yet, without consuming them."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policylake.functions.hashes import fingerprint
 from policylake.functions.times import moment
+from policylake.operators.joins import having_keys
 from policylake.plans.feeds import Feed
+from policylake.plans.refresh import Versions, loaded_versions
+from policylake.schemas import MONEY_CHANGE
 from policylake.sources.warehouse import Warehouse
 
 
@@ -20,8 +24,8 @@ def pending_rows(raw: DataFrame, cursor: datetime) -> DataFrame:
 def unconsumed_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """A feed's raw rows after the newest load that an audited merge has accounted for."""
     loads = warehouse.log("audit.loads").read().where(F.col("feed") == feed.name)
-    cursor = loads.agg(F.max("load_timestamp")).first()[0] or datetime.min
-    return pending_rows(warehouse.log(feed.raw_table).read(), cursor)
+    (cursor,) = loads.agg(F.max("load_timestamp")).first()
+    return pending_rows(warehouse.log(feed.raw_table).read(), cursor or datetime.min)
 
 
 def backlog(feed: Feed, pending: DataFrame) -> DataFrame:
@@ -42,3 +46,31 @@ def preview(pending: DataFrame, count: int = 10) -> DataFrame:
     """The most recent pending rows. Their fields break ties, so every look shows the same ones."""
     order = dict.fromkeys(("load_timestamp", "file_name", *pending.columns))
     return pending.orderBy(*order, ascending=False).limit(count)
+
+
+def changes_awaiting_star(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The net change to each validated row since the star was last loaded.
+
+    Several merges of one key count as one change, and a row that ends as it began counts as none.
+    """
+    table = warehouse.table(feed.validated_table)
+    loaded = getattr(loaded_versions(warehouse) or Versions(0, 0), feed.name)
+    changed = table.changed_rows(after=loaded)
+    before = having_keys(table.read(loaded), changed, feed.key).select(
+        feed.key,
+        fingerprint(feed.fields).alias("old_fingerprint"),
+        F.col(feed.amount).alias("old_amount"),
+    )
+    change_type = F.when(F.isnull("old_fingerprint"), "INSERT").otherwise("UPDATE")
+    amount_change = (F.col(feed.amount) - F.zeroifnull("old_amount")).cast(MONEY_CHANGE)
+    return (
+        changed.join(before, feed.key, "left")
+        .where(~fingerprint(feed.fields).eqNullSafe(F.col("old_fingerprint")))
+        .select(
+            F.lit(feed.name).alias("feed"),
+            F.col(feed.key).alias("business_key"),
+            change_type.alias("change_type"),
+            amount_change.alias("amount_change"),
+            "load_timestamp",
+        )
+    )

@@ -9,9 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from policylake.functions.times import utc_now
-from policylake.plans.curated import catch_up_star
-from policylake.plans.feeds import CLAIMS, POLICIES
-from policylake.plans.validated import merge_claims, merge_policies, policies_by_arrival
+from policylake.operators.joins import having_keys
+from policylake.operators.merge import stack
+from policylake.plans import validated
+from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, claim_texts
+from policylake.plans.refresh import catch_up_star
+from policylake.plans.validated import Audit
 from policylake.sources.warehouse import Warehouse
 from policylake.streaming.task import Task
 
@@ -22,29 +25,30 @@ CURATED_INTERVAL = timedelta(minutes=1)
 
 
 def policy_task(
-    warehouse: Warehouse, interval: timedelta = POLICY_INTERVAL, audited: bool = False
+    warehouse: Warehouse, interval: timedelta = POLICY_INTERVAL, audit: Audit = Audit.NONE
 ) -> Task:
     """Merges raw policy rows into the validated table as they arrive."""
     source = warehouse.log(POLICIES.raw_table).stream()
-    merge = partial(merge_policies, warehouse, audited=audited)
+    merge = partial(validated.merge_policies, warehouse, audit=audit)
     return Task(warehouse, POLICIES.name, source, merge, interval)
 
 
 def claim_task(
     warehouse: Warehouse,
     interval: timedelta = CLAIM_INTERVAL,
-    audited: bool = False,
-    on_arrival: bool = True,
+    audit: Audit = Audit.NONE,
+    known_policies: Callable[[Warehouse], DataFrame] = validated.policies_by_arrival,
 ) -> Task:
     """Merges raw claim documents into the validated table as they arrive.
 
-    A document needs its policy to have arrived no later than itself. Without ``on_arrival``, it is
-    enough that the policy has been validated by the time of the merge.
+    ``known_policies`` is asked again for every micro-batch. By default, a document needs its
+    policy to have arrived no later than itself.
     """
 
     def merge(raw: DataFrame, batch: str) -> None:
-        known = policies_by_arrival(warehouse) if on_arrival else None
-        merge_claims(warehouse, raw, batch, audited, known)
+        named = claim_texts(raw, "policy_number")
+        known = having_keys(known_policies(warehouse), named, "policy_number")
+        validated.merge_claims(warehouse, raw, batch, audit, known)
 
     return Task(warehouse, CLAIMS.name, warehouse.log(CLAIMS.raw_table).stream(), merge, interval)
 
@@ -55,20 +59,22 @@ def curated_task(
     clock: Callable[[], datetime] = utc_now,
 ) -> Task:
     """Brings the star up to date whenever either validated table has published changes."""
-    policies = warehouse.table(POLICIES.validated_table).change_stream().select("version")
-    claims = warehouse.table(CLAIMS.validated_table).change_stream().select("version")
+    tables = (warehouse.table(feed.validated_table) for feed in FEEDS)
+    changes = stack(table.change_stream().select("version") for table in tables)
 
-    def refresh(changes: DataFrame, _batch: str) -> None:
-        if not changes.isEmpty():
+    def refresh(new_changes: DataFrame, _batch: str) -> None:
+        if not new_changes.isEmpty():
             catch_up_star(warehouse, clock())
 
-    return Task(warehouse, "curated", policies.union(claims), refresh, interval)
+    return Task(warehouse, "curated", changes, refresh, interval)
 
 
-def load_tasks(warehouse: Warehouse, clock: Callable[[], datetime] = utc_now) -> list[Task]:
+def load_tasks(
+    warehouse: Warehouse, clock: Callable[[], datetime] = utc_now, audit: Audit = Audit.COUNTS
+) -> list[Task]:
     """The three loads as they run side by side in production: audited, at their usual intervals."""
     return [
-        policy_task(warehouse, audited=True),
-        claim_task(warehouse, audited=True),
+        policy_task(warehouse, audit=audit),
+        claim_task(warehouse, audit=audit),
         curated_task(warehouse, clock=clock),
     ]

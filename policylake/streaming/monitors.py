@@ -6,105 +6,81 @@ dropped for being late.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
+from policylake import schemas
+from policylake.functions.aggregates import sums
 from policylake.functions.flags import is_closed_claim
 from policylake.functions.text import codes
 from policylake.operators.joins import having_keys, lookup
-from policylake.operators.ranking import latest_per_key
+from policylake.operators.merge import stack
 from policylake.operators.rules import is_valid
 from policylake.plans import feeds
 from policylake.plans.feeds import CLAIMS, POLICIES
-from policylake.schemas import DATE, LONG, MONEY_TOTAL, POLICY_ARRIVALS, TEXT, TIMESTAMP, schema
-from policylake.session import cached
+from policylake.scratch import materialize
 from policylake.sources.tables import AppendTable, KeyedTable
 from policylake.sources.warehouse import Warehouse
 from policylake.streaming.task import Task
 
 INTERVAL = timedelta(minutes=1)
 
+_PAIR = ["claim_id", "policy_number"]
+
 
 class Monitor(NamedTuple):
     task: Task
     report: KeyedTable
 
 
-def _report(
-    warehouse: Warehouse, name: str, key: dict[str, DataType], **figures: DataType
-) -> KeyedTable:
-    path = warehouse.path(f"monitoring.{name}")
-    return KeyedTable(warehouse.spark, path, schema(**key, **figures), list(key))
-
-
-def _add_to_totals(report: KeyedTable, deltas: DataFrame, batch: str) -> None:
-    """Add each key's summed deltas to its stored figures, writing only the keys that moved."""
-    figures = [name for name in report.schema.names if name not in report.key]
-    stored = report.read(report.version_before(batch)).withColumn("_moved", F.lit(False))
-    totals = (
-        stored.unionByName(deltas.withColumn("_moved", F.lit(True)))
-        .groupBy(*report.key)
-        .agg(F.max("_moved").alias("_moved"), *(F.sum(name).alias(name) for name in figures))
-    )
-    report.upsert(totals.where("_moved"), batch)
-
-
 def claim_notices(warehouse: Warehouse, interval: timedelta = INTERVAL) -> Monitor:
     """The exact number of different claims reported per day and channel.
 
     Repeats are recognized by a streaming aggregation rather than ``dropDuplicates``, since only
-    an aggregation collapses the copies of a much re-sent claim before the shuffle.
+    an aggregation collapses the copies of a much re-sent claim before the shuffle. A claim is new
+    to its day and channel if all its sightings there are from the current micro-batch.
     """
-    key = {"notice_date": DATE, "report_channel": TEXT}
-    report = _report(warehouse, "claim_notices", key, claim_count=LONG)
+    name, key = "claim_notices", ["notice_date", "report_channel"]
+    report = _report(warehouse, name, schemas.CLAIM_NOTICES, key)
+    notice_date = F.to_date("fnol_datetime").alias("notice_date")
     sightings = (
         feeds.typed_claims(warehouse.log(CLAIMS.raw_table).stream())
         .dropna(subset=["claim_id", "fnol_datetime"])
         .withColumn("batch_time", F.current_timestamp())
-        .groupBy("claim_id", F.to_date("fnol_datetime").alias("notice_date"), *codes("report_channel"))
+        .groupBy("claim_id", notice_date, *codes("report_channel"))
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
     def count_new(seen: DataFrame, batch: str) -> None:
         new = seen.where("is_new").groupBy(*key).agg(F.count("*").alias("claim_count"))
-        with cached(new):
-            _advance_state(new)
-            _add_to_totals(report, new, batch)
+        _add_to_totals(report, _advance_state(new), batch)
 
-    return Monitor(Task(warehouse, "claim_notices", sightings, count_new, interval), report)
+    return Monitor(Task(warehouse, name, sightings, count_new, interval), report)
 
 
-def reject_rates(
-    warehouse: Warehouse, weeks: int = 4, interval: timedelta = INTERVAL
-) -> Monitor:
+def reject_rates(warehouse: Warehouse, weeks: int = 4, interval: timedelta = INTERVAL) -> Monitor:
     """Policy rows read and rejected per region, in sliding windows that start every Thursday."""
-    key = {"window_start": TIMESTAMP, "window_end": TIMESTAMP, "agency_region": TEXT}
-    report = _report(warehouse, "reject_rates", key, rows_read=LONG, rejected_rows=LONG)
+    name = "reject_rates"
+    report = _report(warehouse, name, schemas.REJECT_COUNTS, ["window_start", "agency_region"])
     # Spark aligns windows with 1970-01-01, which was a Thursday.
     window = F.window("load_timestamp", f"{weeks} weeks", "1 week")
     counts = (
         feeds.judge_policies(warehouse.log(POLICIES.raw_table).stream())
-        .select("load_timestamp", *codes("agency_region"), is_valid().alias("is_valid"))
+        .select("load_timestamp", *codes("agency_region"), (~is_valid()).alias("is_rejected"))
         .groupBy(window, "agency_region")
-        .agg(F.count("*").alias("rows_read"), F.count_if(~F.col("is_valid")).alias("rejected_rows"))
+        .agg(F.count("*").alias("rows_read"), F.count_if("is_rejected").alias("rejected_rows"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
 
     def store(updated: DataFrame, batch: str) -> None:
-        with cached(updated):
-            _advance_state(updated)
-            report.upsert(updated, batch)
-
-    return Monitor(Task(warehouse, "reject_rates", counts, store, interval), report)
+        report.upsert(_advance_state(updated), batch)
 
-
-def _advance_state(updates: DataFrame) -> None:
-    """Run a stateful micro-batch to its end, even if it is a repeat whose result is stored already."""
-    updates.count()
+    return Monitor(Task(warehouse, name, counts, store, interval), report)
 
 
 def claims_awaiting_policy(
@@ -115,43 +91,51 @@ def claims_awaiting_policy(
     Waiting claims are rows of the stored report rather than streaming state per policy, where all
     claims of a master policy would have to fit in one task.
     """
-    pair = {"claim_id": TEXT, "policy_number": TEXT}
     name = "claims_awaiting_policy"
-    report = _report(warehouse, name, pair, claim_seen_at=TIMESTAMP, outcome=TEXT, matched_at=TIMESTAMP)
-    arrivals = AppendTable(warehouse.spark, warehouse.path(f"monitoring.{name}_arrivals"), POLICY_ARRIVALS)
-    claims = feeds.claim_texts(warehouse.log(CLAIMS.raw_table).stream()).dropna(subset=list(pair))
+    report = _report(warehouse, name, schemas.CLAIM_MATCHES, _PAIR)
+    arrivals_path = warehouse.path(f"monitoring.{name}_arrivals")
+    arrivals = AppendTable(warehouse.spark, arrivals_path, schemas.POLICY_ARRIVALS)
+    book = warehouse.table(POLICIES.validated_table).read(version=0).select("policy_number")
+
+    # Both streams become one, in which a row without a claim id is a policy.
+    claims = feeds.claim_texts(warehouse.log(CLAIMS.raw_table).stream(), *_PAIR).dropna()
     policies = feeds.accepted(feeds.judge_policies(warehouse.log(POLICIES.raw_table).stream()))
-    events = claims.select(*pair, "load_timestamp").unionByName(
-        policies.select("policy_number", "load_timestamp"), allowMissingColumns=True
-    )
+    seen_at = F.col("load_timestamp").alias("seen_at")
+    events = stack([claims.select(*_PAIR, seen_at), policies.select("policy_number", seen_at)])
 
     def match(rows: DataFrame, batch: str) -> None:
-        book = warehouse.table(POLICIES.validated_table).read(version=0).select("policy_number")
-        with cached(lookup(rows, book, ["policy_number"], "left_anti")) as new:
-            arrivals.append(feeds.policy_arrivals(new.where(F.isnull("claim_id"))), batch)
-            seen = new.dropna(subset="claim_id").withColumnRenamed("load_timestamp", "claim_seen_at")
-            pairs = _pairs_to_judge(report.read(), seen, arrivals.read([batch]))
-            known = feeds.known_policies(book.limit(0), arrivals.read())
-            report.upsert(_with_outcome(lookup(pairs, known, ["policy_number"]), patience), batch)
+        sightings = materialize(_first_sightings(rows))
+        in_book = having_keys(book, sightings, "policy_number")
+        new = materialize(lookup(sightings, in_book, ["policy_number"], "left_anti"))
+        arrived = new.where(F.isnull("claim_id"))
+        arrivals.append(arrived.withColumnRenamed("seen_at", "known_since"), batch)
+
+        pairs = _pairs_to_judge(report.read(), new.dropna(subset="claim_id"), arrived)
+        known = having_keys(arrivals.read(), new, "policy_number")
+        known = known.groupBy("policy_number").agg(F.min("known_since").alias("known_since"))
+        report.upsert(_with_outcome(lookup(pairs, known, ["policy_number"]), patience), batch)
 
     return Monitor(Task(warehouse, name, events, match, interval), report)
 
 
+def _first_sightings(events: DataFrame) -> DataFrame:
+    return events.groupBy(*_PAIR).agg(F.min("seen_at").alias("seen_at"))
+
+
 def _pairs_to_judge(stored: DataFrame, seen: DataFrame, arrived: DataFrame) -> DataFrame:
     """The first sighting of each pair that was just seen, or whose policy has just arrived."""
-    pair = ["claim_id", "policy_number"]
-    seen_before = lookup(stored, seen.select(*pair).distinct(), pair, "left_semi")
-    late = stored.where(F.col("outcome") != "ON_TIME")
-    woken = lookup(late, arrived.select("policy_number"), ["policy_number"], "left_semi")
-    sightings = seen.unionByName(seen_before.union(woken).select(*seen.columns))
-    return sightings.groupBy(*pair).agg(F.min("claim_seen_at").alias("claim_seen_at"))
+    stored = stored.withColumnRenamed("claim_seen_at", "seen_at")
+    seen_before = stored.join(seen, _PAIR, "left_semi")
+    woken = having_keys(stored.where("outcome != 'ON_TIME'"), arrived, "policy_number")
+    return _first_sightings(stack([seen, seen_before, woken]))
 
 
 def _with_outcome(pairs: DataFrame, patience: timedelta) -> DataFrame:
-    seen, arrived = F.col("claim_seen_at"), F.col("known_since")
+    seen, arrived = F.col("seen_at"), F.col("known_since")
     in_time = arrived <= seen + F.lit(patience)
     outcome = F.when(arrived <= seen, "ON_TIME").when(in_time, "WAITED").otherwise("UNMATCHED")
-    return pairs.withColumns({"outcome": outcome, "matched_at": F.when(in_time, F.greatest(seen, arrived))})
+    matched_at = F.when(in_time, F.greatest(seen, arrived))
+    return pairs.withColumns({"claim_seen_at": seen, "outcome": outcome, "matched_at": matched_at})
 
 
 def claim_severity(warehouse: Warehouse, interval: timedelta = INTERVAL) -> Monitor:
@@ -160,30 +144,56 @@ def claim_severity(warehouse: Warehouse, interval: timedelta = INTERVAL) -> Moni
     Each changed claim takes back what its former version contributed, so the table of claims is
     never aggregated again. A city that has lost its last closed claim stays, with a count of 0.
     """
-    key = {"state": TEXT, "city": TEXT}
-    report = _report(warehouse, "claim_severity", key, closed_claims=LONG, incurred=MONEY_TOTAL)
+    name = "claim_severity"
+    report = _report(warehouse, name, schemas.CITY_SEVERITY, ["state", "city"])
     claims = warehouse.table(CLAIMS.validated_table)
-    report.open_with(_closed_claim_totals(claims.read(version=0), 1))
+    report.open_with(_city_totals(_contributions(claims.read(version=0), +1)))
 
     def apply(upserted: DataFrame, batch: str) -> None:
-        first_version = upserted.agg(F.min("version")).first()[0]
-        if first_version is None:
+        first, last = upserted.agg(F.min("version"), F.max("version")).first()
+        if first is None:
             return
-        new = latest_per_key(upserted, ["claim_id"], ["version"])
-        old = having_keys(claims.read(first_version - 1), upserted, "claim_id")
-        deltas = _closed_claim_totals(new, 1).union(_closed_claim_totals(old, -1))
-        _add_to_totals(report, deltas, batch)
+        new = claims.changed_rows(first - 1, last)
+        old = having_keys(claims.read(first - 1), new, "claim_id")
+        _add_to_totals(report, stack([_contributions(new, +1), _contributions(old, -1)]), batch)
 
-    return Monitor(Task(warehouse, "claim_severity", claims.change_stream(), apply, interval), report)
+    return Monitor(Task(warehouse, name, claims.change_stream(), apply, interval), report)
 
 
-def _closed_claim_totals(claims: DataFrame, sign: int) -> DataFrame:
+def _contributions(claims: DataFrame, sign: int) -> DataFrame:
+    """What each closed claim with a place adds to the figures of its city, or takes from them."""
     return (
         claims.where(is_closed_claim())
         .dropna(subset=["state", "city"])
-        .groupBy(*codes("state"), F.trim("city").alias("city"))
-        .agg(
-            (F.count("*") * sign).alias("closed_claims"),
-            (F.sum("total_incurred") * sign).alias("incurred"),
+        .select(
+            *codes("state"),
+            F.trim("city").alias("city"),
+            F.lit(sign).alias("closed_claims"),
+            (F.col("total_incurred") * sign).alias("incurred"),
         )
     )
+
+
+def _city_totals(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("state", "city").agg(*sums("closed_claims", "incurred"))
+
+
+def _report(warehouse: Warehouse, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
+    return KeyedTable(warehouse.spark, warehouse.path(f"monitoring.{name}"), schema, key)
+
+
+def _advance_state(updates: DataFrame) -> DataFrame:
+    """Run a stateful micro-batch to its end, even if it is a repeat whose result is stored."""
+    return materialize(updates)
+
+
+def _add_to_totals(report: KeyedTable, deltas: DataFrame, batch: str) -> None:
+    """Add each key's summed deltas to its stored figures, writing only the keys that moved."""
+    figures = [name for name in report.schema.names if name not in report.key]
+    stored = report.read(report.version_before(batch))
+    totals = (
+        stack([stored, deltas.withColumn("has_moved", F.lit(True))])
+        .groupBy(*report.key)
+        .agg(F.max("has_moved").alias("has_moved"), *sums(*figures))
+    )
+    report.upsert(totals.where("has_moved"), batch)

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import chain
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import money_total
 from policylake.functions.ratios import percentage, ratio
 from policylake.operators.joins import lookup
-from policylake.plans import reconcile
-from policylake.plans.curated import refresh_star
-from policylake.plans.feeds import CLAIMS, POLICIES, Feed
-from policylake.plans.reconcile import stack, state_of
+from policylake.operators.merge import stack
+from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed
+from policylake.plans.reconcile import growth, state_of
+from policylake.plans.refresh import refresh_star, validated_versions
 from policylake.plans.star import StoredStar
-from policylake.schemas import MONEY_TOTAL
+from policylake.plans.validated import Audit
 from policylake.session import run_together
-from policylake.sources.dataset import RUN_CLOCK, read_for_parsing, read_table
+from policylake.sources.dataset import RUN_CLOCK, read_claim_documents, read_table
 from policylake.sources.warehouse import OPENING_DATA, Warehouse, scratch_warehouse
 from policylake.streaming import backlog, monitors
 from policylake.streaming.loads import claim_task, curated_task, load_tasks, policy_task
-from policylake.streaming.replay import replay
+from policylake.streaming.replay import Wave, replay, stage_waves
 
 # Where the feeds' cursors stand in the backlog queries, and when the loads get suspended.
 CURSOR = datetime(2026, 1, 1)
@@ -33,44 +34,45 @@ def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return read_table(spark, data_dir, OPENING_DATA[feed.raw_table])
 
 
-def _arrivals(
+def _waves(
     warehouse: Warehouse, data_dir: str, *feeds: Feed, cuts: Sequence[datetime] | None = None
-) -> Iterator[None]:
-    readers = {POLICIES.name: read_table, CLAIMS.name: read_for_parsing}
-    history = {
-        feed.raw_table: readers[feed.name](warehouse.spark, data_dir, OPENING_DATA[feed.raw_table])
-        for feed in feeds
-    }
-    return replay(warehouse, history, cuts)
+) -> list[Wave]:
+    history = {feed.raw_table: _raw(warehouse.spark, data_dir, feed) for feed in feeds}
+    if CLAIMS in feeds:
+        history[CLAIMS.raw_table] = read_claim_documents(warehouse.spark, data_dir)
+    return stage_waves(warehouse, history, cuts)
 
 
 def stream_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated policies after merging the raw rows as they arrived."""
     warehouse = scratch_warehouse(spark, data_dir)
-    task = policy_task(warehouse)
-    for _ in _arrivals(warehouse, data_dir, POLICIES):
-        task.drain()
+    replay(_waves(warehouse, data_dir, POLICIES), policy_task(warehouse))
     return warehouse.table(POLICIES.validated_table).read()
 
 
 def stream_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated claims after checking each document against the policies known on arrival."""
     warehouse = scratch_warehouse(spark, data_dir)
-    task = claim_task(warehouse)
-    for _ in _arrivals(warehouse, data_dir, POLICIES, CLAIMS):
-        task.drain()
+    warehouse.adopt(data_dir, [POLICIES.raw_table])
+    replay(_waves(warehouse, data_dir, CLAIMS), claim_task(warehouse))
     return warehouse.table(CLAIMS.validated_table).read()
 
 
 def stream_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claim facts and their policies, after the star has followed both feeds' changes."""
+    """The claim facts and their policies, after the star has followed both feeds' changes.
+
+    As in production, the merges carry on while the star is being loaded, and each refresh takes
+    whatever they have published in the meantime.
+    """
     warehouse = scratch_warehouse(spark, data_dir)
-    refresh_star(warehouse, RUN_CLOCK)
     merges = (policy_task(warehouse), claim_task(warehouse))
     curated = curated_task(warehouse, clock=lambda: RUN_CLOCK)
-    for _ in _arrivals(warehouse, data_dir, POLICIES, CLAIMS):
-        run_together(spark, *(task.drain for task in (*merges, curated)))
+    first_load = partial(refresh_star, warehouse, RUN_CLOCK, validated_versions(warehouse))
+    waves = _waves(warehouse, data_dir, *FEEDS)
+    run_together(spark, first_load, partial(replay, waves[:-1], *merges))
+    run_together(spark, curated.drain, partial(replay, waves[-1:], *merges))
     curated.drain()
+
     star = StoredStar(warehouse)
     policies = star.dim_policy.select("policy_key", "policy_type", "policy_status")
     return lookup(star.fact_claim, policies, ["policy_key"]).select(
@@ -86,60 +88,67 @@ def stream_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_scheduled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three loads side by side on their intervals until the backlog is cleared.
+    """Start the three loads on their intervals, let them clear the backlog, and suspend them.
 
-    A task looks for work as soon as it is resumed, so suspending and resuming the curated task
-    spares the wait for its next turn. Returns how each validated and curated table has grown.
+    A task looks for work as soon as it is resumed, so the curated task joins the other two once
+    they have something for it. Returns how each validated and curated table has grown.
     """
-    warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.move_in(data_dir)
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(data_dir)
     before = state_of(warehouse)
     *merges, curated = tasks = load_tasks(warehouse, lambda: RUN_CLOCK)
     try:
-        for task in tasks:
+        for task in merges:
             task.resume()
         for task in merges:
             task.wait_until_idle()
-        curated.suspend()
         curated.resume()
         curated.wait_until_idle()
     finally:
         run_together(spark, *(task.suspend for task in tasks))
-    return reconcile.growth(before, state_of(warehouse))
+    return growth(before, state_of(warehouse))
 
 
 def resume_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both loads before a pause, after it, and once more with nothing new, and report each run.
+    """Run both loads before a pause, after it, and once more with nothing new; report each run.
 
     Every run starts new streams that know of the earlier ones only through their checkpoints.
     """
     warehouse = scratch_warehouse(spark, data_dir)
     audit = warehouse.log("audit.loads")
-    amounts = ((POLICIES, "annual_premium"), (CLAIMS, "total_incurred"))
-    arrivals = _arrivals(warehouse, data_dir, POLICIES, CLAIMS, cuts=[SUSPENDED_AT])
-    reports = []
-    for run_no, _ in enumerate(chain(arrivals, [None]), start=1):
-        earlier = set(audit.batches())
-        tasks = (policy_task(warehouse, audited=True), claim_task(warehouse, audited=True))
+    before_pause, during_pause = _waves(warehouse, data_dir, *FEEDS, cuts=[SUSPENDED_AT])
+
+    def run(run_no: int) -> DataFrame:
+        logged_before = set(audit.batches())
+        tasks = [task(warehouse, audit=Audit.COUNTS) for task in (policy_task, claim_task)]
         run_together(spark, *(task.drain for task in tasks))
-        consumed = audit.read(sorted(set(audit.batches()) - earlier))
-        for feed, amount in amounts:
-            rows_read = consumed.where(F.col("feed") == feed.name).agg(F.sum("rows_read")).scalar()
-            table = warehouse.table(feed.validated_table).read()
-            totals = table.agg(
-                F.count("*").alias("table_rows"),
-                F.zeroifnull(F.sum(amount)).cast(MONEY_TOTAL).alias("amount_total"),
-            )
-            run = (F.lit(feed.name).alias("feed"), F.lit(run_no).alias("run_no"))
-            reports.append(totals.select(*run, F.zeroifnull(rows_read).alias("rows_read"), "*"))
-    return stack(reports)
+        consumed = audit.read(sorted(set(audit.batches()) - logged_before))
+        return stack(_run_report(warehouse, feed, run_no, consumed) for feed in FEEDS)
+
+    before_pause.arrive()
+    first_run = run(1)
+    during_pause.arrive()
+    return stack([first_run, run(2), run(3)])
+
+
+def _run_report(warehouse: Warehouse, feed: Feed, run_no: int, consumed: DataFrame) -> DataFrame:
+    """One row with what a run read of a feed by the audit log, and the table's totals after it."""
+    loads = consumed.where(F.col("feed") == feed.name).select("rows_read")
+    table = warehouse.table(feed.validated_table).read().select(feed.key, feed.amount)
+    return stack([loads, table]).agg(
+        F.lit(feed.name).alias("feed"),
+        F.lit(run_no).alias("run_no"),
+        F.zeroifnull(F.sum("rows_read")).alias("rows_read"),
+        F.count(feed.key).alias("table_rows"),
+        money_total(feed.amount).alias("amount_total"),
+    )
 
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw feed has rows past its cursor, and how large that backlog is."""
     return stack(
         backlog.backlog(feed, backlog.pending_rows(_raw(spark, data_dir, feed), CURSOR))
-        for feed in (POLICIES, CLAIMS)
+        for feed in FEEDS
     )
 
 
@@ -148,12 +157,24 @@ def preview_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.preview(backlog.pending_rows(_raw(spark, data_dir, POLICIES), CURSOR))
 
 
+def preview_pending_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most recent raw claim documents past the cursor."""
+    return backlog.preview(backlog.pending_rows(_raw(spark, data_dir, CLAIMS), CURSOR))
+
+
+def pending_validated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net inserts and updates that both merges leave for the next load of the star."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(data_dir)
+    run_together(spark, policy_task(warehouse).drain, claim_task(warehouse).drain)
+    return stack(backlog.changes_awaiting_star(warehouse, feed) for feed in FEEDS)
+
+
 def stream_claim_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly reported claims per day and channel, however often and late each was sent."""
     warehouse = scratch_warehouse(spark)
     task, report = monitors.claim_notices(warehouse)
-    for _ in _arrivals(warehouse, data_dir, CLAIMS):
-        task.drain()
+    replay(_waves(warehouse, data_dir, CLAIMS), task)
     return report.read()
 
 
@@ -161,8 +182,7 @@ def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rejected policy rows per region, over sliding four-week windows."""
     warehouse = scratch_warehouse(spark)
     task, report = monitors.reject_rates(warehouse)
-    for _ in _arrivals(warehouse, data_dir, POLICIES):
-        task.drain()
+    replay(_waves(warehouse, data_dir, POLICIES), task)
     return report.read().withColumn("reject_pct", percentage("rejected_rows", "rows_read"))
 
 
@@ -170,18 +190,19 @@ def stream_claims_awaiting_policy(spark: SparkSession, data_dir: str) -> DataFra
     """Which claims on new policies were on time, waited up to 14 days, or stayed unmatched."""
     warehouse = scratch_warehouse(spark, data_dir)
     task, report = monitors.claims_awaiting_policy(warehouse)
-    for _ in _arrivals(warehouse, data_dir, POLICIES, CLAIMS):
-        task.drain()
+    replay(_waves(warehouse, data_dir, *FEEDS), task)
     return report.read()
 
 
 def stream_claim_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean closed-claim severity per city, kept current as claims close, change and reopen."""
     warehouse = scratch_warehouse(spark, data_dir)
+    warehouse.adopt(data_dir, [POLICIES.raw_table])
     merge = claim_task(warehouse)
-    task, report = monitors.claim_severity(warehouse)
-    for _ in _arrivals(warehouse, data_dir, POLICIES, CLAIMS):
+    update, report = monitors.claim_severity(warehouse)
+    for wave in _waves(warehouse, data_dir, CLAIMS):
+        wave.arrive()
         merge.drain()
-        task.drain()
+        update.drain()
     mean = ratio("incurred", "closed_claims").alias("avg_closed_claim_severity")
     return report.read().where("closed_claims > 0").select("state", "city", "closed_claims", mean)

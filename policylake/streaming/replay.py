@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
@@ -11,38 +12,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.functions.times import moment
-from policylake.plans.reconcile import stack
+from policylake.operators.merge import stack
 from policylake.session import run_together
 from policylake.sources.warehouse import Warehouse
+from policylake.streaming.task import Task
 
 WAVES = 3
 
 
-def even_cuts(history: Mapping[str, DataFrame], waves: int = WAVES) -> list[datetime]:
-    """The times that cut the history's span into equally long waves."""
-    loads = stack(rows.select("load_timestamp") for rows in history.values())
-    first, last = loads.agg(F.min("load_timestamp"), F.max("load_timestamp")).first()
-    return [] if first is None else [first + (last - first) * i / waves for i in range(1, waves)]
+@dataclass(frozen=True)
+class Wave:
+    """The whole loads of one period, staged for their raw tables but not visible there yet."""
+
+    warehouse: Warehouse
+    batch: str
+    staged_folders: Mapping[str, str]
+
+    def arrive(self) -> None:
+        """Make the loads visible, as landing would."""
+        for table, folder in self.staged_folders.items():
+            self.warehouse.log(table).publish(folder, self.batch)
 
 
-def replay(
+def stage_waves(
     warehouse: Warehouse, history: Mapping[str, DataFrame], cuts: Sequence[datetime] | None = None
-) -> Iterator[None]:
-    """Append rows to the raw tables that ``history`` names, pausing after each wave of loads.
+) -> list[Wave]:
+    """Split the rows for the raw tables that ``history`` names at the given load times.
+
+    By default the history's span is cut into ``WAVES`` equally long periods.
+    """
+    bounds = [datetime.min, *(_even_cuts(history.values()) if cuts is None else cuts), datetime.max]
+
+    def stage(number: int, start: datetime, end: datetime) -> Wave:
+        loaded = F.col("load_timestamp")
+        in_period = (loaded >= moment(start)) & (loaded < moment(end))
+        writes = [
+            partial(warehouse.log(table).stage, rows.where(in_period))
+            for table, rows in history.items()
+        ]
+        folders = run_together(warehouse.spark, *writes)
+        return Wave(warehouse, f"replay-{number:04d}", dict(zip(history, folders, strict=True)))
 
-    A wave is the whole loads from one cut up to the next. Run the tasks in each pause and they see
-    what they would have seen live: whole loads, oldest first, over several micro-batches.
+    stagings = (partial(stage, number, *period) for number, period in enumerate(pairwise(bounds)))
+    return run_together(warehouse.spark, *stagings)
+
+
+def replay(waves: Iterable[Wave], *tasks: Task) -> None:
+    """Let the waves arrive one by one, and run the tasks side by side after each.
+
+    The tasks see what they would have seen live: whole loads, oldest first, over several
+    micro-batches. They start again from their checkpoints for every wave.
     """
-    bounds = [datetime.min, *(even_cuts(history) if cuts is None else cuts), datetime.max]
-    loaded = F.col("load_timestamp")
-    in_waves = [(loaded >= moment(start)) & (loaded < moment(end)) for start, end in pairwise(bounds)]
-    writes = {
-        (wave, name): partial(warehouse.log(name).stage, rows.where(in_wave))
-        for wave, in_wave in enumerate(in_waves)
-        for name, rows in history.items()
-    }
-    staged = dict(zip(writes, run_together(warehouse.spark, *writes.values())))
-    for wave in range(len(in_waves)):
-        for name in history:
-            warehouse.log(name).publish(staged[wave, name], f"replay-{wave:04d}")
-        yield
+    for wave in waves:
+        wave.arrive()
+        run_together(wave.warehouse.spark, *(task.drain for task in tasks))
+
+
+def _even_cuts(history: Iterable[DataFrame]) -> list[datetime]:
+    loads = stack(rows.select("load_timestamp") for rows in history)
+    first, last = loads.agg(F.min("load_timestamp"), F.max("load_timestamp")).first()
+    return [] if first is None else [first + (last - first) * i / WAVES for i in range(1, WAVES)]

@@ -7,7 +7,8 @@ WITH runs (run_no, since, until) AS (VALUES
     UNION ALL SELECT 'claims', load_timestamp FROM claims_raw
 ), written (feed, id, amount, load_timestamp) AS (
     SELECT 'policies', policy_number, annual_premium, TIMESTAMP '-infinity' FROM policy_book
-    UNION ALL SELECT 'policies', policy_number, annual_premium, load_timestamp FROM policy_load_winners
+    UNION ALL SELECT 'policies', policy_number, annual_premium, load_timestamp
+        FROM policy_load_winners
     UNION ALL SELECT 'claims', claim_id, total_incurred, TIMESTAMP '-infinity' FROM claim_book
     UNION ALL SELECT 'claims', claim_id, total_incurred, load_timestamp FROM claim_load_winners
 ), stored AS (

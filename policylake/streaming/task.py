@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from policylake.scratch import scratch_scope
 from policylake.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 0.05
@@ -76,7 +77,8 @@ class Task:
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         try:
-            self._apply(rows, f"{self.name}-{number:08d}")
+            with scratch_scope(rows.sparkSession):
+                self._apply(rows, f"{self.name}-{number:08d}")
         except Exception as failure:
             self._failure = failure
             raise

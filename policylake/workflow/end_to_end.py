@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from policylake.ingest.landing import landing_task
-from policylake.plans.curated import catch_up_star
 from policylake.plans.feeds import CLAIMS, POLICIES
+from policylake.plans.refresh import catch_up_star
 from policylake.plans.star import StoredStar
+from policylake.plans.validated import Audit, policies_validated
 from policylake.reports import kpis
 from policylake.reports.premiums import agent_results
 from policylake.session import run_together
@@ -23,19 +24,20 @@ def files_to_reports(
     claim_folder: str,
     clock: datetime,
     strict: bool = False,
+    audit: Audit = Audit.COUNTS,
 ) -> DataFrame:
     """Land new files, merge all pending raw rows, update the star and publish the KPI views.
 
     Every step remembers how far it got, so a stopped run is simply started again, and a run with
     no new files changes nothing. Returns each agent's contact-data quality and claim cost.
     """
-    landings = [
-        landing_task(warehouse, feed, folder, lambda: clock, strict)
-        for feed, folder in ((POLICIES, policy_folder), (CLAIMS, claim_folder))
-    ]
-    run_together(warehouse.spark, *(task.drain for task in landings))
-    policy_task(warehouse, audited=True).drain()
-    claim_task(warehouse, audited=True, on_arrival=False).drain()
+    run_together(
+        warehouse.spark,
+        landing_task(warehouse, POLICIES, policy_folder, lambda: clock, strict).drain,
+        landing_task(warehouse, CLAIMS, claim_folder, lambda: clock, strict).drain,
+    )
+    policy_task(warehouse, audit=audit).drain()
+    claim_task(warehouse, audit=audit, known_policies=policies_validated).drain()
     catch_up_star(warehouse, clock)
     star = StoredStar(warehouse)
     kpis.publish(star)

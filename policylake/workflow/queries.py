@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake.ingest.queries import deliver_staged_files
-from policylake.plans.feeds import CLAIMS, POLICIES
+from policylake.plans.feeds import FEEDS
 from policylake.session import run_together
 from policylake.sources.dataset import RUN_CLOCK
 from policylake.sources.warehouse import scratch_warehouse
@@ -15,12 +15,9 @@ from policylake.workflow.end_to_end import files_to_reports
 
 
 def run_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's results after the staged files and all raw rows have gone through every layer."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    policy_folder, claim_folder, _ = run_together(
-        spark,
-        partial(deliver_staged_files, spark, data_dir, POLICIES),
-        partial(deliver_staged_files, spark, data_dir, CLAIMS),
-        partial(warehouse.move_in, data_dir),
-    )
+    """Each agent's results once the staged files and all raw rows have gone through every layer."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(data_dir)
+    deliveries = (partial(deliver_staged_files, spark, data_dir, feed) for feed in FEEDS)
+    policy_folder, claim_folder = run_together(spark, *deliveries)
     return files_to_reports(warehouse, policy_folder, claim_folder, RUN_CLOCK)

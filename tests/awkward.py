@@ -39,8 +39,10 @@ TEXTS = {
     "claim_type": ["FIRE", " fire", "THEFT", None],
 }
 AMOUNTS = ["0.01", "0.02", "199.99", "1000.00", "1000.00", "1000.01", "100000.00", "100000.01"]
-ODD_AMOUNTS = ["1,200.505", " 7 ", "1e3", ".5", "5.", "0.004", "0", "-5", "$5", "NaN", "1e10", "\t5", ""]
-ODD_DATES = ["2/3/2025", "9-fEb-2025", " 2025-01-05 ", "2025-01-05T23:59-05:00", "2025-02-30", "2025", ""]
+ODD_AMOUNTS = ["1,200.505", " 7 ", "1e3", ".5", "5.", "0.004", "0", "-5"]
+ODD_AMOUNTS += ["$5", "NaN", "1e10", "\t5", ""]
+ODD_DATES = ["2/3/2025", "9-fEb-2025", " 2025-01-05 ", "2025-01-05T23:59-05:00"]
+ODD_DATES += ["2025-02-30", "2025", ""]
 NOTICES = [
     "2025-07-01",
     "2025-07-08T02:00",
@@ -100,7 +102,7 @@ class Awkward(random.Random):
             "policy_number": f"P{number}",
             "customer_id": self.key("U", 70),
             "effective_date": start,
-            "expiration_date": start + timedelta(days=self.mostly(self.choice([1, 30, 365]), 0, -9)),
+            "expiration_date": start + timedelta(self.mostly(self.choice([1, 30, 365]), 0, -9)),
             "annual_premium": Decimal(self.mostly(self.choice(AMOUNTS), "0.00", "-75.25")),
             "source_file": "old.csv",
             "load_timestamp": self.choice(BOOK_LOADS),
@@ -153,7 +155,8 @@ class Awkward(random.Random):
 
     def raw_claim(self):
         file_name = self.choice(["a.json", "b.json"])
-        return {"raw_data": self.document(), "file_name": file_name, "load_timestamp": self.choice(LOADS)}
+        text = self.document()
+        return {"raw_data": text, "file_name": file_name, "load_timestamp": self.choice(LOADS)}
 
     def csv_line(self, columns):
         def written(text):
@@ -161,7 +164,8 @@ class Awkward(random.Random):
                 return self.choice(["", '""', "NULL", ' "null"\t'])
             text = text.replace("\n", "")
             quoted = '"' + text.replace('"', '""') + '"'
-            return quoted if "," in text else self.choice([text, f"\t{text} ", quoted, f" {quoted} "])
+            spellings = [text, f"\t{text} ", quoted, f" {quoted} "]
+            return quoted if "," in text else self.choice(spellings)
 
         row = self.raw_policy()
         line = ",".join(written(row.get(name.lower(), 'a 5" pipe')) for name in columns)
@@ -226,7 +230,7 @@ def awkward_tables(seed):
         "prior_dim_customer": draw.prior_dimension("customer", "U", 90),
         "prior_dim_agent": draw.prior_dimension("agent", "A", 20),
         "user_roles": [{"user_name": user, "role_name": role} for user, role in roles],
-        "user_region_map": [{"user_name": user, "agency_region": region} for user, region in regions],
+        "user_region_map": [{"user_name": user, "agency_region": name} for user, name in regions],
     }
 
 

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 from policylake import schemas
+from policylake.plans.validated import Audit, merge_claims, merge_policies
 
 DAY_1, DAY_2, DAY_3 = (datetime(2026, 1, day) for day in (1, 2, 3))
 
@@ -57,6 +58,14 @@ def deliver(warehouse, batch, policies=(), claims=()):
         warehouse.log("raw.claims_raw").append(raw_claims(warehouse.spark, *claims), batch)
 
 
+def merge(warehouse, batch, policies=(), claims=(), audit=Audit.NONE):
+    """Merge rows into the validated tables, policies first."""
+    if policies:
+        merge_policies(warehouse, raw_policies(warehouse.spark, *policies), batch, audit)
+    if claims:
+        merge_claims(warehouse, raw_claims(warehouse.spark, *claims), batch, audit)
+
+
 def values(rows, *columns):
     """The sorted values of one column, or the sorted tuples of several."""
     picked = rows.select(*columns).collect()

@@ -3,13 +3,15 @@
 import importlib
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 
+import policylake
 from policylake.sources.dataset import SCHEMAS, table_path
 from policylake.statements import statement
 
-PACKAGES = ("ingest", "plans", "streaming", "reports", "quality", "governance", "models", "workflow")
+PACKAGES = sorted(path.parent.name for path in Path(policylake.__path__[0]).glob("*/queries.py"))
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 

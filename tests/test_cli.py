@@ -1,40 +1,69 @@
 """A warehouse's first days, through the command line. The delivered files are made up."""
 
-from policylake.cli import main
-from tests.rows import document, policy, values
+import itertools
 
+import pytest
 
-def policy_file(number, region):
-    fields = policy(number, agency_region=region, policy_status="Active", email="u@example.com")
-    return f"{','.join(fields)}\n{','.join(map(str, fields.values()))}\nbroken line\n"
+from policylake.cli import main
+from tests.rows import document, policy, values
 
 
-def test_from_files_to_sql(spark, warehouse, tmp_path):
-    outputs = (str(tmp_path / f"output-{n}") for n in range(99))
+@pytest.fixture
+def command(spark, warehouse, tmp_path):
+    outputs = (str(tmp_path / f"output-{n}") for n in itertools.count())
 
-    def command(*arguments):
+    def run(*arguments):
         output = next(outputs)
         main(["--warehouse", warehouse.root, "--output", output, *map(str, arguments)])
         return spark.read.parquet(output)
 
+    return run
+
+
+def policy_file(number, region):
+    fields = policy(number, agency_region=region, policy_status="Active", email="u@example.com")
+    return f"{','.join(fields)}\n{','.join(map(str, fields.values()))}\nbroken line\n"
+
+
+def test_from_files_to_sql(warehouse, command, tmp_path):
     policies, claims = tmp_path / "policies", tmp_path / "claims"
     policies.mkdir()
     claims.mkdir()
+
+    def run(day):
+        agents = command("run", policies, claims, "--clock", day)
+        return values(agents, "agent_id", "agency_region", "total_policies", "claim_count")
+
     (policies / "1.csv").write_text(policy_file("P1", "east"))
     (claims / "1.json").write_text(f"{document('C1')}\n{document('C2', 'P2')}\n")
-    figures = ("agent_id", "agency_region", "total_policies", "claim_count")
     for _ in range(2):
-        assert values(command("run", policies, claims, "--clock", "2026-01-01"), *figures) == [("A1", "EAST", 1, 1)]
-    assert values(warehouse.log("audit.loads").read(), "feed", "rows_read") == [("claims", 2), ("policies", 1)]
+        assert run("2026-01-01") == [("A1", "EAST", 1, 1)]
+    loads = warehouse.log("audit.loads").read()
+    assert values(loads, "feed", "rows_read") == [("claims", 2), ("policies", 1)]
 
     (policies / "2.csv").write_text(policy_file("P2", "west"))
-    assert values(command("run", policies, claims, "--clock", "2026-01-02"), *figures) == [("A1", "WEST", 2, 1)]
+    assert run("2026-01-02") == [("A1", "WEST", 2, 1)]
     assert values(command("retry"), "claim_id", "outcome") == [("C2", "RECOVERED")]
     assert values(command("pending"), "has_data") == [False, False]
     assert set(values(command("tasks", "--seconds", 1), "inserted_rows")) == {0}
+
     question = """
-        SELECT (SELECT count(*) FROM curated.fact_claim) AS claims,
+        SELECT (SELECT count(*) FROM secure_fact_claim) AS claims,
             (SELECT matching_coverage_pct FROM kpi_claim_coverage) AS coverage, email
         FROM secure_dim_customer
     """
-    assert command("sql", question).collect() == [(2, 100, "***MASKED***")]
+    analyst = ("--user", "kim", "--roles", "R_REGIONAL_ANALYST")
+    assert command("sql", question, *analyst).collect() == [(0, 100, "***MASKED***")]
+    for _ in range(2):
+        assert command("grant", "Kim", "west", "WEST").collect() == [("KIM", "WEST")]
+    assert command("sql", question, *analyst).collect() == [(2, 100, "***MASKED***")]
+    facts = command("sql", "SELECT claim_id FROM curated_fact_claim", "--roles", "R_ADMIN")
+    assert values(facts, "claim_id") == ["C1", "C2"]
+
+
+@pytest.mark.parametrize("options", [(), ("--in-place",)])
+def test_a_second_setup_adds_nothing(command, awkward_dir, options):
+    first, second = (command("setup", awkward_dir, *options) for _ in range(2))
+    assert values(first.where("table_name = 'policies'"), "inserted_rows") == [160]
+    assert values(first, "table_name", "row_count") == values(second, "table_name", "row_count")
+    assert set(values(second, "inserted_rows")) == {0}

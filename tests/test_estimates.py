@@ -39,7 +39,8 @@ def stated(name):
 
 def test_fuzzy_matches_equal_comparing_everyone(spark, data_dir):
     places = defaultdict(list)
-    for customer, *name in fetch(data_dir, "customer_id, zip, first_name, last_name", stated("book_customers")):
+    customers = fetch(data_dir, "customer_id, zip, first_name, last_name", stated("book_customers"))
+    for customer, *name in customers:
         if all(name):
             places[name[0].upper(), name[1].upper()].append((customer, name[2].upper()))
     matches = defaultdict(list)
@@ -47,13 +48,17 @@ def test_fuzzy_matches_equal_comparing_everyone(spark, data_dir):
         for (customer, name), (other, other_name) in permutations(people, 2):
             if (distance := edit_distance(name, other_name)) <= 2:
                 matches[customer].append((distance, other))
-    expected = [(customer, min(found)[1], min(found)[0], len(found)) for customer, found in matches.items()]
-    assert expected and sorted(quality.match_customers_fuzzy(spark, data_dir).collect()) == sorted(expected)
+    expected = [
+        (customer, min(found)[1], min(found)[0], len(found)) for customer, found in matches.items()
+    ]
+    assert expected
+    assert sorted(quality.match_customers_fuzzy(spark, data_dir).collect()) == sorted(expected)
 
 
 def test_customer_estimates_are_within_five_percent(spark, data_dir):
     columns = "upper(trim(agency_region, ' ')), period, count(*), count(DISTINCT customer_id)"
-    rows = "(SELECT *, unnest([strftime(load_timestamp, '%Y-%m'), 'ALL']) AS period FROM policies_raw)"
+    periods = "[strftime(load_timestamp, '%Y-%m'), 'ALL']"
+    rows = f"(SELECT *, unnest({periods}) AS period FROM policies_raw)"
     exact = {row[:2]: row[2:] for row in fetch(data_dir, columns, f"{rows} GROUP BY ALL")}
     estimates = quality.approx_distinct_customers(spark, data_dir).collect()
     assert Counter(row[:2] for row in estimates) == Counter(exact.keys())
@@ -96,11 +101,14 @@ def test_dominant_accounts_are_all_found_and_no_small_ones(spark, data_dir):
 
 def test_benchmarks_balance_every_state_and_line(spark, data_dir):
     cells = reports.mix_adjusted_premium_benchmark(spark, data_dir).toPandas()
-    priced = "policy_book WHERE annual_premium > 0 AND annual_premium <= 100000 AND state || policy_type IS NOT NULL"
+    priced = """policy_book
+        WHERE annual_premium > 0 AND annual_premium <= 100000 AND state || policy_type IS NOT NULL
+    """
     for axis in ("state", "policy_type"):
         columns = f"upper(trim({axis}, ' ')), sum(annual_premium)::DOUBLE"
         fitted = (cells.policy_count * cells.benchmark_premium).groupby(cells[axis]).sum()
-        assert fitted.to_dict() == pytest.approx(dict(fetch(data_dir, columns, f"{priced} GROUP BY 1")), rel=1e-9)
+        actual = dict(fetch(data_dir, columns, f"{priced} GROUP BY 1"))
+        assert fitted.to_dict() == pytest.approx(actual, rel=1e-9)
     assert np.allclose(cells.premium_index * cells.benchmark_premium, cells.avg_premium)
 
 
@@ -119,11 +127,13 @@ def test_severity_beats_the_training_mean_on_held_out_claims(spark, large_dir):
     [(mean,)] = fetch(large_dir, "avg(ln(1 + total_incurred))", past)
     scored = models.predict_claim_severity(spark, large_dir).toPandas()
     actual = np.log1p(scored.actual_severity.astype(float))
-    assert np.linalg.norm(np.log1p(scored.predicted_severity) - actual) <= 0.8 * np.linalg.norm(mean - actual)
+    error = np.linalg.norm(np.log1p(scored.predicted_severity) - actual)
+    assert error <= 0.8 * np.linalg.norm(mean - actual)
 
 
 def test_held_out_amounts_do_not_reach_the_severity_model(spark, awkward_dir):
-    claims, policies = (read_table(spark, awkward_dir, name) for name in ("claim_book", "policy_book"))
+    claims = read_table(spark, awkward_dir, "claim_book")
+    policies = read_table(spark, awkward_dir, "policy_book")
     cutoff = claims.agg(F.max("incident_date")).first()[0]
     doubled = F.col("total_incurred") * F.when(F.col("incident_date") >= cutoff, 2).otherwise(1)
     first, second = (
@@ -146,7 +156,8 @@ def test_mistyped_premiums_stand_out(spark, large_dir):
     premium = scored.annual_premium.astype(float)
     assert np.allclose(scored.anomaly_score, np.abs(np.log(premium / scored.expected_premium)))
     assert (scored.is_anomaly == (scored.anomaly_score > math.log(5))).all()
-    assert scored.anomaly_score.median() <= 0.7 * np.abs(np.log(premium / premium.median())).median()
+    without_model = np.abs(np.log(premium / premium.median()))
+    assert scored.anomaly_score.median() <= 0.7 * without_model.median()
     assert scored.is_anomaly.mean() <= 0.05
     assert scored.is_anomaly[premium > 100_000].mean() >= 0.9
 

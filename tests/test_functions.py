@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from policylake.functions import flags
 from policylake.functions.delimited import fields_sql, is_unclosed_sql, unquoted_sql, value_sql
+from policylake.functions.hashes import fingerprint
 from policylake.functions.masks import mask_address, mask_contact, mask_ssn
 from policylake.functions.parsing import amount_sql, date_sql, timestamp_sql
 from policylake.functions.ratios import percentage, ratio
 from policylake.functions.text import code, digits, is_blank
 from policylake.functions.times import moment
-from policylake.operators.projection import json_value, with_json_document
+from policylake.operators.projection import json_texts, with_json_document
 from policylake.schemas import MONEY_TOTAL
 from tests.support import settings
 
@@ -39,15 +40,17 @@ def test_amounts(spark):
         "1e-999999999": "0.00",
         "9999999999.994": "9999999999.99",
     }
-    unreadable = [None, "", ".", "$5", "5 USD", "NaN", "1.2.3", "\t5", "5\n", "٥", "9999999999.995", "1e999999999"]
-    expected = {text: Decimal(amount) for text, amount in readable.items()} | dict.fromkeys(unreadable)
-    assert_maps(spark, F.expr(amount_sql("text")), expected)
+    unreadable = [None, "", ".", "$5", "5 USD", "NaN", "1.2.3", "\t5", "5\n", "٥"]
+    too_large = ["9999999999.995", "1e999999999"]
+    expected = {text: Decimal(amount) for text, amount in readable.items()}
+    assert_maps(spark, F.expr(amount_sql("text")), expected | dict.fromkeys(unreadable + too_large))
 
 
 def test_dates(spark):
     readable = ["2024-02-29", " 2/29/2024 ", "02/29/2024", "29-fEB-2024", "2024-02-29T23:30-05:00"]
-    unreadable = [None, "", "2025", "2025-02-30", "2025-2-3", "2/30/2025", "2/3/25", "3-February-2025"]
-    unreadable += ["2025-08-14 approx", "2025-08-14Z", "2025-08-14T24:00", "2025-08-14\n", "0000-01-01"]
+    unreadable = [None, "", "2025", "2025-02-30", "2025-2-3", "2/30/2025", "2/3/25", "0000-01-01"]
+    unreadable += [f"2025-08-14{tail}" for tail in (" approx", "Z", "T24:00", "\n")]
+    unreadable += ["3-February-2025"]
     expected = dict.fromkeys(readable, date(2024, 2, 29)) | dict.fromkeys(unreadable)
     assert_maps(spark, F.expr(date_sql("text")), expected)
 
@@ -66,13 +69,15 @@ def test_timestamps_are_read_as_written_in_any_session_zone(spark):
 
 
 def test_only_spaces_count_as_padding(spark):
-    assert_maps(spark, code("text"), {" tx ": "TX", "\ttx": "\tTX", "straße": "STRASSE", None: None})
-    assert_maps(spark, is_blank("text"), {None: True, "": True, "  ": True, "\t": False, "n/a": False})
+    as_codes = {" tx ": "TX", "\ttx": "\tTX", "straße": "STRASSE", None: None}
+    blank = {None: True, "": True, "  ": True, "\t": False, "n/a": False}
+    assert_maps(spark, code("text"), as_codes)
+    assert_maps(spark, is_blank("text"), blank)
     assert_maps(spark, digits("text"), {"(555) 01-٥": "55501", "n/a": "", None: None})
 
 
 def test_premium_bounds_are_no_anomaly(spark):
-    premiums = spark.sql("SELECT explode(array(-0.01, 0, 100000, 100000.01, NULL)) AS annual_premium")
+    premiums = spark.sql("SELECT explode(array(-0.01, 0, 100000, 100000.01, NULL)) annual_premium")
     flagged = [row[0] for row in premiums.select(flags.has_premium_anomaly()).collect()]
     assert flagged == [True, False, False, True, False]
 
@@ -87,7 +92,8 @@ def test_masks_keep_null_and_hide_empty_text(spark):
 
 def test_ratio_is_exact_next_to_a_half(spark):
     draw = random.Random(1)
-    pairs = [(Decimal(draw.randint(-999, 999)) / 100, draw.choice([-8, -2, 2, 3, 7, 8])) for _ in range(200)]
+    divisors = [-8, -2, 2, 3, 7, 8]
+    pairs = [(Decimal(draw.randint(-999, 999)) / 100, draw.choice(divisors)) for _ in range(200)]
     pairs += [(Decimal("49999999999999.99"), 10**16), (Decimal("50000000000000.00"), 10**16)]
     rows = spark.createDataFrame(pairs, "a decimal(22,2), b long")
     for a, b, quotient in rows.select("*", ratio("a", "b", MONEY_TOTAL)).collect():
@@ -105,11 +111,13 @@ def test_fields_survive_being_written_as_csv(spark, quoting):
     letters = 'ab,"\\é' + (" \t" if quoting == csv.QUOTE_ALL else "")
     expected = {}
     for _ in range(300):
-        fields = ["".join(draw.choices(letters, k=draw.randint(0, 5))) for _ in range(draw.randint(2, 5))]
+        width = draw.randint(2, 5)
+        fields = ["".join(draw.choices(letters, k=draw.randint(0, 5))) for _ in range(width)]
         line = io.StringIO()
         csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
         expected[line.getvalue()] = fields
-    assert_maps(spark, F.expr(f"transform({fields_sql('text')}, f -> {unquoted_sql('f')})"), expected)
+    unquoted_fields = f"transform({fields_sql('text')}, f -> {unquoted_sql('f')})"
+    assert_maps(spark, F.expr(unquoted_fields), expected)
 
 
 def test_field_padding_and_null_tokens(spark):
@@ -122,20 +130,28 @@ def test_field_padding_and_null_tokens(spark):
 
 
 def test_unclosed_quotes(spark):
-    expected = {'a,"b': True, 'a, "b"",c': True, '"': True, 'a,b"c': False, '"a,",': False, '""': False}
+    unclosed, closed = ['a,"b', 'a, "b"",c', '"'], ['a,b"c', '"a,",', '""']
+    expected = dict.fromkeys(unclosed, True) | dict.fromkeys(closed, False)
     assert_maps(spark, F.expr(is_unclosed_sql(fields_sql("text"))), expected)
 
 
 def test_a_document_is_exactly_one_strict_json_value(spark):
     whole = ['{"a": 1}', ' {"a": 1}\t', "[]", "null", '"text"', '{"a": 1, "A": 2}']
-    broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}{}', "1,2", "", '{"a": 1,}', "{'a': 1}", '{"a": NaN}']
-    broken += ['{"a": 1, "\\u0061": 2}', '[{"a": 1, "a": 1}]', '{"a": "cut']
+    broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}{}', "1,2", "", '{"a": 1,}', "{'a': 1}"]
+    broken += ['{"a": NaN}', '{"a": 1, "\\u0061": 2}', '[{"a": 1, "a": 1}]', '{"a": "cut']
     texts = spark.createDataFrame([(text,) for text in whole + broken], "text string")
     parsed = with_json_document(texts, "text").select("text", F.isnotnull("document"))
     assert dict(parsed.collect()) == dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
 
 
 def test_json_values_are_read_as_text(spark):
-    texts = spark.createDataFrame([('{"a": {"b": 7, "c": null, "d": "null", "e": true}}',)], "text string")
-    read = with_json_document(texts, "text").select(*(json_value(f"a.{key}") for key in "bcdeB"))
-    assert tuple(read.first()) == ("7", None, "null", "true", None)
+    text = '{"a": {"b": 7, "c": null, "d": "null", "e": true, "f": [1], "g": 1}, "h": "flat"}'
+    documents = with_json_document(spark.createDataFrame([(text,)], "text string"), "text")
+    (read,) = documents.select(json_texts([*(f"a.{key}" for key in "bcdefG"), "h.b"])).first()
+    assert read == (("7", None, "null", "true", "[1]", None), None)
+
+
+def test_a_fingerprint_notices_a_value_that_moves_into_an_empty_column(spark):
+    pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None)]
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    assert rows.select(fingerprint(["a", "b"])).distinct().count() == len(pairs)

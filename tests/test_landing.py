@@ -24,13 +24,15 @@ def land(warehouse, feed, folder, clock=DAY_1, **options):
 
 
 def quarantined(warehouse):
-    return values(warehouse.log("quarantine.malformed_lines").read(), "file_name", "line_no", "reason")
+    lines = warehouse.log("quarantine.malformed_lines").read()
+    return values(lines, "file_name", "line_no", "reason")
 
 
 def test_each_file_binds_by_its_own_header(warehouse, inbox):
     (inbox / "a +%.csv").write_bytes(b"\xef\xbb\xbfpolicy_number,zip\r\nP1,01000\r\n\r\nP2\r\n")
     (inbox / "b.csv.gz").write_bytes(gzip.compress(b'ZIP,extra,"Policy_Number",zip\nNULL,x,P3,9\n'))
-    assert values(land(warehouse, POLICIES, inbox), "policy_number", "zip", "city", "file_name") == [
+    raw = land(warehouse, POLICIES, inbox)
+    assert values(raw, "policy_number", "zip", "city", "file_name") == [
         ("P1", "01000", None, "a +%.csv"),
         ("P3", None, None, "b.csv.gz"),
     ]
@@ -42,8 +44,8 @@ def test_a_file_is_landed_once(warehouse, inbox):
     land(warehouse, CLAIMS, inbox)
     (inbox / "b.json").write_text("[1]")
     land(warehouse, CLAIMS, inbox, DAY_2)
-    raw = land(warehouse, CLAIMS, inbox, DAY_2)
-    assert values(raw, "raw_data", "load_timestamp") == [("[1]", DAY_2), ("{}", DAY_1), ("{}", DAY_1)]
+    landed = values(land(warehouse, CLAIMS, inbox, DAY_2), "raw_data", "load_timestamp")
+    assert landed == [("[1]", DAY_2), ("{}", DAY_1), ("{}", DAY_1)]
     assert quarantined(warehouse) == [("a.json", 3, "BAD_JSON")]
 
 
@@ -61,21 +63,25 @@ def long_file():
 
 
 def assert_long_file_landed(warehouse, raw):
-    assert set(values(raw, "zip", "policy_number")) == {(str(n), f"P{n}") for n in range(2, 1001) if n % 250}
+    sound = {(str(n), f"P{n}") for n in range(2, 1001) if n % 250}
+    malformed = [("long.csv", n, "FIELD_COUNT") for n in (250, 500, 750, 1000)]
+    assert set(values(raw, "zip", "policy_number")) == sound
     assert raw.count() == 995
-    assert sorted(quarantined(warehouse)) == [("long.csv", n, "FIELD_COUNT") for n in (250, 500, 750, 1000)]
+    assert sorted(quarantined(warehouse)) == malformed
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, warehouse, inbox):
     (inbox / "long.csv").write_text("\n".join(long_file()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+    splits = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
+    with settings(spark, splits):
         raw = land(warehouse, POLICIES, inbox)
     assert len(raw.inputFiles()) > 5
     assert_long_file_landed(warehouse, raw)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_written_in_parts(spark, warehouse, tmp_path):
-    stage = spark.createDataFrame([("long.csv", *line) for line in enumerate(long_file(), 1)], STAGED_LINES)
+    lines = [("long.csv", *line) for line in enumerate(long_file(), 1)]
+    stage = spark.createDataFrame(lines, STAGED_LINES)
     write_files(stage, str(tmp_path / "parts"), has_header=True, lines_per_part=300)
     assert len(list(tmp_path.glob("parts/*/*/part-*"))) == 4
     assert_long_file_landed(warehouse, land(warehouse, POLICIES, tmp_path / "parts"))

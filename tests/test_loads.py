@@ -1,29 +1,36 @@
-"""The batch loads' promises about what they store, beyond the rows that the queries return."""
+"""The merges' promises about what they store, beyond the rows that the queries return."""
 
 import pytest
 
-from policylake.plans import feeds, trail
-from policylake.plans.curated import StarLoad, catch_up_star, refresh_star
+from policylake.plans import feeds, sql_checks, trail
 from policylake.plans.feeds import CLAIMS, POLICIES
+from policylake.plans.orphans import retry_orphans
 from policylake.plans.reconcile import differences, state_of
-from policylake.plans.validated import merge_claims, merge_policies, policies_by_arrival, retry_orphans
+from policylake.plans.validated import Audit, merge_claims, merge_policies, policies_by_arrival
 from policylake.sources.dataset import read_table
-from policylake.sources.warehouse import Warehouse
-from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, policy, raw_claims, raw_policies, values
-from tests.support import assert_matches_statement, assert_same_rows
+from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, merge, policy, raw_policies, values
+from tests.support import assert_matches_statement
 
 
-def test_an_invalid_update_is_quarantined_as_it_came(spark, warehouse):
-    merge_policies(warehouse, raw_policies(spark, policy("P1", email="a@example.com")), "first")
+def test_an_invalid_update_is_quarantined_as_it_came(warehouse):
+    merge(warehouse, "first", [policy("P1", email="a@example.com")])
     update = policy("P1", DAY_2, email="a@example", annual_premium="$5")
-    merge_policies(warehouse, raw_policies(spark, update, update), "second")
+    merge(warehouse, "second", [update, update])
     assert values(warehouse.table("validated.policies").read(), "email") == ["a@example.com"]
     rejects = warehouse.log("quarantine.policies").read()
     assert values(rejects, "annual_premium", "failed_rules") == [("$5", "email,premium")] * 2
 
 
-def test_the_sql_check_agrees_with_the_merge(spark, awkward_dir):
-    feeds.register_policy_check(spark)
+def test_a_rejected_document_is_quarantined_whole(warehouse):
+    orphan = claim("C1", "P9", total_paid=-1, notes={"unknown": "key"})
+    merge(warehouse, "first", [policy("P1")], [orphan, claim("C2")])
+    rejects = warehouse.log("quarantine.claims").read()
+    assert values(rejects, "raw_data", "failed_rules") == [(orphan["raw_data"], "policy,amounts")]
+    assert values(warehouse.table("validated.claims").read(), "claim_id") == ["C2"]
+
+
+def test_the_sql_policy_check_agrees_with_the_merge(spark, awkward_dir):
+    sql_checks.register_policy_check(spark)
     judged = feeds.judge_policies(read_table(spark, awkward_dir, "policies_raw"))
     verdicts = judged.select("received.*", "failed_rules").selectExpr(
         "failed_rules = '' AS merged",
@@ -33,25 +40,47 @@ def test_the_sql_check_agrees_with_the_merge(spark, awkward_dir):
     assert set(values(verdicts, "merged", "in_sql")) == {(True, True), (False, False)}
 
 
-def test_a_replayed_load_is_logged_once(spark, warehouse):
+def test_the_sql_claim_check_needs_this_very_policy(spark):
+    spark.sql("SELECT 'P1' AS policy_number").createOrReplaceTempView("one_policy")
+    sql_checks.register_claim_check(spark, "one_policy")
+    verdicts = spark.sql("""
+        SELECT policy_number, paid,
+            is_valid_claim('C1', policy_number, 'U1', '1/2/2026', '2026-01-03', '1,000', paid) AS ok
+        FROM VALUES ('P1', '0'), ('P1', 'n/a'), ('P2', '0'), (NULL, '0') AS t(policy_number, paid)
+    """)
+    assert values(verdicts.where("ok"), "policy_number", "paid") == [("P1", "0")]
+    assert verdicts.where("NOT ok").count() == 3
+
+
+def test_a_replayed_load_is_logged_once(warehouse):
     first = [policy("P1"), policy("P1"), policy(None)]
-    merge_policies(warehouse, raw_policies(spark, *first), "first", audited=True)
-    again = raw_policies(spark, *first, policy("P1", DAY_2, annual_premium="7"))
-    merge_policies(warehouse, again, "second", audited=True)
-    changes = warehouse.log(POLICIES.change_log).read()
-    assert values(changes, "change_type", "old_annual_premium") == [("INSERT", None), ("UPDATE", 100)]
-    counts = ("batch_id", "rows_read", "rejected_rows", "superseded_rows", "inserted_rows", "updated_rows")
-    assert values(warehouse.log("audit.loads").read(), *counts) == [(1, 3, 1, 1, 1, 0), (2, 1, 0, 0, 0, 1)]
+    merge(warehouse, "first", first, audit=Audit.CHANGES)
+    again = [*first, policy("P1", DAY_2, annual_premium="7")]
+    merge(warehouse, "second", again, audit=Audit.CHANGES)
+    changes = values(warehouse.log(POLICIES.change_log).read(), "change_type", "old_annual_premium")
+    assert changes == [("INSERT", None), ("UPDATE", 100)]
+    counts = ("rows_read", "rejected_rows", "superseded_rows", "inserted_rows", "updated_rows")
+    loads = values(warehouse.log("audit.loads").read(), "batch_id", *counts)
+    assert loads == [(1, 3, 1, 1, 1, 0), (2, 1, 0, 0, 0, 1)]
+
+
+def test_further_files_with_the_same_load_time_are_accounted_for(warehouse):
+    merge(warehouse, "first", [policy("P1", DAY_1)], audit=Audit.COUNTS)
+    merge(warehouse, "second", [policy("P1", DAY_1, file_name="more.csv")], audit=Audit.COUNTS)
+    loads = warehouse.log("audit.loads").read()
+    assert values(loads, "batch_id", "inserted_rows", "updated_rows") == [(1, 1, 0), (2, 0, 1)]
+    assert not warehouse.log(POLICIES.change_log).batches()
 
 
 def test_a_merge_that_crashed_after_its_upsert_still_logs_inserts(spark, warehouse, monkeypatch):
     raw = raw_policies(spark, policy("P1"))
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
         broken.setattr(trail, "log_counts", lambda *_: 1 / 0)
-        merge_policies(warehouse, raw, "only", audited=True)
-    merge_policies(warehouse, raw, "only", audited=True)
+        merge_policies(warehouse, raw, "only", Audit.CHANGES)
+    merge_policies(warehouse, raw, "only", Audit.CHANGES)
     assert warehouse.table("validated.policies").version() == 1
     assert values(warehouse.log("audit.loads").read(), "inserted_rows", "updated_rows") == [(1, 0)]
+    assert values(warehouse.log(POLICIES.change_log).read(), "change_type") == ["INSERT"]
 
 
 def test_record_hashes_tell_null_empty_and_moved_text_apart(spark):
@@ -60,65 +89,32 @@ def test_record_hashes_tell_null_empty_and_moved_text_apart(spark):
     assert len(set(values(trail.with_record_hashes(raw), "record_hash"))) == len(names)
 
 
-def test_a_star_load_that_stopped_between_tables_keeps_its_keys(spark, warehouse):
-    merge_policies(warehouse, raw_policies(spark, policy("P5", customer_id="U5")), "first")
-    StarLoad(warehouse, DAY_1).dim_customer(warehouse.table("validated.policies").read())
-    merge_policies(warehouse, raw_policies(spark, policy("P1")), "second")
-    refresh_star(warehouse, DAY_2)
-    customers = warehouse.table("curated.dim_customer").read()
-    assert values(customers, "customer_key", "customer_id", "created_at", "updated_at") == [
-        (1, "U5", DAY_1, DAY_2),
-        (2, "U1", DAY_2, DAY_2),
-    ]
-    facts = warehouse.table("curated.fact_policy").read()
-    assert values(facts, "policy_number", "customer_key") == [("P1", 2), ("P5", 1)]
-
-
-def test_catching_up_equals_a_full_refresh_but_writes_only_affected_rows(spark, tmp_path):
-    first = [
-        policy("P1", city="Old", agency_name="Old"),
-        policy("P2", city="New", agency_name="New"),
-        policy("P3", customer_id="U3", agent_id="A3"),
-        policy("P4", customer_id="U4", agent_id="A4"),
-    ]
-    # P2 changes hands, so U1 and A1 fall back to P1. Its new holder is the unknown claimant of C1.
-    second = [policy("P2", DAY_2, customer_id="U9", agent_id="A9"), policy("P3", DAY_2, customer_id="U3", agent_id=None)]
-    states = []
-    for load in (refresh_star, catch_up_star):
-        warehouse = Warehouse(spark, str(tmp_path / load.__name__))
-        merge_policies(warehouse, raw_policies(spark, *first), "first")
-        merge_claims(warehouse, raw_claims(spark, claim("C1", customer_id="U9"), claim("C2")), "first")
-        load(warehouse, DAY_1)
-        merge_policies(warehouse, raw_policies(spark, *second), "second")
-        merge_claims(warehouse, raw_claims(spark, claim("C3", "P2", DAY_2)), "second")
-        load(warehouse, DAY_2)
-        states.append(state_of(warehouse, ["curated"]))
-    for name, table in states[0].items():
-        assert_same_rows(states[1][name].drop("updated_at").toArrow(), table.drop("updated_at").toArrow())
-    assert values(warehouse.table("curated.dim_customer").upserted_rows(), "customer_id") == ["U1", "U3", "U9"]
-    assert values(warehouse.table("curated.fact_claim").upserted_rows(), "claim_id") == ["C1", "C3"]
-
-
-def test_differences_notice_added_and_changed_rows(spark, warehouse):
-    merge_policies(warehouse, raw_policies(spark, policy("P1"), policy("P2")), "first")
+def test_differences_notice_added_and_changed_rows(warehouse):
+    merge(warehouse, "first", [policy("P1"), policy("P2"), policy("P4", city="x")])
     before = state_of(warehouse, ["validated"])
-    merge_policies(warehouse, raw_policies(spark, policy("P1"), policy("P2", zip="1"), policy("P3")), "second")
-    found = differences(before, state_of(warehouse, ["validated"])).where("table_name = 'policies'")
-    assert values(found, "rows_before", "rows_after", "changed_rows") == [(2, 3, 2)]
+    second = [policy("P1"), policy("P2", zip="1"), policy("P3"), policy("P4", state="x")]
+    merge(warehouse, "second", second)
+    found = differences(before, state_of(warehouse, ["validated"]))
+    assert values(found, "table_name", "rows_before", "rows_after", "changed_rows") == [
+        ("claims", 0, 0, 0),
+        ("policies", 3, 4, 3),
+    ]
 
 
-def test_retrying_orphans_gives_the_table_of_one_big_batch(spark, warehouse, awkward_dir):
+def test_retrying_orphans_gives_the_table_of_one_big_batch(warehouse, awkward_dir):
     warehouse.move_in(awkward_dir)
     raw = warehouse.log(CLAIMS.raw_table).read()
     merge_claims(warehouse, raw, "arrived", known=policies_by_arrival(warehouse))
-    assert set(values(retry_orphans(warehouse, "first"), "outcome")) == {"RECOVERED", "SUPERSEDED", "WAITING"}
+    outcomes = values(retry_orphans(warehouse, "first"), "outcome")
+    assert set(outcomes) == {"RECOVERED", "SUPERSEDED", "WAITING"}
     assert_matches_statement(warehouse.table("validated.claims").read(), "load_claims", awkward_dir)
 
 
-def test_a_waiting_claim_is_retried_until_its_policy_comes(spark, warehouse):
-    merge_claims(warehouse, raw_claims(spark, claim("C1")), "early")
+def test_a_waiting_claim_is_retried_until_its_policy_comes(warehouse):
+    merge(warehouse, "early", claims=[claim("C1")])
     assert values(retry_orphans(warehouse, "first"), "outcome") == ["WAITING"]
     deliver(warehouse, "late", [policy("P1", DAY_3)])
-    assert values(retry_orphans(warehouse, "second"), "outcome", "policy_known_at") == [("RECOVERED", DAY_3)]
+    outcomes = retry_orphans(warehouse, "second")
+    assert values(outcomes, "outcome", "policy_known_at") == [("RECOVERED", DAY_3)]
     assert retry_orphans(warehouse, "third").isEmpty()
     assert values(warehouse.table("validated.claims").read(), "claim_id") == ["C1"]

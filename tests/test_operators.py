@@ -14,7 +14,7 @@ from policylake.operators.balancing import with_balanced_rate
 from policylake.operators.components import connected_components
 from policylake.operators.intervals import merge_ranges, share_a_day, split_by_month
 from policylake.operators.joins import broadcast_if_small, lookup
-from policylake.operators.merge import update_matched, upsert, upsert_in_turn
+from policylake.operators.merge import not_rewritten, update_matched, upsert
 from policylake.operators.numbering import new_surrogate_keys, number_rows
 from policylake.operators.ranking import exact_percentiles, latest_per_key, with_descending_rank
 from tests.rows import values
@@ -34,9 +34,13 @@ def test_upserts_in_turn_equal_upserts_one_by_one(spark):
     draw = random.Random(1)
     state = dict.fromkeys(range(10), 0)
     target = spark.createDataFrame(list(state.items()), "k int, v int")
-    writes = [(k, draw.randrange(99), turn) for turn in range(1, 6) for k in draw.sample(range(20), 6)]
+    writes = [
+        (k, draw.randrange(99), turn) for turn in range(1, 6) for k in draw.sample(range(20), 6)
+    ]
     state.update((k, v) for k, v, _ in writes)
-    merged = upsert_in_turn(target, spark.createDataFrame(writes, "k int, v int, turn int"), ["k"], "turn")
+    sources = spark.createDataFrame(writes, "k int, v int, turn int")
+    every_row = target.withColumn("turn", F.lit(0)).union(sources)
+    merged = not_rewritten(every_row, sources, ["k"], "turn").drop("turn")
     assert sorted(merged.collect()) == sorted(state.items())
 
 
@@ -49,8 +53,8 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
         "spark.sql.shuffle.partitions": "32",
     }
     with settings(spark, NO_BROADCAST | small_limits):
-        joined = lookup(rows, rows.groupBy("k").count(), ["k"]).groupBy("k").agg(F.sum("id"), F.max("count"))
-        assert "skew=true" in executed_plan(joined)
+        joined = lookup(rows, rows.groupBy("k").count(), ["k"])
+        assert "skew=true" in executed_plan(joined.groupBy("k").agg(F.sum("id"), F.max("count")))
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
@@ -62,7 +66,8 @@ def test_only_a_summary_within_the_limit_is_broadcast(spark, limit, is_broadcast
 
 
 def test_latest_per_key_thins_rows_out_before_the_shuffle(spark):
-    rows = spark.createDataFrame([("a", 1, None), ("a", 1, "x"), ("a", None, "z")], "k string, t int, v string")
+    versions = [("a", 1, None), ("a", 1, "x"), ("a", None, "z")]
+    rows = spark.createDataFrame(versions, "k string, t int, v string")
     latest = latest_per_key(rows, ["k"], ["t", "v"])
     assert values(latest, "v") == ["x"]
     assert ", Partial" in executed_plan(latest)
@@ -73,7 +78,8 @@ def test_numbers_are_gap_free_and_ordered_however_rows_are_split(spark, partitio
     names = spark.range(0, 1000, 1, 3).select(F.col("id").cast("string").alias("name"))
     with settings(spark, KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": str(partitions)}):
         numbered = number_rows(names, "name", "number", start=2**40)
-    assert sorted(numbered.collect()) == list(zip(sorted(map(str, range(1000))), itertools.count(2**40)))
+    in_order = sorted(map(str, range(1000)))
+    assert sorted(numbered.collect()) == list(zip(in_order, itertools.count(2**40)))
 
 
 def test_new_keys_continue_after_the_greatest_one(spark):
@@ -85,11 +91,14 @@ def test_new_keys_continue_after_the_greatest_one(spark):
 
 def test_percentiles_and_ranks_across_bands(spark):
     draw = random.Random(2)
-    groups = {name: [draw.randint(-40, 40) for _ in range(n)] for name, n in (("a", 200), (None, 10), ("c", 1))}
-    rows = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v int")
+    sizes = {"a": 200, None: 10, "c": 1}
+    groups = {name: [draw.randint(-40, 40) for _ in range(n)] for name, n in sizes.items()}
+    pairs = [(g, v) for g, vs in groups.items() for v in vs]
+    rows = spark.createDataFrame(pairs, "g string, v int")
     found = exact_percentiles(rows, ["g"], "v", {"median": 50, "tail": 90}, band_width=7).collect()
     assert {row.g: (row.median, row.tail) for row in found} == {
-        g: tuple(sorted(vs)[math.ceil(len(vs) * p / 100) - 1] for p in (50, 90)) for g, vs in groups.items()
+        g: tuple(sorted(vs)[math.ceil(len(vs) * p / 100) - 1] for p in (50, 90))
+        for g, vs in groups.items()
     }
     ranked = with_descending_rank(rows, ["g"], "v", "rank", band_width=7).collect()
     assert len(ranked) == 211
@@ -105,7 +114,8 @@ def ranges(spark):
         start, length = date(2024, 1, 20) + timedelta(draw.randrange(50)), draw.randint(-2, 12)
         days = [start + timedelta(n) for n in range(length)]
         rows.append((draw.randrange(30), draw.choice("ab"), start, start + timedelta(length), days))
-    return spark.createDataFrame([row[:4] for row in rows], "g int, kind string, start date, end date"), rows
+    columns = "g int, kind string, start date, end date"
+    return spark.createDataFrame([row[:4] for row in rows], columns), rows
 
 
 def test_merged_ranges_cover_the_same_days_and_never_touch(ranges):
@@ -122,7 +132,8 @@ def test_sharing_a_day(ranges):
     frame, rows = ranges
     covered = {(g, kind, day) for g, kind, _, _, days in rows for day in days}
     both = {g for g, kind, day in covered if kind == "a" and (g, "b", day) in covered}
-    shared = share_a_day(frame, ["g"], "start", "end", [F.col("kind") == kind for kind in "ab"], "shared")
+    kinds = [F.col("kind") == kind for kind in "ab"]
+    shared = share_a_day(frame, ["g"], "start", "end", kinds, "shared")
     assert dict(shared.collect()) == {row[0]: row[0] in both for row in rows}
 
 
@@ -137,8 +148,9 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     hub = [(1500, n) for n in range(1000, 1100)]
     links = spark.createDataFrame([*chain, *hub, *hub, (7000, 7000)], "a int, b int")
     found = connected_components(links).collect()
-    expected = [(n, 0, 150) for n in range(150)] + [(n, 1000, 101) for n in (*range(1000, 1100), 1500)]
-    assert sorted(found) == [*expected, (7000, 7000, 1)]
+    in_chain = [(n, 0, 150) for n in range(150)]
+    in_hub = [(n, 1000, 101) for n in (*range(1000, 1100), 1500)]
+    assert sorted(found) == [*in_chain, *in_hub, (7000, 7000, 1)]
 
 
 @pytest.mark.parametrize("length", [3, similarity.LONGEST_SHORT_TEXT, 90])
@@ -151,19 +163,29 @@ def test_no_similar_text_is_missed(spark, length):
         return text[:at] + draw.choice(["", "a", "😀"]) + text[at + draw.randint(0, 1) :]
 
     texts = {(draw.randrange(2), edited(edited(edited(stem)))) for _ in range(70)}
-    pairs = ((g, a, b, edit_distance(a, b)) for (g, a), (h, b) in itertools.permutations(texts, 2) if g == h)
+    all_pairs = itertools.permutations(texts, 2)
+    pairs = ((g, a, b, edit_distance(a, b)) for (g, a), (h, b) in all_pairs if g == h)
     expected = sorted(pair for pair in pairs if pair[-1] <= 2)
-    found = similarity.similar_texts(spark.createDataFrame(sorted(texts), "g int, t string"), ["g"], "t")
+    frame = spark.createDataFrame(sorted(texts), "g int, t string")
+    found = similarity.similar_texts(frame, ["g"], "t")
     assert expected and sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize("small_table_cells", [100, 0])
 def test_balanced_rates_reproduce_all_margins(spark, small_table_cells):
-    cells = [("a", "x", 10, 30.0), ("a", "y", 9, 80.0), ("b", "x", 11, 50.0), ("b", "y", 10, 70.0), ("c", "z", 2, 9.0)]
+    cells = [
+        ("a", "x", 10, 30.0),
+        ("a", "y", 9, 80.0),
+        ("b", "x", 11, 50.0),
+        ("b", "y", 10, 70.0),
+        ("c", "z", 2, 9.0),
+    ]
     frame = spark.createDataFrame(cells, "r string, c string, n long, total double")
-    fitted = with_balanced_rate(frame, "r", "c", "n", "total", small_table_cells=small_table_cells).collect()
+    fitted = with_balanced_rate(frame, "r", "c", "n", "total", small_table_cells=small_table_cells)
+    fitted = fitted.collect()
     for level in "abcxyz":
         margin = [cell for cell in fitted if level in (cell.r, cell.c)]
-        assert sum(cell.n * cell.rate for cell in margin) == pytest.approx(sum(cell.total for cell in margin))
+        total = sum(cell.total for cell in margin)
+        assert sum(cell.n * cell.rate for cell in margin) == pytest.approx(total)
     rate = {cell.r + cell.c: cell.rate for cell in fitted}
     assert rate["ax"] * rate["by"] == pytest.approx(rate["ay"] * rate["bx"])

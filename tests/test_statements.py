@@ -18,7 +18,8 @@ def comparisons(request, spark, data_root, awkward_dir):
     def compare(name, dataset):
         assert_matches_statement(STATED[name](spark, folders[dataset]), name, folders[dataset])
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in tests]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -4,7 +4,7 @@ import pytest
 
 from policylake.governance import access
 from policylake.governance.access import ADMIN, ANALYTICS, REGIONAL_ANALYST, Principal
-from policylake.plans.curated import refresh_star
+from policylake.plans.refresh import refresh_star
 from policylake.plans.star import StoredStar
 from policylake.reports import kpis
 from policylake.schemas import USER_REGION_MAP
@@ -39,12 +39,15 @@ def test_published_views_answer_sql(spark, star, awkward_dir, view):
     ],
 )
 def test_what_each_kind_of_user_sees(spark, star, principal, rows, is_clear):
-    region_map = spark.createDataFrame([("Mapped", "east")] * 2 + [("mapped", None)], USER_REGION_MAP)
+    mappings = [("Mapped", "east"), ("Mapped", "east"), ("mapped", None)]
+    region_map = spark.createDataFrame(mappings, USER_REGION_MAP)
     access.publish_secure_views(star, region_map, principal)
 
     east = set(values(star.dim_agent.where("agency_region = 'EAST'"), "agent_key"))
     sold = values(star.fact_policy, "policy_number", "agent_key")
-    policies = [number for number, agent in sold if rows == "all" or (rows == "east" and agent in east)]
+    policies = [
+        number for number, agent in sold if rows == "all" or (rows == "east" and agent in east)
+    ]
     filed = values(star.fact_claim, "claim_id", "policy_number")
     assert bool(policies) == (rows != "none")
     assert values(spark.table("secure_fact_policy"), "policy_number") == policies

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 from policylake.plans.feeds import POLICIES
+from policylake.plans.validated import Audit
 from policylake.streaming import backlog, monitors
 from policylake.streaming.loads import claim_task, curated_task, load_tasks, policy_task
 from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, policy, values
@@ -28,14 +29,14 @@ def test_the_usual_intervals(warehouse):
 
 def test_a_micro_batch_that_comes_again_is_applied_once(warehouse):
     deliver(warehouse, "first", [policy("P1"), policy(None)])
-    drain_twice_as_after_a_crash(warehouse, policy_task(warehouse, audited=True))
+    drain_twice_as_after_a_crash(warehouse, policy_task(warehouse, audit=Audit.CHANGES))
     assert warehouse.table("validated.policies").version() == 1
     assert warehouse.log("quarantine.policies").read().count() == 1
     assert values(warehouse.log("audit.loads").read(), "rows_read") == [2]
 
 
 def test_rows_that_arrive_while_suspended_wait_for_the_resume(warehouse):
-    task, table = policy_task(warehouse, audited=True), warehouse.table("validated.policies")
+    task, table = policy_task(warehouse, audit=Audit.CHANGES), warehouse.table("validated.policies")
     deliver(warehouse, "first", [policy("P1")])
     task.resume()
     task.suspend()
@@ -50,7 +51,8 @@ def test_rows_that_arrive_while_suspended_wait_for_the_resume(warehouse):
 
 
 def test_a_claim_merged_ahead_of_its_policy_is_linked_later(warehouse):
-    deliver(warehouse, "first", [policy("P1", DAY_2)], [claim("early", loaded=DAY_1), claim("C1", loaded=DAY_2)])
+    claims = [claim("early", loaded=DAY_1), claim("C1", loaded=DAY_2)]
+    deliver(warehouse, "first", [policy("P1", DAY_2)], claims)
     facts = warehouse.table("curated.fact_claim")
     claim_task(warehouse).drain()
     curated_task(warehouse).drain()
@@ -67,7 +69,7 @@ def test_a_claim_merged_ahead_of_its_policy_is_linked_later(warehouse):
 
 def test_the_change_log_can_be_read_as_a_stream(warehouse, tmp_path):
     deliver(warehouse, "first", [policy("P1"), policy("P1", DAY_2)])
-    policy_task(warehouse, audited=True).drain()
+    policy_task(warehouse, audit=Audit.CHANGES).drain()
     copy = str(tmp_path / "copy")
     writer = warehouse.log(POLICIES.change_log).stream().writeStream.trigger(availableNow=True)
     writer.start(copy, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
@@ -99,7 +101,8 @@ def test_waiting_claims_survive_restarts(warehouse):
     deliver(warehouse, "first", claims=[claim("C1", "P1"), claim("C2", "P2")])
     monitors.claims_awaiting_policy(warehouse).task.drain()
     last_moment = DAY_1 + timedelta(days=14)
-    deliver(warehouse, "second", [policy("P1", last_moment), policy("P2", last_moment + timedelta.resolution)])
+    too_late = last_moment + timedelta.resolution
+    deliver(warehouse, "second", [policy("P1", last_moment), policy("P2", too_late)])
     task, report = monitors.claims_awaiting_policy(warehouse)
     drain_twice_as_after_a_crash(warehouse, task)
     assert values(report.read(), "claim_id", "outcome", "matched_at") == [
@@ -110,12 +113,19 @@ def test_waiting_claims_survive_restarts(warehouse):
 
 def test_severity_follows_a_claim_that_moves_or_reopens(warehouse):
     batches = {
-        "first": [claim("C1", status="closed", address=ALTON), claim("C2", status="PAID", address=ALTON)],
-        "second": [claim("C1", status="closed", address=BRY, total_incurred=7), claim("C2", address=ALTON)],
+        "first": [
+            claim("C1", status="closed", address=ALTON),
+            claim("C2", status="PAID", address=ALTON),
+        ],
+        "second": [
+            claim("C1", status="closed", address=BRY, total_incurred=7),
+            claim("C2", address=ALTON),
+        ],
     }
     for batch, claims in batches.items():
         deliver(warehouse, batch, [policy("P1")], claims)
         claim_task(warehouse).drain()
         task, report = monitors.claim_severity(warehouse)
         drain_twice_as_after_a_crash(warehouse, task)
-    assert values(report.read(), "city", "closed_claims", "incurred") == [("Alton", 0, 0), ("Bry", 1, 7)]
+    cities = values(report.read(), "city", "closed_claims", "incurred")
+    assert cities == [("Alton", 0, 0), ("Bry", 1, 7)]

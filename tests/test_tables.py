@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from policylake.schemas import LONG, schema
-from policylake.session import scratch_folder
+from policylake.schemas import FACT_CLAIM, LONG, schema
+from policylake.sources.catalog import register_layers
+from policylake.sources.dataset import read_table
 from policylake.sources.tables import AppendTable, KeyedTable
 from tests.rows import deliver, policy, values
 
@@ -12,7 +13,7 @@ PAIRS = schema(k=LONG, v=LONG)
 
 
 def pairs(spark, keys, value):
-    return spark.range(keys.start, keys.stop, 1, 1).select(F.col("id").alias("k"), F.lit(value).alias("v"))
+    return spark.range(keys.start, keys.stop, 1, 1).toDF("k").withColumn("v", F.lit(value))
 
 
 @pytest.fixture
@@ -30,7 +31,8 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(pairs(spark, range(2), 1), "first")
-    failing = spark.range(0, 4, 1, 4).selectExpr("id AS k", "if(id = 3, raise_error('lost'), 2) AS v")
+    fails_last = F.expr("if(k = 3, raise_error('lost'), 2)")
+    failing = spark.range(0, 4, 1, 4).toDF("k").withColumn("v", fails_last)
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing, "second")
     assert dict(table.read().collect()) == {0: 1, 1: 1}
@@ -56,6 +58,14 @@ def test_compaction_keeps_every_version_readable(spark, table):
     assert values(table.upserted_rows(after=2).select("version").distinct(), "version") == [3, 4]
 
 
+def test_a_trickle_of_changes_does_not_rewrite_a_large_table(spark, table):
+    table.open_with(pairs(spark, range(100_000), 0))
+    for version in range(1, 4):
+        table.upsert(pairs(spark, range(version, 4), version), f"batch-{version}")
+    assert not any("compacted" in path for path in table.read().inputFiles())
+    assert dict(table.changed_rows(after=1).collect()) == {2: 2, 3: 3}
+
+
 def test_an_adopted_table_is_never_changed(spark, tmp_path, table):
     book = tmp_path / "book"
     pairs(spark, range(2), 0).to(PAIRS).write.parquet(str(book))
@@ -69,15 +79,31 @@ def test_an_adopted_table_is_never_changed(spark, tmp_path, table):
 
 
 def test_registered_tables_follow_the_warehouse(spark, warehouse):
-    assert len(warehouse.register("test_")) == 10
+    assert len(register_layers(warehouse, "test_")) == 10
     assert spark.table("test_raw.policies_raw").isEmpty()
     deliver(warehouse, "first", [policy("P1")])
-    warehouse.register("test_")
+    register_layers(warehouse, "test_")
     assert values(spark.sql("SELECT * FROM test_raw.policies_raw"), "policy_number") == ["P1"]
-    assert spark.table("test_curated.fact_claim").schema == warehouse.table("curated.fact_claim").schema
+    assert spark.table("test_curated.fact_claim").schema == FACT_CLAIM
 
 
-def test_scratch_folders_are_new_and_inside_the_checkpoint_folder(spark):
-    first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
-    assert first != second
-    assert first.startswith(spark.sparkContext.getCheckpointDir())
+def test_adopted_rows_are_read_streamed_and_registered_with_appended_ones(
+    spark, warehouse, awkward_dir, tmp_path
+):
+    warehouse.adopt(awkward_dir)
+    deliver(warehouse, "first", [policy("P1")])
+    raw = warehouse.log("raw.policies_raw")
+    copy = raw.stream().writeStream.trigger(availableNow=True)
+    copy.start(f"{tmp_path}/copy", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    register_layers(warehouse, "adopted_")
+    expected = read_table(spark, awkward_dir, "policies_raw").count() + 1
+    assert raw.read().count() == expected
+    assert spark.read.parquet(f"{tmp_path}/copy").count() == expected
+    assert spark.table("adopted_raw.policies_raw").count() == expected
+
+
+def test_tables_that_were_registered_empty_can_still_be_filled(spark, warehouse, awkward_dir):
+    register_layers(warehouse, "early_")
+    warehouse.move_in(awkward_dir)
+    register_layers(warehouse, "early_")
+    assert spark.table("early_validated.policies").count() == 160
