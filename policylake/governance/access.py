@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.masks import mask_address, mask_contact, mask_ssn
 from policylake.operators.joins import lookup
-from policylake.plans.star import Star
+from policylake.plans.star import Star, with_dimensions
 from policylake.sources.warehouse import Warehouse
 
 # The roles that grant something: clear values and all rows, all rows, and the rows of some regions.
@@ -80,7 +80,7 @@ def visible_policies(star: Star, region_map: DataFrame, principal: Principal) ->
         return star.fact_policy.where(F.lit(False))
     regions = mapped_regions(region_map).where(F.col("user_name") == F.upper(F.lit(principal.user)))
     agents = lookup(star.dim_agent, regions, ["agency_region"], "left_semi").select("agent_key")
-    return lookup(star.fact_policy, agents, ["agent_key"], "left_semi")
+    return with_dimensions(star.fact_policy, "policy_number", [agents], "left_semi")
 
 
 def visible_claims(star: Star, region_map: DataFrame, principal: Principal) -> DataFrame:
@@ -88,7 +88,7 @@ def visible_claims(star: Star, region_map: DataFrame, principal: Principal) -> D
     if principal.sees_all_rows:
         return star.fact_claim
     policies = visible_policies(star, region_map, principal).select("policy_number")
-    return lookup(star.fact_claim, policies, ["policy_number"], "left_semi")
+    return with_dimensions(star.fact_claim, "claim_id", [policies], "left_semi")
 
 
 def publish_secure_views(star: Star, region_map: DataFrame, principal: Principal) -> None:

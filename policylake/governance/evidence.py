@@ -18,7 +18,7 @@ from policylake.governance.access import (
     masked,
 )
 from policylake.operators.joins import lookup
-from policylake.plans.star import Star, with_claim_totals, with_region
+from policylake.plans.star import Star, with_claim_totals
 from policylake.scratch import materialize
 
 
@@ -46,9 +46,12 @@ def visible_rows_per_user(star: Star, user_roles: DataFrame, region_map: DataFra
     The facts are counted per region once, and only those counts meet the users.
     """
     regions = materialize(
-        with_region(star, with_claim_totals(star, star.fact_policy))
-        .groupBy("agency_region")
+        with_claim_totals(star, star.fact_policy)
+        .groupBy("agent_key")
         .agg(F.count("*").alias("visible_policies"), F.sum("claim_count").alias("visible_claims"))
+        .join(star.dim_agent, "agent_key")
+        .groupBy("agency_region")
+        .agg(*sums("visible_policies", "visible_claims"))
     )
     region_count = F.count("agency_region").alias("visible_regions")
     mapped = mapped_regions(region_map).join(regions, "agency_region").groupBy("user_name")

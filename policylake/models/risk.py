@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from policylake.functions.flags import is_closed_claim
 from policylake.functions.text import code
 from policylake.models.rating import RatingTable, fit_log_odds, fit_mean
-from policylake.operators.joins import lookup
+from policylake.operators.salting import salted_lookup
 
 SEVERITY_CATEGORIES = ("claim_type", "state", "policy_type", "premium_band")
 CANCELLATION_CATEGORIES = (
@@ -42,7 +42,7 @@ def severity_predictions(claims: DataFrame, policies: DataFrame, cutoff: date) -
     lag = F.greatest(F.datediff("fnol_datetime", "incident_date"), F.lit(0))
     closed = claims.where(is_closed_claim() & (F.col("total_incurred") >= 0))
     closed = closed.withColumn("log_lag", F.round(F.log1p(lag), 1))
-    closed = lookup(closed, cover, ["policy_number"])
+    closed = salted_lookup(closed, cover, ["policy_number"], salt_by=["claim_id"])
 
     is_past = F.col("incident_date") < cutoff
     log_cost = F.log1p("total_incurred")

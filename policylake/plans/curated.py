@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from policylake import schemas
 from policylake.functions.times import moment
-from policylake.operators.joins import having_keys, lookup
+from policylake.operators.joins import having_keys
 from policylake.operators.merge import stack, update_matched
 from policylake.operators.numbering import number_after
 from policylake.plans import star
@@ -75,7 +75,8 @@ class StarLoad:
         A policy has at most one fact, so the fact takes the policy's own surrogate key.
         """
         measures = star.policy_measures(policies)
-        facts = self._with_dimension_keys(measures, star.DIMENSIONS, "inner")
+        keys = [self._stored_keys(name, measures) for name in star.DIMENSIONS]
+        facts = star.with_dimensions(measures, "policy_number", keys, "inner")
         facts = facts.withColumn("policy_fact_key", F.col("policy_key"))
         facts = facts.selectExpr(*schemas.FACT_POLICY.names)
         table = self._table("fact_policy")
@@ -89,7 +90,8 @@ class StarLoad:
         if new_keys is None:
             new_keys = self._new_keys("fact_claim", claims)
         measures = star.claim_measures(claims)
-        facts = self._with_dimension_keys(measures, ("dim_customer", "dim_policy"), "left")
+        keys = [self._stored_keys(name, measures) for name in ("dim_customer", "dim_policy")]
+        facts = star.with_dimensions(measures, "claim_id", keys)
         self._merge("fact_claim", facts.drop("customer_id"), new_keys)
 
     def _table(self, name: str) -> KeyedTable:
@@ -107,15 +109,10 @@ class StarLoad:
         unknown = seen.select(natural_key).join(stored, natural_key, "left_anti")
         return number_after(self._table(name).read(), unknown, natural_key, surrogate_key)
 
-    def _with_dimension_keys(
-        self, measures: DataFrame, dimensions: tuple[str, ...], how: str
-    ) -> DataFrame:
-        facts = measures
-        for name in dimensions:
-            surrogate_key, natural_key = star.KEYS[name]
-            keys = self._stored_rows(name, measures).select(surrogate_key, natural_key)
-            facts = lookup(facts, keys, [natural_key], how)
-        return facts
+    def _stored_keys(self, name: str, measures: DataFrame) -> DataFrame:
+        """The natural and surrogate keys of a dimension, for the facts to look up."""
+        surrogate_key, natural_key = star.KEYS[name]
+        return self._stored_rows(name, measures).select(natural_key, surrogate_key)
 
     def _merge_dimension(self, name: str, attributes: DataFrame, new_keys: DataFrame) -> None:
         now = moment(self._clock)

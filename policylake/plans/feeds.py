@@ -16,10 +16,10 @@ from pyspark.sql.types import StructType
 from policylake import schemas
 from policylake.functions.parsing import amount_sql, date_sql, matches_sql, timestamp_sql
 from policylake.functions.times import moment
-from policylake.operators.joins import lookup
 from policylake.operators.projection import json_texts, with_columns_once, with_json_document
 from policylake.operators.ranking import latest_per_key
 from policylake.operators.rules import is_valid, with_failed_rules
+from policylake.operators.salting import key_sample, salted_lookup
 from policylake.scratch import materialize
 
 
@@ -153,7 +153,13 @@ def judge_policies(raw: DataFrame) -> DataFrame:
 
 def judge_claims(raw: DataFrame, known: DataFrame) -> DataFrame:
     """Judge raw claim rows by ``CLAIM_RULES``, given each policy number's ``known_since``."""
-    claims = lookup(typed_claims(_with_received(raw)), known, ["policy_number"])
+    claims = salted_lookup(
+        typed_claims(_with_received(raw)),
+        known,
+        ["policy_number"],
+        salt_by=["claim_id", "load_timestamp"],
+        sample=claim_texts(key_sample(raw), "policy_number"),
+    )
     claims = claims.withColumn("policy_is_known", F.col("known_since") <= F.col("load_timestamp"))
     return with_failed_rules(claims, CLAIM_RULES).drop("known_since", "policy_is_known")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from policylake import schemas
 from policylake.functions import flags
 from policylake.functions.text import code, codes, digits, email_address
-from policylake.operators.joins import lookup
 from policylake.operators.merge import upsert
 from policylake.operators.ranking import latest_per_key
+from policylake.operators.salting import key_sample, salted_lookup
 from policylake.sources.warehouse import Warehouse
 
 DIMENSIONS = ("dim_customer", "dim_agent", "dim_policy")
@@ -91,6 +92,20 @@ def claim_measures(claims: DataFrame) -> DataFrame:
     )
 
 
+def with_dimensions(
+    facts: DataFrame, grain: str, dimensions: Iterable[DataFrame], how: str = "left"
+) -> DataFrame:
+    """Join dimensions, each on its first column, to facts that have one row per ``grain``."""
+    joined, sample = facts, key_sample(facts)
+    for dimension in dimensions:
+        key = dimension.columns[0]
+        if key == grain:
+            joined = joined.join(dimension, key, how)
+        else:
+            joined = salted_lookup(joined, dimension, [key], how, salt_by=[grain], sample=sample)
+    return joined
+
+
 class StoredStar:
     """The curated tables of a warehouse, as they stand when this object is made."""
 
@@ -111,15 +126,13 @@ class StoredStar:
         """The policy facts, with the customer and agent ids that their keys lead to."""
         customers = self.dim_customer.select("customer_key", "customer_id")
         agents = self.dim_agent.select("agent_key", "agent_id")
-        facts = lookup(self.fact_policy, customers, ["customer_key"])
-        return lookup(facts, agents, ["agent_key"])
+        return with_dimensions(self.fact_policy, "policy_number", [customers, agents])
 
     def claim_facts_with_ids(self) -> DataFrame:
         """The claim facts, with the customer id and policy number that their keys lead to."""
         customers = self.dim_customer.selectExpr("customer_key", "customer_id linked_customer_id")
         policies = self.dim_policy.selectExpr("policy_key", "policy_number linked_policy_number")
-        facts = lookup(self.fact_claim, customers, ["customer_key"])
-        return lookup(facts, policies, ["policy_key"])
+        return with_dimensions(self.fact_claim, "claim_id", [customers, policies])
 
 
 class DerivedStar:
@@ -176,7 +189,7 @@ Star = StoredStar | DerivedStar
 def with_region(star: Star, facts: DataFrame) -> DataFrame:
     """Add the current ``agency_region`` of each policy fact's agent."""
     regions = star.dim_agent.select("agent_key", "agency_region")
-    return lookup(facts, regions, ["agent_key"], "inner")
+    return with_dimensions(facts, "policy_number", [regions], "inner")
 
 
 def with_claim_totals(star: Star, facts: DataFrame) -> DataFrame:

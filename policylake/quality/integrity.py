@@ -11,6 +11,7 @@ from policylake.functions.text import codes
 from policylake.operators.joins import broadcast_if_small, lookup
 from policylake.operators.merge import stack
 from policylake.operators.ranking import exact_percentiles
+from policylake.operators.salting import salted_lookup
 from policylake.plans.feeds import POLICIES, claim_texts
 
 
@@ -130,7 +131,7 @@ def claim_exceptions(claims: DataFrame, policies: DataFrame) -> DataFrame:
         "notice_before_incident": F.to_date("fnol_datetime") < incident,
         "overpaid": F.col("total_paid") > F.col("total_incurred"),
     }
-    flagged = lookup(claims, terms, ["policy_number"]).select(
+    flagged = salted_lookup(claims, terms, ["policy_number"], salt_by=["claim_id"]).select(
         "claim_id",
         "policy_number",
         F.col("customer_id").alias("claimant_id"),
@@ -148,8 +149,9 @@ def double_filings(claims: DataFrame) -> DataFrame:
         F.min(F.struct("fnol_datetime", "claim_id"))["claim_id"].alias("original_claim_id"),
         F.count("*").alias("claims_in_loss"),
     )
+    filed_again = losses.where("claims_in_loss > 1")
     return (
-        lookup(filings, losses.where("claims_in_loss > 1"), loss, "inner")
+        salted_lookup(filings, filed_again, loss, "inner", salt_by=["claim_id"])
         .where(F.col("claim_id") != F.col("original_claim_id"))
         .select("claim_id", *loss[:2], "total_incurred", "original_claim_id", "claims_in_loss")
     )

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from policylake.functions.flags import is_active_policy, is_closed_claim
 from policylake.functions.text import codes
-from policylake.operators.joins import lookup
+from policylake.operators.salting import salted_lookup
 from policylake.plans.feeds import CLAIMS, POLICIES
 from policylake.schemas import MONEY_TOTAL
+from policylake.scratch import materialize
 
 TRACKED = ("customer_id", "agent_id", "annual_premium", "policy_status")
 
@@ -62,8 +63,9 @@ def policies_at_notice(claims: DataFrame, book: DataFrame, valid_policies: DataF
     records = records.withColumn("valid_to", F.lead("valid_from").over(_timeline()))
     notice, replaced_at = F.col("fnol_datetime"), F.col("valid_to")
     in_force = (F.col("valid_from") <= notice) & (replaced_at.isNull() | (notice < replaced_at))
-    notices = claims.select("claim_id", "policy_number", "fnol_datetime")
-    return lookup(notices, records, ["policy_number"], where=in_force).select(
+    notices = materialize(claims.select("claim_id", "policy_number", "fnol_datetime"))
+    found = salted_lookup(notices, records, ["policy_number"], where=in_force, salt_by=["claim_id"])
+    return found.select(
         *notices.columns,
         F.col("valid_from").alias("recorded_at"),
         "annual_premium",

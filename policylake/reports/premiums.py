@@ -35,7 +35,7 @@ def loss_ratios(star: Star) -> DataFrame:
     levels = F.lit(["REGION_TYPE", "REGION", "TYPE", "TOTAL"])
     groups = ("agency_region", "policy_type")
     cells = (
-        with_region(star, with_claim_totals(star, star.typed_facts))
+        with_claim_totals(star, with_region(star, star.typed_facts))
         .groupBy(*groups)
         .agg(F.count("*").alias("policy_count"), *sums("annual_premium"), *_claim_sums())
     )

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions, block sizes would be averaged and the skew not be seen.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Join by hashing instead of sorting wherever every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state grows with the number of claims, so it is kept off the heap.

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from policylake.functions.aggregates import money_total
 from policylake.functions.ratios import percentage, ratio
-from policylake.operators.joins import lookup
 from policylake.operators.merge import stack
 from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed
 from policylake.plans.reconcile import growth, state_of
 from policylake.plans.refresh import refresh_star, validated_versions
-from policylake.plans.star import StoredStar
+from policylake.plans.star import StoredStar, with_dimensions
 from policylake.plans.validated import Audit
 from policylake.session import run_together
 from policylake.sources.dataset import RUN_CLOCK, read_claim_documents, read_table
@@ -75,7 +74,7 @@ def stream_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
     star = StoredStar(warehouse)
     policies = star.dim_policy.select("policy_key", "policy_type", "policy_status")
-    return lookup(star.fact_claim, policies, ["policy_key"]).select(
+    return with_dimensions(star.fact_claim, "claim_id", [policies]).select(
         "claim_id",
         "policy_number",
         "claim_status",

@@ -17,8 +17,9 @@ from policylake.operators.joins import broadcast_if_small, lookup
 from policylake.operators.merge import not_rewritten, update_matched, upsert
 from policylake.operators.numbering import new_surrogate_keys, number_rows
 from policylake.operators.ranking import exact_percentiles, latest_per_key, with_descending_rank
+from policylake.operators.salting import salted_lookup
 from tests.rows import values
-from tests.support import NO_BROADCAST, edit_distance, executed_plan, settings
+from tests.support import NO_BROADCAST, assert_same_rows, edit_distance, executed_plan, settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -57,6 +58,18 @@ def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
         assert "skew=true" in executed_plan(joined.groupBy("k").agg(F.sum("id"), F.max("count")))
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how, hot_key):
+    rows = spark.range(0, 30_000, 1, 1).withColumn("k", F.expr(f"if(id % 3 = 0, {hot_key}, id)"))
+    table = spark.range(1, 30_000, 2).selectExpr("id AS k", "-id AS v")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        salted = salted_lookup(rows, table, ["k"], how, salt_by=["id"])
+        assert_same_rows(salted.toArrow(), lookup(rows, table, ["k"], how).toArrow())
+        task_sizes = values(salted.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(task_sizes) < sum(task_sizes) / 4
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
 def test_only_a_summary_within_the_limit_is_broadcast(spark, limit, is_broadcast):
     with settings(spark, NO_BROADCAST):
