@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from policylake.functions.times import utc_now
 from policylake.governance.access import Principal, grant_regions, publish_secure_views
+from policylake.ingest.landing import landing_task
 from policylake.operators.merge import stack
 from policylake.plans import sql_checks
 from policylake.plans.feeds import FEEDS
@@ -19,11 +20,11 @@ from policylake.plans.refresh import catch_up_star
 from policylake.plans.star import StoredStar
 from policylake.plans.validated import Audit
 from policylake.reports import kpis
-from policylake.session import build_session, run_together
+from policylake.session import build_session
 from policylake.sources import catalog
 from policylake.sources.warehouse import Warehouse
 from policylake.streaming import backlog
-from policylake.streaming.loads import load_tasks
+from policylake.workflow.continuous import load_tasks, running
 from policylake.workflow.end_to_end import files_to_reports
 
 Options = argparse.Namespace
@@ -47,18 +48,18 @@ def run(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def tasks(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Keep the policy, claim and curated loads running until interrupted."""
-    all_tasks = load_tasks(warehouse, audit=_audit(options))
-    running = [task for task in all_tasks if task.name not in options.suspended]
+    """Keep the policy, claim and curated loads running until interrupted or until one fails."""
+    intervals = [timedelta(minutes=minutes) for minutes in options.every]
+    loads = load_tasks(warehouse, utc_now, _audit(options), *intervals, retry=options.retry)
+    chosen = [task for task in loads if task.name not in options.suspended]
+    if options.watch:
+        folders = zip(FEEDS, options.watch, strict=True)
+        chosen += [landing_task(warehouse, feed, folder) for feed, folder in folders]
     before = state_of(warehouse)
-    try:
+    if chosen:
         warehouse.spark.streams.resetTerminated()
-        for task in running:
-            task.resume()
-        if running:
+        with running(warehouse, chosen):
             warehouse.spark.streams.awaitAnyTermination(options.seconds)
-    finally:
-        run_together(warehouse.spark, *(task.suspend for task in running))
     return growth(before, state_of(warehouse))
 
 
@@ -129,6 +130,13 @@ def _parser() -> argparse.ArgumentParser:
     command = add_command(tasks)
     task_names = ["policies", "claims", "curated"]
     command.add_argument("--suspended", nargs="+", default=[], choices=task_names)
+    command.add_argument(
+        "--every", nargs=3, type=float, default=[], metavar="MINUTES", help="default: 5 1 1"
+    )
+    command.add_argument(
+        "--watch", nargs=2, metavar=("POLICY_FOLDER", "CLAIM_FOLDER"), help="also land new files"
+    )
+    command.add_argument("--retry", action="store_true", help="keep retrying early claims")
     command.add_argument("--seconds", type=int, help="suspend all tasks after this long")
     command.add_argument("--log-changes", action="store_true", help="also write the change logs")
 

@@ -9,23 +9,14 @@ from pyspark.sql import functions as F
 
 from policylake.ingest.formats import header_drift
 from policylake.ingest.landing import READERS, landing_task, malformed_lines, quarantine_lines
+from policylake.ingest.staging import deliver_staged_files, staged_lines
 from policylake.operators.merge import stack
 from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed, claim_texts
-from policylake.scratch import scratch_folder
-from policylake.sources.dataset import RUN_CLOCK, read_table
-from policylake.sources.deliveries import staged_delivery, write_files
+from policylake.sources.dataset import RUN_CLOCK
+from policylake.sources.deliveries import staged_delivery
 from policylake.sources.warehouse import Warehouse, scratch_warehouse
 from policylake.streaming.replay import WAVES
 
-STAGE_TABLES = {POLICIES.name: "policy_stage", CLAIMS.name: "claim_stage"}
-
-
-def deliver_staged_files(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    """Write a feed's staged lines as files, and return the new delivery folder."""
-    folder = scratch_folder(spark, f"delivered_{feed.name}")
-    write_files(read_table(spark, data_dir, STAGE_TABLES[feed.name]), folder, feed is POLICIES)
-    return folder
-
 
 def _land(
     spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int | None = None
@@ -52,7 +43,7 @@ def land_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_land_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the staged claim files a few at a time, and count what each file brought."""
-    files = read_table(spark, data_dir, "claim_stage").select("file_name").distinct().count()
+    files = staged_lines(spark, data_dir, CLAIMS).select("file_name").distinct().count()
     warehouse = _land(spark, data_dir, CLAIMS, files_per_batch=math.ceil(files / WAVES))
     landed = claim_texts(warehouse.log(CLAIMS.raw_table).read(), "claim_id")
     malformed = warehouse.log("quarantine.malformed_lines").read().select("file_name", "reason")
@@ -71,7 +62,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after checking the staged lines of both feeds, for the senders to repair."""
 
     def malformed(feed: Feed) -> DataFrame:
-        delivery = staged_delivery(read_table(spark, data_dir, STAGE_TABLES[feed.name]))
+        delivery = staged_delivery(staged_lines(spark, data_dir, feed))
         return malformed_lines(feed, READERS[feed.name](delivery))
 
     warehouse = scratch_warehouse(spark)
@@ -81,4 +72,4 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and unknown columns of each staged policy file, which landing by name hides."""
-    return header_drift(staged_delivery(read_table(spark, data_dir, "policy_stage")))
+    return header_drift(staged_delivery(staged_lines(spark, data_dir, POLICIES)))

@@ -44,11 +44,27 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(stored) if size <= limit_bytes else stored
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind a table, would broadcast it."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def having_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
-    Spark knows a stored batch's size from its files. While that is under the broadcast threshold
-    the table is merely scanned, which keeps the shuffles of an incremental load as small as its
-    batch. Beyond the threshold this is an ordinary shuffled join.
+    While the batch is small enough for Spark to broadcast its keys, the table is merely scanned.
+    Beyond that this is an ordinary shuffled join.
     """
     return lookup(table, batch.select(key).dropna().distinct(), [key], "left_semi")
+
+
+def narrowed_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A table that a batch is about to look its keys up in, cut down to those keys if that pays.
+
+    An outer join cannot broadcast its outer side, so the smallest batch would have the largest
+    table shuffled. With a small table or a large batch there is nothing to gain.
+    """
+    if is_broadcastable(table.select(key)) or not is_broadcastable(batch.select(key)):
+        return table
+    return having_keys(table, batch, key)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import lookup
+from policylake.operators.joins import is_broadcastable, lookup
 
 HOT_KEYS = 32
 SAMPLE_FRACTION = 0.01
@@ -39,7 +39,7 @@ def salted_lookup(
     ``salt_by`` are columns in which the rows of one key differ. The table's rows for those keys
     are repeated once per salt. Pass a ``sample`` if sampling ``rows`` would repeat costly work.
     """
-    if _will_be_broadcast(table):
+    if is_broadcastable(table):
         return lookup(rows, table, on, how, where)
     sample = key_sample(rows) if sample is None else sample
     salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -55,9 +55,3 @@ def _commonest_key_hashes(sample: DataFrame, on: Sequence[str]) -> list[int]:
     """Fetched once, so that both sides of the join and every retried task agree on them."""
     counts = sample.groupBy(F.xxhash64(*on).alias("key_hash")).count()
     return [row.key_hash for row in counts.orderBy(F.desc("count"), "key_hash").take(HOT_KEYS)]
-
-
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark finds the table small, in which case the join shuffles nothing."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -110,11 +110,13 @@ class StoredStar:
     """The curated tables of a warehouse, as they stand when this object is made."""
 
     def __init__(self, warehouse: Warehouse):
+        # Loads write the facts last. Reading them first means that, even in the middle of a load,
+        # every key that they hold is in the dimensions.
+        self.fact_policy = warehouse.table("curated.fact_policy").read()
+        self.fact_claim = warehouse.table("curated.fact_claim").read()
         self.dim_customer = warehouse.table("curated.dim_customer").read()
         self.dim_agent = warehouse.table("curated.dim_agent").read()
         self.dim_policy = warehouse.table("curated.dim_policy").read()
-        self.fact_policy = warehouse.table("curated.fact_policy").read()
-        self.fact_claim = warehouse.table("curated.fact_claim").read()
 
     @property
     def typed_facts(self) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from policylake.operators.joins import having_keys
+from policylake.operators.joins import narrowed_for
 from policylake.plans import feeds, trail
 from policylake.plans.feeds import CLAIMS, POLICIES, Feed, accepted, rejected
 from policylake.scratch import scratch_scope
@@ -47,24 +47,23 @@ def merge_claims(
 ) -> None:
     """Merge raw claim rows like ``merge_policies``. By default all validated policies are known."""
     known = policies_validated(warehouse) if known is None else known
+    known = narrowed_for(known, feeds.claim_texts(raw, "policy_number"), "policy_number")
     with scratch_scope(warehouse.spark):
         _merge(warehouse, CLAIMS, feeds.judged_once(feeds.judge_claims(raw, known)), batch, audit)
 
 
 def _merge(warehouse: Warehouse, feed: Feed, judged: DataFrame, batch: str, audit: Audit) -> None:
-    table = warehouse.table(feed.validated_table)
-    run_together(
-        warehouse.spark,
-        partial(table.upsert, feed.newest(accepted(judged)), batch),
+    table, valid = warehouse.table(feed.validated_table), accepted(judged)
+    writes = [
+        partial(table.upsert, feed.newest(valid), batch),
         partial(warehouse.log(feed.quarantine).append, rejected(judged), batch),
-    )
-    if audit is Audit.NONE:
-        return
-    before = table.version_before(batch)
-    replaced = having_keys(table.read(before), table.upserted_rows(before, before + 1), feed.key)
-    trail.log_counts(warehouse, feed, replaced, judged, batch)
-    if audit is Audit.CHANGES:
-        trail.log_changes(warehouse, feed, replaced, accepted(judged), batch)
+    ]
+    if audit is not Audit.NONE:
+        book = narrowed_for(table.read(table.version_before(batch)), judged, feed.key)
+        writes.append(partial(trail.log_counts, warehouse, feed, book, judged, batch))
+        if audit is Audit.CHANGES:
+            writes.append(partial(trail.log_changes, warehouse, feed, book, valid, batch))
+    run_together(warehouse.spark, *writes)
 
 
 def policies_validated(warehouse: Warehouse) -> DataFrame:

@@ -91,7 +91,11 @@ class AppendTable:
         """Write rows where no reader sees them yet, and return the folder for ``publish``."""
         folder = f"{self._staging}/{uuid.uuid4().hex}"
         declared = rows.selectExpr(*self.schema.names).to(self.schema)
-        declared.write.options(**self._write_options).parquet(folder)
+        try:
+            declared.write.options(**self._write_options).parquet(folder)
+        except Exception:
+            self._files.remove_own_folder(folder)
+            raise
         return folder
 
     def publish(self, staged: str, batch: str) -> None:

@@ -8,11 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from policylake.plans.orphans import retry_orphans
 from policylake.functions.times import utc_now
-from policylake.operators.joins import having_keys
 from policylake.operators.merge import stack
 from policylake.plans import validated
-from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, claim_texts
+from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES
 from policylake.plans.refresh import catch_up_star
 from policylake.plans.validated import Audit
 from policylake.sources.warehouse import Warehouse
@@ -38,17 +38,19 @@ def claim_task(
     interval: timedelta = CLAIM_INTERVAL,
     audit: Audit = Audit.NONE,
     known_policies: Callable[[Warehouse], DataFrame] = validated.policies_by_arrival,
+    retry: bool = False,
 ) -> Task:
     """Merges raw claim documents into the validated table as they arrive.
 
     ``known_policies`` is asked again for every micro-batch. By default, a document needs its
-    policy to have arrived no later than itself.
+    policy to have arrived no later than itself. With ``retry``, each micro-batch also recovers the
+    documents that came too early, as far as their policy has arrived by then.
     """
 
     def merge(raw: DataFrame, batch: str) -> None:
-        named = claim_texts(raw, "policy_number")
-        known = having_keys(known_policies(warehouse), named, "policy_number")
-        validated.merge_claims(warehouse, raw, batch, audit, known)
+        validated.merge_claims(warehouse, raw, batch, audit, known_policies(warehouse))
+        if retry:
+            retry_orphans(warehouse, f"retry-{batch}")
 
     return Task(warehouse, CLAIMS.name, warehouse.log(CLAIMS.raw_table).stream(), merge, interval)
 
@@ -57,6 +59,7 @@ def curated_task(
     warehouse: Warehouse,
     interval: timedelta = CURATED_INTERVAL,
     clock: Callable[[], datetime] = utc_now,
+    after_refresh: Callable[[], None] = lambda: None,
 ) -> Task:
     """Brings the star up to date whenever either validated table has published changes."""
     tables = (warehouse.table(feed.validated_table) for feed in FEEDS)
@@ -65,16 +68,6 @@ def curated_task(
     def refresh(new_changes: DataFrame, _batch: str) -> None:
         if not new_changes.isEmpty():
             catch_up_star(warehouse, clock())
+            after_refresh()
 
     return Task(warehouse, "curated", changes, refresh, interval)
-
-
-def load_tasks(
-    warehouse: Warehouse, clock: Callable[[], datetime] = utc_now, audit: Audit = Audit.COUNTS
-) -> list[Task]:
-    """The three loads as they run side by side in production: audited, at their usual intervals."""
-    return [
-        policy_task(warehouse, audit=audit),
-        claim_task(warehouse, audit=audit),
-        curated_task(warehouse, clock=clock),
-    ]

@@ -13,7 +13,6 @@ from policylake.functions.aggregates import money_total
 from policylake.functions.ratios import percentage, ratio
 from policylake.operators.merge import stack
 from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed
-from policylake.plans.reconcile import growth, state_of
 from policylake.plans.refresh import refresh_star, validated_versions
 from policylake.plans.star import StoredStar, with_dimensions
 from policylake.plans.validated import Audit
@@ -21,7 +20,7 @@ from policylake.session import run_together
 from policylake.sources.dataset import RUN_CLOCK, read_claim_documents, read_table
 from policylake.sources.warehouse import OPENING_DATA, Warehouse, scratch_warehouse
 from policylake.streaming import backlog, monitors
-from policylake.streaming.loads import claim_task, curated_task, load_tasks, policy_task
+from policylake.streaming.loads import claim_task, curated_task, policy_task
 from policylake.streaming.replay import Wave, replay, stage_waves
 
 # Where the feeds' cursors stand in the backlog queries, and when the loads get suspended.
@@ -86,28 +85,6 @@ def stream_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_scheduled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the three loads on their intervals, let them clear the backlog, and suspend them.
-
-    A task looks for work as soon as it is resumed, so the curated task joins the other two once
-    they have something for it. Returns how each validated and curated table has grown.
-    """
-    warehouse = scratch_warehouse(spark)
-    warehouse.adopt(data_dir)
-    before = state_of(warehouse)
-    *merges, curated = tasks = load_tasks(warehouse, lambda: RUN_CLOCK)
-    try:
-        for task in merges:
-            task.resume()
-        for task in merges:
-            task.wait_until_idle()
-        curated.resume()
-        curated.wait_until_idle()
-    finally:
-        run_together(spark, *(task.suspend for task in tasks))
-    return growth(before, state_of(warehouse))
-
-
 def resume_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both loads before a pause, after it, and once more with nothing new; report each run.
 

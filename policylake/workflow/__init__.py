@@ -1 +1 @@
-"""The whole way from delivered files to published reports, as one job."""
+"""The whole way from delivered files to published reports: once, or continuously."""

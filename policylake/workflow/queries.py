@@ -1,4 +1,4 @@
-"""The end-to-end job, run on a dataset folder."""
+"""The two entry points, each run on a dataset folder."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policylake.ingest.queries import deliver_staged_files
+from policylake.ingest.staging import deliver_staged_files
 from policylake.plans.feeds import FEEDS
+from policylake.plans.reconcile import growth, state_of
 from policylake.session import run_together
 from policylake.sources.dataset import RUN_CLOCK
 from policylake.sources.warehouse import scratch_warehouse
+from policylake.workflow.continuous import load_tasks, running
 from policylake.workflow.end_to_end import files_to_reports
 
 
@@ -21,3 +23,22 @@ def run_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = (partial(deliver_staged_files, spark, data_dir, feed) for feed in FEEDS)
     policy_folder, claim_folder = run_together(spark, *deliveries)
     return files_to_reports(warehouse, policy_folder, claim_folder, RUN_CLOCK)
+
+
+def run_scheduled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three loads side by side on their intervals until the backlog is cleared.
+
+    A task looks for work as soon as it is resumed. So the curated task joins the other two once
+    they have something for it, which spares the wait for its next turn. Returns how each validated
+    and curated table has grown.
+    """
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(data_dir)
+    before = state_of(warehouse)
+    policies, claims, curated = load_tasks(warehouse, lambda: RUN_CLOCK)
+    with running(warehouse, [policies, claims]):
+        policies.wait_until_idle()
+        claims.wait_until_idle()
+        with running(warehouse, [curated]):
+            curated.wait_until_idle()
+    return growth(before, state_of(warehouse))

@@ -66,10 +66,14 @@ def settings(spark, changed):
             spark.conf.set(name, value)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows):
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(rows)
 
 
 def edit_distance(a, b):

@@ -15,7 +15,7 @@ from policylake.quality import queries as quality
 from policylake.reports import queries as reports
 from policylake.sources.dataset import read_table
 from policylake.statements import statement
-from policylake.streaming.queries import run_scheduled_tasks
+from policylake.workflow.queries import run_scheduled_tasks
 from tests.support import duckdb_over, edit_distance
 
 

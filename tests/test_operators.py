@@ -13,7 +13,7 @@ from policylake.operators import similarity
 from policylake.operators.balancing import with_balanced_rate
 from policylake.operators.components import connected_components
 from policylake.operators.intervals import merge_ranges, share_a_day, split_by_month
-from policylake.operators.joins import broadcast_if_small, lookup
+from policylake.operators.joins import broadcast_if_small, lookup, narrowed_for
 from policylake.operators.merge import not_rewritten, update_matched, upsert
 from policylake.operators.numbering import new_surrogate_keys, number_rows
 from policylake.operators.ranking import exact_percentiles, latest_per_key, with_descending_rank
@@ -78,6 +78,16 @@ def test_only_a_summary_within_the_limit_is_broadcast(spark, limit, is_broadcast
         assert joined.count() == 50
 
 
+@pytest.mark.parametrize(
+    ("table_rows", "batch_rows", "rows_left"), [(5000, 10, 10), (50, 10, 50), (5000, 4000, 5000)]
+)
+def test_only_a_large_table_is_narrowed_for_a_small_batch(spark, table_rows, batch_rows, rows_left):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        narrowed = narrowed_for(spark.range(table_rows), spark.range(batch_rows), "id")
+        assert "SortMergeJoin" not in executed_plan(narrowed)
+        assert narrowed.count() == rows_left
+
+
 def test_latest_per_key_thins_rows_out_before_the_shuffle(spark):
     versions = [("a", 1, None), ("a", 1, "x"), ("a", None, "z")]
     rows = spark.createDataFrame(versions, "k string, t int, v string")

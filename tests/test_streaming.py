@@ -1,12 +1,19 @@
 """Tasks across restarts, crashes and idle spells."""
 
+import time
 from datetime import date, timedelta
 from pathlib import Path
 
+from policylake.filesystem import FileSystem
+from policylake.functions.times import utc_now
 from policylake.plans.feeds import POLICIES
+from policylake.plans.star import StoredStar
 from policylake.plans.validated import Audit
+from policylake.reports import kpis
+from policylake.scratch import shared_folder
 from policylake.streaming import backlog, monitors
-from policylake.streaming.loads import claim_task, curated_task, load_tasks, policy_task
+from policylake.streaming.loads import claim_task, curated_task, policy_task
+from policylake.workflow.continuous import load_tasks, running
 from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, policy, values
 
 ALTON, BRY = {"state": "tx", "city": "Alton"}, {"state": "TX", "city": "Bry"}
@@ -27,6 +34,31 @@ def test_the_usual_intervals(warehouse):
     assert intervals == {"policies": 5, "claims": 1, "curated": 1}
 
 
+def test_running_tasks_carry_each_delivery_to_the_views(spark, warehouse):
+    def wait_for(coverage):
+        deadline = time.monotonic() + 120
+        while spark.table("kpi_claim_coverage").first() != coverage:
+            assert time.monotonic() < deadline and all(task.is_running for task in tasks)
+            time.sleep(0.5)
+
+    kpis.publish(StoredStar(warehouse))
+    tasks = load_tasks(warehouse, utc_now, Audit.NONE, *[timedelta(seconds=0.5)] * 3)
+    with running(warehouse, tasks):
+        deliver(warehouse, "first", [policy("P1", policy_status="active")])
+        wait_for((1, 0, 0))
+        deliver(warehouse, "second", claims=[claim("C1", loaded=DAY_2)])
+        wait_for((1, 1, 100))
+    assert not any(task.is_running for task in tasks)
+
+
+def test_a_micro_batch_leaves_no_scratch_data_behind(spark, warehouse):
+    deliver(warehouse, "first", [policy("P1")], [claim("C1")])
+    folder = shared_folder(spark)
+    before = FileSystem(spark, folder).names_in(folder)
+    claim_task(warehouse, audit=Audit.COUNTS).drain()
+    assert FileSystem(spark, folder).names_in(folder) == before
+
+
 def test_a_micro_batch_that_comes_again_is_applied_once(warehouse):
     deliver(warehouse, "first", [policy("P1"), policy(None)])
     drain_twice_as_after_a_crash(warehouse, policy_task(warehouse, audit=Audit.CHANGES))
@@ -67,6 +99,16 @@ def test_a_claim_merged_ahead_of_its_policy_is_linked_later(warehouse):
     assert facts.version() == 2
 
 
+def test_a_retrying_task_recovers_an_early_claim_once(warehouse):
+    task = claim_task(warehouse, retry=True)
+    deliver(warehouse, "first", claims=[claim("early")])
+    task.drain()
+    deliver(warehouse, "second", [policy("P1", DAY_2)], [claim("C1", loaded=DAY_2)])
+    drain_twice_as_after_a_crash(warehouse, task)
+    merged = warehouse.table("validated.claims").upserted_rows()
+    assert values(merged, "claim_id") == ["C1", "early"]
+
+
 def test_the_change_log_can_be_read_as_a_stream(warehouse, tmp_path):
     deliver(warehouse, "first", [policy("P1"), policy("P1", DAY_2)])
     policy_task(warehouse, audit=Audit.CHANGES).drain()
