@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policylake.operators.sizing import is_broadcastable
 from policylake.scratch import materialize_and_measure
 
 # Measured as compressed Parquet; in memory the same rows take some ten times as much.
@@ -44,12 +45,6 @@ def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTE
     return F.broadcast(stored) if size <= limit_bytes else stored
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files behind a table, would broadcast it."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def having_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 

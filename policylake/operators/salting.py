@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import is_broadcastable, lookup
+from policylake.operators.joins import lookup
+from policylake.operators.sizing import is_broadcastable
 
 HOT_KEYS = 32
 SAMPLE_FRACTION = 0.01

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import lookup
+from policylake.operators.joins import broadcast_if_small, lookup
+from policylake.operators.salting import salted_lookup
 from policylake.scratch import materialize
 
 MAX_EDITS = 2
@@ -26,30 +27,39 @@ def similar_texts(texts: DataFrame, block: Sequence[str], text: str) -> DataFram
     Pairs come in both orders, with their ``distance``.
     """
     crowded = texts.groupBy(*block).count().where("count > 1").drop("count")
-    rivals = lookup(texts.select(*block, text), crowded, block, "inner")
-    value, length = F.col(text), F.length(text)
-    short = _deletions(rivals.where(length <= LONGEST_SHORT_TEXT + MAX_EDITS), value)
-    long = _segments(rivals.where(length > LONGEST_SHORT_TEXT), value)
-    signed = short.union(long).withColumn("_signature", F.xxhash64("_signature", *block))
-    signed = signed.repartition("_signature").distinct()
-    # Nearly all signatures belong to one text alone, and are dropped before the join.
-    holders = F.count("*").over(Window.partitionBy("_signature"))
-    shared = materialize(signed.withColumn("_holders", holders).where("_holders > 1"))
-    others = shared.select("_signature", *block, value.alias("other"))
+    rivals = salted_lookup(texts.select(*block, text), crowded, block, "inner", salt_by=[text])
+    signed = _with_signatures(materialize(rivals), block, text)
+
+    # Nearly all signatures belong to one text alone, which shows without shuffling any text.
+    is_shared = F.min(F.xxhash64(text)) != F.max(F.xxhash64(text))
+    signatures = signed.groupBy("_signature").agg(is_shared.alias("is_shared")).where("is_shared")
+    shared = lookup(signed, broadcast_if_small(signatures), ["_signature"], "left_semi")
+    shared = materialize(shared.distinct())
+
+    others = shared.withColumnRenamed(text, "other")
     return (
-        lookup(shared, others, ["_signature", *block], "inner", where=value != F.col("other"))
+        lookup(shared, others, ["_signature", *block], "inner", where=F.col(text) != F.col("other"))
         .select(*block, text, "other", F.levenshtein(text, "other", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
         .distinct()
     )
 
 
+def _with_signatures(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """A row for each ``_signature`` of each text. Signatures differ from block to block."""
+    value, length = F.col(text), F.length(text)
+    short = _deletions(texts.where(length <= LONGEST_SHORT_TEXT + MAX_EDITS), value)
+    long = _segments(texts.where(length > LONGEST_SHORT_TEXT), value)
+    return short.union(long).withColumn("_signature", F.xxhash64("_signature", *block))
+
+
 def _deletions(rows: DataFrame, text: Column) -> DataFrame:
     """A row for each way to delete up to two characters. Deleting past the end deletes nothing."""
-    past_end = F.length(text) + 1
-    remainder = F.overlay(F.overlay(text, F.lit(""), "_first", 1), F.lit(""), "_second", 1)
+    past_end, nothing = F.length(text) + 1, F.lit("")
+    remainder = F.overlay("_shortened", nothing, "_second", 1)
     return (
         rows.withColumn("_first", F.explode(F.sequence(F.lit(1), past_end)))
+        .withColumn("_shortened", F.overlay(text, nothing, "_first", 1))
         .withColumn("_second", F.explode(F.sequence("_first", past_end)))
         .select(*rows.columns, F.xxhash64(remainder).alias("_signature"))
     )

@@ -16,10 +16,13 @@ from pyspark.sql.types import StructType
 from policylake import schemas
 from policylake.functions.parsing import amount_sql, date_sql, matches_sql, timestamp_sql
 from policylake.functions.times import moment
+from policylake.operators.joins import broadcast_if_small, narrowed_for
+from policylake.operators.merge import stack
 from policylake.operators.projection import json_texts, with_columns_once, with_json_document
 from policylake.operators.ranking import latest_per_key
 from policylake.operators.rules import is_valid, with_failed_rules
-from policylake.operators.salting import key_sample, salted_lookup
+from policylake.operators.salting import salted_lookup
+from policylake.operators.sizing import spread
 from policylake.scratch import materialize
 
 
@@ -152,16 +155,33 @@ def judge_policies(raw: DataFrame) -> DataFrame:
 
 
 def judge_claims(raw: DataFrame, known: DataFrame) -> DataFrame:
-    """Judge raw claim rows by ``CLAIM_RULES``, given each policy number's ``known_since``."""
-    claims = salted_lookup(
-        typed_claims(_with_received(raw)),
-        known,
-        ["policy_number"],
-        salt_by=["claim_id", "load_timestamp"],
-        sample=claim_texts(key_sample(raw), "policy_number"),
+    """Judge raw claim rows by ``CLAIM_RULES``, given the ``known_policies``."""
+    return judge_typed_claims(typed_claims(_with_received(spread(raw))), known)
+
+
+def judge_typed_claims(claims: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``failed_rules`` to typed claims. They are written down, so they are parsed only once.
+
+    Nearly every claim names a policy that was known in time. So only policy numbers are shuffled,
+    to find the few for which that is not so, and only those are joined to the claims.
+    """
+    claims = materialize(claims)
+    doubtful = broadcast_if_small(_doubtful_policies(claims, known))
+    claims = salted_lookup(claims, doubtful, ["policy_number"], salt_by=["claim_id", "source_file"])
+    is_known = F.isnull("first_named") | (F.col("known_since") <= F.col("load_timestamp"))
+    judged = with_failed_rules(claims.withColumn("policy_is_known", is_known), CLAIM_RULES)
+    return judged.drop("first_named", "known_since", "policy_is_known")
+
+
+def _doubtful_policies(claims: DataFrame, known: DataFrame) -> DataFrame:
+    """The policy numbers, null included, that are unknown or were named before they were known."""
+    named = claims.select("policy_number", F.col("load_timestamp").alias("first_named"))
+    return (
+        stack([named, narrowed_for(known, claims, "policy_number")])
+        .groupBy("policy_number")
+        .agg(F.min("first_named").alias("first_named"), F.min("known_since").alias("known_since"))
+        .where("known_since IS NULL OR known_since > first_named")
     )
-    claims = claims.withColumn("policy_is_known", F.col("known_since") <= F.col("load_timestamp"))
-    return with_failed_rules(claims, CLAIM_RULES).drop("known_since", "policy_is_known")
 
 
 def _with_received(raw: DataFrame) -> DataFrame:
@@ -178,20 +198,20 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(~is_valid()).select("received.*", "failed_rules")
 
 
-def judged_once(judged: DataFrame) -> DataFrame:
-    """Write the verdicts down for several readers, with the raw row only where it was rejected."""
-    return materialize(judged.withColumn("received", F.when(~is_valid(), F.col("received"))))
+def policy_arrivals(valid_policies: DataFrame) -> DataFrame:
+    """Each valid row as a record that its policy has been known since its load."""
+    return valid_policies.select("policy_number", F.col("load_timestamp").alias("known_since"))
 
 
-def policy_arrivals(valid_policies: DataFrame) -> DataFrame:
-    """When each policy number was first loaded."""
-    return valid_policies.groupBy("policy_number").agg(F.min("load_timestamp").alias("known_since"))
+def known_policies(policies: DataFrame, *arrivals: DataFrame) -> DataFrame:
+    """Since when claims may name a policy: always if it is in ``policies``, else from its arrival.
+
+    A policy may have several rows, of which the earliest counts.
+    """
+    always = policies.select("policy_number", moment(datetime.min).alias("known_since"))
+    return stack([always, *arrivals])
 
 
-def known_policies(book: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
-    """Since when claims may name each policy: always if it is in ``book``, else from arrival."""
-    always = book.select("policy_number", moment(datetime.min).alias("known_since"))
-    if arrivals is None:
-        return always
-    together = always.unionByName(arrivals)
-    return together.groupBy("policy_number").agg(F.min("known_since").alias("known_since"))
+def first_known(known: DataFrame) -> DataFrame:
+    """The earliest row of each policy in ``known_policies``."""
+    return known.groupBy("policy_number").agg(F.min("known_since").alias("known_since"))

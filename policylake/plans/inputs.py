@@ -22,15 +22,14 @@ def policies_on_record(spark: SparkSession, data_dir: str, on_arrival: bool = Fa
     book = read_table(spark, data_dir, "policy_book")
     valid = feeds.accepted(judged_policies(spark, data_dir))
     if on_arrival:
-        arrivals = valid.selectExpr("policy_number", "load_timestamp AS known_since")
-        return feeds.known_policies(book, arrivals)
-    return feeds.known_policies(book.unionByName(valid).select("policy_number").distinct())
+        return feeds.known_policies(book, feeds.policy_arrivals(valid))
+    return feeds.known_policies(book.unionByName(valid))
 
 
 def judged_claims(spark: SparkSession, data_dir: str, on_arrival: bool = False) -> DataFrame:
-    """The raw claim rows, judged against ``policies_on_record``."""
-    known = policies_on_record(spark, data_dir, on_arrival)
-    return feeds.judge_claims(read_claim_documents(spark, data_dir), known)
+    """The typed claim rows, judged against ``policies_on_record``, without their documents."""
+    typed = feeds.typed_claims(read_claim_documents(spark, data_dir))
+    return feeds.judge_typed_claims(typed, policies_on_record(spark, data_dir, on_arrival))
 
 
 def book_star(spark: SparkSession, data_dir: str, former_customers: bool = False) -> DerivedStar:

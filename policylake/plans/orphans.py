@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import having_keys, lookup
-from policylake.plans.feeds import CLAIMS, typed_claims
+from policylake.plans.feeds import CLAIMS, first_known, typed_claims
 from policylake.plans.validated import policies_by_arrival
 from policylake.scratch import materialize, scratch_scope
 from policylake.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def _open_orphans(warehouse: Warehouse) -> DataFrame:
     document = ["claim_id", "policy_number", "source_file", "load_timestamp"]
     settled = warehouse.log(_RETRY_LOG).read().where("outcome != 'WAITING'")
     settled = settled.withColumnRenamed("file_name", "source_file").select(*document).distinct()
-    known = having_keys(policies_by_arrival(warehouse), orphans, "policy_number")
+    known = first_known(having_keys(policies_by_arrival(warehouse), orphans, "policy_number"))
     return lookup(lookup(orphans, settled, document, "left_anti"), known, ["policy_number"])
 
 

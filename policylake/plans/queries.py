@@ -72,7 +72,9 @@ def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw claim document. Rejected documents are quarantined."""
-    return _verdicts(CLAIMS, feeds.judged_once(judged_claims(spark, data_dir)), "policy_number")
+    raw = read_table(spark, data_dir, "claims_raw")
+    judged = feeds.judge_claims(raw, policies_on_record(spark, data_dir))
+    return _verdicts(CLAIMS, judged, "policy_number")
 
 
 def _verdicts(feed: Feed, judged: DataFrame, parent_key: str) -> DataFrame:
@@ -120,7 +122,7 @@ def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated claims after merging all raw documents, with every valid policy known."""
     warehouse = scratch_warehouse(spark, data_dir)
-    raw = read_claim_documents(spark, data_dir)
+    raw = read_table(spark, data_dir, "claims_raw")
     merge_claims(warehouse, raw, "pending", known=policies_on_record(spark, data_dir))
     return warehouse.table(CLAIMS.validated_table).read()
 
@@ -129,7 +131,7 @@ def retry_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load claims as they arrived, then retry those that came before their policy."""
     warehouse = scratch_warehouse(spark)
     warehouse.adopt(data_dir)
-    raw = read_claim_documents(spark, data_dir)
+    raw = read_table(spark, data_dir, "claims_raw")
     merge_claims(warehouse, raw, "pending", known=policies_by_arrival(warehouse))
     return retry_orphans(warehouse, "retry")
 
@@ -209,7 +211,7 @@ def load_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "policies_raw"), read_claim_documents(spark, data_dir)
+    return read_table(spark, data_dir, "policies_raw"), read_table(spark, data_dir, "claims_raw")
 
 
 def _merge_feeds(warehouse: Warehouse, policies: DataFrame, claims: DataFrame, batch: str) -> None:
@@ -264,6 +266,7 @@ def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold start: put each feed's first load into empty tables, then all others as an increment."""
     warehouse = scratch_warehouse(spark)
+    warehouse.create()
     masters, increments = zip(*map(_split_off_master, _raw_feeds(spark, data_dir)), strict=True)
     empty = state_of(warehouse)
     _merge_feeds(warehouse, *masters, "first")

@@ -47,9 +47,8 @@ def merge_claims(
 ) -> None:
     """Merge raw claim rows like ``merge_policies``. By default all validated policies are known."""
     known = policies_validated(warehouse) if known is None else known
-    known = narrowed_for(known, feeds.claim_texts(raw, "policy_number"), "policy_number")
     with scratch_scope(warehouse.spark):
-        _merge(warehouse, CLAIMS, feeds.judged_once(feeds.judge_claims(raw, known)), batch, audit)
+        _merge(warehouse, CLAIMS, feeds.judge_claims(raw, known), batch, audit)
 
 
 def _merge(warehouse: Warehouse, feed: Feed, judged: DataFrame, batch: str, audit: Audit) -> None:

@@ -1,18 +1,25 @@
-"""Intermediate results, written to the folder that all executors share."""
+"""Intermediate results, written to the folder that all executors share.
+
+Each process makes a folder of its own there, and removes it when it exits.
+"""
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake.filesystem import FileSystem
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_process_label = f"policylake_{uuid.uuid4().hex}"
+_process_folders: dict[str, FileSystem] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,9 +39,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def process_folder(spark: SparkSession) -> str:
+    """This process's own folder inside the shared one."""
+    folder = f"{shared_folder(spark)}/{_process_label}"
+    if folder not in _process_folders:
+        _process_folders[folder] = FileSystem(spark, folder)
+    return folder
+
+
+@atexit.register
+def _remove_process_folders() -> None:
+    # An interrupt may have ended the JVM first, and the folders then have to stay.
+    with suppress(Py4JError, ConnectionError):
+        for folder, files in _process_folders.items():
+            files.remove_own_folder(folder)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_scope_folder.get() or shared_folder(spark)}/{label}_{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or process_folder(spark)}/{label}_{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from functools import partial
 
 from policylake.filesystem import FileSystem
 from policylake.session import run_together
-from policylake.sources.tables import AppendTable, KeyedTable
+from policylake.sources.tables import KeyedTable
 from policylake.sources.warehouse import APPEND_TABLES, KEYED_TABLES, Warehouse
 
 # The layers that are shared through the catalog. Quarantine and audit tables are not.
@@ -26,6 +26,7 @@ def register_layers(warehouse: Warehouse, prefix: str = "") -> list[str]:
     table is compacted for that and shows its state as of this call: call again after a load, but
     not during one.
     """
+    warehouse.create()
     for layer in LAYERS:
         location = _location(warehouse, warehouse.path(layer))
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
@@ -46,25 +47,18 @@ def _register(warehouse: Warehouse, name: str, prefix: str) -> None:
         warehouse.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
 
     sql_name = prefix + name
-    if isinstance(table, AppendTable) and table.adopted_path():
+    if isinstance(table, KeyedTable):
+        declare(sql_name, table.compact())
+    elif table.adopted_path() is None:
+        declare(sql_name, table.location)
+    else:
         # A catalog table has one location, so rows that lie in two places need a view.
         declare(f"{sql_name}_adopted", table.adopted_path())
-        declare(f"{sql_name}_appended", _own_folder(warehouse, table))
+        declare(f"{sql_name}_appended", table.location)
         warehouse.spark.sql(
             f"CREATE OR REPLACE VIEW {sql_name} AS "
             f"TABLE {sql_name}_adopted UNION ALL TABLE {sql_name}_appended"
         )
-    else:
-        declare(sql_name, _own_folder(warehouse, table))
-
-
-def _own_folder(warehouse: Warehouse, table: AppendTable | KeyedTable) -> str:
-    """An existing folder with the table's rows. A table that was never written stays new."""
-    if isinstance(table, KeyedTable) and not table.is_new():
-        return table.compact()
-    folder = table.location if isinstance(table, AppendTable) else warehouse.path("no_rows")
-    FileSystem(warehouse.spark, folder).make_folder(folder)
-    return folder
 
 
 def _location(warehouse: Warehouse, folder: str) -> str:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake import schemas
-from policylake.sources.splits import spread
+from policylake.operators.sizing import spread
 
 SCHEMAS = {
     "policy_stage": schemas.STAGED_LINES,
@@ -40,4 +40,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_claim_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw claim table, spread over all cores for the costly parsing of its documents."""
-    return spread(read_table(spark, data_dir, "claims_raw"), table_path(data_dir, "claims_raw"))
+    return spread(read_table(spark, data_dir, "claims_raw"))

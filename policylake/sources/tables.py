@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 from policylake.filesystem import FileSystem
 from policylake.operators.merge import not_rewritten
 from policylake.schemas import LONG, extended
-from policylake.sources.splits import spread
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -115,7 +114,7 @@ class AppendTable:
         """The table as a stream from its first row. Micro-batches consist of whole batches."""
         self.create()
         appended, adopted = self._file_stream(self.location), self.adopted_path()
-        return appended.union(spread(self._file_stream(adopted), adopted)) if adopted else appended
+        return appended.union(self._file_stream(adopted)) if adopted else appended
 
     def _file_stream(self, path: str) -> DataFrame:
         return self.spark.readStream.schema(self.schema).options(**EVERY_FILE).parquet(path)
@@ -150,6 +149,11 @@ class KeyedTable:
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._upserts = AppendTable(spark, f"{path}/upserts", extended(schema, version=LONG))
 
+    def create(self) -> None:
+        """Make the table's folders. It stays new."""
+        self._snapshots.create()
+        self._upserts.create()
+
     def is_new(self) -> bool:
         """Whether the table has been neither opened nor written."""
         return not self._snapshots.batches() and not self._upserts.batches()
@@ -215,9 +219,11 @@ class KeyedTable:
 
     def compact(self) -> str:
         """Make sure that one Parquet folder holds the current state, and return it."""
+        if self.is_new():
+            return self._snapshots.location
         version = self.version()
         snapshot, upserts = self._batches_of(version)
-        if upserts or not snapshot:
+        if upserts:
             snapshot = [_batch_name(version, "compacted")]
             self._snapshots.append(self.read(version), *snapshot)
         return self._snapshots.folder(*snapshot)

@@ -76,6 +76,11 @@ class Warehouse:
         """A table of either kind."""
         return self.table(name) if name in KEYED_TABLES else self.log(name)
 
+    def create(self) -> None:
+        """Create the tables that do not exist yet, empty."""
+        for name in APPEND_TABLES | KEYED_TABLES:
+            self.any_table(name).create()
+
     def move_in(self, data_dir: str) -> None:
         """Copy a dataset's existing rows into the layers. Doing it again changes nothing."""
         copies = (
@@ -91,7 +96,7 @@ class Warehouse:
 
 
 def scratch_warehouse(spark: SparkSession, data_dir: str | None = None) -> Warehouse:
-    """A new warehouse in the shared folder: empty, or with a dataset's books and dimensions."""
+    """A warehouse that lasts as long as this process: empty, or with a dataset's merge targets."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     if data_dir is not None:
         warehouse.adopt(data_dir, MERGE_TARGETS)

@@ -111,8 +111,7 @@ def claims_awaiting_policy(
         arrivals.append(arrived.withColumnRenamed("seen_at", "known_since"), batch)
 
         pairs = _pairs_to_judge(report.read(), new.dropna(subset="claim_id"), arrived)
-        known = having_keys(arrivals.read(), new, "policy_number")
-        known = known.groupBy("policy_number").agg(F.min("known_since").alias("known_since"))
+        known = feeds.first_known(having_keys(arrivals.read(), new, "policy_number"))
         report.upsert(_with_outcome(lookup(pairs, known, ["policy_number"]), patience), batch)
 
     return Monitor(Task(warehouse, name, events, match, interval), report)

@@ -174,11 +174,8 @@ def stream_claim_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean closed-claim severity per city, kept current as claims close, change and reopen."""
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.adopt(data_dir, [POLICIES.raw_table])
-    merge = claim_task(warehouse)
-    update, report = monitors.claim_severity(warehouse)
-    for wave in _waves(warehouse, data_dir, CLAIMS):
-        wave.arrive()
-        merge.drain()
-        update.drain()
+    follow_merges, report = monitors.claim_severity(warehouse)
+    replay(_waves(warehouse, data_dir, CLAIMS), claim_task(warehouse), follow_merges)
+    follow_merges.drain()
     mean = ratio("incurred", "closed_claims").alias("avg_closed_claim_severity")
     return report.read().where("closed_claims > 0").select("state", "city", "closed_claims", mean)

@@ -1,5 +1,9 @@
 """Intermediate results: where they go, and that a step takes only its own away."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from policylake.scratch import materialize, scratch_folder, scratch_scope
@@ -35,3 +39,16 @@ def test_a_step_removes_its_own_results_even_if_it_fails(session, tmp_path):
         raise ZeroDivisionError
     assert set(tmp_path.rglob("*")) == before
     assert kept.count() == 3
+
+
+def test_a_process_removes_its_own_folder_when_it_exits(tmp_path):
+    (tmp_path / "someone else's").write_text("stays")
+    script = f"""
+from policylake.scratch import materialize
+from policylake.session import build_session
+spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+assert materialize(spark.range(3)).count() == 3
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[1])
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["someone else's"]

@@ -10,7 +10,7 @@ from policylake.plans.feeds import POLICIES
 from policylake.plans.star import StoredStar
 from policylake.plans.validated import Audit
 from policylake.reports import kpis
-from policylake.scratch import shared_folder
+from policylake.scratch import process_folder
 from policylake.streaming import backlog, monitors
 from policylake.streaming.loads import claim_task, curated_task, policy_task
 from policylake.workflow.continuous import load_tasks, running
@@ -53,7 +53,7 @@ def test_running_tasks_carry_each_delivery_to_the_views(spark, warehouse):
 
 def test_a_micro_batch_leaves_no_scratch_data_behind(spark, warehouse):
     deliver(warehouse, "first", [policy("P1")], [claim("C1")])
-    folder = shared_folder(spark)
+    folder = process_folder(spark)
     before = FileSystem(spark, folder).names_in(folder)
     claim_task(warehouse, audit=Audit.COUNTS).drain()
     assert FileSystem(spark, folder).names_in(folder) == before
