@@ -16,9 +16,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace matched rows whole, nulls included, insert new keys, and leave all other rows."""
-    return lookup(target, source.select(*key), key, "left_anti").unionByName(source)
+def upsert(
+    target: DataFrame, source: DataFrame, key: Sequence[str], source_keys: DataFrame | None = None
+) -> DataFrame:
+    """Replace matched rows whole, nulls included, insert new keys, and leave all other rows.
+
+    ``source_keys`` is a cheaper frame with the same keys, which spares computing ``source`` twice.
+    """
+    keys = (source if source_keys is None else source_keys).select(*key)
+    return lookup(target, keys, key, "left_anti").unionByName(source)
 
 
 def not_rewritten(

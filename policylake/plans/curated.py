@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from policylake import schemas
 from policylake.functions.times import moment
 from policylake.operators.joins import having_keys
-from policylake.operators.merge import stack, update_matched
+from policylake.operators.merge import stack, update_matched, upsert
 from policylake.operators.numbering import number_after
 from policylake.plans import star
+from policylake.scratch import materialize
 from policylake.session import run_together
 from policylake.sources.tables import KeyedTable
 from policylake.sources.warehouse import Warehouse
@@ -37,15 +38,15 @@ class StarLoad:
 
     def all_tables(self, policies: DataFrame, claims: DataFrame) -> None:
         """Load the dimensions and then the facts. New claims get their keys in the meantime."""
-        _, claim_keys = run_together(
+        _, claim_target = run_together(
             self._warehouse.spark,
             partial(self.dimensions, policies),
-            partial(self._new_keys, "fact_claim", claims),
+            partial(self._target, "fact_claim", claims),
         )
         run_together(
             self._warehouse.spark,
             partial(self.fact_policy, policies),
-            partial(self.fact_claim, claims, claim_keys),
+            partial(self._merge_claims, claim_target, claims),
         )
 
     def dimensions(self, policies: DataFrame) -> None:
@@ -55,19 +56,18 @@ class StarLoad:
 
     def dim_customer(self, policies: DataFrame) -> None:
         """Give each holder of these policies the personal data of the newest one."""
-        new_keys = self._new_keys("dim_customer", policies.select("customer_id").distinct())
-        self._merge_dimension("dim_customer", star.customer_attributes(policies), new_keys)
+        target = self._target("dim_customer", policies.select("customer_id").distinct())
+        self._merge("dim_customer", target, star.customer_attributes(policies))
 
     def dim_agent(self, policies: DataFrame) -> None:
         """Give each seller of these policies the agency of the newest one."""
-        agents = star.sold_by_agents(policies).select("agent_id").distinct()
-        new_keys = self._new_keys("dim_agent", agents)
-        self._merge_dimension("dim_agent", star.agent_attributes(policies), new_keys)
+        target = self._target("dim_agent", policies.select("agent_id").dropna().distinct())
+        self._merge("dim_agent", target, star.agent_attributes(policies))
 
     def dim_policy(self, policies: DataFrame) -> None:
         """Store each policy's standardized codes and term."""
-        new_keys = self._new_keys("dim_policy", policies)
-        self._merge_dimension("dim_policy", star.policy_attributes(policies), new_keys)
+        target = self._target("dim_policy", policies)
+        self._merge("dim_policy", target, star.policy_attributes(policies))
 
     def fact_policy(self, policies: DataFrame) -> None:
         """Store the policies that have an agent. The dimensions must have been loaded from them.
@@ -83,49 +83,50 @@ class StarLoad:
         if self._increment:
             table.upsert(facts, self._increment)
         else:
-            table.replace(stack([facts, table.read().join(measures, "policy_number", "left_anti")]))
+            table.replace(upsert(table.read(), facts, table.key, source_keys=measures))
 
-    def fact_claim(self, claims: DataFrame, new_keys: DataFrame | None = None) -> None:
+    def fact_claim(self, claims: DataFrame) -> None:
         """Store the claims. One whose claimant or policy is in no dimension gets a null key."""
-        if new_keys is None:
-            new_keys = self._new_keys("fact_claim", claims)
+        self._merge_claims(self._target("fact_claim", claims), claims)
+
+    def _merge_claims(self, target: DataFrame, claims: DataFrame) -> None:
         measures = star.claim_measures(claims)
         keys = [self._stored_keys(name, measures) for name in ("dim_customer", "dim_policy")]
         facts = star.with_dimensions(measures, "claim_id", keys)
-        self._merge("fact_claim", facts.drop("customer_id"), new_keys)
-
-    def _table(self, name: str) -> KeyedTable:
-        return self._warehouse.table(f"curated.{name}")
-
-    def _stored_rows(self, name: str, wanted: DataFrame) -> DataFrame:
-        """A curated table; in an increment, only the rows whose natural key is in ``wanted``."""
-        table = self._table(name)
-        return having_keys(table.read(), wanted, *table.key) if self._increment else table.read()
+        self._merge("fact_claim", target, facts.drop("customer_id"))
 
-    def _new_keys(self, name: str, seen: DataFrame) -> DataFrame:
-        """Surrogate keys for those natural keys in ``seen`` that a table lacks."""
+    def _target(self, name: str, seen: DataFrame) -> DataFrame:
+        """The rows to merge into: the stored ones, and a blank one for each new key in ``seen``."""
         surrogate_key, natural_key = star.KEYS[name]
-        stored = self._stored_rows(name, seen)
+        all_rows = self._table(name).read()
+        stored = self._relevant(all_rows, seen, natural_key)
         unknown = seen.select(natural_key).join(stored, natural_key, "left_anti")
-        return number_after(self._table(name).read(), unknown, natural_key, surrogate_key)
-
-    def _stored_keys(self, name: str, measures: DataFrame) -> DataFrame:
-        """The natural and surrogate keys of a dimension, for the facts to look up."""
-        surrogate_key, natural_key = star.KEYS[name]
-        return self._stored_rows(name, measures).select(natural_key, surrogate_key)
-
-    def _merge_dimension(self, name: str, attributes: DataFrame, new_keys: DataFrame) -> None:
-        now = moment(self._clock)
-        stamped = attributes.withColumn("updated_at", now)
-        self._merge(name, stamped, new_keys.withColumn("created_at", now))
-
-    def _merge(self, name: str, source: DataFrame, new_keys: DataFrame) -> None:
-        """Add an otherwise blank row for each new key, then overwrite rows with ``source``."""
+        new = number_after(all_rows, unknown, natural_key, surrogate_key)
+        if name in star.DIMENSIONS:
+            new = new.withColumn("created_at", moment(self._clock))
+        return stack([stored, new])
+
+    def _merge(self, name: str, target: DataFrame, source: DataFrame) -> None:
+        """Overwrite the rows of a ``_target`` with those of ``source``, and store the result."""
+        if name in star.DIMENSIONS:
+            source = source.withColumn("updated_at", moment(self._clock))
         table = self._table(name)
-        target = stack([self._stored_rows(name, source), new_keys])
         is_rewrite = not self._increment and not table.is_new()
         merged = update_matched(target, source, *table.key, keep_unmatched=is_rewrite)
         if self._increment:
             table.upsert(merged, self._increment)
         else:
             table.replace(merged)
+
+    def _stored_keys(self, name: str, measures: DataFrame) -> DataFrame:
+        """The natural and surrogate keys of a dimension, for the facts to look up."""
+        surrogate_key, natural_key = star.KEYS[name]
+        keys = self._table(name).read().select(natural_key, surrogate_key)
+        return self._relevant(keys, measures, natural_key)
+
+    def _relevant(self, stored: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+        """All stored rows in a full load; in an increment, those whose key is being loaded."""
+        return materialize(having_keys(stored, loaded, key)) if self._increment else stored
+
+    def _table(self, name: str) -> KeyedTable:
+        return self._warehouse.table(f"curated.{name}")

@@ -154,18 +154,18 @@ def judge_policies(raw: DataFrame) -> DataFrame:
     return with_failed_rules(typed_policies(_with_received(raw)), POLICY_RULES)
 
 
-def judge_claims(raw: DataFrame, known: DataFrame) -> DataFrame:
-    """Judge raw claim rows by ``CLAIM_RULES``, given the ``known_policies``."""
-    return judge_typed_claims(typed_claims(_with_received(spread(raw))), known)
+def parsed_claims(raw: DataFrame, keep_received: bool = True) -> DataFrame:
+    """Typed claims, written down so that the readers of a verdict do not parse them again."""
+    raw = spread(raw)
+    return materialize(typed_claims(_with_received(raw) if keep_received else raw))
 
 
-def judge_typed_claims(claims: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``failed_rules`` to typed claims. They are written down, so they are parsed only once.
+def judge_claims(claims: DataFrame, known: DataFrame) -> DataFrame:
+    """Judge ``parsed_claims`` by ``CLAIM_RULES``, given the ``known_policies``.
 
     Nearly every claim names a policy that was known in time. So only policy numbers are shuffled,
     to find the few for which that is not so, and only those are joined to the claims.
     """
-    claims = materialize(claims)
     doubtful = broadcast_if_small(_doubtful_policies(claims, known))
     claims = salted_lookup(claims, doubtful, ["policy_number"], salt_by=["claim_id", "source_file"])
     is_known = F.isnull("first_named") | (F.col("known_since") <= F.col("load_timestamp"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policylake.plans import feeds
 from policylake.plans.star import DerivedStar
-from policylake.sources.dataset import read_claim_documents, read_table
+from policylake.sources.dataset import read_table
 
 
 def judged_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +28,8 @@ def policies_on_record(spark: SparkSession, data_dir: str, on_arrival: bool = Fa
 
 def judged_claims(spark: SparkSession, data_dir: str, on_arrival: bool = False) -> DataFrame:
     """The typed claim rows, judged against ``policies_on_record``, without their documents."""
-    typed = feeds.typed_claims(read_claim_documents(spark, data_dir))
-    return feeds.judge_typed_claims(typed, policies_on_record(spark, data_dir, on_arrival))
+    claims = feeds.parsed_claims(read_table(spark, data_dir, "claims_raw"), keep_received=False)
+    return feeds.judge_claims(claims, policies_on_record(spark, data_dir, on_arrival))
 
 
 def book_star(spark: SparkSession, data_dir: str, former_customers: bool = False) -> DerivedStar:

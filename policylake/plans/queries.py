@@ -72,8 +72,8 @@ def validate_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every raw claim document. Rejected documents are quarantined."""
-    raw = read_table(spark, data_dir, "claims_raw")
-    judged = feeds.judge_claims(raw, policies_on_record(spark, data_dir))
+    claims = feeds.parsed_claims(read_table(spark, data_dir, "claims_raw"))
+    judged = feeds.judge_claims(claims, policies_on_record(spark, data_dir))
     return _verdicts(CLAIMS, judged, "policy_number")
 
 

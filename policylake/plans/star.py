@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from policylake import schemas
 from policylake.functions import flags
 from policylake.functions.text import code, codes, digits, email_address
-from policylake.operators.merge import upsert
+from policylake.operators.merge import stack
 from policylake.operators.ranking import latest_per_key
 from policylake.operators.salting import key_sample, salted_lookup
 from policylake.sources.warehouse import Warehouse
@@ -118,6 +118,10 @@ class StoredStar:
         self.dim_agent = warehouse.table("curated.dim_agent").read()
         self.dim_policy = warehouse.table("curated.dim_policy").read()
 
+    @property
+    def customer_keys(self) -> DataFrame:
+        return self.dim_customer.select("customer_key")
+
     @property
     def typed_facts(self) -> DataFrame:
         """The policy facts with their ``policy_type``."""
@@ -156,10 +160,17 @@ class DerivedStar:
     def dim_customer(self) -> DataFrame:
         customers = customer_attributes(self._policies)
         if self._former_customers is not None:
-            former = self._former_customers.select(*customers.columns)
-            customers = upsert(former, customers, ["customer_id"])
+            holders = self._policies.select("customer_id").distinct()
+            former = self._former_customers.join(holders, "customer_id", "left_anti")
+            customers = customers.union(former.select(*customers.columns))
         return customers.withColumn("customer_key", F.col("customer_id"))
 
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        """The keys of ``dim_customer``, with repeats, without finding anyone's newest policy."""
+        tables = [table for table in (self._policies, self._former_customers) if table is not None]
+        return stack(table.selectExpr("customer_id AS customer_key") for table in tables)
+
     @cached_property
     def dim_agent(self) -> DataFrame:
         return agent_attributes(self._policies).withColumn("agent_key", F.col("agent_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.aggregates import sum_where
 from policylake.functions.hashes import fingerprint, record_hash
-from policylake.operators.joins import broadcast_if_small, lookup, narrowed_for
+from policylake.operators.joins import broadcast_if_small, lookup
 from policylake.operators.numbering import number_after, number_rows
 from policylake.operators.rules import is_valid
 from policylake.plans.feeds import Feed
@@ -48,8 +48,11 @@ def log_changes(
     """Append the changes that valid rows make to ``book``, except those logged before."""
     log = warehouse.log(feed.change_log)
     changes = changes_per_load(feed, book, valid)
-    logged = narrowed_for(log.read(), valid, "load_timestamp")
-    log.append(changes.join(logged, [feed.key, "load_timestamp"], "left_anti"), batch)
+    if log.batches():
+        loads = broadcast_if_small(valid.select("load_timestamp").distinct())
+        logged = lookup(log.read(), loads, ["load_timestamp"], "left_semi")
+        changes = changes.join(logged, [feed.key, "load_timestamp"], "left_anti")
+    log.append(changes, batch)
 
 
 def counts_per_load(feed: Feed, book: DataFrame, judged: DataFrame) -> DataFrame:

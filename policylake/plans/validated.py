@@ -35,7 +35,7 @@ def merge_policies(
     """
     with scratch_scope(warehouse.spark):
         # Each write judges these rows for itself, which is faster than keeping a copy of them.
-        _merge(warehouse, POLICIES, feeds.judge_policies(raw), batch, audit)
+        _merge(warehouse, POLICIES, raw, feeds.judge_policies(raw), batch, audit)
 
 
 def merge_claims(
@@ -48,17 +48,20 @@ def merge_claims(
     """Merge raw claim rows like ``merge_policies``. By default all validated policies are known."""
     known = policies_validated(warehouse) if known is None else known
     with scratch_scope(warehouse.spark):
-        _merge(warehouse, CLAIMS, feeds.judge_claims(raw, known), batch, audit)
+        claims = feeds.parsed_claims(raw)
+        _merge(warehouse, CLAIMS, claims, feeds.judge_claims(claims, known), batch, audit)
 
 
-def _merge(warehouse: Warehouse, feed: Feed, judged: DataFrame, batch: str, audit: Audit) -> None:
+def _merge(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, judged: DataFrame, batch: str, audit: Audit
+) -> None:
     table, valid = warehouse.table(feed.validated_table), accepted(judged)
     writes = [
         partial(table.upsert, feed.newest(valid), batch),
         partial(warehouse.log(feed.quarantine).append, rejected(judged), batch),
     ]
     if audit is not Audit.NONE:
-        book = narrowed_for(table.read(table.version_before(batch)), judged, feed.key)
+        book = narrowed_for(table.read(table.version_before(batch)), rows, feed.key)
         writes.append(partial(trail.log_counts, warehouse, feed, book, judged, batch))
         if audit is Audit.CHANGES:
             writes.append(partial(trail.log_changes, warehouse, feed, book, valid, batch))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from policylake.functions.aggregates import sums
 from policylake.functions.flags import holds
 from policylake.functions.text import codes
-from policylake.operators.joins import broadcast_if_small, lookup
+from policylake.operators.joins import broadcast_if_small, lookup, with_found
 from policylake.operators.merge import stack
 from policylake.operators.ranking import exact_percentiles
 from policylake.operators.salting import salted_lookup
@@ -29,7 +29,7 @@ def key_violations(
     claim_keys = documents.groupBy(*claim_in_load).agg(*sums("count"))
     any_policy = policies.select("policy_number").union(raw_policies.select("policy_number"))
     links = claims.groupBy("policy_number", "customer_id").count()
-    links = _with_found(_with_found(links, policies, "policy_number"), policies, "customer_id")
+    links = with_found(with_found(links, policies, "policy_number"), policies, "customer_id")
     checks = [
         _checks(
             policy_keys,
@@ -42,7 +42,7 @@ def key_violations(
             raw_claim_duplicate_key=_repeats("claim_id"),
         ),
         _checks(
-            _with_found(documents, any_policy, "policy_number"),
+            with_found(documents, any_policy, "policy_number"),
             raw_claim_orphan=_dangling("policy_number"),
         ),
         _checks(
@@ -58,12 +58,6 @@ def key_violations(
     return stack(checks).withColumn("passed", F.col("violations") == 0)
 
 
-def _with_found(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Add ``found_<key>``: true if ``parent`` has the row's key, else null."""
-    keys = parent.select(key).distinct().withColumn(f"found_{key}", F.lit(True))
-    return lookup(rows, keys, [key])
-
-
 def _rows(condition: Column) -> Column:
     return F.when(condition, F.col("count"))
 

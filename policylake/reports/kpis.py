@@ -136,25 +136,36 @@ def attachment_rate(star: Star, days: int = 30) -> DataFrame:
     )
 
 
-def count_segments(holders: DataFrame, claimants: DataFrame) -> DataFrame:
-    """Count the non-null customers that are in only one of two one-column frames, or in both."""
-    roles = holders.toDF("customer").withColumn("holds", F.lit(True))
-    roles = roles.union(claimants.toDF("customer").withColumn("holds", F.lit(False)))
-    segment = F.when(F.min("holds"), "POLICY_ONLY").when(F.max("holds"), "BOTH_POLICY_AND_CLAIM")
-    return (
-        roles.dropna()
+def count_segments(
+    holders: DataFrame, claimants: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """Count the customers that are only holders, only claimants, or both, in one shuffle.
+
+    Each frame is one column of customers, with any repeats. If ``known`` is given, no others count.
+    """
+    frames = {"holds": holders, "claims": claimants, "is_known": known}
+    roles = {role: frame for role, frame in frames.items() if frame is not None}
+    customers = (
+        stack(frame.toDF("customer").withColumn(role, F.lit(True)) for role, frame in roles.items())
+        .dropna(subset="customer")
         .groupBy("customer")
-        .agg(segment.otherwise("CLAIM_ONLY").alias("customer_segment"))
-        .groupBy("customer_segment")
-        .agg(F.count("*").alias("customer_count"))
+        .agg(*(F.bool_or(role).alias(role) for role in roles))
+    )
+    if known is not None:
+        customers = customers.where("is_known AND (holds OR claims)")
+    segment = (
+        F.when(F.col("holds") & F.col("claims"), "BOTH_POLICY_AND_CLAIM")
+        .when(F.col("holds"), "POLICY_ONLY")
+        .otherwise("CLAIM_ONLY")
+        .alias("customer_segment")
     )
+    return customers.groupBy(segment).agg(F.count("*").alias("customer_count"))
 
 
 def customer_segments(star: Star) -> DataFrame:
     """How many customers of the dimension have only policies, only claims, or both."""
-    claimants = star.fact_claim.select("customer_key").distinct()
-    known = claimants.join(star.dim_customer.select("customer_key"), "customer_key")
-    return count_segments(star.fact_policy.select("customer_key"), known)
+    holders = star.fact_policy.select("customer_key")
+    return count_segments(holders, star.fact_claim.select("customer_key"), star.customer_keys)
 
 
 VIEWS = {

@@ -54,17 +54,29 @@ class Task:
             self._start(processingTime=f"{self.interval // timedelta(milliseconds=1)} milliseconds")
 
     def wait_until_idle(self) -> None:
-        """Wait for the trigger in progress, and raise the error if the task has failed."""
-        while self._query is not None and not self._await(_POLL_SECONDS):
-            if self._query.lastProgress and not self._query.status["isTriggerActive"]:
-                return
+        """Wait until a resumed task is between two turns. Raises its error if it has failed."""
+        self._wait_for(self._is_idle)
 
     def suspend(self) -> None:
-        """Let the trigger in progress finish, then stop."""
+        """Let the turn in progress finish, then stop, even if more rows are pending by then."""
         if self.is_running:
-            self.wait_until_idle()
+            last_turn = self._last_turn()
+            self._wait_for(lambda: self._is_idle() or self._last_turn() != last_turn)
             self._query.stop()
 
+    def _wait_for(self, condition: Callable[[], bool]) -> None:
+        while self._query is not None and not self._await(_POLL_SECONDS):
+            if condition():
+                return
+
+    def _last_turn(self) -> str | None:
+        """When the last finished turn began."""
+        progress = self._query.lastProgress
+        return progress["timestamp"] if progress else None
+
+    def _is_idle(self) -> bool:
+        return self._last_turn() is not None and not self._query.status["isTriggerActive"]
+
     def _start(self, **trigger: str | bool) -> None:
         self._failure = None
         self._query = (

@@ -13,6 +13,7 @@ from policylake.reports import kpis
 from policylake.scratch import process_folder
 from policylake.streaming import backlog, monitors
 from policylake.streaming.loads import claim_task, curated_task, policy_task
+from policylake.streaming.task import Task
 from policylake.workflow.continuous import load_tasks, running
 from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, policy, values
 
@@ -82,6 +83,18 @@ def test_rows_that_arrive_while_suspended_wait_for_the_resume(warehouse):
     assert backlog.unconsumed_rows(warehouse, POLICIES).isEmpty()
 
 
+def test_a_task_that_never_runs_out_of_rows_can_be_suspended(warehouse):
+    def cause_more(_rows, batch):
+        deliver(warehouse, batch, [policy("P1")])
+
+    deliver(warehouse, "first", [policy("P1")])
+    source = warehouse.log(POLICIES.raw_table).stream()
+    task = Task(warehouse, "endless", source, cause_more, timedelta(0))
+    task.resume()
+    task.suspend()
+    assert not task.is_running
+
+
 def test_a_claim_merged_ahead_of_its_policy_is_linked_later(warehouse):
     claims = [claim("early", loaded=DAY_1), claim("C1", loaded=DAY_2)]
     deliver(warehouse, "first", [policy("P1", DAY_2)], claims)
