@@ -94,7 +94,7 @@ def check_feeds_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     register_policy_check(spark)
     book = f"policy_book_{uuid.uuid4().hex}"
     read_table(spark, data_dir, "policy_book").createTempView(book)
-    register_claim_check(spark, book)
+    register_claim_check(spark, book, name=f"is_valid_claim_on_{book}")
     return spark.sql(
         f"""
         SELECT feed, file_name, count(*) AS rows_read, count_if(is_valid) AS valid_rows
@@ -102,7 +102,7 @@ def check_feeds_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
             SELECT 'policies', file_name, is_valid_policy({", ".join(POLICY_ARGUMENTS)})
             FROM {{policies}}
             UNION ALL
-            SELECT 'claims', file_name, is_valid_claim({", ".join(CLAIM_ARGUMENTS)})
+            SELECT 'claims', file_name, is_valid_claim_on_{book}({", ".join(CLAIM_ARGUMENTS)})
             FROM {{claims}}
         ) AS verdicts(feed, file_name, is_valid)
         GROUP BY feed, file_name

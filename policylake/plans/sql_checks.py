@@ -45,17 +45,19 @@ def register_policy_check(spark: SparkSession) -> None:
     )
 
 
-def register_claim_check(spark: SparkSession, policies_view: str = "validated_policies") -> None:
-    """Define ``is_valid_claim``, which takes the ``CLAIM_ARGUMENTS``.
+def register_claim_check(
+    spark: SparkSession, policies_view: str = "validated_policies", name: str = "is_valid_claim"
+) -> None:
+    """Define a function that takes the ``CLAIM_ARGUMENTS``.
 
-    A claim's policy has to be in the named table or view at the time of the call.
+    A claim's policy has to be in the given table or view at the time of the call.
     """
     is_known = f"""EXISTS (
         SELECT * FROM (SELECT policy_number AS known FROM {policies_view})
         WHERE known = policy_number
     )"""
     rules = feeds.CLAIM_RULES | {"policy": is_known}
-    _define_check(spark, "is_valid_claim", CLAIMS, CLAIM_ARGUMENTS, feeds.CLAIM_PARSERS, rules)
+    _define_check(spark, name, CLAIMS, CLAIM_ARGUMENTS, feeds.CLAIM_PARSERS, rules)
 
 
 def _define_check(

@@ -6,6 +6,8 @@ with a large share of all policies is then a single row in every join.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from policylake.functions.flags import is_invalid_fact
 from policylake.functions.ratios import percentage, ratio
 from policylake.functions.times import within_days_after
 from policylake.operators.joins import lookup
+from policylake.operators.merge import stack
 from policylake.operators.ranking import top_per_group
 from policylake.plans.star import Star, with_region
 from policylake.schemas import MONEY_CHANGE, MONEY_TOTAL
@@ -179,8 +182,18 @@ VIEWS = {
     "kpi_customer_segments": customer_segments,
 }
 
+# The curated task publishes from its own thread. The views must all come from the same star.
+_publishing = threading.Lock()
+
 
-def publish(star: Star) -> None:
-    """Make the KPIs of a star available to SQL under the names in ``VIEWS``. No data is copied."""
-    for name, report in VIEWS.items():
-        report(star).createOrReplaceTempView(name)
+def publish(star: Star) -> dict[str, DataFrame]:
+    """Make the KPIs of a star available to SQL under the names in ``VIEWS``. No data is copied.
+
+    Returns each view as SQL then finds it by its name.
+    """
+    reports = {name: report(star) for name, report in VIEWS.items()}
+    spark = star.fact_policy.sparkSession
+    with _publishing:
+        for name, report in reports.items():
+            report.createOrReplaceTempView(name)
+        return {name: spark.sql(f"SELECT * FROM {name}") for name in reports}

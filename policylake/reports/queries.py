@@ -23,8 +23,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, publish the KPIs over it, and ask each view in SQL for its shape."""
     warehouse = scratch_warehouse(spark, data_dir)
     refresh_star(warehouse, RUN_CLOCK)
-    kpis.publish(StoredStar(warehouse))
-    views = {name: spark.sql(f"SELECT * FROM {name}") for name in kpis.VIEWS}
+    views = kpis.publish(StoredStar(warehouse))
     return stack(
         view.agg(
             F.lit(name).alias("view_name"),
