@@ -155,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show or store its result."""
     options = _parser().parse_args(arguments)
     result = options.job(Warehouse(build_session(), options.warehouse), options)
     if options.output:

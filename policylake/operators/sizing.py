@@ -20,7 +20,7 @@ def is_broadcastable(table: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a Parquet scan that would leave half of the cores idle.
+    """Deal out the rows of a Parquet scan in which one task would get twice its share or more.
 
     Parquet splits only between row groups. For rows that take far longer to parse than to move, a
     shuffle then pays. A table with a row group for every core is never shuffled.
@@ -30,5 +30,6 @@ def spread(scan: DataFrame) -> DataFrame:
     tasks = min(cores, size // LEAST_BYTES_PER_TASK)
     if tasks < 2 or size >= cores * USUAL_ROW_GROUP_BYTES:
         return scan
-    busy_tasks = len(scan.select(F.spark_partition_id()).distinct().collect())
-    return scan.repartition(tasks) if 2 * busy_tasks <= tasks else scan
+    task_rows = [rows for _, rows in scan.groupBy(F.spark_partition_id()).count().collect()]
+    even_share = sum(task_rows) / tasks
+    return scan.repartition(tasks) if any(rows >= 2 * even_share for rows in task_rows) else scan

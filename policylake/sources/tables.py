@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from policylake.filesystem import FileSystem
 from policylake.operators.merge import not_rewritten
+from policylake.operators.sizing import is_broadcastable
 from policylake.schemas import LONG, extended
 
 # By default a file stream skips files that are a week older than the newest one it has seen.
@@ -182,6 +183,12 @@ class KeyedTable:
         snapshot, upserts = self._batches_of(self.version() if version is None else version)
         return self._with_upserts(self._snapshots.read(snapshot), upserts)
 
+    def read_needs_shuffle(self, version: int) -> bool:
+        """Whether the upserts since the last snapshot have too many keys to be broadcast."""
+        _, upserts = self._batches_of(version)
+        keys = self._upserts.read(upserts).select(*self.key, "version")
+        return bool(upserts) and not is_broadcastable(keys)
+
     def upserted_rows(self, after: int = 0, until: int | None = None) -> DataFrame:
         """Every row upserted between two versions, with the ``version`` that it made."""
         return self._upserts.read(self._upserts_between(after, until))

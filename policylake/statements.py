@@ -18,6 +18,7 @@ def _files() -> dict[str, Path]:
 
 
 def statement_names() -> set[str]:
+    """The names of all statements: those of queries, and those of the steps that they share."""
     return set(_files())
 
 

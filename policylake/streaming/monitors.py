@@ -34,6 +34,8 @@ _PAIR = ["claim_id", "policy_number"]
 
 
 class Monitor(NamedTuple):
+    """A task to resume or drain, and the table to read its figures from."""
+
     task: Task
     report: KeyedTable
 

@@ -18,8 +18,16 @@ from policylake.operators.merge import not_rewritten, update_matched, upsert
 from policylake.operators.numbering import new_surrogate_keys, number_rows
 from policylake.operators.ranking import exact_percentiles, latest_per_key, with_descending_rank
 from policylake.operators.salting import salted_lookup
+from policylake.operators.sizing import spread
 from tests.rows import values
-from tests.support import NO_BROADCAST, assert_same_rows, edit_distance, executed_plan, settings
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    edit_distance,
+    executed_plan,
+    physical_plan,
+    settings,
+)
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -88,6 +96,14 @@ def test_only_a_large_table_is_narrowed_for_a_small_batch(spark, table_rows, bat
         assert narrowed.count() == rows_left
 
 
+@pytest.mark.parametrize("is_lopsided", [True, False])
+def test_only_a_lopsided_scan_is_spread(spark, is_lopsided):
+    if spark.sparkContext.defaultParallelism < 3:
+        pytest.skip("With so few cores no task can get twice its share.")
+    rows = spark.range(0, 400_000, 1, 1 if is_lopsided else 16).union(spark.range(0, 16, 1, 16))
+    assert ("RoundRobinPartitioning" in physical_plan(spread(rows))) == is_lopsided
+
+
 def test_latest_per_key_thins_rows_out_before_the_shuffle(spark):
     versions = [("a", 1, None), ("a", 1, "x"), ("a", None, "z")]
     rows = spark.createDataFrame(versions, "k string, t int, v string")

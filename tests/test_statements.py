@@ -5,20 +5,25 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from policylake.statements import statement_names
-from tests.support import all_queries, assert_matches_statement
+from tests.awkward import write_dataset
+from tests.support import NO_BROADCAST, all_queries, assert_matches_statement, settings
 
 STATED = {name: query for name, query in all_queries().items() if name in statement_names()}
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, awkward_dir):
+def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
     """The selected comparisons, a few at a time, since one small query leaves most cores idle."""
-    folders = {"sf0.001": f"{data_root}/sf0.001", "awkward": awkward_dir}
+    folders = {
+        "sf0.001": f"{data_root}/sf0.001",
+        "awkward": awkward_dir,
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    }
 
     def compare(name, dataset):
         assert_matches_statement(STATED[name](spark, folders[dataset]), name, folders[dataset])
 
-    tests = (item for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
     selected = [item.callspec.params for item in tests]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {(case["name"], case["dataset"]): pool.submit(compare, **case) for case in selected}
@@ -26,6 +31,15 @@ def comparisons(request, spark, data_root, awkward_dir):
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("dataset", ["sf0.001", "awkward"])
+@pytest.mark.parametrize("dataset", ["sf0.001", "awkward", "empty"])
 def test_query_matches_its_statement(comparisons, name, dataset):
     comparisons[name, dataset].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["refresh_curated", "load_fact_claim", "secure_fact_claim", "claims_with_policy_as_of"]
+)
+def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, name):
+    session = spark.newSession()
+    with settings(session, NO_BROADCAST):
+        assert_matches_statement(STATED[name](session, awkward_dir), name, awkward_dir)
