@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import lookup
+from policylake.operators.salting import key_sample, salted_lookup
 from policylake.scratch import materialize
 
 
@@ -24,11 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        later = lookup(earlier, roots.toDF("into", "root"), ["into"])
-        roots = later.select("node", F.coalesce("root", "into").alias("into"))
-    roots = materialize(roots)
+        later = salted_lookup(earlier, roots.toDF("into", "root"), ["into"], salt_by=["node"])
+        roots = materialize(later.select("node", F.coalesce("root", "into").alias("into")))
     sets = roots.groupBy("into").agg(F.min("node").alias("least_node"), F.count("*").alias("size"))
-    return lookup(roots, sets, ["into"]).drop("into")
+    return salted_lookup(roots, sets, ["into"], salt_by=["node"]).drop("into")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -46,7 +45,9 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("node", "other"):
-        edges = lookup(edges, merges.toDF(end, "into"), [end])
-        edges = edges.withColumn(end, F.col("into")).drop("into")
-    return edges.where(F.col("node") != F.col("other")).distinct()
+    """The edges between the merged nodes."""
+    ends, sample = ["node", "other"], key_sample(edges)
+    for end in ends:
+        merged = merges.toDF(end, f"{end}_into")
+        edges = salted_lookup(edges, merged, [end], salt_by=ends, sample=sample)
+    return edges.select("node_into", "other_into").toDF(*ends).where("node != other").distinct()

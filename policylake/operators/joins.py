@@ -35,12 +35,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
-def with_found(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Add ``found_<key>``: true if ``parent`` has the row's key, else null."""
-    keys = parent.select(key).distinct().withColumn(f"found_{key}", F.lit(True))
-    return lookup(rows, keys, [key])
-
-
 def broadcast_if_small(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute and measure a summary, and mark it for broadcast only if it is within the limit.
 

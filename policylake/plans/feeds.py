@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from policylake import schemas
 from policylake.functions.parsing import amount_sql, date_sql, matches_sql, timestamp_sql
 from policylake.functions.times import moment
-from policylake.operators.joins import broadcast_if_small, narrowed_for
+from policylake.operators.joins import narrowed_for
 from policylake.operators.merge import stack
 from policylake.operators.projection import json_texts, with_columns_once, with_json_document
 from policylake.operators.ranking import latest_per_key
@@ -166,11 +166,12 @@ def judge_claims(claims: DataFrame, known: DataFrame) -> DataFrame:
     Nearly every claim names a policy that was known in time. So only policy numbers are shuffled,
     to find the few for which that is not so, and only those are joined to the claims.
     """
-    doubtful = broadcast_if_small(_doubtful_policies(claims, known))
-    claims = salted_lookup(claims, doubtful, ["policy_number"], salt_by=["claim_id", "source_file"])
+    doubtful = materialize(_doubtful_policies(claims, known))
+    claims = claims.withColumn("place", F.col("_metadata.row_index"))
+    claims = salted_lookup(claims, doubtful, ["policy_number"], salt_by=["place"])
     is_known = F.isnull("first_named") | (F.col("known_since") <= F.col("load_timestamp"))
     judged = with_failed_rules(claims.withColumn("policy_is_known", is_known), CLAIM_RULES)
-    return judged.drop("first_named", "known_since", "policy_is_known")
+    return judged.drop("place", "first_named", "known_since", "policy_is_known")
 
 
 def _doubtful_policies(claims: DataFrame, known: DataFrame) -> DataFrame:

@@ -348,5 +348,4 @@ def stamp_record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw policy rows with batch id and content hash, and show which were re-sent."""
     table = scratch_warehouse(spark).log("audit.hashed_policies")
     table.append(trail.with_record_hashes(read_table(spark, data_dir, "policies_raw")), "pending")
-    lineage = ("policy_number", "file_name", "load_timestamp", "batch_id", "record_hash")
-    return trail.with_copies(table.read().select(*lineage))
+    return trail.resent_records(table.read())

@@ -52,9 +52,10 @@ def register_claim_check(
 
     A claim's policy has to be in the given table or view at the time of the call.
     """
-    is_known = f"""EXISTS (
-        SELECT * FROM (SELECT policy_number AS known FROM {policies_view})
-        WHERE known = policy_number
+    # Unlike EXISTS, this becomes a join that adaptive execution can split on a master policy.
+    is_known = f"""(
+        SELECT bool_or(known IS NOT NULL) FROM (SELECT policy_number AS known FROM {policies_view})
+        WHERE known <=> policy_number
     )"""
     rules = feeds.CLAIM_RULES | {"policy": is_known}
     _define_check(spark, name, CLAIMS, CLAIM_ARGUMENTS, feeds.CLAIM_PARSERS, rules)

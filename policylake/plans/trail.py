@@ -14,6 +14,7 @@ from policylake.functions.hashes import fingerprint, record_hash
 from policylake.operators.joins import broadcast_if_small, lookup
 from policylake.operators.numbering import number_after, number_rows
 from policylake.operators.rules import is_valid
+from policylake.operators.salting import salted_lookup
 from policylake.plans.feeds import Feed
 from policylake.schemas import POLICY_FIELDS
 from policylake.sources.warehouse import Warehouse
@@ -104,15 +105,16 @@ def with_record_hashes(raw_policies: DataFrame) -> DataFrame:
     return numbered.withColumn("record_hash", record_hash(POLICY_FIELDS))
 
 
-def with_copies(hashed: DataFrame) -> DataFrame:
-    """Add how often each row's content was delivered, and the batch that first brought it."""
+def resent_records(hashed: DataFrame) -> DataFrame:
+    """For each row of the stored hashes: how often its content came, and in which batch first."""
+    lineage = ("policy_number", "file_name", "load_timestamp", "batch_id", "record_hash")
     contents = hashed.groupBy("record_hash").agg(
         F.min("batch_id").alias("first_batch_id"), F.count("*").alias("copies")
     )
-    # Most rows were sent once, and need no partner to tell them so.
-    return lookup(hashed, contents.where("copies > 1"), ["record_hash"]).withColumns(
-        {
-            "first_batch_id": F.coalesce("first_batch_id", "batch_id"),
-            "copies": F.coalesce("copies", F.lit(1)),
-        }
+    # Most rows were sent once and need no partner. Copies may differ only in their place in a file.
+    rows, resent = hashed.select(*lineage, "_metadata.row_index"), contents.where("copies > 1")
+    return salted_lookup(rows, resent, ["record_hash"], salt_by=["row_index"]).select(
+        *lineage,
+        F.coalesce("first_batch_id", "batch_id").alias("first_batch_id"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
     )

@@ -82,6 +82,6 @@ def policies_by_arrival(warehouse: Warehouse) -> DataFrame:
     raw, arrivals = warehouse.log(POLICIES.raw_table), warehouse.log("audit.policy_arrivals")
     for batch in sorted(set(raw.batches()) - set(arrivals.batches())):
         valid = accepted(feeds.judge_policies(raw.read([batch])))
-        arrivals.append(feeds.policy_arrivals(valid), batch)
+        arrivals.append(feeds.first_known(feeds.policy_arrivals(valid)), batch)
     opening = warehouse.table(POLICIES.validated_table).read(version=0)
     return feeds.known_policies(opening, arrivals.read())

@@ -9,6 +9,7 @@ from policylake.functions.text import code, digits, email_address, unless_empty
 from policylake.operators.components import connected_components
 from policylake.operators.joins import lookup
 from policylake.operators.ranking import top_per_group
+from policylake.operators.salting import salted_lookup
 from policylake.operators.similarity import similar_texts
 from policylake.plans.star import newest_policy_of
 from policylake.scratch import materialize
@@ -42,14 +43,18 @@ def persons(policies: DataFrame, most_sharers: int = 10) -> DataFrame:
     ssn = digits("ssn")
     identifiers = F.array(F.when(F.length(ssn) == 9, ssn), unless_empty(email_address("email")))
     identifier = ["kind", "identifier"]
-    uses = policies.select("customer_id", F.posexplode(identifiers).alias(*identifier))
-    uses = uses.dropna().distinct()
+    mentions = policies.select(
+        "policy_number", "customer_id", F.posexplode(identifiers).alias(*identifier)
+    ).dropna()
+    uses = mentions.drop("policy_number").distinct()
     shared = (
         uses.groupBy(*identifier)
         .agg(F.min("customer_id").alias("least_sharer"), F.count("*").alias("sharers"))
         .where(F.col("sharers").between(2, most_sharers))
     )
-    links = lookup(uses, shared, identifier, "inner").select("customer_id", "least_sharer")
+    links = salted_lookup(
+        mentions, materialize(shared), identifier, "inner", salt_by=["policy_number"]
+    ).select("customer_id", "least_sharer")
     linked = connected_components(links).withColumnRenamed("node", "customer_id")
     return (
         policies.select("customer_id")
@@ -79,7 +84,7 @@ def likely_duplicates(policies: DataFrame) -> DataFrame:
         .where("match_count > 0")
     )
     namesake = F.coalesce(F.nullif("least_id", "customer_id"), "second_id")
-    return lookup(customers, matches, _FULL_NAME, "inner").select(
+    return salted_lookup(customers, matches, _FULL_NAME, "inner", salt_by=["customer_id"]).select(
         "customer_id",
         F.coalesce(namesake, "nearest.least_id").alias("best_match_id"),
         F.when(namesake.isNotNull(), 0).otherwise(F.col("nearest.distance")).alias("distance"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from policylake.functions.aggregates import sums
 from policylake.functions.flags import holds
 from policylake.functions.text import codes
-from policylake.operators.joins import broadcast_if_small, lookup, with_found
+from policylake.operators.joins import broadcast_if_small, lookup
 from policylake.operators.merge import stack
 from policylake.operators.ranking import exact_percentiles
 from policylake.operators.salting import salted_lookup
@@ -28,8 +28,6 @@ def key_violations(
     documents = documents.groupBy(*claim_in_load, "policy_number").count()
     claim_keys = documents.groupBy(*claim_in_load).agg(*sums("count"))
     any_policy = policies.select("policy_number").union(raw_policies.select("policy_number"))
-    links = claims.groupBy("policy_number", "customer_id").count()
-    links = with_found(with_found(links, policies, "policy_number"), policies, "customer_id")
     checks = [
         _checks(
             policy_keys,
@@ -41,23 +39,18 @@ def key_violations(
             raw_claim_null_key=_rows(F.isnull("claim_id")),
             raw_claim_duplicate_key=_repeats("claim_id"),
         ),
-        _checks(
-            with_found(documents, any_policy, "policy_number"),
-            raw_claim_orphan=_dangling("policy_number"),
-        ),
-        _checks(
-            policies.withColumn("count", F.lit(1)),
-            policy_without_agent=_rows(F.isnull("agent_id")),
-        ),
-        _checks(
-            links,
-            claim_orphan=_dangling("policy_number"),
-            claim_unknown_customer=_dangling("customer_id"),
-        ),
+        _link_check("raw_claim_orphan", documents, any_policy, "policy_number"),
+        _checks(_each_once(policies), policy_without_agent=_rows(F.isnull("agent_id"))),
+        _link_check("claim_orphan", _each_once(claims), policies, "policy_number"),
+        _link_check("claim_unknown_customer", _each_once(claims), policies, "customer_id"),
     ]
     return stack(checks).withColumn("passed", F.col("violations") == 0)
 
 
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("count", F.lit(1))
+
+
 def _rows(condition: Column) -> Column:
     return F.when(condition, F.col("count"))
 
@@ -66,8 +59,14 @@ def _repeats(key: str) -> Column:
     return F.when(F.isnotnull(key), F.col("count") - 1)
 
 
-def _dangling(key: str) -> Column:
-    return _rows(F.isnotnull(key) & F.isnull(f"found_{key}"))
+def _link_check(name: str, counted: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The check that every non-null key of some counted rows occurs in ``parent``."""
+    keys = (
+        stack([counted.select(key, "count"), parent.select(key, F.lit(True).alias("in_parent"))])
+        .groupBy(key)
+        .agg(*sums("count"), F.bool_or("in_parent").alias("in_parent"))
+    )
+    return _checks(keys, **{name: _rows(F.isnotnull(key) & F.isnull("in_parent"))})
 
 
 def _checks(counted: DataFrame, **violations: Column) -> DataFrame:

@@ -18,9 +18,10 @@ from policylake import schemas
 from policylake.functions.aggregates import sums
 from policylake.functions.flags import is_closed_claim
 from policylake.functions.text import codes
-from policylake.operators.joins import having_keys, lookup
+from policylake.operators.joins import having_keys
 from policylake.operators.merge import stack
 from policylake.operators.rules import is_valid
+from policylake.operators.salting import key_sample, salted_lookup
 from policylake.plans import feeds
 from policylake.plans.feeds import CLAIMS, POLICIES
 from policylake.scratch import materialize
@@ -108,13 +109,16 @@ def claims_awaiting_policy(
     def match(rows: DataFrame, batch: str) -> None:
         sightings = materialize(_first_sightings(rows))
         in_book = having_keys(book, sightings, "policy_number")
-        new = materialize(lookup(sightings, in_book, ["policy_number"], "left_anti"))
+        new = salted_lookup(sightings, in_book, ["policy_number"], "left_anti", salt_by=_PAIR)
+        new = materialize(new)
         arrived = new.where(F.isnull("claim_id"))
         arrivals.append(arrived.withColumnRenamed("seen_at", "known_since"), batch)
 
         pairs = _pairs_to_judge(report.read(), new.dropna(subset="claim_id"), arrived)
         known = feeds.first_known(having_keys(arrivals.read(), new, "policy_number"))
-        report.upsert(_with_outcome(lookup(pairs, known, ["policy_number"]), patience), batch)
+        sample = key_sample(new)
+        pairs = salted_lookup(pairs, known, ["policy_number"], salt_by=_PAIR, sample=sample)
+        report.upsert(_with_outcome(pairs, patience), batch)
 
     return Monitor(Task(warehouse, name, events, match, interval), report)
 
