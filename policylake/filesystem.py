@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. Nothing here overwrites."""
+    """The Hadoop file system that holds ``location``. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -39,10 +41,6 @@ class FileSystem:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
-    def remove_own_folder(self, folder: str) -> None:
-        """Remove a uniquely named folder that the caller itself has made."""
-        self._system.delete(self._path(folder), True)
-
     def write_text(self, path: str, text: str) -> None:
         """Create a file with a short text, to be read by ``read_text``."""
         stream = self._system.create(self._path(path), False)
@@ -57,3 +55,14 @@ class FileSystem:
             return stream.readUTF()
         finally:
             stream.close()
+
+
+class OwnFolder(FileSystem):
+    """A folder with a new, random name inside ``parent``: the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{label}_{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        self._system.delete(self._path(self.path), True)

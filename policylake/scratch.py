@@ -15,11 +15,10 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from policylake.filesystem import FileSystem
+from policylake.filesystem import FileSystem, OwnFolder
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
-_process_label = f"policylake_{uuid.uuid4().hex}"
-_process_folders: dict[str, FileSystem] = {}
+_process_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,23 +40,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def process_folder(spark: SparkSession) -> str:
     """This process's own folder inside the shared one."""
-    folder = f"{shared_folder(spark)}/{_process_label}"
-    if folder not in _process_folders:
-        _process_folders[folder] = FileSystem(spark, folder)
-    return folder
+    shared = shared_folder(spark)
+    return _process_folders.setdefault(shared, OwnFolder(spark, shared, "policylake")).path
 
 
 @atexit.register
 def _remove_process_folders() -> None:
     # An interrupt may have ended the JVM first, and the folders then have to stay.
     with suppress(Py4JError, ConnectionError):
-        for folder, files in _process_folders.items():
-            files.remove_own_folder(folder)
+        for folder in _process_folders.values():
+            folder.remove()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_scope_folder.get() or process_folder(spark)}/{label}_{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}_{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -66,13 +63,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     The step must store its outcome in a table, and not hand out frames that read those results.
     """
-    folder = scratch_folder(spark, "step")
-    outer_scope = _scope_folder.set(folder)
+    folder = OwnFolder(spark, _current_folder(spark), "step")
+    outer_scope = _scope_folder.set(folder.path)
     try:
         yield
     finally:
         _scope_folder.reset(outer_scope)
-        FileSystem(spark, folder).remove_own_folder(folder)
+        folder.remove()
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or process_folder(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,14 +7,13 @@ its batch, so repeating it after a crash does nothing. One job at a time may wri
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policylake.filesystem import FileSystem
+from policylake.filesystem import FileSystem, OwnFolder
 from policylake.operators.merge import not_rewritten
 from policylake.operators.sizing import is_broadcastable
 from policylake.schemas import LONG, extended
@@ -89,14 +88,14 @@ class AppendTable:
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows where no reader sees them yet, and return the folder for ``publish``."""
-        folder = f"{self._staging}/{uuid.uuid4().hex}"
+        folder = OwnFolder(self.spark, self._staging, "batch")
         declared = rows.selectExpr(*self.schema.names).to(self.schema)
         try:
-            declared.write.options(**self._write_options).parquet(folder)
+            declared.write.options(**self._write_options).parquet(folder.path)
         except Exception:
-            self._files.remove_own_folder(folder)
+            folder.remove()
             raise
-        return folder
+        return folder.path
 
     def publish(self, staged: str, batch: str) -> None:
         """Make staged rows visible, all at once."""
