@@ -11,6 +11,7 @@ from policylake.ingest.formats import header_drift
 from policylake.ingest.landing import READERS, landing_task, malformed_lines, quarantine_lines
 from policylake.ingest.staging import deliver_staged_files, staged_lines
 from policylake.operators.merge import stack
+from policylake.operators.sizing import spread
 from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed, claim_texts
 from policylake.sources.dataset import RUN_CLOCK
 from policylake.sources.deliveries import staged_delivery
@@ -62,7 +63,7 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after checking the staged lines of both feeds, for the senders to repair."""
 
     def malformed(feed: Feed) -> DataFrame:
-        delivery = staged_delivery(staged_lines(spark, data_dir, feed))
+        delivery = staged_delivery(spread(staged_lines(spark, data_dir, feed)))
         return malformed_lines(feed, READERS[feed.name](delivery))
 
     warehouse = scratch_warehouse(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,4 +33,12 @@ def spread(scan: DataFrame) -> DataFrame:
         return scan
     task_rows = [rows for _, rows in scan.groupBy(F.spark_partition_id()).count().collect()]
     even_share = sum(task_rows) / tasks
-    return scan.repartition(tasks) if any(rows >= 2 * even_share for rows in task_rows) else scan
+    return _dealt_out(scan, tasks) if any(rows >= 2 * even_share for rows in task_rows) else scan
+
+
+def _dealt_out(scan: DataFrame, tasks: int) -> DataFrame:
+    """By place in the file, if known. To be safe to retry, round robin has to sort its input."""
+    try:
+        return scan.repartition(tasks, scan.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return scan.repartition(tasks)

@@ -19,6 +19,7 @@ from policylake.operators.numbering import new_surrogate_keys, number_rows
 from policylake.operators.ranking import exact_percentiles, latest_per_key, with_descending_rank
 from policylake.operators.salting import salted_lookup
 from policylake.operators.sizing import spread
+from policylake.sources.dataset import read_table
 from tests.rows import values
 from tests.support import (
     NO_BROADCAST,
@@ -104,6 +105,13 @@ def test_only_a_lopsided_scan_is_spread(spark, is_lopsided):
     assert ("RoundRobinPartitioning" in physical_plan(spread(rows))) == is_lopsided
 
 
+def test_a_single_row_group_is_spread_without_a_sort(spark, data_root):
+    scan = read_table(spark, f"{data_root}/sf0.1", "claims_raw")
+    plan = physical_plan(spread(scan))
+    assert "Exchange hashpartitioning" in plan and "RoundRobinPartitioning" not in plan
+    assert_same_rows(spread(scan).toArrow(), scan.toArrow())
+
+
 def test_latest_per_key_thins_rows_out_before_the_shuffle(spark):
     versions = [("a", 1, None), ("a", 1, "x"), ("a", None, "z")]
     rows = spark.createDataFrame(versions, "k string, t int, v string")
