@@ -35,24 +35,34 @@ def salted_lookup(
     salt_by: Sequence[str],
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``lookup`` that deals the rows of the commonest keys out to all shuffle partitions.
+    """A ``lookup`` that deals out the rows of the commonest keys, each in proportion to its share.
 
     ``salt_by`` are columns in which the rows of one key differ. The table's rows for those keys
-    are repeated once per salt. Pass a ``sample`` if sampling ``rows`` would repeat costly work.
+    are repeated once per salt, and all keys together have at most ``SALTS_PER_PARTITION`` salts
+    per shuffle partition. Pass a ``sample`` if sampling ``rows`` would repeat costly work.
     """
     if is_broadcastable(table):
         return lookup(rows, table, on, how, where)
-    sample = key_sample(rows) if sample is None else sample
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*on).isin(_commonest_key_hashes(sample, on))
-    salts_of_key = F.when(is_hot, salts).otherwise(1)
+    salts = _salts_by_key_hash(key_sample(rows) if sample is None else sample, on)
+    if not salts:
+        return lookup(rows, table, on, how, where)
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    salts_of_key = F.coalesce(F.try_element_at(by_hash, F.xxhash64(*on)), F.lit(1))
     rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts_of_key).cast("int"))
     table = table.withColumn("_salt", F.sequence(F.lit(0), salts_of_key - 1))
     table = table.withColumn("_salt", F.explode("_salt"))
     return lookup(rows, table, [*on, "_salt"], how, where).drop("_salt")
 
 
-def _commonest_key_hashes(sample: DataFrame, on: Sequence[str]) -> list[int]:
+def _salts_by_key_hash(sample: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """Fetched once, so that both sides of the join and every retried task agree on them."""
-    counts = sample.groupBy(F.xxhash64(*on).alias("key_hash")).count()
-    return [row.key_hash for row in counts.orderBy(F.desc("count"), "key_hash").take(HOT_KEYS)]
+    counts = sample.select(F.xxhash64(*on).alias("key_hash")).rollup("key_hash").count()
+    commonest = dict(counts.orderBy(F.desc("count"), "key_hash").take(HOT_KEYS + 1))
+    sampled = commonest.pop(None, 0)
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One row of a key is in the sample just because the key is, so it says nothing of its share.
+    salts = {
+        key: (count - 1) * SALTS_PER_PARTITION * partitions // sampled
+        for key, count in commonest.items()
+    }
+    return {key: count for key, count in salts.items() if count > 1}
