@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.llm import (
+    classifier,
     language_model,
     licenses,
     lines,
     mixing,
+    near_duplicates,
     neighbours,
+    packing,
     quality_rules,
     secrets,
 )
+from policylake.llm.network import Network
 from policylake.llm.secret_rules import GENERIC_RULES
 from policylake.operators.sizing import spread
 from policylake.sources.dataset import table_path
@@ -21,6 +27,11 @@ from policylake.sources.dataset import table_path
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
+FOLDS = 5
+COPY_SHINGLE_WORDS = 3
+COPY_SIMILARITY = 0.85
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 0
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
@@ -30,6 +41,23 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(data_dir, "documents")))
 
 
+def held_out() -> Column:
+    """Whether a ``doc_id`` is in the fold whose labels are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+
+
+def quality_network(spark: SparkSession, docs: DataFrame, data_dir: str) -> Network:
+    """The classifier fitted to the dataset's quality labels outside the held-out fold."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return classifier.fit_classifier(docs, labels.where(~held_out()))
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' packed pieces. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack_documents(docs, tokenizer_file, END_OF_DOCUMENT)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the three-line passages that occur earlier, and what was cut."""
     return lines.dedupe_lines(read_documents(spark, data_dir))
@@ -89,6 +117,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_documents(read_documents(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether its label was held out."""
+    docs = read_documents(spark, data_dir)
+    scores = classifier.classify(docs, quality_network(spark, docs, data_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies, by three-word shingles and a similarity of 0.85."""
+    docs = read_documents(spark, data_dir)
+    return near_duplicates.near_duplicates(docs, COPY_SHINGLE_WORDS, COPY_SIMILARITY)
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it is within the limits of its language and source."""
     return quality_rules.judge_documents(read_documents(spark, data_dir)).select(
@@ -104,6 +145,14 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return training_sequences(read_documents(spark, data_dir)).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the greatest inner product."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
