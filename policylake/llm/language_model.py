@@ -172,7 +172,7 @@ def _scores(
         known = (counts > 0) & (context > 0)
         np.divide(counts, context, out=frequency, where=known)
         matched += known
-        context = counts
+        context = np.roll(counts, 1)
     backoffs = np.minimum(words.places() + 1, order) - matched
     per_document = partial(np.bincount, owners, minlength=len(words.counts))
     log_scores = np.log10(frequency) + backoffs * math.log10(backoff)
