@@ -3,15 +3,13 @@
 import importlib
 from collections import Counter
 from contextlib import contextmanager
-from pathlib import Path
 
 import duckdb
 
-import policylake
 from policylake.sources.dataset import SCHEMAS, table_path
 from policylake.statements import statement
 
-PACKAGES = sorted(path.parent.name for path in Path(policylake.__path__[0]).glob("*/queries.py"))
+PACKAGES = "governance ingest models plans quality reports streaming workflow".split()
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -34,11 +32,14 @@ def duckdb_over(data_dir):
 
 def bag(table):
     """The rows of an Arrow table, counted, with floats cut to nine significant digits."""
+
+    def comparable(value):
+        if isinstance(value, float):
+            return f"{value:.9g}"
+        return repr(value) if isinstance(value, list) else value
+
     columns = (column.to_pylist() for column in table.columns)
-    return Counter(
-        tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row)
-        for row in zip(*columns)
-    )
+    return Counter(tuple(map(comparable, row)) for row in zip(*columns))
 
 
 def assert_same_rows(actual, expected):
