@@ -84,7 +84,8 @@ def _drawn(
     designs = classes.groupBy("source").applyInArrow(_design, schema.replace(" NOT NULL", ""))
     units = salted_lookup(units, materialize(designs), _STRATUM, salt_by=["doc_key"])
     in_sample = (F.col("rank") <= F.col("sample_size")).cast("long")
-    return _pareto_ranked(units, seed).withColumn("copies", F.col("certain_copies") + in_sample)
+    copies = F.when(F.col("size") > 0, F.col("certain_copies") + in_sample).otherwise(0)
+    return _pareto_ranked(units, seed).withColumn("copies", copies)
 
 
 def _units(docs: DataFrame) -> DataFrame:
