@@ -24,7 +24,7 @@ def dedupe_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed_lines`` and the spans.
 
     ``removed_spans`` holds line numbers from 0, with exclusive ends. Lines compare exactly, and
-    blank ones go only if they lie inside a span. A text of any length is handled whole. One with
+    blank ones go only from between removed ones. A text of any length is handled whole. One with
     fewer than ``window`` non-blank lines stays as it is; null stays null, and like an empty text
     has no lines. A null id counts as the earliest. Rows that agree in id and text are one
     document and all get its result; other ties in the id are settled by the text's hash. Other

@@ -78,7 +78,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-class _Block(NamedTuple):
+class Block(NamedTuple):
     """Vectors with their int8 ``codes``, and the ``errors`` and ``norms`` in steps of ``scales``."""
 
     ids: np.ndarray
@@ -89,7 +89,8 @@ class _Block(NamedTuple):
     norms: np.ndarray
 
 
-def _quantised(rows: pa.Table) -> _Block:
+def quantised(rows: pa.Table) -> Block:
+    """The distinct rows, each scaled so that its greatest component becomes 127."""
     ids = rows["vec_id"].to_numpy()
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     vectors = vectors.astype(np.float64).reshape(len(ids), -1)
@@ -102,22 +103,22 @@ def _quantised(rows: pa.Table) -> _Block:
     norms = np.linalg.norm(steps, axis=1)
     # The margin covers the rounding of floating-point sums, for codes that happen to be exact.
     errors = np.linalg.norm(steps - codes, axis=1) + 1e-9 * norms
-    return _Block(ids, vectors, codes, peaks / 127, errors, norms)
+    return Block(ids, vectors, codes, peaks / 127, errors, norms)
 
 
 def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.Table:
     if not len(query_rows) or not len(candidate_rows):
         none = np.zeros(0, np.int64)
         return _best_lists(none, none, none, np.zeros(0), k)
-    queries, candidates = _quantised(query_rows), _quantised(candidate_rows)
+    queries, candidates = quantised(query_rows), quantised(candidate_rows)
     # BLAS has no integer product, but floats hold these sums of int8 products exactly.
     exact_type = np.float32 if candidates.codes.shape[1] * 127**2 < 2**24 else np.float64
     codes = candidates.codes.T.astype(exact_type)
     components = np.ascontiguousarray(candidates.vectors.T)
     lists = []
     for start in range(0, len(queries.ids), STRIP_ROWS):
-        strip = _Block(*(field[start : start + STRIP_ROWS] for field in queries))
-        rows, columns = _survivors(strip, candidates, strip.codes.astype(exact_type) @ codes, k)
+        strip = Block(*(field[start : start + STRIP_ROWS] for field in queries))
+        rows, columns = survivors(strip, candidates, strip.codes.astype(exact_type) @ codes, k)
         # Summing component by component gives equal vectors equal scores in every tile.
         scores = np.zeros(len(rows))
         for of_queries, of_candidates in zip(strip.vectors.T, components):
@@ -126,8 +127,8 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.T
     return pa.concat_tables(lists)
 
 
-def _survivors(
-    queries: _Block, candidates: _Block, products: np.ndarray, k: int
+def survivors(
+    queries: Block, candidates: Block, products: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that the error bounds cannot rule out of a query's best ``k``."""
     # By Cauchy-Schwarz, |q·x - code(q)·code(x)| <= |error(q)| |x| + |code(q)| |error(x)|.

@@ -61,8 +61,8 @@ def _merged(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         return stars(*(ends.to_numpy() for ends in pa.Table.from_batches(held).columns)).to_batches()
 
     held = []
-    for batch in batches:
-        held.append(batch)
+    for part in (b[at : at + links_at_once] for b in batches for at in range(0, len(b), links_at_once)):
+        held.append(part)
         if sum(map(len, held)) >= links_at_once:
             yield from merge(held)
             held = []
