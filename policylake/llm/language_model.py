@@ -11,31 +11,36 @@ The work is three relational steps, on rows that each hold a packed column of va
 3. Join the totals to their blocks, and sum the words' log scores per document.
 
 An n-gram leaves a block once however often it occurs, so common words and passages cause no skew.
-No count is pruned, and no part of the model is broadcast or collected.
+No count is pruned, and no part of the model is broadcast or collected. The n-grams outweigh their
+texts, so the first two steps take the partitions in rounds, which reuse the same disk space.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.llm.documents import doc_id, whole_text
 from policylake.llm.words import Words, as_lists, in_runs, split_words
+from policylake.operators.merge import stack
 from policylake.scratch import materialize
 
 ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 PARTITION_WORDS = 1_000_000
+ROUNDS = 2
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = "doc_ids array<long>, n_words long, counts binary, codes binary, hashes binary"
 _NGRAMS = "block long, part long, key_gaps binary, counts binary"
 _TOTALS = "block long, part long, totals binary"
@@ -48,13 +53,15 @@ def score_documents(
     backoff: float = BACKOFF,
     block_bytes: int = BLOCK_BYTES,
     partition_words: int = PARTITION_WORDS,
+    rounds: int = ROUNDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the summed ``log10_score`` and the ``perplexity``.
 
     Words are split at ASCII white space, with A to Z lower-cased, and n-grams are compared by
     64-bit hashes. ``n_backoffs`` counts the steps back to a shorter n-gram. ``n_unknown`` counts
     the words that no other row has; each backs off once more, to one in the other rows' words plus
-    one. ``block_bytes`` and ``partition_words`` bound a task's memory and do not affect scores.
+    one. ``block_bytes`` and ``partition_words`` bound a task's memory, and ``rounds`` the disk
+    space; none of them affects a score.
 
     Texts of any length are scored whole. Null and empty ones have no words, score 0 and have a
     null perplexity. Ids are only carried along, so they may be null, and repeated rows count as
@@ -70,8 +77,13 @@ def score_documents(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     parts = max(math.ceil(corpus_words / partition_words), cores)
 
-    ngrams = blocks.mapInArrow(partial(_partitioned_ngrams, order, parts), _NGRAMS)
-    totals = ngrams.groupBy("part").applyInArrow(_joined_to_counts, _TOTALS)
+    def totals_in(turn: int) -> DataFrame:
+        explode = partial(_partitioned_ngrams, order, range(turn, parts, rounds))
+        ngrams = blocks.mapInArrow(explode, _NGRAMS)
+        with _shuffles_released(docs.sparkSession):
+            return materialize(ngrams.groupBy("part").applyInArrow(_joined_to_counts, _TOTALS))
+
+    totals = stack(map(totals_in, range(rounds)))
 
     def scored(block: pa.Table, its_totals: pa.Table) -> pa.Table:
         return _scores(block, its_totals, order, backoff, corpus_words)
@@ -80,6 +92,17 @@ def score_documents(
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Unsigned integers, compressed byte plane by byte plane so that small ones take little room."""
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
@@ -114,22 +137,24 @@ def _distinct_ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partitioned_ngrams(
-    order: int, parts: int, batches: Iterator[pa.RecordBatch]
+    order: int, parts: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams with their counts, in one row per range of hashes."""
-    range_starts = np.arange(parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
+    """Each block's distinct n-grams with their counts, in one row for each of the ``parts``."""
+    range_starts = np.arange(parts.stop, dtype=np.uint64) * np.uint64((2**64 - 1) // parts.stop)
+    wanted = np.array(parts, np.int64)
     for batch in batches:
         for row in np.flatnonzero(batch["n_words"]):
             keys, counts = _distinct_ngrams(_words_of(batch, row), order)
             cuts = np.append(np.searchsorted(keys, range_starts), len(keys))
-            filled = np.flatnonzero(np.diff(cuts))
+            filled = wanted[cuts[wanted] < cuts[wanted + 1]]
             ranges = [slice(cuts[part], cuts[part + 1]) for part in filled]
+            gaps = (np.diff(keys[its], prepend=np.uint64(0)) for its in ranges)
             yield pa.record_batch(
                 {
                     "block": pa.repeat(batch["block"][row], len(filled)),
                     "part": filled,
-                    "key_gaps": [_packed(np.diff(keys[r], prepend=np.uint64(0))) for r in ranges],
-                    "counts": [_packed(counts[r]) for r in ranges],
+                    "key_gaps": pa.array(map(_packed, gaps), pa.binary()),
+                    "counts": pa.array([_packed(counts[its]) for its in ranges], pa.binary()),
                 }
             )
 
