@@ -23,6 +23,8 @@ SAMPLE_CHUNKS = 16
 TRAINING_STEPS = 500
 THRESHOLD = 0.3
 
+_SAMPLE = "key long, label int, chunks binary"
+
 
 def fit_classifier(
     docs: DataFrame,
@@ -46,7 +48,7 @@ def fit_classifier(
     chosen = F.broadcast(present.orderBy(draw).limit(sample_documents))
     texts = docs.select(doc_id(), document_key(), whole_text().alias("text")).join(chosen, "doc_id")
     texts = texts.select(F.xxhash64("doc_key").alias("key"), F.col("label").cast("int"), "text")
-    sample = texts.mapInArrow(partial(_sampled, sample_chunks), "key long, label int, chunks binary")
+    sample = texts.mapInArrow(partial(_sampled, sample_chunks), _SAMPLE)
     # Repeated ids can match more rows than were chosen, so the bound is applied once more.
     rows = sample.orderBy("key").take(sample_documents)
     chunks = [np.frombuffer(row.chunks, np.int16).reshape(-1, CHUNK_BYTES) for row in rows]

@@ -35,4 +35,5 @@ def literal(value: object, data_type: str) -> Column:
 
 def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A small table of constants. Unlike ``createDataFrame``, it needs no Python on executors."""
-    return spark.range(1, numPartitions=1).select(F.inline(literal(rows, f"array<struct<{schema}>>")))
+    constants = literal(rows, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(constants))

@@ -94,7 +94,7 @@ def score_documents(
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark free each query's shuffle files as it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -104,7 +104,7 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Unsigned integers, compressed byte plane by byte plane so that small ones take little room."""
+    """Unsigned integers, compressed by byte planes so that small ones take little room."""
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
     packer = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
@@ -165,7 +165,7 @@ def _joined_to_counts(ngrams: pa.Table) -> pa.Table:
     counts = np.concatenate([_unpacked(counts) for counts in ngrams["counts"]])
     _, entries = np.unique(np.concatenate(asked), return_inverse=True)
     count_table = np.bincount(entries, counts)
-    answers = np.split(count_table[entries], np.cumsum([len(keys) for keys in asked[:-1]], dtype=int))
+    answers = np.split(count_table[entries], np.cumsum(list(map(len, asked)))[:-1])
     return ngrams.select(["block", "part"]).append_column("totals", [list(map(_packed, answers))])
 
 

@@ -44,7 +44,8 @@ def without_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataF
     if "n_chars" in docs.columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(length))
-    return _cut(docs, window).where(untouched | text.rlike(WORD)).select(row.alias("row")).select("row.*")
+    kept = _cut(docs, window).where(untouched | text.rlike(WORD))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
@@ -62,7 +63,8 @@ def _first_windows(docs: DataFrame, window: int) -> DataFrame:
     def hashes(lines: Column) -> Column:
         def hash_at(start: Column) -> Column:
             covered = F.slice(lines, start + 1, window)
-            return F.struct(*(F.xxhash64(F.lit(half), covered).alias(half) for half in ("hi", "lo")))
+            halves = (F.xxhash64(F.lit(half), covered).alias(half) for half in ("hi", "lo"))
+            return F.struct(*halves)
 
         return F.transform(indexes(F.size(lines) - window + 1), hash_at)
 
@@ -74,7 +76,8 @@ def _first_windows(docs: DataFrame, window: int) -> DataFrame:
         .groupBy("hash.hi", "hash.lo")
         .agg(F.min(F.struct("doc_key", "number")).alias("first"))
     )
-    return firsts.groupBy("first.doc_key").agg(F.collect_list("first.number").alias("first_windows"))
+    numbers = F.collect_list("first.number").alias("first_windows")
+    return firsts.groupBy("first.doc_key").agg(numbers)
 
 
 def _cut_text(text: Column, first_windows: Column, window: int) -> Column:

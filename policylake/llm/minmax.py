@@ -62,7 +62,7 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray, permutations: int) -> np
 
 
 def band_keys(signed: np.ndarray, rows: int) -> np.ndarray:
-    """Per signature, a 64-bit key for each band. A permutation's two values are in different ones."""
+    """A 64-bit key per signature and band. A permutation's two values never share a band."""
     bands = signed.reshape(len(signed), -1, rows)
     keys = np.arange(1, bands.shape[1] + 1, dtype=np.uint64)
     for row in range(rows):

@@ -140,7 +140,7 @@ def _design(classes: pa.Table) -> pa.Table:
 def _sample_size(
     units: int, words: int, squares: float, wanted: float, available: int
 ) -> tuple[int, float]:
-    """A class's share of the ``wanted`` words as a number of documents, and their expected words."""
+    """A class's share of the ``wanted`` words, in documents, and the words to expect of them."""
     lean = squares * units / words - words
 
     def expected(size: int) -> float:

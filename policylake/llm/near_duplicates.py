@@ -92,8 +92,8 @@ def _judged(
     sets = materialize(_full_sets(docs, members, shingle_words))
 
     threshold = Fraction(str(similarity))
-    sizes = materialize(members.groupBy("pivot").agg(_slices(F.lit(True), slice_size).alias("slices")))
-    members = salted_lookup(members, sizes, ["pivot"], salt_by=["node"])
+    sizes = members.groupBy("pivot").agg(_slices(F.lit(True), slice_size).alias("slices"))
+    members = salted_lookup(members, materialize(sizes), ["pivot"], salt_by=["node"])
     parents = least_reachable(_links(_around_pivots(members), sets, threshold).union(copies))
     unsettled = materialize(_unsettled(members.where("slices > 1"), parents))
     if not unsettled.isEmpty():
@@ -151,7 +151,7 @@ def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``shingles`` of the documents that have candidates. Sets outweigh their texts."""
+    """The ``shingles`` of the members, made again: storing everyone's would outweigh the texts."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in in_runs(batches):
@@ -178,12 +178,14 @@ def _around_pivots(members: DataFrame) -> DataFrame:
     """A tile for each slice of a neighbourhood, with the pivot in all of them."""
     own = F.array(_dealt_into("slices"))
     tiles = F.when(F.col("node") == F.col("pivot"), indexes(F.col("slices"))).otherwise(own)
-    return members.select("pivot", F.explode(tiles).alias("tile"), "node", F.col("node").alias("label"))
+    label = F.col("node").alias("label")
+    return members.select("pivot", F.explode(tiles).alias("tile"), "node", label)
 
 
 def _unsettled(members: DataFrame, parents: DataFrame) -> DataFrame:
     """The neighbourhoods in which some member is ``apart`` from the pivot's component."""
-    labelled = members.join(parents, "node", "left").withColumn("label", F.coalesce("parent", "node"))
+    labelled = members.join(parents, "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("parent", "node"))
     of_pivot = F.max(F.when(F.col("node") == F.col("pivot"), F.col("label"))).alias("of_pivot")
     divided = (F.min("label") < F.max("label")).alias("divided")
     pivots = labelled.groupBy("pivot").agg(of_pivot, divided).where("divided")
@@ -245,7 +247,9 @@ def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     Shingles are taken in order of their first holder, so each strip of them concerns few sets.
     """
     holders = np.repeat(np.arange(len(sizes)), sizes)
-    _, firsts, which, counts = np.unique(shingles, True, True, True)
+    _, firsts, which, counts = np.unique(
+        shingles, return_index=True, return_inverse=True, return_counts=True
+    )
     is_shared = counts[which] > 1
     _, columns = np.unique(firsts[which[is_shared]], return_inverse=True)
     by_column = np.argsort(columns)

@@ -70,8 +70,8 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
-    usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-    return usable.select(
+    not_zero = F.exists(vector, lambda x: x != 0)
+    return vectors.where(F.col("vec_id").isNotNull() & finite & not_zero).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         vector.alias("embedding"),
         F.size(vector).alias("width"),
@@ -79,7 +79,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 class Block(NamedTuple):
-    """Vectors with their int8 ``codes``, and the ``errors`` and ``norms`` in steps of ``scales``."""
+    """Vectors, their int8 ``codes``, and ``errors`` and ``norms`` in steps of ``scales``."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -95,7 +95,8 @@ def quantised(rows: pa.Table) -> Block:
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     vectors = vectors.astype(np.float64).reshape(len(ids), -1)
     if len(np.unique(ids)) < len(ids):
-        _, once = np.unique(np.column_stack([ids, vectors.view(np.int64)]), True, axis=0)
+        whole_rows = np.column_stack([ids, vectors.view(np.int64)])
+        _, once = np.unique(whole_rows, return_index=True, axis=0)
         ids, vectors = ids[once], vectors[once]
     peaks = np.abs(vectors).max(axis=1)
     steps = vectors / peaks[:, None] * 127
@@ -164,7 +165,7 @@ def _merged(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for rank, (negated, vec_id) in enumerate(best, start=1):
                 yield query_id, rank, vec_id, -negated
 
-    types = {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
+    types = dict(query_id=pa.int64(), rank=pa.int32(), vec_id=pa.int64(), score=pa.float64())
     rows = neighbours()
     while some := list(islice(rows, OUTPUT_ROWS)):
         yield pa.record_batch(list(map(list, zip(*some))), schema=pa.schema(types))

@@ -84,7 +84,7 @@ def thresholds(
     fence_width: float = FENCE_WIDTH,
     fewest_documents: int = FEWEST_DOCUMENTS,
 ) -> DataFrame:
-    """Per ``lang`` and ``source``, each measure's ``low`` and ``high`` limit in a struct ``limits``.
+    """Per ``lang`` and ``source``, the ``limits``: a ``low`` and a ``high`` for each measure.
 
     A group of under ``fewest_documents`` uses the merged sketch of its language, and a language
     that small the merged sketch of the corpus.

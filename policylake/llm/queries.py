@@ -66,7 +66,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document for a mix of one and a half times the corpus."""
     docs = read_documents(spark, data_dir)
-    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
+    weights = mixing.cycled_weights(docs, SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(docs, weights, MIX_BUDGET, MAX_EPOCHS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select(
         "doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion"
@@ -94,7 +95,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the generic ones."""
+    """Each document's secrets as ``kind:start:end``; counts and a digest of the generic ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -91,7 +91,7 @@ def _postings_of(postings: DataFrame, trigrams: Collection[str]) -> DataFrame:
 def _candidates(postings: DataFrame, queries: Sequence[Query]) -> DataFrame:
     """The numbers of the rules that a document is a ``candidate_for``.
 
-    Postings meet by document, not by trigram, so the list of a common trigram is never in one place.
+    Postings meet by document, so the list of a common trigram is never gathered in one task.
     """
 
     def holds(query: Query | str) -> Column:

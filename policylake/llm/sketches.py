@@ -17,7 +17,7 @@ _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
 def sketch(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group, a ``count`` for each ``bucket`` of the non-negative values. Zero's bucket is null."""
+    """Per group, a ``count`` for each ``bucket`` of non-negative values; zero's is null."""
     bucket = F.ceil(F.log(_GROWTH, value)).cast("int").alias("bucket")
     return rows.where(F.col(value) >= 0).groupBy(*by, bucket).count()
 
@@ -33,7 +33,8 @@ def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float
     reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
     value = F.coalesce(2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1), F.lit(0.0))
     named = [
-        F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()
+        F.min(F.when(F.col("reached") >= share, value)).alias(name)
+        for name, share in shares.items()
     ]
     placed = sketches.withColumn("reached", reached)
     return placed.groupBy(*by).agg(F.sum("count").alias("count"), *named)

@@ -1,7 +1,7 @@
 """Connected components of integer ids, reached by turning links into stars around the least id.
 
 Links between copies are nearly stars to begin with. Union-find inside the tasks therefore settles
-them in one or two passes, and a long chain is at least halved by each.
+them in one or two passes, and each pass shortens a long chain by a constant share.
 """
 
 from __future__ import annotations
@@ -57,14 +57,10 @@ def stars(these: np.ndarray, those: np.ndarray) -> pa.Table:
 
 
 def _merged(links_at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merge(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        return stars(*(ends.to_numpy() for ends in pa.Table.from_batches(held).columns)).to_batches()
-
-    held = []
-    for part in (b[at : at + links_at_once] for b in batches for at in range(0, len(b), links_at_once)):
-        held.append(part)
-        if sum(map(len, held)) >= links_at_once:
-            yield from merge(held)
-            held = []
-    if held:
-        yield from merge(held)
+    held = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, np.stack(batch.columns)])
+        while held.shape[1] >= links_at_once:
+            yield from stars(*held[:, :links_at_once]).to_batches()
+            held = held[:, links_at_once:]
+    yield from stars(*held).to_batches()

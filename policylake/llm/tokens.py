@@ -54,7 +54,8 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         segments = segments.dictionary_encode()
-        ids = self._ids_of(segments.dictionary.to_numpy(zero_copy_only=False)).take(segments.indices)
+        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
+        ids = self._ids_of(distinct).take(segments.indices)
         text_ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets[1:-1])]
         return np.split(ids.values.to_numpy(), text_ends)
 

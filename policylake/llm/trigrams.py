@@ -35,7 +35,7 @@ EVERYTHING = Query(True, frozenset())
 
 
 def trigram_query(pattern: str) -> Query:
-    """What a text must hold for ``pattern`` to match in it; ``EVERYTHING`` if nothing is certain."""
+    """What a text must hold for ``pattern`` to match; ``EVERYTHING`` if nothing is certain."""
     if _AMBIGUOUS.search(pattern):
         return EVERYTHING
     try:
@@ -140,7 +140,8 @@ def _followed_by(left: _Part, right: _Part) -> _Part:
     if left.exact and right.exact:
         return _Part(seams, seams, exact=True)
     query = _all(left.required(), right.required(), _one_of(seams))
-    return _inexact(seams if left.exact else left.heads, seams if right.exact else right.tails, query)
+    heads, tails = seams if left.exact else left.heads, seams if right.exact else right.tails
+    return _inexact(heads, tails, query)
 
 
 def _inexact(heads, tails, query: Query) -> _Part:

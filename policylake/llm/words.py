@@ -76,7 +76,7 @@ def in_runs(
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row, and the offsets at which they start and the last one ends."""
+    """The bytes of all texts in a row, and the offsets of their borders, both ends included."""
     wide = texts.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
     offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]

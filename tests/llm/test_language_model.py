@@ -9,12 +9,15 @@ from policylake.llm.language_model import score_documents
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 
 
+def ngram_counts(words, order):
+    """The empty n-gram counts the words."""
+    ends = range(1, len(words) + 1)
+    return Counter(words[end - n : end] for end in ends for n in range(min(end, order) + 1))
+
+
 def by_dictionary(texts, order):
     texts = [tuple(words_of(ascii_lower(text))) for text in texts]
-    own = [
-        Counter(words[end - n : end] for end in range(1, len(words) + 1) for n in range(min(end, order) + 1))
-        for words in texts
-    ]
+    own = [ngram_counts(words, order) for words in texts]
     corpus = Counter()
     for counts in own:
         corpus.update(counts)
@@ -39,7 +42,8 @@ def test_scores_do_not_depend_on_blocks_partitions_or_rounds(spark, order, layou
     rows += [*ODD_ROWS, *((200 + n, "the same words in a third of all rows") for n in range(80))]
     found = score_documents(documents(spark, rows), order, **layout).collect()
     expected = list(by_dictionary([row[1] for row in rows], order))
-    assert Counter(row[:2] for row in found) == Counter((r[0], e[0]) for r, e in zip(rows, expected))
+    sizes = Counter((row[0], size) for row, (size, _) in zip(rows, expected))
+    assert Counter(row[:2] for row in found) == sizes
     scores = sorted((row.doc_id or -1, row.log10_score) for row in found)
     wanted = sorted((row[0] or -1, score) for row, (_, score) in zip(rows, expected))
     assert [score for _, score in scores] == pytest.approx([score for _, score in wanted])

@@ -44,7 +44,7 @@ def test_the_filters_lose_no_match(spark, percent):
     def text(words):
         return "".join(w + draw.choice(" ,\n_") for w in draw.choices(vocabulary, weights, k=words))
 
-    templates = [Template(f"t{n}", text(draw.randint(1, 9)), verbatim=n % 3 == 0) for n in range(15)]
+    templates = [Template(f"t{n}", text(draw.randint(1, 9)), n % 3 == 0) for n in range(15)]
     templates += [Template("twice", "a a", verbatim=True), Template("accents", "ké É")]
     rows = [(n, text(draw.randrange(60)).upper() if n % 5 == 0 else text(40)) for n in range(80)]
     expected = [(n, *every_match(text, templates, percent, stride=5)) for n, text in rows]

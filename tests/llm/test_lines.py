@@ -55,7 +55,8 @@ def test_odd_rows_keep_their_text_and_a_long_copy_loses_it(spark):
 
 
 def test_ties_in_the_id_leave_one_occurrence_and_repeated_rows_fare_alike(spark):
-    rows = [(None, "a\nb\nc"), (None, "a\nb\nc"), (0, "a\nb\nc"), (5, "1\nx\ny\nz"), (5, "2\nx\ny\nz")]
+    rows = [(None, "a\nb\nc"), (None, "a\nb\nc"), (0, "a\nb\nc")]
+    rows += [(5, "1\nx\ny\nz"), (5, "2\nx\ny\nz")]
     found = dedupe_lines(documents(spark, rows)).select("doc_id", "n_removed_lines").collect()
     assert in_order(found) == [(0, 3), (5, 0), (5, 3), (None, 0), (None, 0)]
 

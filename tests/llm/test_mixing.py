@@ -38,7 +38,8 @@ def sources():
     draw = random.Random(1)
     counts = {"hot": 3000, "B": 900, "a": 30, "é": 800, "😀": 400, "￿": 500, None: 700, "z": 1}
     return {
-        name: [int(draw.lognormvariate(4, 1)) for _ in range(count)] for name, count in counts.items()
+        name: [int(draw.lognormvariate(4, 1)) for _ in range(count)]
+        for name, count in counts.items()
     }
 
 

@@ -61,7 +61,7 @@ def test_the_choice_is_the_fullest_of_all():
     for _ in range(300):
         stock = {length: draw.randint(1, 3) for length in draw.sample(range(1, 40), 4)}
         room = draw.randrange(90)
-        choices = product(*(range(0, length * count + 1, length) for length, count in stock.items()))
+        choices = product(*(range(0, length * n + 1, length) for length, n in stock.items()))
         chosen = fullest_choice(stock.items(), room)
         assert sum(chosen) == max(total for total in map(sum, choices) if total <= room)
         assert Counter(chosen) <= Counter(stock)

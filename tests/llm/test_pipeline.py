@@ -23,7 +23,8 @@ def with_odd_rows(docs):
 def test_planted_and_odd_rows_on_their_way_to_the_sequences(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     corpus = read_documents(spark, data_dir)
-    good = corpus.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id").where("quality = 1")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    good = corpus.join(labels, "doc_id").where("quality = 1")
     text = good.where("size(split(text, '\\n')) > 8").orderBy("doc_id").first().text
     own_line = " ".join(reversed(text.split()))
     # Made up for the test: junk, a copy, a copy with other line breaks, and a long quotation.

@@ -19,7 +19,8 @@ def counted(text):
     repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
     symbols = sum(letter in "#*$%&|<>" for letter in text or "")
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, duplicates, len(repeated), failed
 
 
 def test_counts_match_plain_python_on_random_and_odd_rows(spark):
@@ -50,14 +51,16 @@ def test_limits_follow_the_source_and_small_groups_borrow_them(spark):
 
 
 def test_stored_sketches_set_the_limits_for_a_later_batch(spark):
-    earlier = sketch_measures(measure_documents(documents(spark, [(n, prose(n)) for n in range(50)])))
+    yesterday = documents(spark, [(n, prose(n)) for n in range(50)])
+    earlier = sketch_measures(measure_documents(yesterday))
     batch = documents(spark, [(1, marked_up(1))])
     assert not judge_documents(batch, earlier_sketches=earlier).first().kept
 
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = [0.0] * 300 + np.random.default_rng(0).lognormal(0, 3, 2700).tolist()
-    rows = spark.createDataFrame([(n % 7, "all", v) for n, v in enumerate(values)], ["part", "g", "v"])
+    in_parts = [(n % 7, "all", value) for n, value in enumerate(values)]
+    rows = spark.createDataFrame(in_parts, ["part", "g", "v"])
     merged = sketches.merge(sketches.sketch(rows, ["part", "g"], "v"), ["g"])
     shares = {"low": 0.05, "median": 0.5, "high": 0.99}
     _, count, *found = sketches.quantiles(merged, ["g"], shares).first()

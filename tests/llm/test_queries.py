@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import shutil
 import zlib
 
 import duckdb
@@ -118,7 +119,7 @@ def test_held_out_labels_are_predicted_but_never_learnt(spark, data_dir, tmp_pat
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in labels.doc_id]
     labels.loc[held_out, "quality"] = 1 - labels.quality
     labels.to_parquet(table_path(tmp_path, "labels"))
-    pq.write_table(pq.read_table(table_path(data_dir, "documents")), table_path(tmp_path, "documents"))
+    shutil.copy(table_path(data_dir, "documents"), tmp_path)
 
     scores, misled = (queries.quality_scores(spark, d).collect() for d in (data_dir, tmp_path))
     assert [r.score for r in sorted(scores)] == pytest.approx([r.score for r in sorted(misled)])
@@ -136,9 +137,10 @@ def test_the_rules_count_exactly_and_agree_with_the_labels(spark, data_dir, text
 
 
 def test_packed_pieces_carry_the_checksums_of_their_ids(spark, data_dir, texts):
-    tokenizer = load_tokenizer(tokenizer_file())
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in texts.items()}
-    pieces, covered = sorted(queries.packed_sequences(spark, data_dir).collect()), dict.fromkeys(ids, 0)
+    encode = load_tokenizer(tokenizer_file()).encode
+    ids = {n: [*encode(text, add_special_tokens=False).ids, 0] for n, text in texts.items()}
+    pieces = sorted(queries.packed_sequences(spark, data_dir).collect())
+    covered = dict.fromkeys(ids, 0)
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
         assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))

@@ -58,7 +58,7 @@ def satisfies(text, query):
 
 def test_the_index_loses_no_secret_and_places_count_code_points(spark):
     draw = random.Random(1)
-    texts = ("".join(s + draw.choice(["", " ", "\n"]) for s in draw.sample(SAMPLES, 4)) for _ in range(150))
+    texts = (draw.choice(["", " ", "\n"]).join(draw.sample(SAMPLES, 4)) for _ in range(150))
     at_piece_border = (" " * (PIECE_BYTES - n) + SAMPLES[5] for n in range(5))
     rows = [*enumerate([*texts, *at_piece_border, f"{LONG_TEXT} {SAMPLES[0]}"]), *ODD_ROWS]
     rows += [(None, SAMPLES[5]), (7, SAMPLES[0]), (7, SAMPLES[0]), (8000, "token=abcdef " * 5000)]
@@ -81,7 +81,9 @@ def test_only_the_rule_without_literals_scans_everything():
     assert not satisfies("a passage on the api", queries["assign"])
 
 
-@pytest.mark.parametrize("pattern", [r"abc[d[e]]", r"abc[a-z&&[^b]]", r"(?iu)abc", r"abc\p{L}", "a.c"])
+@pytest.mark.parametrize(
+    "pattern", [r"abc[d[e]]", r"abc[a-z&&[^b]]", r"(?iu)abc", r"abc\p{L}", "a.c"]
+)
 def test_what_is_not_understood_requires_nothing(pattern):
     assert trigram_query(pattern) == EVERYTHING
 
@@ -92,7 +94,8 @@ def test_every_match_of_a_random_pattern_satisfies_its_query():
     def pattern(depth):
         atoms = ["a", "b", "C", "ab", "bCa", "[ab]", "[^a]", ".", "(?=a)b"]
         if depth:
-            atoms += [f"({pattern(depth - 1)})", f"(?:{pattern(depth - 1)}|{pattern(depth - 1)})"] * 2
+            first, second, third = (pattern(depth - 1) for _ in range(3))
+            atoms += [f"({first})", f"(?:{second}|{third})"] * 2
         repeats = ["", "", "", "", "?", "+", "*", "{2}", "{2,5}", "{4}"]
         return "".join(draw.choice(atoms) + draw.choice(repeats) for _ in range(draw.randint(1, 4)))
 
