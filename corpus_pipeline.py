@@ -24,7 +24,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut three-line passages that occur earlier, and drop documents that lose every word.
 
-    Null and empty texts stay as they are, a null id counts as earliest, and repeated rows fare alike.
+    Null and empty texts stay, a null id counts as earliest, and repeated rows fare alike.
     """
     return lines.without_repeated_lines(docs)
 
