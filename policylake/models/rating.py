@@ -2,15 +2,18 @@
 
 Rows are first summed into rating cells, one for each combination of factors, and MLlib is fitted
 to the weighted cells. That gives the model of the rows themselves, but reads them once, however
-many iterations the fit takes. Scoring is a plain column expression.
+many iterations the fit takes.
+
+Every level has an effect, however many there are. Levels are hashed into ``BUCKETS`` buckets, which
+bounds the size of the model, and a ridge penalty draws the effects of rare ones towards zero.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -18,34 +21,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.functions.text import code
+from policylake.operators.joins import lookup
 from policylake.scratch import materialize, scratch_scope
 
-# Only the commonest values get an effect of their own, which bounds the model's size on any data.
-# A row with a rarer or unseen value is still scored, like an average row in that respect.
-MOST_EFFECTS = 1_000
-FEWEST_ROWS_PER_EFFECT = 5
+BUCKETS = 1 << 20
 
-# A slight ridge penalty, because the indicators of a category's values add up to a constant.
-RIDGE = 1e-3
+# The penalty weighs about as much as this many rows on which a level made no difference.
+PRIOR_ROWS = 2
 
 
 @dataclass(frozen=True)
 class RatingTable:
-    """A base, an effect for each level of each category, and a slope for each number."""
+    """A base, an effect for the bucket of each level of ``categories``, and slopes for numbers."""
 
     base: float = 0.0
-    effects: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    categories: Sequence[str] = ()
+    effects: Mapping[str, float] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
-    def score(self) -> Column:
-        """The sum of all that applies to a row. The numbers must not be null."""
-        total = F.lit(self.base)
-        for category, effects in self.effects.items():
-            by_level = F.from_json(F.lit(json.dumps(effects)), "map<string,double>")
-            total += F.zeroifnull(F.try_element_at(by_level, _level(category)))
-        for number, slope in self.slopes.items():
-            total += F.col(number) * slope
-        return total
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add the sum of all that applies to each row as ``score``. Numbers must not be null."""
+        by_numbers = (F.col(number) * slope for number, slope in self.slopes.items())
+        rows = rows.withColumn("score", sum(by_numbers, F.lit(self.base)))
+        if not self.effects:
+            return rows
+        effects = pa.table({"_bucket": list(self.effects), "_effect": list(self.effects.values())})
+        effects = F.broadcast(rows.sparkSession.createDataFrame(effects))
+        for category in self.categories:
+            rows = lookup(rows.withColumn("_bucket", _bucket(category)), effects, ["_bucket"])
+            rows = rows.withColumn("score", F.col("score") + F.zeroifnull("_effect"))
+            rows = rows.drop("_bucket", "_effect")
+        return rows
 
 
 def fit_mean(
@@ -55,7 +61,7 @@ def fit_mean(
     cells = rows.groupBy(*_factors(categories, numbers)).agg(
         F.avg(label).alias("label"), F.count("*").alias("rows")
     )
-    learner = LinearRegression(weightCol="rows", solver="normal", regParam=RIDGE)
+    learner = LinearRegression(weightCol="rows")
     return _fit(learner, cells, categories, numbers)
 
 
@@ -66,17 +72,17 @@ def fit_log_odds(
     cells = rows.groupBy(*_factors(categories, numbers), label.alias("label")).agg(
         F.count("*").alias("rows")
     )
-    learner = LogisticRegression(weightCol="rows", family="binomial", regParam=RIDGE, tol=1e-4)
+    learner = LogisticRegression(weightCol="rows", family="binomial", tol=1e-4)
     return _fit(learner, cells, categories, numbers)
 
 
-def _level(category: str) -> Column:
-    """A category's value as ``category=CODE``. Null is a level too: the bare category name."""
-    return F.concat_ws("=", F.lit(category), code(category))
+def _bucket(category: str) -> Column:
+    """The bucket of a category's standardized value. Null is a level too."""
+    return F.pmod(F.xxhash64(F.lit(category), code(category)), F.lit(BUCKETS)).cast("string")
 
 
 def _factors(categories: Sequence[str], numbers: Sequence[str]) -> list[Column]:
-    return [*(_level(category).alias(category) for category in categories), *map(F.col, numbers)]
+    return [*(_bucket(category).alias(category) for category in categories), *map(F.col, numbers)]
 
 
 def _fit(
@@ -86,26 +92,18 @@ def _fit(
     numbers: Sequence[str],
 ) -> RatingTable:
     with scratch_scope(cells.sparkSession):
-        cells = materialize(cells).withColumn("levels", F.array(*categories))
-        levels = _common_levels(cells)
-        if levels:
-            encoder = CountVectorizerModel.from_vocabulary(levels, "levels", "indicators")
-            cells = encoder.transform(cells)
-        elif cells.isEmpty():
+        cells = materialize(cells).withColumn("buckets", F.array(*categories))
+        used = cells.select(F.explode("buckets").alias("bucket"), "rows").groupBy("bucket")
+        rows_by_bucket = dict(used.sum("rows").collect())
+        if not rows_by_bucket:
             return RatingTable()
-        inputs = [*numbers, "indicators"] if levels else [*numbers]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        buckets = sorted(rows_by_bucket)
+        cells = CountVectorizerModel.from_vocabulary(buckets, "buckets", "present").transform(cells)
+        assembler = VectorAssembler(inputCols=["present", *numbers], outputCol="features")
+        penalty = PRIOR_ROWS * len(categories) / sum(rows_by_bucket.values())
+        learner = learner.setRegParam(penalty).setStandardization(False)
         model = learner.fit(assembler.transform(cells))
 
-    weights = dict(zip([*numbers, *levels], model.coefficients.toArray().tolist(), strict=True))
-    effects = {
-        category: {level: weights[level] for level in levels if level.split("=")[0] == category}
-        for category in categories
-    }
-    return RatingTable(model.intercept, effects, {number: weights[number] for number in numbers})
-
-
-def _common_levels(cells: DataFrame) -> list[str]:
-    counts = cells.select(F.explode("levels").alias("level"), "rows").groupBy("level").sum("rows")
-    common = counts.toDF("level", "rows").where(F.col("rows") >= FEWEST_ROWS_PER_EFFECT)
-    return [row.level for row in common.orderBy(F.desc("rows"), "level").take(MOST_EFFECTS)]
+    weights = model.coefficients.toArray().tolist()
+    slopes = dict(zip(numbers, weights[len(buckets) :], strict=True))
+    return RatingTable(model.intercept, categories, dict(zip(buckets, weights)), slopes)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.flags import is_closed_claim
 from policylake.functions.text import code
-from policylake.models.rating import RatingTable, fit_log_odds, fit_mean
+from policylake.models.rating import fit_log_odds, fit_mean
 from policylake.operators.salting import salted_lookup
 
 SEVERITY_CATEGORIES = ("claim_type", "state", "policy_type", "premium_band")
@@ -47,10 +47,10 @@ def severity_predictions(claims: DataFrame, policies: DataFrame, cutoff: date) -
     is_past = F.col("incident_date") < cutoff
     log_cost = F.log1p("total_incurred")
     table = fit_mean(closed.where(is_past), log_cost, SEVERITY_CATEGORIES, ["log_lag"])
-    return closed.where(~is_past).select(
+    return table.with_score(closed.where(~is_past)).select(
         "claim_id",
         F.col("total_incurred").alias("actual_severity"),
-        F.greatest(F.expm1(_log_amount(table)), F.lit(0.0)).alias("predicted_severity"),
+        F.greatest(F.expm1(_log_amount()), F.lit(0.0)).alias("predicted_severity"),
     )
 
 
@@ -71,8 +71,8 @@ def cancellation_risks(policies: DataFrame, cutoff: date, as_of: date) -> DataFr
     is_past = F.col("effective_date") < cutoff
     past = ended.where(is_past)
     table = fit_log_odds(past, F.col("cancelled"), CANCELLATION_CATEGORIES, ["term_years"])
-    probability = (1 / (1 + F.exp(-table.score()))).alias("cancel_probability")
-    return ended.where(~is_past).select("policy_number", "cancelled", probability)
+    probability = (1 / (1 + F.exp(-F.col("score")))).alias("cancel_probability")
+    return table.with_score(ended.where(~is_past)).select("policy_number", "cancelled", probability)
 
 
 def premium_anomaly_scores(policies: DataFrame, factor: float = 5.0) -> DataFrame:
@@ -89,7 +89,7 @@ def premium_anomaly_scores(policies: DataFrame, factor: float = 5.0) -> DataFram
 
     def with_expectation_from(training: DataFrame) -> DataFrame:
         table = fit_mean(training, log_premium, PREMIUM_CATEGORIES, ["start_year"])
-        return priced.withColumn("log_expected", _log_amount(table))
+        return table.with_score(priced).withColumn("log_expected", _log_amount())
 
     plausible = with_expectation_from(priced).where(~is_anomaly)
     return with_expectation_from(plausible).select(
@@ -101,5 +101,5 @@ def premium_anomaly_scores(policies: DataFrame, factor: float = 5.0) -> DataFram
     )
 
 
-def _log_amount(table: RatingTable) -> Column:
-    return F.greatest(F.least(table.score(), F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))
+def _log_amount() -> Column:
+    return F.greatest(F.least("score", F.lit(_LOG_LIMIT)), F.lit(-_LOG_LIMIT))

@@ -15,9 +15,6 @@ from policylake.session import run_together
 
 FIGURES = ("policy_count", "premium", "claim_count", "incurred")
 
-# The width of a grid cell, in standard deviations.
-GRID_STEP = 0.1
-
 
 def behaviour(policies: DataFrame, claims: DataFrame) -> DataFrame:
     """The ``FIGURES`` of each policyholder."""
@@ -58,20 +55,16 @@ def with_segments(customers: DataFrame, segments: int = 5, starts: int = 3) -> D
 def _centres(points: DataFrame, axes: list[str], segments: int, starts: int) -> list[list[float]]:
     """The centres of the tightest of several k-means runs, each of which finds a local optimum.
 
-    All points of a fine grid's cell take part as their mean, weighted by their number. So the
-    customers are read once, and the iterations cost the same however many customers there are.
+    Every distinct point takes part, weighted by its number of customers.
     """
-    cells = points.groupBy(*(F.floor(F.col(axis) / GRID_STEP) for axis in axes)).agg(
-        F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("customers")
-    )
+    distinct = points.groupBy(*axes).agg(F.count("*").alias("customers"))
     learners = [
         KMeans(k=segments, weightCol="customers", seed=seed, tol=0.005, maxIter=50)
         for seed in range(starts)
     ]
     with scratch_scope(points.sparkSession):
-        cells = materialize(cells.select("mean", "customers"))
-        cells = cells.withColumn("features", array_to_vector(F.col("mean")))
-        models = run_together(points.sparkSession, *(partial(k.fit, cells) for k in learners))
+        distinct = materialize(distinct).withColumn("features", array_to_vector(F.array(*axes)))
+        models = run_together(points.sparkSession, *(partial(k.fit, distinct) for k in learners))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

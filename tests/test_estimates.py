@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from policylake.models import queries as models
+from policylake.models.rating import fit_mean
 from policylake.models.risk import severity_predictions
 from policylake.models.segments import FIGURES
 from policylake.quality import queries as quality
@@ -143,6 +144,17 @@ def test_held_out_amounts_do_not_reach_the_severity_model(spark, awkward_dir):
     assert first and first == pytest.approx(second)
 
 
+def test_a_rare_level_among_very_many_has_its_own_shrunken_effect(spark):
+    common = spark.range(12_000).selectExpr("string(id % 1200) AS city", "0.0D AS cost")
+    rare = spark.range(3).selectExpr("'last' AS city", "1.0D AS cost")
+    rows = common.union(rare).withColumn("cost", F.col("cost") + F.length("city") % 2)
+    table = fit_mean(rows, F.col("cost"), ["city"], [])
+    cities = spark.createDataFrame([("last",), ("unseen",)], ["city"])
+    scores = dict(table.with_score(cities).collect())
+    assert scores["unseen"] == table.base
+    assert 0.3 < (scores["last"] - table.base) / (1 - table.base) < 1
+
+
 def test_cancellation_risk_ranks_and_is_calibrated_on_held_out_policies(spark, large_dir):
     scored = models.predict_policy_cancellation(spark, large_dir).toPandas()
     ranks = scored.cancel_probability.rank()[scored.cancelled == 1]
