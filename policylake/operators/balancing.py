@@ -2,66 +2,40 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import lookup
-from policylake.scratch import materialize
+from policylake.filesystem import OwnFolder
+from policylake.scratch import scratch_folder
 
-SMALL_TABLE_CELLS = 100_000
+SWEEPS_PER_WRITE = 5
 MAX_SWEEPS = 200_000
 
 
 def with_balanced_rate(
-    cells: DataFrame,
-    row: str,
-    column: str,
-    weight: str,
-    total: str,
-    tolerance: float = 1e-12,
-    small_table_cells: int = SMALL_TABLE_CELLS,
+    cells: DataFrame, row: str, column: str, weight: str, total: str, tolerance: float = 1e-12
 ) -> DataFrame:
     """Add ``rate``, a row factor times a column factor, to cells with positive weights and totals.
 
     In every row and every column, ``weight * rate`` sums to the same as ``total``. Rows and
-    columns are rescaled in turn until no rate moves by more than ``tolerance``. A table counted to
-    be small is solved in memory, where a sweep takes microseconds; a larger one stays in Spark.
+    columns are rescaled in turn until a sweep moves no rate by more than ``tolerance``. A window
+    holds one cell per level of the other axis. Only the newest state stays on disk.
     """
-    cells = materialize(cells)
-    fit = _fit_in_memory if cells.count() <= small_table_cells else _fit_in_spark
-    return fit(cells, [row, column], weight, total, tolerance)
-
-
-def _fit_in_memory(
-    cells: DataFrame, axes: list[str], weight: str, total: str, tolerance: float
-) -> DataFrame:
-    table = cells.toArrow()
-    weights, totals = table[weight].to_numpy(), table[total].to_numpy()
-    levels = [table[axis].combine_chunks().dictionary_encode().indices.to_numpy() for axis in axes]
-    rates = np.ones(len(table))
-    for _ in range(MAX_SWEEPS):
-        before = rates
-        for level in levels:
-            shortfalls = np.bincount(level, totals) / np.bincount(level, weights * rates)
-            rates = rates * shortfalls[level]
-        if np.allclose(rates, before, rtol=tolerance, atol=0):
-            return cells.sparkSession.createDataFrame(table.append_column("rate", [rates]))
-    raise ArithmeticError(f"The table is not balanced after {MAX_SWEEPS} sweeps.")
-
-
-def _fit_in_spark(
-    cells: DataFrame, axes: list[str], weight: str, total: str, tolerance: float
-) -> DataFrame:
-    rate = F.col("rate")
-    shortfall = (F.sum(total) / F.sum(F.col(weight) * rate)).alias("_shortfall")
+    spark, rate = cells.sparkSession, F.col("rate")
+    parent, previous = scratch_folder(spark, "balancing"), None
     cells = cells.withColumn("rate", F.lit(1.0))
-    for _ in range(MAX_SWEEPS):
-        cells = cells.withColumn("_before", rate)
-        for axis in axes:
-            cells = lookup(cells, cells.groupBy(axis).agg(shortfall), [axis])
-            cells = cells.withColumn("rate", rate * F.col("_shortfall")).drop("_shortfall")
-        cells = materialize(cells)
+    for _ in range(0, MAX_SWEEPS, SWEEPS_PER_WRITE):
+        for _ in range(SWEEPS_PER_WRITE):
+            cells = cells.withColumn("_before", rate)
+            for level in map(Window.partitionBy, (row, column)):
+                shortfall = F.sum(total).over(level) / F.sum(F.col(weight) * rate).over(level)
+                cells = cells.withColumn("rate", rate * shortfall)
+        state = OwnFolder(spark, parent, "state")
+        cells.write.parquet(state.path)
+        cells = spark.read.schema(cells.schema).parquet(state.path)
+        if previous:
+            previous.remove()
+        previous = state
         if cells.where(F.abs(rate / F.col("_before") - 1) > tolerance).isEmpty():
             return cells.drop("_before")
     raise ArithmeticError(f"The table is not balanced after {MAX_SWEEPS} sweeps.")

@@ -1,7 +1,8 @@
 """Texts within two edits of each other, found by a join on signatures, not among all pairs.
 
 Two such texts always share a signature, so no match is missed, and every candidate pair is then
-checked on its whole texts.
+checked on its whole texts, once. The texts of a common signature are dealt into groups, and each
+two groups meet under a join key of their own, so no task gets all of them.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ MAX_EDITS = 2
 
 # A text has quadratically many deletion signatures, so longer ones are cut into segments instead.
 LONGEST_SHORT_TEXT = 48
+TEXTS_PER_GROUP = 256
 
 
-def similar_texts(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, block: Sequence[str], text: str, texts_per_group: int = TEXTS_PER_GROUP
+) -> DataFrame:
     """Among distinct texts per block, each ``text`` with every ``other`` one within two edits.
 
     Pairs come in both orders, with their ``distance``.
@@ -32,17 +36,30 @@ def similar_texts(texts: DataFrame, block: Sequence[str], text: str) -> DataFram
 
     # Nearly all signatures belong to one text alone, which shows without shuffling any text.
     is_shared = F.min(F.xxhash64(text)) != F.max(F.xxhash64(text))
-    signatures = signed.groupBy("_signature").agg(is_shared.alias("is_shared")).where("is_shared")
-    shared = lookup(signed, broadcast_if_small(signatures), ["_signature"], "left_semi")
-    shared = materialize(shared.distinct())
+    groups = F.ceil(F.count("*") / texts_per_group).alias("_groups")
+    signatures = signed.groupBy("_signature").agg(is_shared.alias("is_shared"), groups)
+    signatures = broadcast_if_small(signatures.where("is_shared").drop("is_shared"))
+    shared = materialize(lookup(signed, signatures, ["_signature"], "inner").distinct())
 
-    others = shared.withColumnRenamed(text, "other")
-    return (
-        lookup(shared, others, ["_signature", *block], "inner", where=F.col(text) != F.col("other"))
+    pairs = (
+        candidate_pairs(shared, block, text)
         .select(*block, text, "other", F.levenshtein(text, "other", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
-        .distinct()
     )
+    turned = F.struct(F.col("other").alias(text), F.col(text).alias("other"))
+    both_ways = F.inline(F.array(F.struct(text, "other"), turned))
+    return pairs.select(*block, both_ways, "distance").distinct()
+
+
+def candidate_pairs(signed: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Each two texts of a ``_signature`` in one order, in the tile of their two ``_groups``."""
+    group = F.pmod(F.xxhash64(text), "_groups")
+    these = signed.withColumn("_low", group)
+    these = these.withColumn("_high", F.explode(F.sequence("_low", F.col("_groups") - 1)))
+    those = signed.withColumn("_high", group).withColumnRenamed(text, "other").drop("_groups")
+    those = those.withColumn("_low", F.explode(F.sequence(F.lit(0), "_high")))
+    once = (F.col("_low") < F.col("_high")) | (F.col(text) < F.col("other"))
+    return lookup(these, those, ["_signature", "_low", "_high", *block], "inner", where=once)
 
 
 def _with_signatures(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:

@@ -77,6 +77,22 @@ def executed_plan(rows):
     return physical_plan(rows)
 
 
+def shuffled_rows(rows):
+    """Run a query and return how many rows its shuffles moved."""
+
+    def moved_by(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return moved_by(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return moved_by(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(moved_by(children.apply(i)) for i in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    rows.collect()
+    return moved_by(rows._jdf.queryExecution().executedPlan())
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, start=1):

@@ -28,6 +28,7 @@ from tests.support import (
     executed_plan,
     physical_plan,
     settings,
+    shuffled_rows,
 )
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -79,6 +80,23 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how, hot_key):
     assert max(task_sizes) < sum(task_sizes) / 4
 
 
+@pytest.mark.parametrize(("key", "most_copies"), [("id", 0), ("if(id % 3 = 0, 0, id)", 32)])
+def test_only_hot_keys_are_copied_and_only_as_their_share_warrants(spark, key, most_copies):
+    rows, table = spark.range(30_000).selectExpr("id", f"{key} AS k"), spark.range(30_000).toDF("k")
+    with settings(spark, NO_BROADCAST):
+        moved = shuffled_rows(salted_lookup(rows, table, ["k"], "left_anti", salt_by=["id"]))
+    assert most_copies / 3 <= moved - 60_000 <= most_copies
+
+
+def test_the_pairs_of_one_signature_are_formed_once_and_by_many_tasks(spark):
+    signed = spark.range(200).selectExpr("string(id) AS t", "7 AS _signature", "20L AS _groups")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        pairs = similarity.candidate_pairs(signed, [], "t")
+        pairs = pairs.select("t", "other", F.spark_partition_id()).collect()
+    assert len(pairs) == len({frozenset(pair[:2]) for pair in pairs}) == math.comb(200, 2)
+    assert max(Counter(pair[2] for pair in pairs).values()) < len(pairs) / 4
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
 def test_only_a_summary_within_the_limit_is_broadcast(spark, limit, is_broadcast):
     with settings(spark, NO_BROADCAST):
@@ -214,12 +232,11 @@ def test_no_similar_text_is_missed(spark, length):
     pairs = ((g, a, b, edit_distance(a, b)) for (g, a), (h, b) in all_pairs if g == h)
     expected = sorted(pair for pair in pairs if pair[-1] <= 2)
     frame = spark.createDataFrame(sorted(texts), "g int, t string")
-    found = similarity.similar_texts(frame, ["g"], "t")
+    found = similarity.similar_texts(frame, ["g"], "t", texts_per_group=5)
     assert expected and sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize("small_table_cells", [100, 0])
-def test_balanced_rates_reproduce_all_margins(spark, small_table_cells):
+def test_balanced_rates_reproduce_all_margins(spark):
     cells = [
         ("a", "x", 10, 30.0),
         ("a", "y", 9, 80.0),
@@ -228,8 +245,7 @@ def test_balanced_rates_reproduce_all_margins(spark, small_table_cells):
         ("c", "z", 2, 9.0),
     ]
     frame = spark.createDataFrame(cells, "r string, c string, n long, total double")
-    fitted = with_balanced_rate(frame, "r", "c", "n", "total", small_table_cells=small_table_cells)
-    fitted = fitted.collect()
+    fitted = with_balanced_rate(frame, "r", "c", "n", "total").collect()
     for level in "abcxyz":
         margin = [cell for cell in fitted if level in (cell.r, cell.c)]
         total = sum(cell.total for cell in margin)
