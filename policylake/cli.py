@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from policylake.functions.times import utc_now
-from policylake.governance.access import Principal, grant_regions, publish_secure_views
-from policylake.ingest.landing import landing_task
+from policylake.governance import access
+from policylake.ingest.landing import landed_files, landing_task
 from policylake.operators.merge import stack
 from policylake.plans import sql_checks
 from policylake.plans.feeds import FEEDS
 from policylake.plans.orphans import retry_orphans
 from policylake.plans.reconcile import growth, state_of
-from policylake.plans.refresh import catch_up_star
+from policylake.plans.refresh import update_star
 from policylake.plans.star import StoredStar
 from policylake.plans.validated import Audit
-from policylake.reports import kpis
+from policylake.plans.withdrawal import withdraw_day
+from policylake.reports import kpi_history, kpis, shared_views
 from policylake.session import build_session
 from policylake.sources import catalog
 from policylake.sources.warehouse import Warehouse
@@ -44,13 +45,15 @@ def run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Take new delivered files through every layer, once."""
     folders = (options.policy_folder, options.claim_folder)
     clock = options.clock or utc_now()
-    return files_to_reports(warehouse, *folders, clock, options.strict, _audit(options))
+    choices = (options.strict, _audit(options), options.incremental)
+    return files_to_reports(warehouse, *folders, clock, *choices)
 
 
 def tasks(warehouse: Warehouse, options: Options) -> DataFrame:
     """Keep the policy, claim and curated loads running until interrupted or until one fails."""
     intervals = [timedelta(minutes=minutes) for minutes in options.every]
-    loads = load_tasks(warehouse, utc_now, _audit(options), *intervals, retry=options.retry)
+    choices = {"retry": options.retry, "incremental": options.incremental}
+    loads = load_tasks(warehouse, utc_now, _audit(options), *intervals, **choices)
     chosen = [task for task in loads if task.name not in options.suspended]
     if options.watch:
         folders = zip(FEEDS, options.watch, strict=True)
@@ -65,35 +68,56 @@ def tasks(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def pending(warehouse: Warehouse, _options: Options) -> DataFrame:
     """Show each feed's backlog of raw rows."""
-    return stack(backlog.backlog(feed, backlog.unconsumed_rows(warehouse, feed)) for feed in FEEDS)
+    return stack(backlog.task_backlog(warehouse, feed) for feed in FEEDS)
 
 
-def retry(warehouse: Warehouse, _options: Options) -> DataFrame:
+def files(warehouse: Warehouse, _options: Options) -> DataFrame:
+    """List every delivered file, and whether it was landed, skipped or had changed."""
+    return stack(landed_files(warehouse, feed) for feed in FEEDS)
+
+
+def retry(warehouse: Warehouse, options: Options) -> DataFrame:
     """Recover the quarantined claims whose policy has arrived since."""
     now = utc_now()
     outcomes = retry_orphans(warehouse, f"retry-{now:%Y%m%dT%H%M%S%f}")
-    catch_up_star(warehouse, now)
+    update_star(warehouse, now, options.incremental)
     return outcomes
 
 
+def withdraw(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Take one day's loads back out of the validated tables and the star."""
+    return withdraw_day(warehouse, options.day, utc_now())
+
+
+def backfill(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Store the KPIs as they stood at the start of each month in a range."""
+    return kpi_history.backfill(warehouse, options.first_month, options.last_month)
+
+
 def grant(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Let a regional analyst see agency regions."""
-    grant_regions(warehouse, options.user, options.regions)
-    return warehouse.log("security.user_region_map").read()
+    """Give a user roles or agency regions."""
+    access.grant(warehouse, options.user, options.roles, options.regions)
+    return _entitlements(warehouse)
+
+
+def revoke(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Take roles or agency regions from a user."""
+    access.revoke(warehouse, options.user, options.roles, options.regions)
+    return _entitlements(warehouse)
 
 
 def register(warehouse: Warehouse, _options: Options) -> DataFrame:
-    """Declare the four layers' tables in Spark's catalog, for other sessions and engines."""
-    names = catalog.register_layers(warehouse)
+    """Declare the four layers' tables and the KPI views in Spark's catalog, for other sessions."""
+    names = [*catalog.SHARED_TABLES, *shared_views.publish(warehouse)]
     return warehouse.spark.createDataFrame([(name,) for name in names], "table_name string")
 
 
 def sql(warehouse: Warehouse, options: Options) -> DataFrame:
     """Query the KPI views and a user's secured views; as an administrator, every table."""
-    principal = Principal(options.user, options.roles)
+    principal = access.stored_principal(warehouse, options.user)
     star = StoredStar(warehouse)
     kpis.publish(star)
-    publish_secure_views(star, warehouse.log("security.user_region_map").read(), principal)
+    access.publish_secure_views(star, warehouse.table(access.REGIONS_TABLE).read(), principal)
     sql_checks.register_policy_check(warehouse.spark)
     if principal.sees_clear_values:
         catalog.publish_tables(warehouse)
@@ -101,6 +125,11 @@ def sql(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.spark.sql(options.statement)
 
 
+def _entitlements(warehouse: Warehouse) -> DataFrame:
+    names = (access.ROLES_TABLE, access.REGIONS_TABLE)
+    return stack(warehouse.table(name).read() for name in names)
+
+
 def _audit(options: Options) -> Audit:
     return Audit.CHANGES if options.log_changes else Audit.COUNTS
 
@@ -114,6 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     def add_command(job: Callable[[Warehouse, Options], DataFrame]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(job.__name__, help=job.__doc__)
         subparser.set_defaults(job=job)
+        if job in (run, tasks, retry):
+            only_affected = "write and stamp only the star rows that the changes affect"
+            subparser.add_argument("--incremental", action="store_true", help=only_affected)
         return subparser
 
     command = add_command(setup)
@@ -140,16 +172,22 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--seconds", type=int, help="suspend all tasks after this long")
     command.add_argument("--log-changes", action="store_true", help="also write the change logs")
 
-    command = add_command(grant)
-    command.add_argument("user")
-    command.add_argument("regions", nargs="+")
+    add_command(withdraw).add_argument("day", type=date.fromisoformat)
+
+    command = add_command(backfill)
+    command.add_argument("first_month", type=date.fromisoformat, help="a day in the month")
+    command.add_argument("last_month", type=date.fromisoformat, help="a day in the month")
+
+    for command in map(add_command, (grant, revoke)):
+        command.add_argument("user")
+        command.add_argument("regions", nargs="*")
+        command.add_argument("--roles", nargs="+", default=[])
 
     command = add_command(sql)
     command.add_argument("statement")
-    command.add_argument("--user", default="", help="whom the secure_* views are for")
-    command.add_argument("--roles", nargs="+", default=[])
+    command.add_argument("--user", default="", help="whose stored roles and regions apply")
 
-    for job in (pending, retry, register):
+    for job in (pending, files, retry, register):
         add_command(job)
     return parser
 

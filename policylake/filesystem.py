@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 
+def numbered_name(number: int, label: str) -> str:
+    """A path that files a series by ten thousands and hundreds, so that no listing grows long."""
+    return f"{number // 10_000:06d}/{number // 100 % 100:02d}/{number:010d}-{label}"
+
+
+def number_and_label(path: str) -> tuple[int, str]:
+    """The parts of a ``numbered_name``."""
+    number, _, label = path.rpartition("/")[2].partition("-")
+    return int(number), label
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,7 +47,20 @@ class FileSystem:
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, the listing crosses the gateway once instead of thrice per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def newest_first(self, folder: str, until: int | None = None, below: str = "") -> Iterator[str]:
+        """A folder's ``numbered_name``s up to a number. Subfolders are listed only when reached."""
+        for entry in reversed(self.names_in(f"{folder}/{below}")):
+            name = below + entry
+            if until is None or name < numbered_name(until + 1, ""):
+                if entry.isdigit():
+                    yield from self.newest_first(folder, until, f"{name}/")
+                elif below:
+                    yield name
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must still be free."""

@@ -1,4 +1,4 @@
-"""Hashes that stand in for a row's content."""
+"""Single values that stand for a row's content."""
 
 from __future__ import annotations
 
@@ -17,11 +17,6 @@ def record_hash(texts: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.array(*texts)), 256)
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
-    """A quick 64-bit hash, for telling whether two versions of one row differ.
-
-    Shuffling it in place of the columns makes such a comparison narrow. The hash function skips
-    nulls, so which columns are null is hashed as well.
-    """
-    nulls = (f"isnull({name})" for name in columns)
-    return F.expr(f"xxhash64({', '.join([*columns, *nulls])})")
+def content(columns: Sequence[str]) -> Column:
+    """The columns as one array of texts, which is equal for two rows exactly if they all are."""
+    return F.expr(f"array({', '.join(f'string({name})' for name in columns)})")

@@ -27,6 +27,13 @@ def ratio(numerator: Column | str, denominator: Column | str, to: DecimalType =
     return (hundredths * F.lit(Decimal("0.01"))).cast(to)
 
 
+def ratio_sql(numerator: str, denominator: str, to: DecimalType = MONEY) -> str:
+    """``ratio`` as SQL text, for a denominator that is not negative."""
+    top, bottom = (f"CAST({number} AS DECIMAL(38, 2))" for number in (numerator, denominator))
+    hundredths = f"({top} * 200 + if({top} < 0, -{bottom}, {bottom})) div nullif({bottom} * 2, 0)"
+    return f"CAST(({hundredths}) * 0.01 AS {to.simpleString()})"
+
+
 def percentage(part: Column | str, whole: Column | str, to: DecimalType = PERCENT) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null if ``whole`` is 0."""
     return ratio(_exact(part) * 100, whole, to)

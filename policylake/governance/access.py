@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,8 @@ from pyspark.sql import functions as F
 
 from policylake.functions.masks import mask_address, mask_contact, mask_ssn
 from policylake.operators.joins import lookup
-from policylake.plans.star import Star, with_dimensions
+from policylake.plans.star import Star, StoredStar, with_dimensions
+from policylake.sources.catalog import follow_writes
 from policylake.sources.warehouse import Warehouse
 
 # The roles that grant something: clear values and all rows, all rows, and the rows of some regions.
@@ -19,6 +19,9 @@ ADMIN = "R_ADMIN"
 ANALYTICS = "R_ANALYTICS"
 REGIONAL_ANALYST = "R_REGIONAL_ANALYST"
 
+ROLES_TABLE = "security.user_roles"
+REGIONS_TABLE = "security.user_region_map"
+
 MASKS = {"ssn": mask_ssn, "email": mask_contact, "phone": mask_contact, "address": mask_address}
 
 
@@ -56,12 +59,45 @@ def mapped_regions(region_map: DataFrame) -> DataFrame:
     return region_map.select(*names).dropna().distinct()
 
 
-def grant_regions(warehouse: Warehouse, user: str, regions: Collection[str]) -> None:
-    """Add to the stored region map those of a user's regions that it lacks."""
-    region_map = warehouse.log("security.user_region_map")
-    grants = warehouse.spark.createDataFrame([(user, name) for name in regions], region_map.schema)
-    new = mapped_regions(grants).subtract(mapped_regions(region_map.read()))
-    region_map.append(new, f"grant-{uuid.uuid4().hex}")
+def grant(
+    warehouse: Warehouse, user: str, roles: Collection[str] = (), regions: Collection[str] = ()
+) -> None:
+    """Store those of the roles and regions that a user lacks."""
+    for name, stored, named in _entitlements(warehouse, user, roles, regions):
+        lacking = named.subtract(stored.select(*_as_matched(stored)))
+        _store(warehouse, name, stored.union(lacking))
+
+
+def revoke(
+    warehouse: Warehouse, user: str, roles: Collection[str] = (), regions: Collection[str] = ()
+) -> None:
+    """Remove every stored row that gives a user one of the roles or regions."""
+    for name, stored, named in _entitlements(warehouse, user, roles, regions):
+        is_named = F.array(*_as_matched(stored)) == F.col("named")
+        named = named.select(F.array(*named.columns).alias("named"))
+        _store(warehouse, name, stored.join(named, is_named, "left_anti"))
+
+
+def _entitlements(
+    warehouse: Warehouse, user: str, roles: Collection[str], regions: Collection[str]
+) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Each security table that a change concerns: its name, its rows, and the rows named."""
+    for name, values in ((ROLES_TABLE, roles), (REGIONS_TABLE, regions)):
+        if values:
+            stored = warehouse.table(name).read()
+            named = warehouse.spark.range(1).select(F.lit(user), F.explode(F.lit(list(values))))
+            named = named.toDF(*stored.columns)
+            yield name, stored, named.select(*_as_matched(named))
+
+
+def _as_matched(table: DataFrame) -> list[Column]:
+    """Users and regions match in any case, roles only exactly."""
+    return [F.col(c) if c == "role_name" else F.upper(c).alias(c) for c in table.columns]
+
+
+def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    warehouse.table(name).replace(rows.hint("rebalance"))
+    follow_writes(warehouse, [name])
 
 
 def masked(rows: DataFrame, principal: Principal) -> DataFrame:
@@ -91,8 +127,27 @@ def visible_claims(star: Star, region_map: DataFrame, principal: Principal) -> D
     return with_dimensions(star.fact_claim, "claim_id", [policies], "left_semi")
 
 
+def secure_views(star: Star, region_map: DataFrame, principal: Principal) -> dict[str, DataFrame]:
+    """The policies, claims and customers as a user may see them, by view name."""
+    return {
+        "secure_fact_policy": visible_policies(star, region_map, principal),
+        "secure_fact_claim": visible_claims(star, region_map, principal),
+        "secure_dim_customer": masked(star.dim_customer, principal),
+    }
+
+
+def stored_principal(warehouse: Warehouse, user: str) -> Principal:
+    """A user with the roles that the security layer holds for them now."""
+    return principals([user], warehouse.table(ROLES_TABLE).read())[0]
+
+
+def views_for(warehouse: Warehouse, user: str) -> dict[str, DataFrame]:
+    """The ``secure_views`` of the stored star, by the user's stored roles and regions."""
+    region_map = warehouse.table(REGIONS_TABLE).read()
+    return secure_views(StoredStar(warehouse), region_map, stored_principal(warehouse, user))
+
+
 def publish_secure_views(star: Star, region_map: DataFrame, principal: Principal) -> None:
-    """Give a user's SQL session the policies, claims and customers as that user may see them."""
-    visible_policies(star, region_map, principal).createOrReplaceTempView("secure_fact_policy")
-    visible_claims(star, region_map, principal).createOrReplaceTempView("secure_fact_claim")
-    masked(star.dim_customer, principal).createOrReplaceTempView("secure_dim_customer")
+    """Give a user's SQL session their ``secure_views``."""
+    for name, view in secure_views(star, region_map, principal).items():
+        view.createOrReplaceTempView(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.functions.aggregates import sum_where, sums
+from policylake.functions.aggregates import money_total, sum_where, sums
 from policylake.functions.flags import is_invalid_fact
 from policylake.functions.masks import CONTACT_MASK
 from policylake.functions.ratios import percentage, ratio
@@ -16,10 +16,31 @@ from policylake.governance.access import (
     Principal,
     mapped_regions,
     masked,
+    views_for,
 )
 from policylake.operators.joins import lookup
+from policylake.operators.merge import stack
 from policylake.plans.star import Star, with_claim_totals
 from policylake.scratch import materialize
+from policylake.sources.warehouse import Warehouse
+
+
+def shown_to(warehouse: Warehouse, user: str) -> DataFrame:
+    """One row that sums up what the secured views show a user under their stored entitlements."""
+    views = views_for(warehouse, user)
+    shown = [
+        views["secure_fact_policy"].select("policy_fact_key", "annual_premium"),
+        views["secure_fact_claim"].select("claim_fact_key", "total_incurred"),
+        views["secure_dim_customer"].select("email"),
+    ]
+    return stack(shown).agg(
+        F.lit(user).alias("viewer"),
+        F.count("policy_fact_key").alias("visible_policies"),
+        money_total("annual_premium").alias("visible_premium"),
+        F.count("claim_fact_key").alias("visible_claims"),
+        money_total("total_incurred").alias("visible_incurred"),
+        F.count_if(F.col("email") == CONTACT_MASK).alias("masked_emails"),
+    )
 
 
 def access_levels(user_roles: DataFrame, region_map: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading a delivery's lines as policy or claim records.
 
-Both readers skip blank lines and return, for every other data line, its file_name, line_no and
-line_text, the ``reason`` why it cannot be landed (null if it can), and the raw table's fields.
+Both readers skip blank lines and return, for every other data line, the columns that it came
+with, the ``reason`` why it cannot be landed (null if it can), and the raw table's fields.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def claim_records(delivery: Delivery) -> DataFrame:
     """One JSON document per line. It is kept as written, so nothing that was sent is lost."""
     lines = with_json_document(delivery.lines.where(~is_blank("line_text")), "line_text")
     reason = F.when(F.isnull("document"), "BAD_JSON")
-    return lines.select(*LINE, reason.alias("reason"), F.col("line_text").alias("raw_data"))
+    return lines.withColumns({"reason": reason, "raw_data": F.col("line_text")}).drop("document")
 
 
 def policy_records(delivery: Delivery) -> DataFrame:
@@ -45,10 +45,11 @@ def policy_records(delivery: Delivery) -> DataFrame:
     # One loop over the fields: spelled out 22 times, the generated code is too large to compile.
     bound = "transform(positions, position -> get(fields, position - 1))"
     values = F.expr(f"transform({bound}, field -> {value_sql('field')})")
+    named = (f"texts[{i}] AS {field}" for i, field in enumerate(POLICY_FIELDS))
     return (
         with_columns_once(lines, {"fields": F.expr(fields_sql("line_text"))})
         .withColumns({"reason": reason, "texts": values})
-        .selectExpr(*LINE, "reason", *(f"texts[{i}] AS {f}" for i, f in enumerate(POLICY_FIELDS)))
+        .selectExpr(*delivery.lines.columns, "reason", *named)
     )
 
 

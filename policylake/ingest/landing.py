@@ -1,23 +1,35 @@
-"""Appending delivered records to the raw tables, each file once, with where and when it came."""
+"""Appending delivered records to the raw tables, each file once, with where and when it came.
+
+A file is known by its feed, name and content, wherever it is delivered. Each feed keeps a record of
+the files that it has seen: ``LANDED`` under a new name, ``CHANGED`` and landed again under a known
+name, or ``SKIPPED`` as known. Writing that record commits a landing. Its rows are staged before and
+published after, by the next landing if need be, so a stop at any point loses and doubles nothing.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from policylake.filesystem import FileSystem, OwnFolder
 from policylake.functions.times import moment, utc_now
 from policylake.ingest.formats import LINE, claim_records, policy_records
+from policylake.operators.joins import broadcast_if_small, lookup
+from policylake.operators.merge import stack
 from policylake.plans.feeds import CLAIMS, POLICIES, Feed
-from policylake.session import run_together
-from policylake.sources.deliveries import Delivery, number_lines, watch_folder
-from policylake.sources.warehouse import Warehouse
+from policylake.scratch import scratch_scope
+from policylake.sources import deliveries
+from policylake.sources.deliveries import Delivery, number_lines
+from policylake.sources.warehouse import RAW_WRITE_OPTIONS, Warehouse
 from policylake.streaming.task import Task
 
 READERS = {POLICIES.name: policy_records, CLAIMS.name: claim_records}
+QUARANTINE = "quarantine.malformed_lines"
+
+_STAGING = "staging.landings"
 
 
 class MalformedDelivery(ValueError):
@@ -32,29 +44,60 @@ def malformed_lines(feed: Feed, records: DataFrame) -> DataFrame:
 
 def quarantine_lines(warehouse: Warehouse, malformed: DataFrame, batch: str) -> None:
     """Append those malformed lines that the quarantine does not hold yet."""
-    quarantine = warehouse.log("quarantine.malformed_lines")
+    quarantine = warehouse.log(QUARANTINE)
     quarantine.append(malformed.join(quarantine.read(), ["feed", *LINE], "left_anti"), batch)
 
 
 def land(
+    warehouse: Warehouse, feed: Feed, delivery: Delivery, clock: datetime, strict: bool = False
+) -> None:
+    """Land a delivery as one load. A malformed line is quarantined, or fails a ``strict`` load."""
+    _publish_last_landing(warehouse, feed)
+    record = warehouse.table(feed.file_record)
+    files = broadcast_if_small(_with_outcomes(_digests(delivery), record.stored_rows()))
+    if files.isEmpty():
+        return
+    lines = lookup(delivery.lines, files.where("outcome = 'SKIPPED'"), ["location"], "left_anti")
+    records = READERS[feed.name](delivery._replace(lines=lines))
+    folder = OwnFolder(warehouse.spark, warehouse.path(_STAGING), f"landed_{feed.name}")
+    try:
+        staged = _stage(feed, records.withColumn("load_timestamp", moment(clock)), folder.path)
+        if strict and (line := malformed_lines(feed, staged).first()):
+            raise MalformedDelivery(f"{line.file_name}, line {line.line_no}: {line.reason}")
+    except Exception:
+        folder.remove()
+        raise
+    counts = staged.groupBy("location").agg(
+        F.count_if(F.isnull("reason")).alias("landed_rows"),
+        F.count("reason").alias("malformed_lines"),
+    )
+    entries = files.join(counts, "location", "left").fillna(0)
+    entries = entries.withColumn("load_timestamp", moment(clock))
+    record.upsert(entries, batch=folder.path.rpartition("/")[2])
+    _publish_last_landing(warehouse, feed)
+
+
+def land_folder(
     warehouse: Warehouse,
     feed: Feed,
-    delivery: Delivery,
+    folder: str,
     clock: datetime,
-    batch: str,
     strict: bool = False,
+    rewritten_only: bool = False,
 ) -> None:
-    """Land a delivery as one load. A malformed line is quarantined, or fails a ``strict`` load."""
-    records = READERS[feed.name](delivery)
-    malformed = malformed_lines(feed, records)
-    if strict and (line := malformed.first()):
-        raise MalformedDelivery(f"{line.file_name}, line {line.line_no}: {line.reason}")
-    landed = records.where(F.isnull("reason")).withColumn("load_timestamp", moment(clock))
-    run_together(
-        warehouse.spark,
-        partial(warehouse.log(feed.raw_table).append, landed, batch),
-        partial(quarantine_lines, warehouse, malformed, batch),
-    )
+    """Land a folder's new and rewritten files. Those that lie there untouched are not opened."""
+    _publish_last_landing(warehouse, feed)
+    record, locations = warehouse.table(feed.file_record), [] if rewritten_only else None
+    if not record.is_new():
+        seen = record.stored_rows()
+        files = deliveries.list_folder(warehouse.spark, folder)
+        files = files.join(seen, ["location", "stamp"], "left_anti")
+        files = files.join(seen, "location", "left_semi") if rewritten_only else files
+        locations = [file.location for file in files.collect()]
+    if locations != []:
+        with scratch_scope(warehouse.spark):
+            text = deliveries.read_folder(warehouse.spark, folder, locations)
+            land(warehouse, feed, number_lines(text), clock, strict)
 
 
 def landing_task(
@@ -66,10 +109,64 @@ def landing_task(
     interval: timedelta = timedelta(minutes=1),
     files_per_batch: int | None = None,
 ) -> Task:
-    """Lands the new files of a feed's delivery folder: once by ``drain``, or as they appear."""
+    """Lands the new files of a feed's delivery folder: once by ``drain``, or as they appear.
 
-    def land_batch(text: DataFrame, batch: str) -> None:
-        land(warehouse, feed, number_lines(text), clock(), batch, strict)
+    A stream sees only new paths. Files rewritten in place are landed when the task next starts.
+    """
 
-    source = watch_folder(warehouse.spark, folder, files_per_batch)
-    return Task(warehouse, f"land_{feed.name}", source, land_batch, interval)
+    def land_batch(text: DataFrame, _batch: str) -> None:
+        land(warehouse, feed, number_lines(text), clock(), strict)
+
+    def land_rewritten() -> None:
+        land_folder(warehouse, feed, folder, clock(), strict, rewritten_only=True)
+
+    source = deliveries.watch_folder(warehouse.spark, folder, files_per_batch)
+    return Task(warehouse, f"land_{feed.name}", source, land_batch, interval, land_rewritten)
+
+
+def landed_files(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Every sighting of a feed's files, with its ``delivery_no``, outcome and counts."""
+    sightings = warehouse.table(feed.file_record).upserted_rows()
+    number = F.col("version").cast("int").alias("delivery_no")
+    return sightings.select(F.lit(feed.name).alias("feed"), number, "*").drop("version", "stamp")
+
+
+def _digests(delivery: Delivery) -> DataFrame:
+    """Each file's 128-bit digest of its numbered lines, the same however it is split or zipped."""
+    line_hashes = (F.xxhash64(F.lit(half), "line_no", "line_text") for half in range(2))
+    return delivery.lines.groupBy("file_name", "location").agg(
+        F.format_string("%016x%016x", *map(F.bit_xor, line_hashes)).alias("content_digest"),
+        F.bit_xor(F.when(F.col("is_first"), F.col("stamp"))).alias("stamp"),
+    )
+
+
+def _with_outcomes(files: DataFrame, recorded: DataFrame) -> DataFrame:
+    """Judge each file against the recorded ones, which have no location here and so sort first."""
+    known = recorded.where("outcome != 'SKIPPED'").select("file_name", "content_digest")
+    of_name = Window.partitionBy("file_name").orderBy("location")
+    of_content = Window.partitionBy("file_name", "content_digest").orderBy("location")
+    outcome = (
+        F.when(F.row_number().over(of_name) == 1, "LANDED")
+        .when(F.row_number().over(of_content) == 1, "CHANGED")
+        .otherwise("SKIPPED")
+    )
+    return stack([files, known]).withColumn("outcome", outcome).dropna(subset="location")
+
+
+def _stage(feed: Feed, records: DataFrame, folder: str) -> DataFrame:
+    """Parse every line once, and write the sound and the malformed ones to a subfolder each."""
+    is_malformed = F.isnotnull("reason")
+    for_repair = {"feed": F.lit(feed.name), **{name: F.col(name) for name in LINE[1:]}}
+    rows = records.withColumns({name: F.when(is_malformed, c) for name, c in for_repair.items()})
+    rows = rows.drop("source", "is_first", "stamp")
+    writer = rows.withColumn("malformed", is_malformed).write.options(**RAW_WRITE_OPTIONS)
+    writer.parquet(folder, partitionBy="malformed")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _publish_last_landing(warehouse: Warehouse, feed: Feed) -> None:
+    if batch := warehouse.table(feed.file_record).last_batch():
+        for table, malformed in ((feed.raw_table, "false"), (QUARANTINE, "true")):
+            staged = f"{warehouse.path(_STAGING)}/{batch}/malformed={malformed}"
+            if FileSystem(warehouse.spark, staged).exists(staged):
+                warehouse.log(table).publish(staged, batch)

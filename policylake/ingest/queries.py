@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.ingest.formats import header_drift
-from policylake.ingest.landing import READERS, landing_task, malformed_lines, quarantine_lines
+from policylake.ingest.landing import (
+    READERS,
+    land_folder,
+    landing_task,
+    malformed_lines,
+    quarantine_lines,
+)
 from policylake.ingest.staging import deliver_staged_files, staged_lines
 from policylake.operators.merge import stack
 from policylake.operators.sizing import spread
@@ -19,13 +25,9 @@ from policylake.sources.warehouse import Warehouse, scratch_warehouse
 from policylake.streaming.replay import WAVES
 
 
-def _land(
-    spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int | None = None
-) -> Warehouse:
+def _land(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
     warehouse = scratch_warehouse(spark)
-    folder = deliver_staged_files(spark, data_dir, feed)
-    task = landing_task(warehouse, feed, folder, lambda: RUN_CLOCK, files_per_batch=files_per_batch)
-    task.drain()
+    land_folder(warehouse, feed, deliver_staged_files(spark, data_dir, feed), RUN_CLOCK)
     return warehouse
 
 
@@ -45,7 +47,9 @@ def land_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_land_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the staged claim files a few at a time, and count what each file brought."""
     files = staged_lines(spark, data_dir, CLAIMS).select("file_name").distinct().count()
-    warehouse = _land(spark, data_dir, CLAIMS, files_per_batch=math.ceil(files / WAVES))
+    warehouse, folder = scratch_warehouse(spark), deliver_staged_files(spark, data_dir, CLAIMS)
+    at_a_time = math.ceil(files / WAVES)
+    landing_task(warehouse, CLAIMS, folder, lambda: RUN_CLOCK, files_per_batch=at_a_time).drain()
     landed = claim_texts(warehouse.log(CLAIMS.raw_table).read(), "claim_id")
     malformed = warehouse.log("quarantine.malformed_lines").read().select("file_name", "reason")
     return (

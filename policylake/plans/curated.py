@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from policylake import schemas
 from policylake.functions.times import moment
-from policylake.operators.joins import having_keys
 from policylake.operators.merge import stack, update_matched, upsert
 from policylake.operators.numbering import number_after
 from policylake.plans import star
@@ -98,10 +97,9 @@ class StarLoad:
     def _target(self, name: str, seen: DataFrame) -> DataFrame:
         """The rows to merge into: the stored ones, and a blank one for each new key in ``seen``."""
         surrogate_key, natural_key = star.KEYS[name]
-        all_rows = self._table(name).read()
-        stored = self._relevant(all_rows, seen, natural_key)
+        stored = self._relevant(name, seen, "*")
         unknown = seen.select(natural_key).join(stored, natural_key, "left_anti")
-        new = number_after(all_rows, unknown, natural_key, surrogate_key)
+        new = number_after(self._table(name).stored_rows(), unknown, natural_key, surrogate_key)
         if name in star.DIMENSIONS:
             new = new.withColumn("created_at", moment(self._clock))
         return stack([stored, new])
@@ -121,12 +119,14 @@ class StarLoad:
     def _stored_keys(self, name: str, measures: DataFrame) -> DataFrame:
         """The natural and surrogate keys of a dimension, for the facts to look up."""
         surrogate_key, natural_key = star.KEYS[name]
-        keys = self._table(name).read().select(natural_key, surrogate_key)
-        return self._relevant(keys, measures, natural_key)
+        return self._relevant(name, measures, natural_key, surrogate_key)
 
-    def _relevant(self, stored: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    def _relevant(self, name: str, loaded: DataFrame, *columns: str) -> DataFrame:
         """All stored rows in a full load; in an increment, those whose key is being loaded."""
-        return materialize(having_keys(stored, loaded, key)) if self._increment else stored
+        table = self._table(name)
+        if not self._increment:
+            return table.read().select(*columns)
+        return materialize(table.read_having(loaded, *table.key).select(*columns))
 
     def _table(self, name: str) -> KeyedTable:
         return self._warehouse.table(f"curated.{name}")

@@ -61,6 +61,14 @@ class Feed:
     def change_log(self) -> str:
         return f"audit.{self.name}_changes"
 
+    @property
+    def load_log(self) -> str:
+        return f"audit.{self.name}_loads"
+
+    @property
+    def file_record(self) -> str:
+        return f"audit.{self.name}_files"
+
     def newest(self, typed: DataFrame, *within: str) -> DataFrame:
         """The newest typed row per business key, or per business key and ``within`` columns.
 

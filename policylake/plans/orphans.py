@@ -1,17 +1,25 @@
-"""A second chance for claims whose only fault was to arrive before their policy."""
+"""A second chance for claims whose only fault was to arrive before their policy.
+
+Each quarantined document is parsed once, into a table of the orphans that still wait. A retry reads
+that table and the quarantine's new batches, so its cost does not grow with those settled before.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import having_keys, lookup
+from policylake.operators.joins import having_keys
+from policylake.operators.salting import salted_lookup
 from policylake.plans.feeds import CLAIMS, first_known, typed_claims
-from policylake.plans.validated import policies_by_arrival
+from policylake.plans.validated import policies_by_arrival, still_counting
 from policylake.scratch import materialize, scratch_scope
+from policylake.sources.catalog import follow_writes
+from policylake.sources.cursor import Cursor
+from policylake.sources.tables import KeyedTable
 from policylake.sources.warehouse import Warehouse
 
-_RETRY_LOG = "quarantine.claim_retries"
+_DOCUMENT = ["claim_id", "policy_number", "source_file", "load_timestamp"]
 
 
 def retry_orphans(warehouse: Warehouse, batch: str) -> DataFrame:
@@ -20,31 +28,54 @@ def retry_orphans(warehouse: Warehouse, batch: str) -> DataFrame:
     Returns the outcome for each orphan: ``RECOVERED``, ``SUPERSEDED`` by a later load of its claim,
     or still ``WAITING`` for its policy, in which case the next retry looks at it again.
     """
-    table, retries = warehouse.table(CLAIMS.validated_table), warehouse.log(_RETRY_LOG)
-    if not retries.has_batch(batch):
-        with scratch_scope(warehouse.spark):
-            orphans = materialize(_open_orphans(warehouse))
-            winners = materialize(_newest_documents(orphans, table.upserted_rows()))
+    table, waiting = map(warehouse.table, (CLAIMS.validated_table, "quarantine.open_orphans"))
+    quarantine, retries = map(warehouse.log, (CLAIMS.quarantine, "quarantine.claim_retries"))
+    cursor = Cursor(warehouse, "claim_retries", quarantine)
+    with scratch_scope(warehouse.spark):
+        new_batches = cursor.pending()
+        orphans = _open_orphans(waiting.read(), quarantine.read(new_batches), new_batches)
+        orphans = _with_places(still_counting(warehouse, orphans))
+        if not retries.has_batch(batch):
+            known = having_keys(policies_by_arrival(warehouse), orphans, "policy_number")
+            judged = materialize(_looked_up(orphans, first_known(known), ["policy_number"]))
+            winners = materialize(_newest_documents(judged, table, table.version_before(batch)))
             table.upsert(winners.where("is_retried"), batch)
-            retries.append(_outcomes(orphans, winners), batch)
+            follow_writes(warehouse, [CLAIMS.validated_table])
+            retries.append(_outcomes(judged, winners), batch)
+        settled = retries.read([batch]).where("outcome != 'WAITING'")
+        settled = settled.withColumnRenamed("file_name", "source_file").select(*_DOCUMENT)
+        waiting.replace(_looked_up(orphans, settled.distinct(), _DOCUMENT, "left_anti"))
+    cursor.advance(new_batches)
     return retries.read([batch])
 
 
-def _open_orphans(warehouse: Warehouse) -> DataFrame:
-    """The typed orphans that no earlier retry has settled, with their policy's ``known_since``."""
-    quarantined = warehouse.log(CLAIMS.quarantine).read().where("failed_rules = 'policy'")
-    orphans = typed_claims(quarantined.drop("failed_rules"))
-    document = ["claim_id", "policy_number", "source_file", "load_timestamp"]
-    settled = warehouse.log(_RETRY_LOG).read().where("outcome != 'WAITING'")
-    settled = settled.withColumnRenamed("file_name", "source_file").select(*document).distinct()
-    known = first_known(having_keys(policies_by_arrival(warehouse), orphans, "policy_number"))
-    return lookup(lookup(orphans, settled, document, "left_anti"), known, ["policy_number"])
+def _open_orphans(waiting: DataFrame, quarantined: DataFrame, batches: list[str]) -> DataFrame:
+    """The waiting orphans and those of new batches, which a stopped retry may have added before."""
+    if not batches:
+        return waiting
+    folder = F.expr("url_decode(split_part(_metadata.file_path, '/', -2))")
+    new = quarantined.withColumn("quarantine_batch", folder).where("failed_rules = 'policy'")
+    earlier = waiting.where(~F.col("quarantine_batch").isin(batches))
+    return earlier.unionByName(typed_claims(new.drop("failed_rules")))
+
+
+def _with_places(orphans: DataFrame) -> DataFrame:
+    """Copies of one document differ only in their ``place``, which can therefore salt any join."""
+    return materialize(orphans.withColumn("place", F.monotonically_increasing_id()))
+
 
+def _looked_up(orphans: DataFrame, table: DataFrame, on: list[str], how: str = "left") -> DataFrame:
+    return salted_lookup(orphans, table, on, how, salt_by=["place"])
 
-def _newest_documents(orphans: DataFrame, merged: DataFrame) -> DataFrame:
-    """For each claim with a cured orphan: the newest of those and of its merged documents."""
-    cured = orphans.where(F.isnotnull("known_since")).drop("known_since")
-    rivals = having_keys(merged.drop("version"), cured, "claim_id")
+
+def _newest_documents(orphans: DataFrame, table: KeyedTable, version: int) -> DataFrame:
+    """For each claim with a cured orphan: the newest of those and of its merged document.
+
+    A row that the table was opened with is no rival: any accepted document replaces it.
+    """
+    cured = orphans.where(F.isnotnull("known_since")).select(*CLAIMS.schema.names)
+    rivals = table.read_having(cured, "claim_id", version)
+    rivals = rivals.subtract(table.read_having(cured, "claim_id", version=0))
     documents = cured.withColumn("is_retried", F.lit(True)).unionByName(
         rivals.withColumn("is_retried", F.lit(False))
     )
@@ -59,7 +90,7 @@ def _outcomes(orphans: DataFrame, winners: DataFrame) -> DataFrame:
         .otherwise("RECOVERED")
     )
     return (
-        lookup(orphans, newest_loads, ["claim_id"])
+        _looked_up(orphans, newest_loads, ["claim_id"])
         .withColumn("outcome", outcome)
         .withColumnsRenamed({"source_file": "file_name", "known_since": "policy_known_at"})
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from policylake.functions.times import moment
 from policylake.operators.merge import stack
 from policylake.operators.numbering import new_surrogate_keys
 from policylake.operators.rules import is_valid
-from policylake.plans import feeds, reconcile, trail
+from policylake.plans import feeds, reconcile, refresh, trail
 from policylake.plans.curated import StarLoad
 from policylake.plans.feeds import CLAIMS, POLICIES, Feed, accepted, rejected
 from policylake.plans.inputs import judged_claims, judged_policies, policies_on_record
@@ -27,31 +27,37 @@ from policylake.plans.sql_checks import (
     register_claim_check,
     register_policy_check,
 )
-from policylake.plans.star import StoredStar, sold_by_agents
+from policylake.plans.star import KEYS, StoredStar, sold_by_agents
 from policylake.plans.validated import merge_claims, merge_policies, policies_by_arrival
+from policylake.plans.withdrawal import withdraw_day
+from policylake.scratch import materialize
 from policylake.session import run_together
-from policylake.sources.catalog import register_layers
+from policylake.sources.catalog import SHARED_TABLES, register_layers, trial_prefix
 from policylake.sources.dataset import BOOK_DATE, RUN_CLOCK, read_claim_documents, read_table
-from policylake.sources.warehouse import Warehouse, scratch_warehouse
+from policylake.sources.warehouse import OPENING_DATA, Warehouse, scratch_warehouse
 
 NEXT_RUN_CLOCK = RUN_CLOCK + timedelta(days=1)
 
+# The load with which the second increment starts, and the day whose loads turn out to be bad.
+SECOND_INCREMENT = datetime(2026, 1, 27)
+BAD_DAY = date(2026, 1, 20)
+
 
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the layers up twice, to show that this is safe, and count each table by its SQL name."""
     warehouse = scratch_warehouse(spark)
-    prefix = warehouse.root.rpartition("/")[2] + "_"
-    for _ in range(2):
-        warehouse.move_in(data_dir)
-        names = register_layers(warehouse, prefix)
-    return stack(
-        spark.table(f"{prefix}{layer}.{table}").agg(
-            F.lit(layer).alias("layer"),
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
-        for layer, table in (name.split(".") for name in names)
-    )
+    with trial_prefix(spark) as prefix:
+        for _ in range(2):
+            warehouse.move_in(data_dir, OPENING_DATA.keys() & SHARED_TABLES)
+            register_layers(warehouse, prefix)
+        return stack(
+            spark.table(f"{prefix}{layer}.{table}").agg(
+                F.lit(layer).alias("layer"),
+                F.lit(table).alias("table_name"),
+                F.count("*").alias("row_count"),
+            )
+            for layer, table in (name.split(".") for name in SHARED_TABLES)
+        ).transform(materialize)
 
 
 def type_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,22 +100,37 @@ def check_feeds_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     register_policy_check(spark)
     book = f"policy_book_{uuid.uuid4().hex}"
     read_table(spark, data_dir, "policy_book").createTempView(book)
-    register_claim_check(spark, book, name=f"is_valid_claim_on_{book}")
-    return spark.sql(
+    check = f"is_valid_claim_on_{book}"
+    functions = register_claim_check(spark, book, check)
+    counts = spark.sql(
         f"""
-        SELECT feed, file_name, count(*) AS rows_read, count_if(is_valid) AS valid_rows
-        FROM (
-            SELECT 'policies', file_name, is_valid_policy({", ".join(POLICY_ARGUMENTS)})
+        WITH policy_verdicts AS (
+            SELECT file_name, is_valid_policy({", ".join(POLICY_ARGUMENTS)}) AS is_valid
             FROM {{policies}}
-            UNION ALL
-            SELECT 'claims', file_name, is_valid_claim_on_{book}({", ".join(CLAIM_ARGUMENTS)})
-            FROM {{claims}}
-        ) AS verdicts(feed, file_name, is_valid)
-        GROUP BY feed, file_name
+        ), claim_verdicts AS (
+            SELECT *, {check}_fields({", ".join(CLAIM_ARGUMENTS)}) AS is_sound FROM {{claims}}
+        ), claims_per_policy AS (
+            SELECT file_name, policy_number, count(*) AS claims, count_if(is_sound) AS sound
+            FROM claim_verdicts
+            GROUP BY file_name, policy_number
+        )
+        SELECT 'policies' AS feed, file_name, count(*) AS rows_read,
+            count_if(is_valid) AS valid_rows
+        FROM policy_verdicts
+        GROUP BY file_name
+        UNION ALL
+        SELECT 'claims', file_name, sum(claims), sum(if(is_known, sound, 0))
+        FROM (SELECT *, {check}_policy(policy_number) AS is_known FROM claims_per_policy)
+        GROUP BY file_name
         """,
         policies=read_table(spark, data_dir, "policies_raw"),
         claims=feeds.claim_texts(read_claim_documents(spark, data_dir)),
     )
+    # The plan has them inlined by now.
+    for name in functions:
+        spark.sql(f"DROP TEMPORARY FUNCTION {name}")
+    spark.catalog.dropTempView(book)
+    return counts
 
 
 def load_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +284,51 @@ def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catch_up_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five star tables after two increments, which stamp only the rows that they affect."""
+    warehouse, raw = scratch_warehouse(spark, data_dir), _raw_feeds(spark, data_dir)
+    is_second = F.col("load_timestamp") >= moment(SECOND_INCREMENT)
+    run_together(
+        spark,
+        partial(refresh_star, warehouse, RUN_CLOCK, validated_versions(warehouse)),
+        partial(_merge_feeds, warehouse, *(rows.where(~is_second) for rows in raw), "first"),
+    )
+    refresh.catch_up_star(warehouse, NEXT_RUN_CLOCK)
+    _merge_feeds(warehouse, *(rows.where(is_second) for rows in raw), "second")
+    refresh.catch_up_star(warehouse, NEXT_RUN_CLOCK + timedelta(days=1))
+    return _star_listing(StoredStar(warehouse))
+
+
+def _star_listing(star: StoredStar) -> DataFrame:
+    def listed(name: str, rows: DataFrame, detail: str, *others: str) -> DataFrame:
+        surrogate_key, natural_key = KEYS[name]
+        keys = (f"{natural_key} AS natural_key", f"{surrogate_key} AS surrogate_key")
+        return rows.selectExpr(f"'{name}' AS table_name", *keys, f"{detail} AS detail", *others)
+
+    times = ("created_at", "updated_at")
+    of_policies = ("annual_premium AS amount", "customer_id", "agent_id", "policy_number")
+    links = ("linked_customer_id AS customer_id", "linked_policy_number AS policy_number")
+    of_claims = ("total_incurred AS amount", *links)
+    return stack(
+        [
+            listed("fact_policy", star.policy_facts_with_ids(), "source_file", *of_policies),
+            listed("fact_claim", star.claim_facts_with_ids(), "source_file", *of_claims),
+            listed("dim_customer", star.dim_customer, "address", *times),
+            listed("dim_agent", star.dim_agent, "agency_name", *times),
+            listed("dim_policy", star.dim_policy, "policy_status", *times),
+        ]
+    )
+
+
+def back_out_load(spark: SparkSession, data_dir: str, day: date = BAD_DAY) -> DataFrame:
+    """Load everything, withdraw one day's loads, and list the rows restored or removed."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(data_dir)
+    _merge_feeds(warehouse, *_raw_feeds(spark, data_dir), "pending")
+    refresh_star(warehouse, RUN_CLOCK)
+    return withdraw_day(warehouse, day, NEXT_RUN_CLOCK)
+
+
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cold start: put each feed's first load into empty tables, then all others as an increment."""
     warehouse = scratch_warehouse(spark)
@@ -341,7 +407,7 @@ def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
         partial(audit, POLICIES, judged_policies(spark, data_dir)),
         partial(audit, CLAIMS, judged_claims(spark, data_dir, on_arrival=True)),
     )
-    return warehouse.log("audit.loads").read().drop("files_hash")
+    return trail.logged_loads(warehouse).drop("files_hash")
 
 
 def stamp_record_hashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from policylake.functions.hashes import fingerprint
+from policylake.functions.hashes import content
 from policylake.operators.merge import stack
 from policylake.plans import star
 from policylake.plans.feeds import FEEDS
@@ -20,7 +20,7 @@ from policylake.sources.warehouse import KEYED_TABLES, Warehouse
 
 State = Mapping[str, DataFrame]
 
-_NATURAL_KEYS = {name.split(".")[1]: key for name, (_, (key,)) in KEYED_TABLES.items()}
+_NATURAL_KEYS = {name.split(".")[1]: key[0] for name, (_, key) in KEYED_TABLES.items()}
 
 
 def state_of(warehouse: Warehouse, layers: Sequence[str] = ("validated", "curated")) -> State:
@@ -74,9 +74,9 @@ def differences(before: State, after: State) -> DataFrame:
     for side, state in (("before", before), ("after", after)):
         for name, rows in state.items():
             key = F.col(_NATURAL_KEYS[name]).alias("key")
-            content = fingerprint(rows.drop("updated_at").columns).alias(f"content_{side}")
+            fields = content(rows.drop("updated_at").columns).alias(f"content_{side}")
             stamp = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None)
-            parts.append(_labelled(rows, name, side, key, content, stamp.alias(f"stamp_{side}")))
+            parts.append(_labelled(rows, name, side, key, fields, stamp.alias(f"stamp_{side}")))
     sides = ("content_before", "content_after", "stamp_before", "stamp_after")
     keys = stack(parts).groupBy("table_name", "key").agg(*(F.max(s).alias(s) for s in sides))
     return _per_table([keys], after).agg(

@@ -47,18 +47,31 @@ def register_policy_check(spark: SparkSession) -> None:
 
 def register_claim_check(
     spark: SparkSession, policies_view: str = "validated_policies", name: str = "is_valid_claim"
-) -> None:
-    """Define a function that takes the ``CLAIM_ARGUMENTS``.
+) -> list[str]:
+    """Define a function that takes the ``CLAIM_ARGUMENTS``, and return all names that it needed.
 
-    A claim's policy has to be in the given table or view at the time of the call.
+    A claim's policy has to be in the given table or view at the time of the call. The function is
+    made of ``<name>_fields``, with the same arguments, and ``<name>_policy(policy_number)``. Over a
+    large table, group by policy number between the two, so that a master policy is looked up once.
     """
+    rules = {rule: check for rule, check in feeds.CLAIM_RULES.items() if rule != "policy"}
+    _define_check(spark, f"{name}_fields", CLAIMS, CLAIM_ARGUMENTS, feeds.CLAIM_PARSERS, rules)
     # Unlike EXISTS, this becomes a join that adaptive execution can split on a master policy.
     is_known = f"""(
         SELECT bool_or(known IS NOT NULL) FROM (SELECT policy_number AS known FROM {policies_view})
         WHERE known <=> policy_number
     )"""
-    rules = feeds.CLAIM_RULES | {"policy": is_known}
-    _define_check(spark, name, CLAIMS, CLAIM_ARGUMENTS, feeds.CLAIM_PARSERS, rules)
+    _define(spark, f"{name}_policy", {"policy_number": "STRING"}, f"coalesce({is_known}, false)")
+    both = f"{name}_fields({', '.join(CLAIM_ARGUMENTS)}) AND {name}_policy(policy_number)"
+    _define(spark, name, dict.fromkeys(CLAIM_ARGUMENTS, "STRING"), both)
+    return [name + part for part in ("", "_policy", "_fields", "_fields_typed")]
+
+
+def _define(spark: SparkSession, name: str, arguments: Mapping[str, str], body: str) -> None:
+    declared = ", ".join(map(" ".join, arguments.items()))
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({declared}) RETURNS BOOLEAN RETURN {body}"
+    )
 
 
 def _define_check(
@@ -70,15 +83,8 @@ def _define_check(
     rules: Mapping[str, str],
 ) -> None:
     """Define one function that applies the rules to typed values, and one that parses for it."""
-    typed = ", ".join(f"{a} {feed.schema[a].dataType.simpleString()}" for a in arguments)
+    typed = {a: feed.schema[a].dataType.simpleString() for a in arguments}
     all_rules = " AND ".join(f"({rule})" for rule in rules.values())
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_typed({typed}) "
-        f"RETURNS BOOLEAN RETURN coalesce({all_rules}, false)"
-    )
-    texts = ", ".join(f"{a} STRING" for a in arguments)
+    _define(spark, f"{name}_typed", typed, f"coalesce({all_rules}, false)")
     parsed = ", ".join(parsers[a](a) if a in parsers else a for a in arguments)
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({texts}) "
-        f"RETURNS BOOLEAN RETURN {name}_typed({parsed})"
-    )
+    _define(spark, name, dict.fromkeys(arguments, "STRING"), f"{name}_typed({parsed})")

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylake.functions.aggregates import sum_where
-from policylake.functions.hashes import fingerprint, record_hash
+from policylake.functions.hashes import content, record_hash
 from policylake.operators.joins import broadcast_if_small, lookup
-from policylake.operators.numbering import number_after, number_rows
+from policylake.operators.merge import stack
+from policylake.operators.numbering import number_rows
 from policylake.operators.rules import is_valid
 from policylake.operators.salting import salted_lookup
-from policylake.plans.feeds import Feed
+from policylake.plans.feeds import FEEDS, Feed
 from policylake.schemas import POLICY_FIELDS
 from policylake.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def changes_per_load(feed: Feed, book: DataFrame, valid: DataFrame) -> DataFrame
     That is the key's row of an earlier load, or else its row in ``book``. The window over a key
     sees one row per load, however often the key is repeated within a load.
     """
-    state = F.struct(fingerprint(feed.fields).alias("fingerprint"), *feed.watched)
+    state = F.struct(content(feed.fields).alias("content"), *feed.watched)
     previous_load = F.lag("new").over(Window.partitionBy(feed.key).orderBy("load_timestamp"))
     return (
         feed.newest(valid, "load_timestamp")
@@ -37,7 +38,7 @@ def changes_per_load(feed: Feed, book: DataFrame, valid: DataFrame) -> DataFrame
         .selectExpr(
             *feed.schema.names,
             "if(old IS NULL, 'INSERT', 'UPDATE') AS change_type",
-            "new.fingerprint IS DISTINCT FROM old.fingerprint AS data_changed",
+            "new.content IS DISTINCT FROM old.content AS data_changed",
             *(f"old.{name} AS old_{name}" for name in feed.watched),
         )
     )
@@ -46,13 +47,16 @@ def changes_per_load(feed: Feed, book: DataFrame, valid: DataFrame) -> DataFrame
 def log_changes(
     warehouse: Warehouse, feed: Feed, book: DataFrame, valid: DataFrame, batch: str
 ) -> None:
-    """Append the changes that valid rows make to ``book``, except those logged before."""
+    """Append the changes that valid rows make to ``book``, except those logged before.
+
+    A change is a replay only if the log has the same row from the same file and load.
+    """
     log = warehouse.log(feed.change_log)
     changes = changes_per_load(feed, book, valid)
     if log.batches():
         loads = broadcast_if_small(valid.select("load_timestamp").distinct())
         logged = lookup(log.read(), loads, ["load_timestamp"], "left_semi")
-        changes = changes.join(logged, [feed.key, "load_timestamp"], "left_anti")
+        changes = lookup(changes, logged, feed.schema.names, "left_anti")
     log.append(changes, batch)
 
 
@@ -90,11 +94,20 @@ def log_counts(
 
     A load counts as logged if an entry has the same time and the same set of files.
     """
-    log = warehouse.log("audit.loads")
-    logged = log.read().where(F.col("feed") == feed.name)
-    counts = counts_per_load(feed, book, judged)
-    new = counts.join(logged, ["load_timestamp", "files_hash"], "left_anti")
-    log.append(number_after(logged, new, "load_timestamp", "batch_id"), f"{feed.name}-{batch}")
+    log = warehouse.table(feed.load_log)
+    counts, last_id = counts_per_load(feed, book, judged), 0
+    if not log.is_new():
+        logged = log.stored_rows()
+        counts = counts.join(logged, ["load_timestamp", "files_hash"], "left_anti")
+        last_id = F.zeroifnull(logged.agg(F.max("batch_id")).scalar())
+    # The window sees one row for each load of this batch.
+    in_batch = F.row_number().over(Window.partitionBy("feed").orderBy("load_timestamp"))
+    log.upsert(counts.withColumn("batch_id", in_batch + last_id), batch)
+
+
+def logged_loads(warehouse: Warehouse) -> DataFrame:
+    """The audit log of both feeds."""
+    return stack(warehouse.table(feed.load_log).stored_rows() for feed in FEEDS)
 
 
 def with_record_hashes(raw_policies: DataFrame) -> DataFrame:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
 from enum import Enum
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from policylake.operators.joins import narrowed_for
+from policylake.operators.joins import having_keys, narrowed_for
 from policylake.plans import feeds, trail
 from policylake.plans.feeds import CLAIMS, POLICIES, Feed, accepted, rejected
-from policylake.scratch import scratch_scope
+from policylake.scratch import materialize, scratch_scope
 from policylake.session import run_together
+from policylake.sources.catalog import follow_writes
+from policylake.sources.cursor import Cursor
 from policylake.sources.warehouse import Warehouse
 
 
@@ -33,6 +38,7 @@ def merge_policies(
     ``batch`` names the merge: running it again completes whatever a crash left undone and repeats
     nothing.
     """
+    raw = still_counting(warehouse, raw)
     with scratch_scope(warehouse.spark):
         # Each write judges these rows for itself, which is faster than keeping a copy of them.
         _merge(warehouse, POLICIES, raw, feeds.judge_policies(raw), batch, audit)
@@ -48,10 +54,16 @@ def merge_claims(
     """Merge raw claim rows like ``merge_policies``. By default all validated policies are known."""
     known = policies_validated(warehouse) if known is None else known
     with scratch_scope(warehouse.spark):
-        claims = feeds.parsed_claims(raw)
+        claims = feeds.parsed_claims(still_counting(warehouse, raw))
         _merge(warehouse, CLAIMS, claims, feeds.judge_claims(claims, known), batch, audit)
 
 
+def still_counting(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """The rows that were not loaded on a withdrawn day. Each withdrawal is named after its day."""
+    withdrawn = list(map(date.fromisoformat, warehouse.log("audit.withdrawals").batches()))
+    return rows.where(~F.to_date("load_timestamp").isin(withdrawn)) if withdrawn else rows
+
+
 def _merge(
     warehouse: Warehouse, feed: Feed, rows: DataFrame, judged: DataFrame, batch: str, audit: Audit
 ) -> None:
@@ -61,16 +73,18 @@ def _merge(
         partial(warehouse.log(feed.quarantine).append, rejected(judged), batch),
     ]
     if audit is not Audit.NONE:
-        book = narrowed_for(table.read(table.version_before(batch)), rows, feed.key)
+        narrow = partial(narrowed_for, batch=rows, key=feed.key)
+        book = table.read(table.version_before(batch), narrow)
         writes.append(partial(trail.log_counts, warehouse, feed, book, judged, batch))
         if audit is Audit.CHANGES:
             writes.append(partial(trail.log_changes, warehouse, feed, book, valid, batch))
     run_together(warehouse.spark, *writes)
+    follow_writes(warehouse, [feed.validated_table])
 
 
 def policies_validated(warehouse: Warehouse) -> DataFrame:
     """The policies that have been merged by now, each as if it had always been known."""
-    return feeds.known_policies(warehouse.table(POLICIES.validated_table).read())
+    return feeds.known_policies(warehouse.table(POLICIES.validated_table).stored_rows())
 
 
 def policies_by_arrival(warehouse: Warehouse) -> DataFrame:
@@ -79,9 +93,22 @@ def policies_by_arrival(warehouse: Warehouse) -> DataFrame:
     Arrivals are indexed from the raw table, each raw batch once, rather than taken from the policy
     merge. A claim's fate then does not depend on which of the two merges happened to run first.
     """
-    raw, arrivals = warehouse.log(POLICIES.raw_table), warehouse.log("audit.policy_arrivals")
-    for batch in sorted(set(raw.batches()) - set(arrivals.batches())):
-        valid = accepted(feeds.judge_policies(raw.read([batch])))
-        arrivals.append(feeds.first_known(feeds.policy_arrivals(valid)), batch)
+    raw, arrivals = warehouse.log(POLICIES.raw_table), warehouse.table("audit.policy_arrivals")
+    cursor = Cursor(warehouse, "policy_arrivals", raw)
+    if batches := cursor.pending():
+        with scratch_scope(warehouse.spark):
+            new = first_arrivals(warehouse, raw.read(batches))
+            if not arrivals.is_new():
+                new = materialize(new)
+                earlier = having_keys(arrivals.stored_rows(), new, "policy_number")
+                new = feeds.first_known(new.union(earlier))
+            arrivals.upsert(new, uuid.uuid4().hex)
+        cursor.advance(batches)
     opening = warehouse.table(POLICIES.validated_table).read(version=0)
-    return feeds.known_policies(opening, arrivals.read())
+    return feeds.known_policies(opening, arrivals.stored_rows())
+
+
+def first_arrivals(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    """Each policy's first valid load among raw rows that still count."""
+    valid = accepted(feeds.judge_policies(still_counting(warehouse, raw)))
+    return feeds.first_known(feeds.policy_arrivals(valid))

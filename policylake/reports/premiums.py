@@ -16,7 +16,6 @@ from policylake.operators.intervals import split_by_month
 from policylake.operators.merge import stack
 from policylake.operators.ranking import with_descending_rank
 from policylake.plans.star import Star, with_claim_totals, with_region
-from policylake.reports.kpis import agent_contact_quality
 from policylake.schemas import MONEY_TOTAL
 from policylake.scratch import materialize
 
@@ -71,10 +70,19 @@ def agent_scorecards(star: Star) -> DataFrame:
 
 def agent_results(star: Star) -> DataFrame:
     """The agent contact-quality KPI, with the number and cost of claims on the agent's policies."""
-    claims = with_claim_totals(star, star.fact_policy).groupBy("agent_key").agg(*_claim_sums())
-    cost = F.col("incurred").alias("total_incurred")
-    claims = claims.join(star.dim_agent, "agent_key").select("agent_id", "claim_count", cost)
-    return agent_contact_quality(star).join(claims, "agent_id")
+    agents = (
+        with_claim_totals(star, star.fact_policy)
+        .groupBy("agent_key")
+        .agg(
+            F.count("*").alias("total_policies"),
+            F.sum("invalid_contact_flag").alias("invalid_policies"),
+            percentage(F.sum("invalid_contact_flag"), F.count("*")).alias("invalid_policy_pct"),
+            *_claim_sums(),
+        )
+        .withColumnRenamed("incurred", "total_incurred")
+    )
+    agency = ("agent_id", "agency_name", "agency_region")
+    return agents.join(star.dim_agent, "agent_key").select(*agency, *agents.columns[1:])
 
 
 def _earning_months(policies: DataFrame, as_of: date) -> DataFrame:

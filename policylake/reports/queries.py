@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.functions.aggregates import money_total
 from policylake.operators.merge import stack
 from policylake.plans.feeds import CLAIMS, accepted
 from policylake.plans.inputs import book_star, judged_claims, judged_policies
 from policylake.plans.refresh import refresh_star
 from policylake.plans.star import StoredStar
-from policylake.reports import claims, customers, history, kpis, premiums
+from policylake.plans.validated import merge_claims, merge_policies
+from policylake.reports import (
+    claims,
+    customers,
+    history,
+    kpi_history,
+    kpis,
+    notices,
+    premiums,
+    shared_views,
+)
+from policylake.sources.catalog import trial_prefix
 from policylake.sources.dataset import BOOK_DATE, RUN_CLOCK, read_table
 from policylake.sources.warehouse import scratch_warehouse
 
 LAST_VALUATION = date(2026, 2, 1)
 
+# The column whose sum shows whether a view has followed a load.
+CONTROL_COLUMNS = {
+    "kpi_agent_contact_quality": "invalid_policies",
+    "kpi_policy_validity_by_state": "invalid_policy_count",
+    "kpi_claim_coverage": "active_policies_with_claim",
+    "kpi_city_premium_benchmark": "city_avg_premium",
+    "kpi_top_cities_by_severity": "avg_closed_claim_severity",
+    "kpi_cross_sell": "auto_home_cross_sell_customers",
+    "kpi_attachment_rate": "customers_attached_within_30_days",
+    "kpi_customer_segments": "customer_count",
+}
+
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, publish the KPIs over it, and ask each view in SQL for its shape."""
@@ -34,6 +58,41 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session finds in the catalog's KPI views, before and after a further load."""
+    warehouse, analyst = scratch_warehouse(spark, data_dir), spark.newSession()
+
+    def seen_by_analyst(phase: str) -> DataFrame:
+        totals = stack(
+            analyst.sql(f"SELECT * FROM {prefix}curated.{name}").agg(
+                F.lit(phase).alias("phase"),
+                F.lit(name).alias("view_name"),
+                F.count("*").alias("row_count"),
+                money_total(column).alias("control_total"),
+            )
+            for name, column in CONTROL_COLUMNS.items()
+        )
+        return spark.createDataFrame(totals.toArrow())
+
+    refresh_star(warehouse, RUN_CLOCK)
+    with trial_prefix(spark) as prefix:
+        shared_views.publish(warehouse, prefix)
+        before = seen_by_analyst("before")
+        merge_policies(warehouse, read_table(spark, data_dir, "policies_raw"), "pending")
+        merge_claims(warehouse, read_table(spark, data_dir, "claims_raw"), "pending")
+        refresh_star(warehouse, RUN_CLOCK + timedelta(days=1))
+        return before.union(seen_by_analyst("after"))
+
+
+def backfill_kpi_history(
+    spark: SparkSession, data_dir: str, first: date = BOOK_DATE, last: date = LAST_VALUATION
+) -> DataFrame:
+    """The stored history of the eight KPIs, as they stood at the start of each month."""
+    warehouse = scratch_warehouse(spark)
+    warehouse.adopt(data_dir)
+    return kpi_history.backfill(warehouse, first, last)
+
+
 def kpi_agent_contact_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent, the share of policies with incomplete contact data."""
     return kpis.agent_contact_quality(book_star(spark, data_dir))
@@ -105,6 +164,18 @@ def renewal_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.renewal_rates(read_table(spark, data_dir, "policy_book"), BOOK_DATE)
 
 
+def retention_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line and number of terms held, the share of policies renewed and the premium change."""
+    policies = read_table(spark, data_dir, "policy_book")
+    return notices.retention(policies, read_table(spark, data_dir, "policy_renewals"), BOOK_DATE)
+
+
+def cancellation_refunds_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and line, the policies that a notice ended early and the premium left unearned."""
+    policies = read_table(spark, data_dir, "policy_book")
+    return notices.refunds(policies, read_table(spark, data_dir, "policy_cancellations"))
+
+
 def accident_year_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim frequency, severity and cost against earned premium, by year of loss and line."""
     policies = read_table(spark, data_dir, "policy_book")

@@ -110,6 +110,11 @@ CLAIMS = schema(
 )
 POLICY_ARRIVALS = schema(policy_number=TEXT, known_since=TIMESTAMP)
 
+# Notices about policies, unvalidated
+_NOTICE = {"notice_id": LONG, "policy_number": TEXT}
+POLICY_CANCELLATIONS = schema(**_NOTICE, cancellation_date=DATE, load_timestamp=TIMESTAMP)
+POLICY_RENEWALS = schema(**_NOTICE, prior_policy_number=TEXT, load_timestamp=TIMESTAMP)
+
 # Curated layer. Each table starts with its surrogate key, followed by its natural key.
 DIM_CUSTOMER = schema(customer_key=LONG, **_texts("customer_id", *HOLDER_FIELDS), **_AUDIT_TIMES)
 DIM_AGENT = schema(
@@ -160,6 +165,16 @@ MALFORMED_LINES = schema(feed=TEXT, file_name=TEXT, line_no=LONG, line_text=TEXT
 CLAIM_RETRIES = schema(
     claim_id=TEXT, policy_number=TEXT, **_LANDING, policy_known_at=TIMESTAMP, outcome=TEXT
 )
+OPEN_ORPHANS = extended(CLAIMS, quarantine_batch=TEXT)
+LANDED_FILES = schema(
+    **_texts("file_name", "content_digest", "location"),
+    stamp=LONG,
+    outcome=TEXT,
+    landed_rows=LONG,
+    malformed_lines=LONG,
+    load_timestamp=TIMESTAMP,
+)
+WITHDRAWALS = schema(load_date=DATE, raw_rows=LONG, withdrawn_at=TIMESTAMP)
 HASHED_POLICIES = extended(RAW_POLICIES, batch_id=LONG, record_hash=TEXT)
 LOAD_AUDIT = schema(
     feed=TEXT,
@@ -181,7 +196,8 @@ CLAIM_CHANGES = extended(
     CLAIMS, **_CHANGE, old_claim_status=TEXT, old_total_incurred=MONEY, old_total_paid=MONEY
 )
 
-# Running reports
+# Stored reports
+KPI_HISTORY = schema(snapshot_date=DATE, **_texts("view_name", "member", "city"), value=MONEY_TOTAL)
 CLAIM_NOTICES = schema(notice_date=DATE, report_channel=TEXT, claim_count=LONG)
 REJECT_COUNTS = schema(
     window_start=TIMESTAMP,

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark.sql import SparkSession
+
 from policylake.filesystem import FileSystem
 from policylake.session import run_together
-from policylake.sources.tables import KeyedTable
+from policylake.sources.tables import AppendTable, KeyedTable
 from policylake.sources.warehouse import APPEND_TABLES, KEYED_TABLES, Warehouse
 
-# The layers that are shared through the catalog. Quarantine and audit tables are not.
+# What is shared through the catalog. Quarantine and audit tables are not, nor who holds which role.
 LAYERS = ("raw", "validated", "curated", "security")
+SHARED_TABLES = tuple(
+    name
+    for name in APPEND_TABLES | KEYED_TABLES
+    if name.startswith(LAYERS) and name != "security.user_roles"
+)
+
+# Holds a folder for each database that has been declared, named like it.
+_DATABASES = "catalog"
 
 
 def publish_tables(warehouse: Warehouse) -> None:
@@ -19,49 +33,95 @@ def publish_tables(warehouse: Warehouse) -> None:
         warehouse.any_table(name).read().createOrReplaceTempView(name.replace(".", "_"))
 
 
-def register_layers(warehouse: Warehouse, prefix: str = "") -> list[str]:
-    """Declare the tables in Spark's catalog as ``<prefix><layer>.<table>``; return their names.
+def register_layers(warehouse: Warehouse, prefix: str = "") -> None:
+    """Declare the ``SHARED_TABLES`` in Spark's catalog as ``<prefix><layer>.<table>``.
 
-    They are external Parquet tables, so any engine that shares the catalog can read them. A keyed
-    table is compacted for that and shows its state as of this call: call again after a load, but
-    not during one.
+    No data is copied, and the loads keep the declarations current from then on. The name of a
+    keyed table is a view of its current files, since sessions cache where a table lies but look a
+    view up anew. As usual, a session needs ``REFRESH TABLE`` to see new files of a raw table.
     """
-    warehouse.create()
     for layer in LAYERS:
-        location = _location(warehouse, warehouse.path(layer))
+        location = _location(warehouse, f"{warehouse.path(_DATABASES)}/{prefix}{layer}")
         warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
-    names = [name for name in APPEND_TABLES | KEYED_TABLES if name.startswith(LAYERS)]
-    run_together(warehouse.spark, *(partial(_register, warehouse, name, prefix) for name in names))
-    return names
+    run_together(warehouse.spark, *(partial(_declare, warehouse, n, prefix) for n in SHARED_TABLES))
+
+
+def follow_writes(warehouse: Warehouse, names: Iterable[str]) -> None:
+    """Point the catalog at the tables' new state, in this order, if they are declared there."""
+    databases = FileSystem(warehouse.spark, warehouse.root).names_in(warehouse.path(_DATABASES))
+    for name in filter(SHARED_TABLES.__contains__, names):
+        layer = name.partition(".")[0]
+        for database in databases:
+            if database.endswith(layer) and warehouse.spark.catalog.databaseExists(database):
+                _declare(warehouse, name, database.removesuffix(layer))
+
 
+@contextmanager
+def trial_prefix(spark: SparkSession) -> Iterator[str]:
+    """A new prefix for ``register_layers``, whose databases are dropped when the block ends."""
+    prefix = f"trial_{uuid.uuid4().hex}_"
+    try:
+        yield prefix
+    finally:
+        for layer in LAYERS:
+            spark.sql(f"DROP DATABASE IF EXISTS {prefix}{layer} CASCADE")
 
-def _register(warehouse: Warehouse, name: str, prefix: str) -> None:
-    table = warehouse.any_table(name)
 
-    def declare(sql_name: str, folder: str) -> None:
-        location = _location(warehouse, folder)
-        warehouse.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_name} ({table.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
-        )
-        warehouse.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {location}")
+def declare_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or alter a lasting view. Replacing it would leave a moment without one."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
-    sql_name = prefix + name
+
+def _declare(warehouse: Warehouse, name: str, prefix: str) -> None:
+    table, sql_name = warehouse.any_table(name), prefix + name
     if isinstance(table, KeyedTable):
-        declare(sql_name, table.compact())
+        _declare_keyed(warehouse, table, sql_name)
     elif table.adopted_path() is None:
-        declare(sql_name, table.location)
+        _declare_folder(warehouse, table, sql_name, table.location)
     else:
         # A catalog table has one location, so rows that lie in two places need a view.
-        declare(f"{sql_name}_adopted", table.adopted_path())
-        declare(f"{sql_name}_appended", table.location)
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {sql_name} AS "
-            f"TABLE {sql_name}_adopted UNION ALL TABLE {sql_name}_appended"
-        )
+        _declare_folder(warehouse, table, f"{sql_name}_adopted", table.adopted_path())
+        _declare_folder(warehouse, table, f"{sql_name}_appended", table.location)
+        both = f"TABLE {sql_name}_adopted UNION ALL TABLE {sql_name}_appended"
+        declare_view(warehouse.spark, sql_name, both)
+
+
+def _declare_keyed(warehouse: Warehouse, table: KeyedTable, sql_name: str) -> None:
+    spark, (snapshot, changes) = warehouse.spark, table.folders()
+    folder = snapshot[0] if snapshot else f"{table.path}/empty"
+    base = f"{sql_name}_base_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
+    _declare_folder(warehouse, table, base, folder)
+    query = f"TABLE {base}"
+    if changes:
+        names = ",".join(change.removeprefix(f"{table.path}/") for change in changes)
+        pattern = f"{FileSystem(spark, table.path).absolute(table.path)}/{{{names}}}"
+        same_key = " AND ".join(f"later.{column} <=> kept.{column}" for column in table.key)
+        query = f"""
+            WITH changes AS (SELECT * FROM parquet.`{pattern.replace("`", "``")}`)
+            SELECT {", ".join(table.schema.names)}
+            FROM (SELECT *, 0 AS version FROM {base} UNION ALL TABLE changes) AS kept
+            ANTI JOIN changes AS later ON {same_key} AND later.version > kept.version
+        """
+    declare_view(spark, sql_name, query)
+    database, _, short_name = sql_name.partition(".")
+    for earlier in spark.sql(f"SHOW TABLES IN {database} LIKE '{short_name}_base_*'").collect():
+        if not base.endswith(earlier.tableName):
+            spark.sql(f"DROP TABLE {database}.{earlier.tableName}")
+
+
+def _declare_folder(
+    warehouse: Warehouse, table: AppendTable | KeyedTable, sql_name: str, folder: str
+) -> None:
+    """An external table, so dropping the declaration leaves the files alone."""
+    warehouse.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {sql_name} ({table.schema.toDDL()}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION {_location(warehouse, folder)}"
+    )
+    warehouse.spark.catalog.refreshTable(sql_name)
 
 
 def _location(warehouse: Warehouse, folder: str) -> str:
-    """A folder as a SQL literal. The catalog would resolve a relative one against its own root."""
-    absolute = FileSystem(warehouse.spark, folder).absolute(folder)
-    return "'" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A folder, made if need be, as a SQL literal that means the same from any working folder."""
+    files = FileSystem(warehouse.spark, folder)
+    files.make_folder(folder)
+    return "'" + files.absolute(folder).replace("\\", "\\\\").replace("'", "\\'") + "'"

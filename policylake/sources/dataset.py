@@ -16,6 +16,8 @@ SCHEMAS = {
     "claims_raw": schemas.RAW_CLAIMS,
     "policy_book": schemas.POLICIES,
     "claim_book": schemas.CLAIMS,
+    "policy_cancellations": schemas.POLICY_CANCELLATIONS,
+    "policy_renewals": schemas.POLICY_RENEWALS,
     "prior_dim_customer": schemas.DIM_CUSTOMER,
     "prior_dim_agent": schemas.DIM_AGENT,
     "user_region_map": schemas.USER_REGION_MAP,

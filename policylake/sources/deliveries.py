@@ -3,10 +3,13 @@
 A delivery folder holds plain files, in subfolders if need be. A large file may also come in parts,
 as ``file_name=<URL-encoded name>/line_offset=<n>/<part>``, where ``n`` is added to the number of a
 line within the part to give its number within the file. Each part of a CSV file has the header.
+A name too long for a folder is given there as ``~<SHA-256>``. Its parts then begin with the encoded
+name and a tab.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +22,9 @@ from policylake.sources.tables import EVERY_FILE
 
 LINES_PER_PART = 500_000
 
+# Spark escapes a folder's name once more, which can triple it, and file systems allow 255 bytes.
+LONGEST_ENCODED_NAME = 80
+
 _PART_PATH = r"/file_name=([^/]*)/line_offset=(-?\d+)/[^/]*\z"
 
 
@@ -26,7 +32,7 @@ class Delivery(NamedTuple):
     """Lines of text, and the first line of each ``source``: a file, or one part of a file."""
 
     lines: DataFrame
-    """source, file_name, line_no, line_text, is_first"""
+    """source, file_name, line_no, line_text, is_first; if read from files, location and stamp"""
     first_lines: DataFrame
     """source, line_text"""
 
@@ -44,13 +50,38 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.options(**EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _text_lines(reader.text(folder, lineSep="\n"))
+
+
+def read_folder(spark: SparkSession, folder: str, locations: Sequence[str] | None) -> DataFrame:
+    """The lines of a folder's files, or only of those at some locations, for ``number_lines``."""
+    FileSystem(spark, folder).make_folder(folder)
+    lines = _text_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return lines if locations is None else lines.where(_location().isin(locations))
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``location``, and a ``stamp`` that a rewrite changes. No file is opened."""
+    FileSystem(spark, folder).make_folder(folder)
+    sources = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(*_source())
+    return sources.groupBy(_location().alias("location")).agg(F.bit_xor("stamp").alias("stamp"))
+
+
+def _source() -> list[Column]:
+    path, size, time = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    return [F.col(path).alias("source"), F.xxhash64(path, size, time).alias("stamp")]
+
+
+def _location() -> Column:
+    """Where a source's file lies: for a part, the folder of all parts."""
+    return F.regexp_replace("source", _PART_PATH, "/file_name=$1")
+
+
+def _text_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return reader.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("source"),
-        F.col("_metadata.file_block_start").alias("split"),
-        without_line_end.alias("line_text"),
-    )
+    split = F.col("_metadata.file_block_start").alias("split")
+    return text.select(*_source(), split, without_line_end.alias("line_text"))
 
 
 def number_lines(text: DataFrame) -> Delivery:
@@ -60,8 +91,10 @@ def number_lines(text: DataFrame) -> Delivery:
     per split, so it can be joined back without shuffling the lines.
     """
     positioned = text.withColumn("_position", F.monotonically_increasing_id())
-    lines_until_here = F.sum("_lines").over(Window.partitionBy("source").orderBy("split"))
-    first_line_no = _line_offset() + lines_until_here - F.col("_lines") + 1
+    in_source = Window.partitionBy("source").orderBy("split")
+    first_line_no = _line_offset() + F.sum("_lines").over(in_source) - F.col("_lines") + 1
+    carried_name = F.substring_index(F.first("_first_line").over(in_source), "\t", 1)
+    carried_name = F.when(F.regexp_extract("source", _PART_PATH, 1).startswith("~"), carried_name)
     splits = broadcast_if_small(
         positioned.groupBy("source", "split")
         .agg(
@@ -69,17 +102,28 @@ def number_lines(text: DataFrame) -> Delivery:
             F.count("*").alias("_lines"),
             F.min_by("line_text", "_position").alias("_first_line"),
         )
-        .withColumns({"file_name": _file_name(), "_first_line_no": first_line_no})
+        .withColumns(
+            {
+                "file_name": F.coalesce(F.url_decode(carried_name), _file_name()),
+                "location": _location(),
+                "_first_line_no": first_line_no,
+                "_text_start": F.coalesce(F.length(carried_name) + 2, F.lit(1)),
+            }
+        )
     )
     place = F.col("_position") - F.col("_first_position")
+    is_first = (F.col("split") == 0) & (place == 0)
+    first_text = F.substr("_first_line", "_text_start")
     lines = lookup(positioned, splits, ["source", "split"]).select(
         "source",
         "file_name",
         (F.col("_first_line_no") + place).alias("line_no"),
-        "line_text",
-        ((F.col("split") == 0) & (place == 0)).alias("is_first"),
+        F.when(is_first, first_text).otherwise(F.col("line_text")).alias("line_text"),
+        is_first.alias("is_first"),
+        "location",
+        "stamp",
     )
-    first_lines = splits.where("split = 0").selectExpr("source", "_first_line AS line_text")
+    first_lines = splits.where("split = 0").select("source", first_text.alias("line_text"))
     return Delivery(lines, first_lines)
 
 
@@ -102,12 +146,15 @@ def write_files(
     lines = stage.withColumn("_part", part)
     if has_header:
         lines = lines.unionByName(_missing_headers(lines))
-    lines_of_part = Window.partitionBy("file_name", "_part")
+    first_line_no = F.min("line_no").over(Window.partitionBy("file_name", "_part"))
+    name = F.url_encode("file_name")
+    fits = F.length(name).between(1, LONGEST_ENCODED_NAME)
+    carried_name = F.when(~fits & (F.col("line_no") == first_line_no), name)
     files = lines.select(
-        F.url_encode("file_name").alias("file_name"),
-        (F.min("line_no").over(lines_of_part) - 1).alias("line_offset"),
+        F.when(fits, name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256))).alias("file_name"),
+        (first_line_no - 1).alias("line_offset"),
         "line_no",
-        "line_text",
+        F.concat_ws("\t", carried_name, "line_text").alias("line_text"),
     )
     in_order = files.sortWithinPartitions("file_name", "line_offset", "line_no").drop("line_no")
     in_order.write.partitionBy("file_name", "line_offset").text(folder)

@@ -7,13 +7,16 @@ its batch, so repeating it after a crash does nothing. One job at a time may wri
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain, islice, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policylake.filesystem import FileSystem, OwnFolder
+from policylake.filesystem import FileSystem, OwnFolder, number_and_label, numbered_name
+from policylake.operators.joins import having_keys
 from policylake.operators.merge import not_rewritten
 from policylake.operators.sizing import is_broadcastable
 from policylake.schemas import LONG, extended
@@ -77,10 +80,6 @@ class AppendTable:
         is_adopted = batch == OPENING and self._files.exists(self._adoption_note)
         return is_adopted or self._files.exists(f"{self.location}/{batch}")
 
-    def size(self, batches: Sequence[str]) -> int:
-        """The bytes that some batches take."""
-        return sum(FileSystem(self.spark, path).size(path) for path in map(self.folder, batches))
-
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless a batch of this name is already there."""
         if not self.has_batch(batch):
@@ -99,16 +98,14 @@ class AppendTable:
 
     def publish(self, staged: str, batch: str) -> None:
         """Make staged rows visible, all at once."""
-        self.create()
-        self._files.move(staged, f"{self.location}/{batch}")
+        target = f"{self.location}/{batch}"
+        self._files.make_folder(target.rpartition("/")[0])
+        self._files.move(staged, target)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all that are there now."""
         folders = [self.folder(name) for name in (self.batches() if batches is None else batches)]
-        if not folders:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.range(0).limit(0).to(self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return _read_folders(self.spark, self.schema, folders)
 
     def stream(self) -> DataFrame:
         """The table as a stream from its first row. Micro-batches consist of whole batches."""
@@ -120,6 +117,13 @@ class AppendTable:
         return self.spark.readStream.schema(self.schema).options(**EVERY_FILE).parquet(path)
 
 
+class Folders(NamedTuple):
+    """Where a version of a keyed table lies: at most one snapshot, and the changes since."""
+
+    snapshot: list[str]
+    changes: list[str]
+
+
 class KeyedTable:
     """A table with one current row per key: a snapshot and the upserts made since.
 
@@ -127,9 +131,9 @@ class KeyedTable:
     those rows double as the table's change feed. Writes are numbered; version 0 is the state that
     the table was opened with.
 
-    Every ``compact_after`` upserts, a new snapshot is written if the upserts since the last one
-    have grown to ``compact_share`` of the table. That bounds the work of readers without rewriting
-    a large table for a trickle of changes.
+    Once a read needs ``compact_after`` folders of changes, they are folded into one, or into a new
+    snapshot if they have grown to ``compact_share`` of the table. So neither reads nor writes get
+    dearer with the table's age, and a trickle of changes does not rewrite a large table.
     """
 
     def __init__(
@@ -142,21 +146,23 @@ class KeyedTable:
         compact_share: float = 0.05,
     ):
         self.spark = spark
+        self.path = path
         self.schema = schema
         self.key = key
         self._compact_after = compact_after
         self._compact_share = compact_share
+        self._files = FileSystem(spark, path)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._upserts = AppendTable(spark, f"{path}/upserts", extended(schema, version=LONG))
+        self._folds = AppendTable(spark, f"{path}/folds", self._upserts.schema)
 
     def create(self) -> None:
         """Make the table's folders. It stays new."""
-        self._snapshots.create()
         self._upserts.create()
 
     def is_new(self) -> bool:
         """Whether the table has been neither opened nor written."""
-        return not self._snapshots.batches() and not self._upserts.batches()
+        return not any(self.folders())
 
     def open_with(self, rows: DataFrame) -> None:
         """Start a new table from a copy of existing rows."""
@@ -170,94 +176,140 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last write."""
-        return max(map(_version_of, self._upserts.batches() + self._snapshots.batches()), default=0)
+        writes = map(self._newest_first, (self._upserts, self._snapshots))
+        return max(_version_of(next(names, OPENING)) for names in writes)
 
     def version_before(self, batch: str) -> int:
         """The version that the named upsert found, or will find if it has not been made yet."""
         made_as = self._upserted_as(batch)
         return self.version() if made_as is None else made_as - 1
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the current one. Later writes do not show."""
-        snapshot, upserts = self._batches_of(self.version() if version is None else version)
-        return self._with_upserts(self._snapshots.read(snapshot), upserts)
+    def last_batch(self) -> str | None:
+        """The name of the newest upsert."""
+        return next((number_and_label(name)[1] for name in self._newest_first(self._upserts)), None)
+
+    def folders(self, version: int | None = None) -> Folders:
+        """What a version consists of, by default the current one."""
+        # Looking at the upserts first keeps the answer whole even while the table is written.
+        upserts = self._newest_first(self._upserts, version)
+        upserts = chain(list(islice(upserts, 1)), upserts)
+        snapshot = next(self._newest_first(self._snapshots, version), OPENING)
+        fold = list(islice(_after(snapshot, self._newest_first(self._folds, version)), 1))
+        later = reversed(list(_after(fold[0] if fold else snapshot, upserts)))
+        return Folders(
+            [self._snapshots.folder(snapshot)] if self._snapshots.has_batch(snapshot) else [],
+            [*map(self._folds.folder, fold), *map(self._upserts.folder, later)],
+        )
+
+    def read(
+        self,
+        version: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table as of a version, by default the current one. Later writes do not show.
+
+        ``narrow`` filters the stored rows before they are checked against later upserts. That check
+        may need a shuffle, which then moves only the wanted rows and not the whole snapshot.
+        """
+        return self._current_rows(self.folders(version), narrow)
+
+    def read_having(self, batch: DataFrame, column: str, version: int | None = None) -> DataFrame:
+        """The rows whose value in ``column`` occurs in a batch."""
+        return self.read(version, lambda rows: having_keys(rows, batch, column))
+
+    def stored_rows(self) -> DataFrame:
+        """The current rows and some that they replaced, for questions that those cannot affect.
+
+        Such are whether a key exists, or the greatest surrogate key. No join is needed for them.
+        """
+        snapshot, changes = self.folders()
+        rows = _read_folders(self.spark, self.schema, snapshot)
+        return rows.union(self._changes_in(changes).drop("version")) if changes else rows
 
     def read_needs_shuffle(self, version: int) -> bool:
         """Whether the upserts since the last snapshot have too many keys to be broadcast."""
-        _, upserts = self._batches_of(version)
-        keys = self._upserts.read(upserts).select(*self.key, "version")
-        return bool(upserts) and not is_broadcastable(keys)
+        changes = self.folders(version).changes
+        keys = self._changes_in(changes).select(*self.key, "version")
+        return bool(changes) and not is_broadcastable(keys)
 
     def upserted_rows(self, after: int = 0, until: int | None = None) -> DataFrame:
         """Every row upserted between two versions, with the ``version`` that it made."""
-        return self._upserts.read(self._upserts_between(after, until))
+        return self._changes_in(self._upserts_between(after, until))
 
     def changed_rows(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The last row upserted for each key between two versions."""
-        return self._with_upserts(self._snapshots.read([]), self._upserts_between(after, until))
-
-    def changed_share(self, after: int, until: int) -> float:
-        """The size of the upserts between two versions, as a share of the table after them."""
-        snapshot, upserts = self._batches_of(until)
-        table_size = self._snapshots.size(snapshot) + self._upserts.size(upserts)
-        return self._upserts.size(self._upserts_between(after, until)) / max(table_size, 1)
+        return self._current_rows(Folders([], self._upserts_between(after, until)))
 
     def change_stream(self) -> DataFrame:
         """``upserted_rows`` as a stream."""
         return self._upserts.stream()
 
     def upsert(self, rows: DataFrame, batch: str) -> None:
-        """Replace or insert rows, given one per key, unless this batch was applied before."""
+        """Replace or insert the rows of some keys, unless this batch was applied before."""
         if self._upserted_as(batch) is not None:
             return
         version = self.version() + 1
-        stamped = rows.withColumn("version", F.lit(version))
-        self._upserts.append(stamped, _batch_name(version, batch))
+        stamp = F.lit(version)
+        self._files.make_folder(f"{self.path}/attempts/{batch}/{version}")
+        self._upserts.append(rows.withColumn("version", stamp), numbered_name(version, batch))
 
-        pending = len(self._batches_of(version)[1])
-        is_due = pending % self._compact_after == 0
-        if is_due and self.changed_share(version - pending, version) >= self._compact_share:
+        snapshot, changes = self.folders()
+        if len(changes) < self._compact_after:
+            return
+        if self._size(changes) >= self._compact_share * self._size(snapshot + changes):
             self.compact()
+        else:
+            folded = self._current_rows(Folders([], changes)).withColumn("version", stamp)
+            self._folds.append(folded.hint("rebalance"), numbered_name(version, "folded"))
 
     def replace(self, rows: DataFrame) -> None:
         """Store a whole new state: the cheaper way to write a merge that touches most rows."""
-        self._snapshots.append(rows, _batch_name(self.version() + 1, "replaced"))
-
-    def compact(self) -> str:
-        """Make sure that one Parquet folder holds the current state, and return it."""
-        if self.is_new():
-            return self._snapshots.location
-        version = self.version()
-        snapshot, upserts = self._batches_of(version)
-        if upserts:
-            snapshot = [_batch_name(version, "compacted")]
-            self._snapshots.append(self.read(version), *snapshot)
-        return self._snapshots.folder(*snapshot)
-
-    def _batches_of(self, version: int) -> tuple[list[str], list[str]]:
-        """What a version consists of: the newest snapshot up to it, if any, and later upserts."""
-        snapshot = [name for name in self._snapshots.batches() if _version_of(name) <= version][-1:]
-        return snapshot, self._upserts_between(max(map(_version_of, snapshot), default=0), version)
-
-    def _with_upserts(self, rows: DataFrame, upserts: Sequence[str]) -> DataFrame:
-        if not upserts:
-            return rows
-        older = rows.withColumn("version", F.lit(0)).union(self._upserts.read(upserts[:-1]))
-        survivors = not_rewritten(older, self._upserts.read(upserts), self.key, "version")
-        return survivors.union(self._upserts.read(upserts[-1:])).drop("version")
+        self._snapshots.append(rows, numbered_name(self.version() + 1, "replaced"))
+
+    def compact(self) -> None:
+        """Make sure that one folder of evenly sized files holds the current state."""
+        if self.folders().changes:
+            name = numbered_name(self.version(), "compacted")
+            self._snapshots.append(self.read().hint("rebalance"), name)
+
+    def _current_rows(
+        self, folders: Folders, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        rows, changes = _read_folders(self.spark, self.schema, folders.snapshot), folders.changes
+        if not changes:
+            return narrow(rows)
+        older = narrow(rows.withColumn("version", F.lit(0)).union(self._changes_in(changes[:-1])))
+        survivors = not_rewritten(older, self._changes_in(changes), self.key, "version")
+        return survivors.union(narrow(self._changes_in(changes[-1:]))).drop("version")
+
+    def _changes_in(self, folders: Sequence[str]) -> DataFrame:
+        return _read_folders(self.spark, self._upserts.schema, folders)
+
+    def _newest_first(self, writes: AppendTable, until: int | None = None) -> Iterator[str]:
+        return self._files.newest_first(writes.location, until)
 
     def _upserts_between(self, after: int, until: int | None) -> list[str]:
-        names = [name for name in self._upserts.batches() if _version_of(name) > after]
-        return [name for name in names if until is None or _version_of(name) <= until]
+        names = _after(numbered_name(after, ""), self._newest_first(self._upserts, until))
+        return sorted(map(self._upserts.folder, names))
 
     def _upserted_as(self, batch: str) -> int | None:
-        names = (name for name in self._upserts.batches() if name.partition("-")[2] == batch)
-        return next(map(_version_of, names), None)
+        tried = map(int, self._files.names_in(f"{self.path}/attempts/{batch}"))
+        return next((v for v in tried if self._upserts.has_batch(numbered_name(v, batch))), None)
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(FileSystem(self.spark, folder).size(folder) for folder in folders)
+
+
+def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        # The limit tells the optimizer that there are no rows, so it drops joins with them.
+        return spark.range(0).limit(0).to(schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def _batch_name(version: int, label: str) -> str:
-    return f"{version:010d}-{label}"
+def _version_of(name: str) -> int:
+    return number_and_label(name)[0]
 
 
-def _version_of(batch_name: str) -> int:
-    return int(batch_name.partition("-")[0])
+def _after(name: str, newest_first: Iterator[str]) -> Iterator[str]:
+    return takewhile(lambda later: _version_of(later) > _version_of(name), newest_first)

@@ -16,15 +16,13 @@ from policylake.sources.tables import AppendTable, KeyedTable
 APPEND_TABLES = {
     "raw.policies_raw": schemas.RAW_POLICIES,
     "raw.claims_raw": schemas.RAW_CLAIMS,
-    "security.user_region_map": schemas.USER_REGION_MAP,
     "quarantine.malformed_lines": schemas.MALFORMED_LINES,
     "quarantine.policies": schemas.REJECTED_POLICIES,
     "quarantine.claims": schemas.REJECTED_CLAIMS,
     "quarantine.claim_retries": schemas.CLAIM_RETRIES,
-    "audit.loads": schemas.LOAD_AUDIT,
     "audit.policies_changes": schemas.POLICY_CHANGES,
     "audit.claims_changes": schemas.CLAIM_CHANGES,
-    "audit.policy_arrivals": schemas.POLICY_ARRIVALS,
+    "audit.withdrawals": schemas.WITHDRAWALS,
     "audit.hashed_policies": schemas.HASHED_POLICIES,
 }
 KEYED_TABLES = {
@@ -35,6 +33,15 @@ KEYED_TABLES = {
     "curated.dim_policy": (schemas.DIM_POLICY, ["policy_number"]),
     "curated.fact_policy": (schemas.FACT_POLICY, ["policy_number"]),
     "curated.fact_claim": (schemas.FACT_CLAIM, ["claim_id"]),
+    "reporting.kpi_history": (schemas.KPI_HISTORY, ["snapshot_date"]),
+    "security.user_region_map": (schemas.USER_REGION_MAP, ["user_name", "agency_region"]),
+    "security.user_roles": (schemas.USER_ROLES, ["user_name", "role_name"]),
+    "quarantine.open_orphans": (schemas.OPEN_ORPHANS, ["quarantine_batch"]),
+    "audit.policy_arrivals": (schemas.POLICY_ARRIVALS, ["policy_number"]),
+    "audit.policies_loads": (schemas.LOAD_AUDIT, ["batch_id"]),
+    "audit.claims_loads": (schemas.LOAD_AUDIT, ["batch_id"]),
+    "audit.policies_files": (schemas.LANDED_FILES, ["location", "content_digest"]),
+    "audit.claims_files": (schemas.LANDED_FILES, ["location", "content_digest"]),
 }
 
 # The dataset table that each warehouse table starts from.
@@ -46,8 +53,9 @@ OPENING_DATA = {
     "curated.dim_customer": "prior_dim_customer",
     "curated.dim_agent": "prior_dim_agent",
     "security.user_region_map": "user_region_map",
+    "security.user_roles": "user_roles",
 }
-MERGE_TARGETS = tuple(name for name in OPENING_DATA if name in KEYED_TABLES)
+MERGE_TARGETS = tuple(name for name in OPENING_DATA if name.startswith(("validated", "curated")))
 
 # Raw rows are read whole and are costly to parse. Small row groups let many tasks share one file.
 RAW_WRITE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
@@ -81,12 +89,10 @@ class Warehouse:
         for name in APPEND_TABLES | KEYED_TABLES:
             self.any_table(name).create()
 
-    def move_in(self, data_dir: str) -> None:
+    def move_in(self, data_dir: str, names: Iterable[str] = tuple(OPENING_DATA)) -> None:
         """Copy a dataset's existing rows into the layers. Doing it again changes nothing."""
-        copies = (
-            partial(self.any_table(name).open_with, read_table(self.spark, data_dir, source))
-            for name, source in OPENING_DATA.items()
-        )
+        sources = {name: read_table(self.spark, data_dir, OPENING_DATA[name]) for name in names}
+        copies = (partial(self.any_table(name).open_with, rows) for name, rows in sources.items())
         run_together(self.spark, *copies)
 
     def adopt(self, data_dir: str, names: Iterable[str] = tuple(OPENING_DATA)) -> None:

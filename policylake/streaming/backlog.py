@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.functions.hashes import fingerprint
+from policylake.functions.hashes import content
 from policylake.functions.times import moment
-from policylake.operators.joins import having_keys
+from policylake.operators.merge import stack
 from policylake.plans.feeds import Feed
 from policylake.plans.refresh import Versions, loaded_versions
 from policylake.schemas import MONEY_CHANGE
+from policylake.sources.tables import OPENING
 from policylake.sources.warehouse import Warehouse
+from policylake.streaming.task import consumed_files
 
 
 def pending_rows(raw: DataFrame, cursor: datetime) -> DataFrame:
@@ -21,11 +24,29 @@ def pending_rows(raw: DataFrame, cursor: datetime) -> DataFrame:
     return raw.where(F.col("load_timestamp") > moment(cursor))
 
 
+def consumed_batches(warehouse: Warehouse, feed: Feed) -> set[str]:
+    """The batches of a feed's raw table that its task has merged, by the task's own record."""
+    folders = consumed_files(warehouse, feed.name, 0).selectExpr("split_part(path, '/', -2)")
+    batches = {unquote(name) for (name,) in folders.distinct().collect()}
+    is_adopted = warehouse.log(feed.raw_table).adopted_path() is not None
+    if is_adopted and not consumed_files(warehouse, feed.name, 1).isEmpty():
+        batches.add(OPENING)
+    return batches
+
+
 def unconsumed_rows(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A feed's raw rows after the newest load that an audited merge has accounted for."""
-    loads = warehouse.log("audit.loads").read().where(F.col("feed") == feed.name)
-    (cursor,) = loads.agg(F.max("load_timestamp")).first()
-    return pending_rows(warehouse.log(feed.raw_table).read(), cursor or datetime.min)
+    """The raw rows that a feed's task has yet to merge."""
+    raw = warehouse.log(feed.raw_table)
+    return raw.read(sorted(set(raw.batches()) - consumed_batches(warehouse, feed)))
+
+
+def task_backlog(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """One row with what a feed's task has yet to consume, and how many rows it has consumed."""
+    raw, consumed = warehouse.log(feed.raw_table), consumed_batches(warehouse, feed)
+    pending = raw.read(sorted(set(raw.batches()) - consumed))
+    done = raw.read(sorted(consumed)).agg(F.count("*").alias("consumed_rows"))
+    figures = stack([backlog(feed, pending), done])
+    return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
 
 
 def backlog(feed: Feed, pending: DataFrame) -> DataFrame:
@@ -56,16 +77,16 @@ def changes_awaiting_star(warehouse: Warehouse, feed: Feed) -> DataFrame:
     table = warehouse.table(feed.validated_table)
     loaded = getattr(loaded_versions(warehouse) or Versions(0, 0), feed.name)
     changed = table.changed_rows(after=loaded)
-    before = having_keys(table.read(loaded), changed, feed.key).select(
+    before = table.read_having(changed, feed.key, loaded).select(
         feed.key,
-        fingerprint(feed.fields).alias("old_fingerprint"),
+        content(feed.fields).alias("old_content"),
         F.col(feed.amount).alias("old_amount"),
     )
-    change_type = F.when(F.isnull("old_fingerprint"), "INSERT").otherwise("UPDATE")
+    change_type = F.when(F.isnull("old_content"), "INSERT").otherwise("UPDATE")
     amount_change = (F.col(feed.amount) - F.zeroifnull("old_amount")).cast(MONEY_CHANGE)
     return (
         changed.join(before, feed.key, "left")
-        .where(~fingerprint(feed.fields).eqNullSafe(F.col("old_fingerprint")))
+        .where(~content(feed.fields).eqNullSafe(F.col("old_content")))
         .select(
             F.lit(feed.name).alias("feed"),
             F.col(feed.key).alias("business_key"),

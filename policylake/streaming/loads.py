@@ -7,13 +7,14 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from policylake.functions.times import utc_now
 from policylake.operators.merge import stack
 from policylake.plans import validated
 from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES
 from policylake.plans.orphans import retry_orphans
-from policylake.plans.refresh import catch_up_star
+from policylake.plans.refresh import update_star
 from policylake.plans.validated import Audit
 from policylake.sources.warehouse import Warehouse
 from policylake.streaming.task import Task
@@ -43,16 +44,21 @@ def claim_task(
     """Merges raw claim documents into the validated table as they arrive.
 
     ``known_policies`` is asked again for every micro-batch. By default, a document needs its
-    policy to have arrived no later than itself. With ``retry``, each micro-batch also recovers the
-    documents that came too early, as far as their policy has arrived by then.
+    policy to have arrived no later than itself. With ``retry``, the task also recovers the
+    documents that came too early, as soon as their policy arrives.
     """
 
     def merge(raw: DataFrame, batch: str) -> None:
-        validated.merge_claims(warehouse, raw, batch, audit, known_policies(warehouse))
+        if not raw.isEmpty():
+            validated.merge_claims(warehouse, raw, batch, audit, known_policies(warehouse))
         if retry:
             retry_orphans(warehouse, f"retry-{batch}")
 
-    return Task(warehouse, CLAIMS.name, warehouse.log(CLAIMS.raw_table).stream(), merge, interval)
+    # New policies start a micro-batch but bring no rows. A checkpoint fixes its number of sources,
+    # so they do that even without ``retry``, which can then be switched on later.
+    claims = warehouse.log(CLAIMS.raw_table).stream()
+    wake_ups = warehouse.log(POLICIES.raw_table).stream().where(F.lit(False)).to(claims.schema)
+    return Task(warehouse, CLAIMS.name, claims.union(wake_ups), merge, interval)
 
 
 def curated_task(
@@ -60,14 +66,15 @@ def curated_task(
     interval: timedelta = CURATED_INTERVAL,
     clock: Callable[[], datetime] = utc_now,
     after_refresh: Callable[[], None] = lambda: None,
+    incremental: bool = False,
 ) -> Task:
-    """Brings the star up to date whenever either validated table has published changes."""
+    """Loads the star, in full or by increments, whenever a validated table publishes changes."""
     tables = (warehouse.table(feed.validated_table) for feed in FEEDS)
     changes = stack(table.change_stream().select("version") for table in tables)
 
     def refresh(new_changes: DataFrame, _batch: str) -> None:
         if not new_changes.isEmpty():
-            catch_up_star(warehouse, clock())
+            update_star(warehouse, clock(), incremental)
             after_refresh()
 
     return Task(warehouse, "curated", changes, refresh, interval)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions.aggregates import money_total
 from policylake.functions.ratios import percentage, ratio
+from policylake.functions.times import moment
 from policylake.operators.merge import stack
 from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed
 from policylake.plans.refresh import refresh_star, validated_versions
@@ -18,6 +19,7 @@ from policylake.plans.star import StoredStar, with_dimensions
 from policylake.plans.validated import Audit
 from policylake.session import run_together
 from policylake.sources.dataset import RUN_CLOCK, read_claim_documents, read_table
+from policylake.sources.tables import KeyedTable
 from policylake.sources.warehouse import OPENING_DATA, Warehouse, scratch_warehouse
 from policylake.streaming import backlog, monitors
 from policylake.streaming.loads import claim_task, curated_task, policy_task
@@ -51,8 +53,7 @@ def stream_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated claims after checking each document against the policies known on arrival."""
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.adopt(data_dir, [POLICIES.raw_table])
-    replay(_waves(warehouse, data_dir, CLAIMS), claim_task(warehouse))
+    replay(_waves(warehouse, data_dir, *FEEDS), claim_task(warehouse))
     return warehouse.table(CLAIMS.validated_table).read()
 
 
@@ -91,14 +92,14 @@ def resume_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     Every run starts new streams that know of the earlier ones only through their checkpoints.
     """
     warehouse = scratch_warehouse(spark, data_dir)
-    audit = warehouse.log("audit.loads")
+    audits = [warehouse.table(feed.load_log) for feed in FEEDS]
     before_pause, during_pause = _waves(warehouse, data_dir, *FEEDS, cuts=[SUSPENDED_AT])
 
     def run(run_no: int) -> DataFrame:
-        logged_before = set(audit.batches())
+        versions_before = [audit.version() for audit in audits]
         tasks = [task(warehouse, audit=Audit.COUNTS) for task in (policy_task, claim_task)]
         run_together(spark, *(task.drain for task in tasks))
-        consumed = audit.read(sorted(set(audit.batches()) - logged_before))
+        consumed = stack(map(KeyedTable.upserted_rows, audits, versions_before))
         return stack(_run_report(warehouse, feed, run_no, consumed) for feed in FEEDS)
 
     before_pause.arrive()
@@ -128,6 +129,42 @@ def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def report_task_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tasks' backlog at five moments, as each feed's last file follows the others.
+
+    The checks come after the first rows arrive, after each task has drained them, after the last
+    files arrive, and after both tasks have drained those.
+    """
+    warehouse = scratch_warehouse(spark, data_dir)
+    tasks = (policy_task(warehouse), claim_task(warehouse))
+    arrivals = {feed: _around_last_file(_raw(spark, data_dir, feed)) for feed in FEEDS}
+
+    def arrive(batch: str) -> None:
+        for feed, rows in arrivals.items():
+            warehouse.log(feed.raw_table).append(rows[batch], batch)
+
+    steps = [
+        partial(arrive, "earlier"),
+        *(task.drain for task in tasks),
+        partial(arrive, "last"),
+        partial(run_together, spark, *(task.drain for task in tasks)),
+    ]
+    checks = []
+    for check_no, step in enumerate(steps, start=1):
+        step()
+        looks = run_together(spark, *(partial(backlog.task_backlog, warehouse, f) for f in FEEDS))
+        checks += [look.withColumn("check_no", F.lit(check_no)) for look in looks]
+    pending = ("has_data", "pending_rows", "pending_files", "oldest_pending")
+    return stack(checks).select("feed", "check_no", *pending, "consumed_rows")
+
+
+def _around_last_file(raw: DataFrame) -> dict[str, DataFrame]:
+    last = raw.agg(F.max(F.struct("load_timestamp", "file_name")).alias("last"))
+    loaded, name = last.select("last.*").first()
+    is_last = (F.col("load_timestamp") == moment(loaded)) & (F.col("file_name") == name)
+    return {"earlier": raw.where(~is_last), "last": raw.where(is_last)}
+
+
 def preview_pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most recent raw policy rows past the cursor."""
     return backlog.preview(backlog.pending_rows(_raw(spark, data_dir, POLICIES), CURSOR))
@@ -173,9 +210,8 @@ def stream_claims_awaiting_policy(spark: SparkSession, data_dir: str) -> DataFra
 def stream_claim_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean closed-claim severity per city, kept current as claims close, change and reopen."""
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.adopt(data_dir, [POLICIES.raw_table])
     follow_merges, report = monitors.claim_severity(warehouse)
-    replay(_waves(warehouse, data_dir, CLAIMS), claim_task(warehouse), follow_merges)
+    replay(_waves(warehouse, data_dir, *FEEDS), claim_task(warehouse), follow_merges)
     follow_merges.drain()
     mean = ratio("incurred", "closed_claims").alias("avg_closed_claim_severity")
     return report.read().where("closed_claims > 0").select("state", "city", "closed_claims", mean)

@@ -2,25 +2,48 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from policylake.filesystem import FileSystem
 from policylake.scratch import scratch_scope
 from policylake.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 0.05
 
 
+def consumed_files(warehouse: Warehouse, task_name: str, source: int) -> DataFrame:
+    """The ``path`` of each file that a task's finished micro-batches took from its n-th source.
+
+    This reads the task's checkpoint, so it holds whether or not the task is running.
+    """
+    spark, checkpoint = warehouse.spark, warehouse.path(f"checkpoints.{task_name}")
+    files = FileSystem(spark, checkpoint)
+    finished = [int(name) for name in files.names_in(f"{checkpoint}/commits") if name.isdigit()]
+    offset = "-"
+    if finished:
+        (text,) = spark.read.text(f"{checkpoint}/offsets/{max(finished)}", wholetext=True).first()
+        _version, _settings, *offsets = text.splitlines()
+        offset = offsets[source]
+    if offset == "-":
+        return spark.range(0).select(F.lit("").alias("path"))
+    seen = spark.read.json(f"{checkpoint}/sources/{source}", "path string, batchId long")
+    return seen.where(F.col("batchId") <= json.loads(offset)["logOffset"]).select("path")
+
+
 class Task:
     """Hands each micro-batch of ``source`` to ``apply``, together with a name for the batch.
 
     Progress is checkpointed in the warehouse, so a new ``Task`` of the same name carries on where
     the last one stopped. A micro-batch that was cut short comes again under the same name, which
     is what lets the tables apply it exactly once. Without new rows, ``apply`` is not called.
+    ``prepare`` runs whenever the task is started.
     """
 
     def __init__(
@@ -30,12 +53,14 @@ class Task:
         source: DataFrame,
         apply: Callable[[DataFrame, str], None],
         interval: timedelta,
+        prepare: Callable[[], None] = lambda: None,
     ):
         self.name = name
         self.interval = interval
         self._checkpoint = warehouse.path(f"checkpoints.{name}")
         self._source = source
         self._apply = apply
+        self._prepare = prepare
         self._query: StreamingQuery | None = None
         self._failure: Exception | None = None
 
@@ -78,6 +103,7 @@ class Task:
         return self._last_turn() is not None and not self._query.status["isTriggerActive"]
 
     def _start(self, **trigger: str | bool) -> None:
+        self._prepare()
         self._failure = None
         self._query = (
             self._source.writeStream.outputMode("update")

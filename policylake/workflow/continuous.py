@@ -24,6 +24,7 @@ def load_tasks(
     claim_interval: timedelta = loads.CLAIM_INTERVAL,
     curated_interval: timedelta = loads.CURATED_INTERVAL,
     retry: bool = False,
+    incremental: bool = False,
 ) -> list[Task]:
     """The policy, claim and curated tasks. The KPI views follow every refresh of the star."""
 
@@ -33,7 +34,7 @@ def load_tasks(
     return [
         loads.policy_task(warehouse, policy_interval, audit),
         loads.claim_task(warehouse, claim_interval, audit, retry=retry),
-        loads.curated_task(warehouse, curated_interval, clock, after_refresh=publish_kpis),
+        loads.curated_task(warehouse, curated_interval, clock, publish_kpis, incremental),
     ]
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from policylake.ingest.landing import landing_task
+from policylake.ingest.landing import land_folder
 from policylake.plans.feeds import CLAIMS, POLICIES
-from policylake.plans.refresh import catch_up_star
+from policylake.plans.refresh import update_star
 from policylake.plans.star import StoredStar
 from policylake.plans.validated import Audit, policies_validated
 from policylake.reports import kpis
@@ -25,6 +26,7 @@ def files_to_reports(
     clock: datetime,
     strict: bool = False,
     audit: Audit = Audit.COUNTS,
+    incremental: bool = False,
 ) -> DataFrame:
     """Land new files, merge all pending raw rows, update the star and publish the KPI views.
 
@@ -33,12 +35,12 @@ def files_to_reports(
     """
     run_together(
         warehouse.spark,
-        landing_task(warehouse, POLICIES, policy_folder, lambda: clock, strict).drain,
-        landing_task(warehouse, CLAIMS, claim_folder, lambda: clock, strict).drain,
+        partial(land_folder, warehouse, POLICIES, policy_folder, clock, strict),
+        partial(land_folder, warehouse, CLAIMS, claim_folder, clock, strict),
     )
     policy_task(warehouse, audit=audit).drain()
     claim_task(warehouse, audit=audit, known_policies=policies_validated).drain()
-    catch_up_star(warehouse, clock)
+    update_star(warehouse, clock, incremental)
     star = StoredStar(warehouse)
     kpis.publish(star)
     return agent_results(star)

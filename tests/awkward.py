@@ -185,6 +185,20 @@ class Awkward(random.Random):
         files |= {"header only.csv": ['"zip"'], "blank header.csv": [" ", "P1,U1"]}
         return [*numbered(files), {"file_name": "headless.csv", "line_no": 2, "line_text": "zip"}]
 
+    def notices(self):
+        numbers = [None, "p1", " P2", *(f"P{n}" for n in range(170))]
+        days = [None, *(date(2024, 1, 1) + timedelta(n) for n in range(0, 800, 20))]
+        return [
+            {
+                "notice_id": n,
+                "policy_number": self.choice(numbers),
+                "prior_policy_number": self.choice(numbers),
+                "cancellation_date": self.choice(days),
+                "load_timestamp": self.choice(LOADS),
+            }
+            for n in range(300)
+        ]
+
     def prior_dimension(self, name, prefix, count):
         times = {"created_at": datetime(2023, 1, 1), "updated_at": datetime(2024, 12, 31)}
         return [
@@ -231,6 +245,8 @@ def awkward_tables(seed):
         "prior_dim_agent": draw.prior_dimension("agent", "A", 20),
         "user_roles": [{"user_name": user, "role_name": role} for user, role in roles],
         "user_region_map": [{"user_name": user, "agency_region": name} for user, name in regions],
+        "policy_cancellations": draw.notices(),
+        "policy_renewals": draw.notices(),
     }
 
 

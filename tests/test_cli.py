@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from policylake.cli import main
+from policylake.plans.trail import logged_loads
 from tests.rows import document, policy, values
 
 
@@ -38,7 +39,7 @@ def test_from_files_to_sql(warehouse, command, tmp_path):
     (claims / "1.json").write_text(f"{document('C1')}\n{document('C2', 'P2')}\n")
     for _ in range(2):
         assert run("2026-01-01") == [("A1", "EAST", 1, 1)]
-    loads = warehouse.log("audit.loads").read()
+    loads = logged_loads(warehouse)
     assert values(loads, "feed", "rows_read") == [("claims", 2), ("policies", 1)]
 
     (policies / "2.csv").write_text(policy_file("P2", "west"))
@@ -52,12 +53,17 @@ def test_from_files_to_sql(warehouse, command, tmp_path):
             (SELECT matching_coverage_pct FROM kpi_claim_coverage) AS coverage, email
         FROM secure_dim_customer
     """
-    analyst = ("--user", "kim", "--roles", "R_REGIONAL_ANALYST")
-    assert command("sql", question, *analyst).collect() == [(0, 100, "***MASKED***")]
+    assert command("sql", question, "--user", "kim").collect() == [(0, 100, "***MASKED***")]
+    role, region = ("KIM", "R_REGIONAL_ANALYST", None), ("KIM", None, "WEST")
     for _ in range(2):
-        assert command("grant", "Kim", "west", "WEST").collect() == [("KIM", "WEST")]
-    assert command("sql", question, *analyst).collect() == [(2, 100, "***MASKED***")]
-    facts = command("sql", "SELECT claim_id FROM curated_fact_claim", "--roles", "R_ADMIN")
+        granted = command("grant", "Kim", "west", "WEST", "--roles", "R_REGIONAL_ANALYST")
+        assert granted.collect() in ([role, region], [region, role])
+    assert command("sql", question, "--user", "kim").collect() == [(2, 100, "***MASKED***")]
+    command("revoke", "kim", "West")
+    assert command("sql", question, "--user", "kim").collect() == [(0, 100, "***MASKED***")]
+    assert values(command("files"), "outcome") == ["LANDED"] * 3
+    command("grant", "root", "--roles", "R_ADMIN")
+    facts = command("sql", "SELECT claim_id FROM curated_fact_claim", "--user", "root")
     assert values(facts, "claim_id") == ["C1", "C2"]
 
 

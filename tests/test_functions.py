@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from policylake.functions import flags
 from policylake.functions.delimited import fields_sql, is_unclosed_sql, unquoted_sql, value_sql
-from policylake.functions.hashes import fingerprint
+from policylake.functions.hashes import content
 from policylake.functions.masks import mask_address, mask_contact, mask_ssn
 from policylake.functions.parsing import amount_sql, date_sql, timestamp_sql
 from policylake.functions.ratios import percentage, ratio
@@ -151,7 +151,7 @@ def test_json_values_are_read_as_text(spark):
     assert read == (("7", None, "null", "true", "[1]", None), None)
 
 
-def test_a_fingerprint_notices_a_value_that_moves_into_an_empty_column(spark):
+def test_a_content_notices_a_value_that_moves_into_an_empty_column(spark):
     pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), (None, None)]
     rows = spark.createDataFrame(pairs, "a string, b string")
-    assert rows.select(fingerprint(["a", "b"])).distinct().count() == len(pairs)
+    assert rows.select(content(["a", "b"])).distinct().count() == len(pairs)

@@ -4,10 +4,12 @@ import gzip
 
 import pytest
 
-from policylake.ingest.landing import MalformedDelivery, landing_task
+from policylake.ingest.landing import MalformedDelivery, land_folder, landed_files, landing_task
 from policylake.plans.feeds import CLAIMS, POLICIES
 from policylake.schemas import STAGED_LINES
 from policylake.sources.deliveries import write_files
+from policylake.sources.tables import KeyedTable
+from policylake.sources.warehouse import Warehouse
 from tests.rows import DAY_1, DAY_2, values
 from tests.support import settings
 
@@ -49,6 +51,52 @@ def test_a_file_is_landed_once(warehouse, inbox):
     assert quarantined(warehouse) == [("a.json", 3, "BAD_JSON")]
 
 
+@pytest.mark.parametrize(("feed", "header"), [(POLICIES, "zip\n"), (CLAIMS, "")])
+def test_a_file_is_known_by_name_and_content_wherever_it_lies(warehouse, inbox, feed, header):
+    def outcomes(delivery_no):
+        files = landed_files(warehouse, feed).where(f"delivery_no = {delivery_no}")
+        return values(files, "file_name", "outcome", "landed_rows", "malformed_lines")
+
+    text = f'{header}1\n2\n2\n1\n"\n'
+    for folder in (inbox, inbox / "copy", inbox.parent / "elsewhere"):
+        folder.mkdir(exist_ok=True)
+        (folder / "a").write_text(text)
+    (inbox.parent / "elsewhere" / "b").write_text(text)
+    assert land(warehouse, feed, inbox).count() == 4
+    assert outcomes(1) == [("a", "LANDED", 4, 1), ("a", "SKIPPED", 0, 0)]
+    for _ in range(2):
+        land_folder(warehouse, feed, str(inbox.parent / "elsewhere"), DAY_2)
+    assert outcomes(2) == [("a", "SKIPPED", 0, 0), ("b", "LANDED", 4, 1)]
+
+    (inbox / "a").write_text(f'{header}2\n1\n1\n2\n"\n')
+    assert land(warehouse, feed, inbox).count() == 12
+    assert outcomes(3) == [("a", "CHANGED", 4, 1)]
+
+
+@pytest.mark.parametrize("step", [(KeyedTable, "upsert"), (Warehouse, "log")])
+def test_a_stopped_landing_loses_and_doubles_nothing(warehouse, inbox, monkeypatch, step):
+    (inbox / "a.json").write_text("1\n{\n")
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(*step, lambda *_: 1 / 0)
+        land_folder(warehouse, CLAIMS, str(inbox), DAY_1)
+    (inbox / "b.json").write_text("2\n")
+    land_folder(warehouse, CLAIMS, str(inbox), DAY_1)
+    assert values(warehouse.log(CLAIMS.raw_table).read(), "raw_data") == ["1", "2"]
+    assert quarantined(warehouse) == [("a.json", 2, "BAD_JSON")]
+
+
+@pytest.mark.parametrize(("feed", "column"), [(POLICIES, "zip"), (CLAIMS, "raw_data")])
+def test_long_and_foreign_names_survive(spark, warehouse, tmp_path, feed, column):
+    names = ["保険" * 9 + ".json", "請求\t/%" * 400, "*" * 80, "~" + "0" * 64, ""]
+    texts = ["zip", "1", "2"] if feed is POLICIES else ["1", "", "2"]
+    lines = [(name, *line) for name in names for line in enumerate(texts, 1)]
+    stage, folder = spark.createDataFrame(lines, STAGED_LINES), str(tmp_path / "delivered")
+    write_files(stage, folder, feed is POLICIES, lines_per_part=2)
+    land_folder(warehouse, feed, folder, DAY_1)
+    landed = values(warehouse.log(feed.raw_table).read(), "file_name", column)
+    assert sorted(landed) == sorted((name, text) for name in names for text in "12")
+
+
 def test_a_strict_landing_waits_for_the_repair(warehouse, inbox):
     (inbox / "a.csv").write_text('policy_number\nP1\n"P2\n')
     with pytest.raises(MalformedDelivery, match="a.csv, line 3: UNCLOSED_QUOTE"):

@@ -1,15 +1,16 @@
 """The merges' promises about what they store, beyond the rows that the queries return."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from policylake.plans import feeds, sql_checks, trail
+from policylake.plans import feeds, orphans, sql_checks, trail
 from policylake.plans.feeds import CLAIMS, POLICIES
 from policylake.plans.orphans import retry_orphans
 from policylake.plans.reconcile import differences, state_of
 from policylake.plans.validated import Audit, merge_claims, merge_policies, policies_by_arrival
 from policylake.sources.dataset import read_table
 from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, merge, policy, raw_policies, values
-from tests.support import assert_matches_statement
+from tests.support import NO_BROADCAST, assert_matches_statement, settings
 
 
 def test_an_invalid_update_is_quarantined_as_it_came(warehouse):
@@ -60,18 +61,26 @@ def test_a_replayed_load_is_logged_once(warehouse):
     changes = values(warehouse.log(POLICIES.change_log).read(), "change_type", "old_annual_premium")
     assert changes == [("INSERT", None), ("UPDATE", 100)]
     counts = ("rows_read", "rejected_rows", "superseded_rows", "inserted_rows", "updated_rows")
-    loads = values(warehouse.log("audit.loads").read(), "batch_id", *counts)
+    loads = values(trail.logged_loads(warehouse), "batch_id", *counts)
     assert loads == [(1, 3, 1, 1, 1, 0), (2, 1, 0, 0, 0, 1)]
 
 
 def test_further_files_with_the_same_load_time_are_accounted_for(warehouse):
     merge(warehouse, "first", [policy("P1", DAY_1)], audit=Audit.COUNTS)
     merge(warehouse, "second", [policy("P1", DAY_1, file_name="more.csv")], audit=Audit.COUNTS)
-    loads = warehouse.log("audit.loads").read()
+    loads = trail.logged_loads(warehouse)
     assert values(loads, "batch_id", "inserted_rows", "updated_rows") == [(1, 1, 0), (2, 0, 1)]
     assert not warehouse.log(POLICIES.change_log).batches()
 
 
+def test_a_further_file_with_the_same_load_time_reaches_the_change_log(warehouse):
+    merge(warehouse, "first", [policy("P1")], audit=Audit.CHANGES)
+    correction = policy("P1", file_name="more.csv", annual_premium="7")
+    merge(warehouse, "second", [correction], audit=Audit.CHANGES)
+    changes = values(warehouse.log(POLICIES.change_log).read(), "change_type", "annual_premium")
+    assert changes == [("INSERT", 100), ("UPDATE", 7)]
+
+
 def test_a_merge_that_crashed_after_its_upsert_still_logs_inserts(spark, warehouse, monkeypatch):
     raw = raw_policies(spark, policy("P1"))
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
@@ -79,7 +88,7 @@ def test_a_merge_that_crashed_after_its_upsert_still_logs_inserts(spark, warehou
         merge_policies(warehouse, raw, "only", Audit.CHANGES)
     merge_policies(warehouse, raw, "only", Audit.CHANGES)
     assert warehouse.table("validated.policies").version() == 1
-    assert values(warehouse.log("audit.loads").read(), "inserted_rows", "updated_rows") == [(1, 0)]
+    assert values(trail.logged_loads(warehouse), "inserted_rows", "updated_rows") == [(1, 0)]
     assert values(warehouse.log(POLICIES.change_log).read(), "change_type") == ["INSERT"]
 
 
@@ -110,6 +119,34 @@ def test_retrying_orphans_gives_the_table_of_one_big_batch(warehouse, awkward_di
     assert_matches_statement(warehouse.table("validated.claims").read(), "load_claims", awkward_dir)
 
 
+def test_each_quarantined_document_is_parsed_by_one_retry_only(warehouse, monkeypatch):
+    parsed = []
+
+    def noting(raw):
+        parsed.extend(values(raw, "raw_data"))
+        return feeds.typed_claims(raw)
+
+    monkeypatch.setattr(orphans, "typed_claims", noting)
+    early = [claim("C1", "P1"), claim("C2", "P2"), claim("C3", "P3")]
+    merge(warehouse, "first", claims=early[:2])
+    deliver(warehouse, "late", [policy("P1", DAY_3)])
+    assert values(retry_orphans(warehouse, "one"), "outcome") == ["RECOVERED", "WAITING"]
+    merge(warehouse, "second", claims=early[2:])
+    assert values(retry_orphans(warehouse, "two"), "claim_id") == ["C2", "C3"]
+    assert parsed == [row["raw_data"] for row in early]
+
+
+def test_the_orphans_of_a_late_master_policy_are_shared_among_tasks(spark, warehouse):
+    early = [claim("C0", "P0") if n % 3 == 0 else claim(f"C{n}", f"P{n}") for n in range(9000)]
+    merge(warehouse, "early", claims=early)
+    deliver(warehouse, "late", [policy("P0", DAY_3)])
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        outcomes = retry_orphans(warehouse, "retry")
+    counts = dict(outcomes.groupBy("outcome").count().collect())
+    assert counts == {"RECOVERED": 3000, "WAITING": 6000}
+    assert max(values(outcomes.groupBy(F.col("_metadata.file_name")).count(), "count")) < 9000 / 4
+
+
 def test_a_waiting_claim_is_retried_until_its_policy_comes(warehouse):
     merge(warehouse, "early", claims=[claim("C1")])
     assert values(retry_orphans(warehouse, "first"), "outcome") == ["WAITING"]

@@ -6,8 +6,9 @@ from policylake.governance import access
 from policylake.governance.access import ADMIN, ANALYTICS, REGIONAL_ANALYST, Principal
 from policylake.plans.refresh import refresh_star
 from policylake.plans.star import StoredStar
-from policylake.reports import kpis
+from policylake.reports import kpis, shared_views
 from policylake.schemas import USER_REGION_MAP
+from policylake.sources.catalog import trial_prefix
 from policylake.sources.dataset import RUN_CLOCK
 from policylake.sources.warehouse import scratch_warehouse
 from tests.rows import values
@@ -15,10 +16,38 @@ from tests.support import assert_matches_statement
 
 
 @pytest.fixture(scope="module")
-def star(spark, awkward_dir):
+def loaded(spark, awkward_dir):
     warehouse = scratch_warehouse(spark, awkward_dir)
     refresh_star(warehouse, RUN_CLOCK)
-    return StoredStar(warehouse)
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def star(loaded):
+    return StoredStar(loaded)
+
+
+@pytest.fixture(scope="module")
+def shared_database(spark, loaded):
+    with trial_prefix(spark) as prefix:
+        shared_views.publish(loaded, prefix)
+        yield f"{prefix}curated"
+
+
+@pytest.mark.parametrize("view", kpis.VIEWS)
+def test_shared_views_answer_another_session(spark, star, shared_database, awkward_dir, view):
+    shared = spark.newSession().table(f"{shared_database}.{view}")
+    assert shared.dtypes == kpis.VIEWS[view](star).dtypes
+    assert_matches_statement(shared, view, awkward_dir)
+
+
+def test_a_revocation_removes_every_matching_row_and_no_other(spark, warehouse):
+    stays = [("kim", None), ("kim", " EAST"), (None, "EAST"), ("lee", "EAST"), ("lee", "EAST")]
+    stored = warehouse.table(access.REGIONS_TABLE)
+    stored.open_with(spark.createDataFrame([*stays, *[("Kim", "east")] * 2], USER_REGION_MAP))
+    for _ in range(2):
+        access.revoke(warehouse, "KIM", [ADMIN], ["East"])
+        assert values(stored.read(), *stored.schema.names) == sorted(stays, key=repr)
 
 
 @pytest.mark.parametrize("view", kpis.VIEWS)

@@ -6,8 +6,9 @@ from pathlib import Path
 
 from policylake.filesystem import FileSystem
 from policylake.functions.times import utc_now
-from policylake.plans.feeds import POLICIES
+from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES
 from policylake.plans.star import StoredStar
+from policylake.plans.trail import logged_loads
 from policylake.plans.validated import Audit
 from policylake.reports import kpis
 from policylake.scratch import process_folder
@@ -65,7 +66,7 @@ def test_a_micro_batch_that_comes_again_is_applied_once(warehouse):
     drain_twice_as_after_a_crash(warehouse, policy_task(warehouse, audit=Audit.CHANGES))
     assert warehouse.table("validated.policies").version() == 1
     assert warehouse.log("quarantine.policies").read().count() == 1
-    assert values(warehouse.log("audit.loads").read(), "rows_read") == [2]
+    assert values(logged_loads(warehouse), "rows_read") == [2]
 
 
 def test_rows_that_arrive_while_suspended_wait_for_the_resume(warehouse):
@@ -83,6 +84,21 @@ def test_rows_that_arrive_while_suspended_wait_for_the_resume(warehouse):
     assert backlog.unconsumed_rows(warehouse, POLICIES).isEmpty()
 
 
+def test_the_backlog_follows_the_task_and_not_the_clock(warehouse, awkward_dir):
+    warehouse.adopt(awkward_dir, [feed.raw_table for feed in FEEDS])
+    deliver(warehouse, "first batch", [policy("P1")], [claim("C1")])
+    assert backlog.unconsumed_rows(warehouse, POLICIES).count() == 671
+    policy_task(warehouse).drain()
+    assert backlog.unconsumed_rows(warehouse, POLICIES).isEmpty()
+    assert backlog.unconsumed_rows(warehouse, CLAIMS).count() == 631
+    deliver(warehouse, "same clock", [policy("P2")])
+    claim_task(warehouse).drain()
+    deliver(warehouse, "same clock", claims=[claim("C2")])
+    assert values(backlog.unconsumed_rows(warehouse, POLICIES), "policy_number") == ["P2"]
+    figures = backlog.task_backlog(warehouse, CLAIMS).first()
+    assert (figures.pending_rows, figures.consumed_rows) == (1, 631)
+
+
 def test_a_task_that_never_runs_out_of_rows_can_be_suspended(warehouse):
     def cause_more(_rows, batch):
         deliver(warehouse, batch, [policy("P1")])
@@ -122,6 +138,14 @@ def test_a_retrying_task_recovers_an_early_claim_once(warehouse):
     assert values(merged, "claim_id") == ["C1", "early"]
 
 
+def test_a_policy_that_arrives_alone_recovers_its_early_claim(warehouse):
+    deliver(warehouse, "first", claims=[claim("early")])
+    claim_task(warehouse).drain()
+    deliver(warehouse, "second", [policy("P1", DAY_2)])
+    claim_task(warehouse, retry=True).drain()
+    assert values(warehouse.table("validated.claims").read(), "claim_id") == ["early"]
+
+
 def test_the_change_log_can_be_read_as_a_stream(warehouse, tmp_path):
     deliver(warehouse, "first", [policy("P1"), policy("P1", DAY_2)])
     policy_task(warehouse, audit=Audit.CHANGES).drain()

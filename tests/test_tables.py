@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from policylake.filesystem import FileSystem, numbered_name
 from policylake.schemas import FACT_CLAIM, LONG, schema
-from policylake.sources.catalog import register_layers
+from policylake.sources.catalog import SHARED_TABLES, register_layers
 from policylake.sources.dataset import read_table
 from policylake.sources.tables import AppendTable, KeyedTable
 from tests.rows import deliver, policy, values
+from tests.support import settings, shuffled_rows
 
 PAIRS = schema(k=LONG, v=LONG)
 
@@ -66,6 +68,51 @@ def test_a_trickle_of_changes_does_not_rewrite_a_large_table(spark, table):
     assert dict(table.changed_rows(after=1).collect()) == {2: 2, 3: 3}
 
 
+def test_folded_changes_keep_a_read_short_and_every_version_right(spark, table):
+    table.open_with(pairs(spark, range(100_000), 0))
+    for version in range(1, 9):
+        table.upsert(pairs(spark, range(version, 10), version), f"batch-{version}")
+        assert len(table.folders().changes) < 3
+    for version in (2, 3, 6, 8):
+        expected = {k: min(k, version) for k in range(10)}
+        assert dict(table.read(version).where("k < 10").collect()) == expected
+    assert table.read().count() == 100_000
+
+
+def test_a_write_and_a_read_list_no_more_after_a_week_of_batches(spark, tmp_path, monkeypatch):
+    listed, names_in = [], FileSystem.names_in
+
+    def counting(files, folder):
+        listed.extend(names := names_in(files, folder))
+        return names
+
+    def entries_listed_after(batches):
+        path = tmp_path / str(batches)
+        for version in range(1, batches + 1):
+            (path / "upserts/batches" / numbered_name(version, "past")).mkdir(parents=True)
+        table = KeyedTable(spark, str(path), PAIRS, ["k"])
+        table.replace(pairs(spark, range(2), 0))
+        listed.clear()
+        table.upsert(pairs(spark, range(1), 1), "next")
+        assert dict(table.read().collect()) == {0: 1, 1: 0} and table.version() == batches + 2
+        return len(listed)
+
+    monkeypatch.setattr(FileSystem, "names_in", counting)
+    assert entries_listed_after(10_080) <= entries_listed_after(80) + 10
+
+
+def test_a_few_keys_are_looked_up_without_shuffling_the_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["k"])
+    table.open_with(pairs(spark, range(100_000), 0))
+    table.upsert(pairs(spark, range(2_000), 1), "pending")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert table.read_needs_shuffle(1)
+        wanted = table.read_having(pairs(spark, range(1999, 2001), 0), "k")
+        assert dict(wanted.collect()) == {1999: 1, 2000: 0}
+        assert shuffled_rows(wanted) < 2_100
+        assert shuffled_rows(table.read().groupBy("v").count()) > 100_000
+
+
 def test_an_adopted_table_is_never_changed(spark, tmp_path, table):
     book = tmp_path / "book"
     pairs(spark, range(2), 0).to(PAIRS).write.parquet(str(book))
@@ -79,7 +126,8 @@ def test_an_adopted_table_is_never_changed(spark, tmp_path, table):
 
 
 def test_registered_tables_follow_the_warehouse(spark, warehouse):
-    assert len(register_layers(warehouse, "test_")) == 10
+    register_layers(warehouse, "test_")
+    assert [spark.catalog.tableExists(f"test_{name}") for name in SHARED_TABLES] == [True] * 10
     assert spark.table("test_raw.policies_raw").isEmpty()
     deliver(warehouse, "first", [policy("P1")])
     register_layers(warehouse, "test_")
