@@ -48,7 +48,7 @@ def withdraw_day(warehouse: Warehouse, day: date, clock: datetime) -> DataFrame:
 
     arrivals = warehouse.table("audit.policy_arrivals")
     arrivals.replace(first_arrivals(warehouse, raw[POLICIES.name]))
-    known = feeds.known_policies(policies.read(version=0), arrivals.read())
+    known = feeds.known_policies(stack([policies.read(version=0), arrivals.read()]))
     stored = claims.read()
     named = stored.select("policy_number").distinct()
     unknown = lookup(named, known, ["policy_number"], "left_anti")
