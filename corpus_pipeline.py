@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake.llm import classifier, lines, mixing, near_duplicates, queries
-from policylake.scratch import materialize
+from policylake.scratch import scratch_folder, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +66,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents, storing each result as Parquet for the next."""
     rows = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, rows, sf_dir).write.parquet(folder)
+        rows = spark.read.parquet(folder)
     return rows
