@@ -1,18 +1,18 @@
-"""Stupid-backoff scores (Brants and others, 2007) from n-gram counts over the whole corpus.
+"""Stupid-backoff scores (Brants and others, 2007) from the n-gram counts of a whole corpus.
 
 A word scores ``count(n-gram) / count(its context)`` for the longest n-gram that ends in it and is
-known, times ``backoff`` for each longer one that is not. A document's own n-grams are left out of
-the counts that score it, or every one of them would be known and no text would look odd.
+known, times ``backoff`` for each longer one that is not.
 
-The work is three relational steps, on rows that each hold a packed column of values:
+The work is relational, on rows that each hold a packed column of values:
 
-1. Explode blocks of documents into n-grams, count them per block, and partition them by hash.
-2. Per partition, sum the counts into the count table and join it to the blocks' n-grams.
-3. Join the totals to their blocks, and sum the words' log scores per document.
+1. Blocks of documents are exploded into n-grams, which are partitioned by hash.
+2. Grouping those by partition gives the count table.
+3. The exploded n-grams are joined to the count table, partition by partition.
+4. The counts found are joined to their blocks, and the log scores are summed per document.
 
 An n-gram leaves a block once however often it occurs, so common words and passages cause no skew.
-No count is pruned, and no part of the model is broadcast or collected. The n-grams outweigh their
-texts, so the first two steps take the partitions in rounds, which reuse the same disk space.
+No count is pruned, and no part of the table is broadcast or collected. The n-grams outweigh their
+texts, so the first three steps take the partitions in rounds, which reuse the same disk space.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.llm.documents import doc_id, whole_text
@@ -38,12 +38,13 @@ ORDER = 3
 BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 PARTITION_WORDS = 1_000_000
-ROUNDS = 2
+ROUNDS = 3
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = "doc_ids array<long>, n_words long, counts binary, codes binary, hashes binary"
-_NGRAMS = "block long, part long, key_gaps binary, counts binary"
-_TOTALS = "block long, part long, totals binary"
+_COUNT_TABLE = "part long, key_gaps binary, counts binary"
+_NGRAMS = f"block long, {_COUNT_TABLE}"
+_FOUND = "block long, part long, counts binary"
 _SCORES = "doc_id long, n_words long, log10_score double, n_backoffs long, n_unknown long"
 
 
@@ -51,17 +52,21 @@ def score_documents(
     docs: DataFrame,
     order: int = ORDER,
     backoff: float = BACKOFF,
+    corpus: DataFrame | None = None,
     block_bytes: int = BLOCK_BYTES,
     partition_words: int = PARTITION_WORDS,
     rounds: int = ROUNDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the summed ``log10_score`` and the ``perplexity``.
 
-    Words are split at ASCII white space, with A to Z lower-cased, and n-grams are compared by
-    64-bit hashes. ``n_backoffs`` counts the steps back to a shorter n-gram. ``n_unknown`` counts
-    the words that no other row has; each backs off once more, to one in the other rows' words plus
-    one. ``block_bytes`` and ``partition_words`` bound a task's memory, and ``rounds`` the disk
-    space; none of them affects a score.
+    The counts come from the documents of ``corpus``. By default each row is scored by all the other
+    rows of ``docs``; with its own n-grams counted, no text would look odd. Words are split at ASCII
+    white space, with A to Z lower-cased, and n-grams are compared by 64-bit hashes.
+
+    ``n_backoffs`` counts the steps back to a shorter n-gram. ``n_unknown`` counts the words that
+    were never counted; each backs off once more, to one in the counted words plus one.
+    ``block_bytes`` and ``partition_words`` bound a task's memory, and ``rounds`` the disk space.
+    None of these three affects a score.
 
     Texts of any length are scored whole. Null and empty ones have no words, score 0 and have a
     null perplexity. Ids are only carried along, so they may be null, and repeated rows count as
@@ -69,26 +74,32 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff in (0, 1].")
-    texts = docs.select(doc_id(), whole_text().alias("text"))
-    blocks = texts.mapInArrow(partial(_blocks, block_bytes), _BLOCKS)
-    # Totals find their n-grams again by position, so a retried task must see the same blocks.
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    corpus_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(corpus_words / partition_words), cores)
-
-    def totals_in(turn: int) -> DataFrame:
-        explode = partial(_partitioned_ngrams, order, range(turn, parts, rounds))
-        ngrams = blocks.mapInArrow(explode, _NGRAMS)
-        with _shuffles_released(docs.sparkSession):
-            return materialize(ngrams.groupBy("part").applyInArrow(_joined_to_counts, _TOTALS))
-
-    totals = stack(map(totals_in, range(rounds)))
-
-    def scored(block: pa.Table, its_totals: pa.Table) -> pa.Table:
-        return _scores(block, its_totals, order, backoff, corpus_words)
-
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(scored, _SCORES)
+    spark, leave_own_out = docs.sparkSession, corpus is None
+    blocks = _in_blocks(docs, block_bytes)
+    counted = blocks if leave_own_out else _in_blocks(corpus, block_bytes)
+    counted_words = counted.agg(F.sum("n_words")).first()[0] or 0
+    all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    parts = math.ceil(max(counted_words, all_words) / partition_words)
+    parts = max(parts, rounds * spark.sparkContext.defaultParallelism)
+
+    def found_in(turn: int) -> DataFrame:
+        def ngrams(of: DataFrame) -> GroupedData:
+            explode = partial(_exploded, order, range(turn, parts, rounds))
+            return of.mapInArrow(explode, _NGRAMS).groupBy("part")
+
+        count_table = ngrams(counted).applyInArrow(_summed, _COUNT_TABLE).groupBy("part")
+        with _shuffles_released(spark):
+            return materialize(ngrams(blocks).cogroup(count_table).applyInArrow(_joined, _FOUND))
+
+    def scored(block: pa.Table, found: pa.Table) -> pa.Table:
+        words = _words_of(block, 0)
+        counts = _counts_by_word(words, found, order, leave_own_out)
+        other_words = counted_words - leave_own_out * words.counts
+        sums = _summed_scores(words, counts, other_words, order, backoff)
+        return pa.table({"doc_id": block["doc_ids"][0].values, **sums})
+
+    found = stack(map(found_in, range(rounds)))
+    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(scored, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
@@ -117,11 +128,29 @@ def _unpacked(packed: pa.Scalar) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def _blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for run in in_runs(batches, block_bytes):
-        words = split_words(pc.ascii_lower(run["text"]))
-        block = {"doc_ids": as_lists(run["doc_id"], [len(run)]), "n_words": [len(words.codes)]}
-        yield pa.record_batch(block | {name: [_packed(v)] for name, v in words._asdict().items()})
+def _count_columns(entries: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, pa.Array]:
+    """A row for each pair of sorted hashes and their counts."""
+    gaps = [_packed(np.diff(keys, prepend=np.uint64(0))) for keys, _ in entries]
+    counts = [_packed(counts) for _, counts in entries]
+    return {"key_gaps": pa.array(gaps, pa.binary()), "counts": pa.array(counts, pa.binary())}
+
+
+def _keys_of(rows: pa.Table) -> Iterator[np.ndarray]:
+    return (np.cumsum(_unpacked(gaps)) for gaps in rows["key_gaps"])
+
+
+def _in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents' words, a run of whole documents per row."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in in_runs(batches, block_bytes):
+            words = split_words(pc.ascii_lower(run["text"]))
+            row = {"doc_ids": as_lists(run["doc_id"], [len(run)]), "n_words": [len(words.codes)]}
+            yield pa.record_batch(row | {name: [_packed(v)] for name, v in words._asdict().items()})
+
+    rows = docs.select(doc_id(), whole_text().alias("text")).mapInArrow(blocks, _BLOCKS)
+    # Counts find their n-grams again by position, so a retried task must see the same blocks.
+    return materialize(rows.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _words_of(blocks: pa.Table | pa.RecordBatch, row: int) -> Words:
@@ -136,7 +165,7 @@ def _distinct_ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(whole, return_counts=True)
 
 
-def _partitioned_ngrams(
+def _exploded(
     order: int, parts: range, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams with their counts, in one row for each of the ``parts``."""
@@ -147,53 +176,58 @@ def _partitioned_ngrams(
             keys, counts = _distinct_ngrams(_words_of(batch, row), order)
             cuts = np.append(np.searchsorted(keys, range_starts), len(keys))
             filled = wanted[cuts[wanted] < cuts[wanted + 1]]
-            ranges = [slice(cuts[part], cuts[part + 1]) for part in filled]
-            gaps = (np.diff(keys[its], prepend=np.uint64(0)) for its in ranges)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(batch["block"][row], len(filled)),
-                    "part": filled,
-                    "key_gaps": pa.array(map(_packed, gaps), pa.binary()),
-                    "counts": pa.array([_packed(counts[its]) for its in ranges], pa.binary()),
-                }
-            )
-
-
-def _joined_to_counts(ngrams: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and answer each block in the order that it asked."""
-    asked = [np.cumsum(_unpacked(gaps)) for gaps in ngrams["key_gaps"]]
-    counts = np.concatenate([_unpacked(counts) for counts in ngrams["counts"]])
-    _, entries = np.unique(np.concatenate(asked), return_inverse=True)
-    count_table = np.bincount(entries, counts)
-    answers = np.split(count_table[entries], np.cumsum(list(map(len, asked)))[:-1])
-    return ngrams.select(["block", "part"]).append_column("totals", [list(map(_packed, answers))])
-
-
-def _counts_elsewhere(words: Words, totals: pa.Table, order: int) -> Iterator[np.ndarray]:
-    """For each n: how often other documents hold the n-gram that ends at each word."""
+            ranges = (slice(cuts[part], cuts[part + 1]) for part in filled)
+            columns = _count_columns([(keys[its], counts[its]) for its in ranges])
+            block = pa.repeat(batch["block"][row], len(filled))
+            yield pa.record_batch({"block": block, "part": filled, **columns})
+
+
+def _summed(ngrams: pa.Table) -> pa.Table:
+    """One partition of the count table."""
+    keys, entries = np.unique(np.concatenate(list(_keys_of(ngrams))), return_inverse=True)
+    counts = np.bincount(entries, np.concatenate(list(map(_unpacked, ngrams["counts"]))))
+    return pa.table({"part": ngrams["part"][:1], **_count_columns([(keys, counts)])})
+
+
+def _joined(ngrams: pa.Table, count_table: pa.Table) -> pa.Table:
+    """The count of each block's n-grams, in their own order; 0 for those not in the table."""
+    keys = next(_keys_of(count_table), np.zeros(1, np.uint64))
+    counts = next(map(_unpacked, count_table["counts"]), np.zeros(1, np.uint64))
+    found = []
+    for wanted in _keys_of(ngrams):
+        nearest = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found.append(_packed(counts[nearest] * (keys[nearest] == wanted)))
+    return ngrams.select(["block", "part"]).append_column("counts", pa.array(found, pa.binary()))
+
+
+def _counts_by_word(
+    words: Words, found: pa.Table, order: int, leave_own_out: bool
+) -> Iterator[np.ndarray]:
+    """For each n: the count of the n-gram that ends at each word of a block."""
     places, owners = words.places(), words.owners()
-    answers = [_unpacked(part) for part in totals.sort_by("part")["totals"]]
-    answers = np.concatenate([np.zeros(0), *answers])
-    keys, _ = _distinct_ngrams(words, order)
+    keys = _distinct_ngrams(words, order)[0]
+    by_key = np.concatenate([np.zeros(0), *map(_unpacked, found.sort_by("part")["counts"])])
     for n, grams in enumerate(words.ngrams(order)):
         whole = np.flatnonzero(places >= n)
         whole = whole[np.argsort(grams[whole])]
         entries = np.searchsorted(keys, grams[whole])
-        in_document = entries * len(words.counts) + owners[whole]
-        _, which, own = np.unique(in_document, return_inverse=True, return_counts=True)
         counts = np.zeros(len(grams))
-        counts[whole] = answers[entries] - own[which]
+        counts[whole] = by_key[entries]
+        if leave_own_out:
+            in_document = entries * len(words.counts) + owners[whole]
+            _, which, own = np.unique(in_document, return_inverse=True, return_counts=True)
+            counts[whole] -= own[which]
         yield counts
 
 
-def _scores(
-    block: pa.Table, totals: pa.Table, order: int, backoff: float, corpus_words: int
-) -> pa.Table:
-    words = _words_of(block, 0)
+def _summed_scores(
+    words: Words, by_length: Iterator[np.ndarray], counted: np.ndarray, order: int, backoff: float
+) -> dict[str, np.ndarray]:
+    """Each document's figures, given how many words were ``counted`` for it."""
     owners = words.owners()
-    context = (corpus_words - words.counts)[owners]
+    context = counted[owners]
     frequency, matched = 1 / (context + 1), np.zeros(len(owners), np.int16)
-    for counts in _counts_elsewhere(words, totals, order):
+    for counts in by_length:
         known = (counts > 0) & (context > 0)
         np.divide(counts, context, out=frequency, where=known)
         matched += known
@@ -201,12 +235,9 @@ def _scores(
     backoffs = np.minimum(words.places() + 1, order) - matched
     per_document = partial(np.bincount, owners, minlength=len(words.counts))
     log_scores = np.log10(frequency) + backoffs * math.log10(backoff)
-    return pa.table(
-        {
-            "doc_id": block["doc_ids"][0].values,
-            "n_words": words.counts,
-            "log10_score": per_document(log_scores).astype(np.float64),
-            "n_backoffs": per_document(backoffs).astype(np.int64),
-            "n_unknown": per_document(matched == 0).astype(np.int64),
-        }
-    )
+    return {
+        "n_words": words.counts,
+        "log10_score": per_document(log_scores).astype(np.float64),
+        "n_backoffs": per_document(backoffs).astype(np.int64),
+        "n_unknown": per_document(matched == 0).astype(np.int64),
+    }

@@ -8,6 +8,9 @@ import pytest
 from policylake.llm.language_model import score_documents
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 
+# The score of "a b c x" by the counts of "a b d b c".
+HAND_WORKED = (1 / 5) * (1 / 1) * (0.4 * 1 / 2) * (0.4**3 / 6)
+
 
 def ngram_counts(words, order):
     """The empty n-gram counts the words."""
@@ -52,5 +55,10 @@ def test_scores_do_not_depend_on_blocks_partitions_or_rounds(spark, order, layou
 
 def test_a_hand_worked_score(spark):
     found = min(score_documents(documents(spark, [(1, "a b c x"), (2, "a b d b c")])).collect())
-    score = (1 / 5) * (1 / 1) * (0.4 * 1 / 2) * (0.4**3 / 6)
-    assert found == pytest.approx((1, 4, math.log10(score), 4, 1, score ** (-1 / 4)))
+    assert found == pytest.approx((1, 4, math.log10(HAND_WORKED), 4, 1, HAND_WORKED ** (-1 / 4)))
+
+
+def test_a_separate_corpus_supplies_all_the_counts(spark):
+    docs, corpus = documents(spark, [(1, "a b c x")] * 2), documents(spark, [(1, "a b d b c")])
+    found = score_documents(docs, corpus=corpus).collect()
+    assert [row.log10_score for row in found] == pytest.approx([math.log10(HAND_WORKED)] * 2)
