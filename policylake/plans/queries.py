@@ -144,7 +144,7 @@ def load_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated claims after merging all raw documents, with every valid policy known."""
     warehouse = scratch_warehouse(spark, data_dir)
     raw = read_table(spark, data_dir, "claims_raw")
-    merge_claims(warehouse, raw, "pending", known=policies_on_record(spark, data_dir))
+    merge_claims(warehouse, raw, "pending", known=lambda _: policies_on_record(spark, data_dir))
     return warehouse.table(CLAIMS.validated_table).read()
 
 
@@ -153,7 +153,7 @@ def retry_orphan_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     warehouse.adopt(data_dir)
     raw = read_table(spark, data_dir, "claims_raw")
-    merge_claims(warehouse, raw, "pending", known=policies_by_arrival(warehouse))
+    merge_claims(warehouse, raw, "pending", known=policies_by_arrival)
     return retry_orphans(warehouse, "retry")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import date
 from enum import Enum
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake.operators.joins import having_keys, narrowed_for
+from policylake.operators.rules import is_valid
 from policylake.plans import feeds, trail
 from policylake.plans.feeds import CLAIMS, POLICIES, Feed, accepted, rejected
 from policylake.scratch import materialize, scratch_scope
@@ -38,10 +40,13 @@ def merge_policies(
     ``batch`` names the merge: running it again completes whatever a crash left undone and repeats
     nothing.
     """
-    raw = still_counting(warehouse, raw)
+    judged = feeds.judge_policies(still_counting(warehouse, raw))
     with scratch_scope(warehouse.spark):
-        # Each write judges these rows for itself, which is faster than keeping a copy of them.
-        _merge(warehouse, POLICIES, raw, feeds.judge_policies(raw), batch, audit)
+        # For two writes, judging twice is cheaper than a copy. An audit adds further readers.
+        if audit is not Audit.NONE:
+            received = F.when(~is_valid(), F.col("received"))
+            raw = judged = materialize(judged.withColumn("received", received))
+        _merge(warehouse, POLICIES, raw, judged, batch, audit)
 
 
 def merge_claims(
@@ -49,13 +54,20 @@ def merge_claims(
     raw: DataFrame,
     batch: str,
     audit: Audit = Audit.NONE,
-    known: DataFrame | None = None,
+    known: Callable[[Warehouse], DataFrame] | None = None,
 ) -> None:
-    """Merge raw claim rows like ``merge_policies``. By default all validated policies are known."""
-    known = policies_validated(warehouse) if known is None else known
+    """Merge raw claim rows like ``merge_policies``.
+
+    ``known`` gives the policies that they may name, by default all validated ones. It is asked
+    while the documents are being parsed.
+    """
     with scratch_scope(warehouse.spark):
-        claims = feeds.parsed_claims(still_counting(warehouse, raw))
-        _merge(warehouse, CLAIMS, claims, feeds.judge_claims(claims, known), batch, audit)
+        claims, policies = run_together(
+            warehouse.spark,
+            partial(feeds.parsed_claims, still_counting(warehouse, raw)),
+            partial(known or policies_validated, warehouse),
+        )
+        _merge(warehouse, CLAIMS, claims, feeds.judge_claims(claims, policies), batch, audit)
 
 
 def still_counting(warehouse: Warehouse, rows: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -47,8 +48,13 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     All of them finish before the first failure is raised, so none is left writing unattended.
     """
+    with in_background(spark, *jobs) as running:
+        return [job.result() for job in running]
+
+
+@contextmanager
+def in_background(spark: SparkSession, *jobs: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start Spark actions and yield their futures. The block does not end before they have."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
-        ]
-    return [job.result() for job in running]
+        inheriting = map(inheritable_thread_target(spark), jobs)
+        yield [pool.submit(copy_context().run, job) for job in inheriting]

@@ -50,7 +50,7 @@ def claim_task(
 
     def merge(raw: DataFrame, batch: str) -> None:
         if not raw.isEmpty():
-            validated.merge_claims(warehouse, raw, batch, audit, known_policies(warehouse))
+            validated.merge_claims(warehouse, raw, batch, audit, known_policies)
         if retry:
             retry_orphans(warehouse, f"retry-{batch}")
 

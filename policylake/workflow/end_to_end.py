@@ -14,7 +14,7 @@ from policylake.plans.star import StoredStar
 from policylake.plans.validated import Audit, policies_validated
 from policylake.reports import kpis
 from policylake.reports.premiums import agent_results
-from policylake.session import run_together
+from policylake.session import in_background, run_together
 from policylake.sources.warehouse import Warehouse
 from policylake.streaming.loads import claim_task, policy_task
 
@@ -38,8 +38,15 @@ def files_to_reports(
         partial(land_folder, warehouse, POLICIES, policy_folder, clock, strict),
         partial(land_folder, warehouse, CLAIMS, claim_folder, clock, strict),
     )
-    policy_task(warehouse, audit=audit).drain()
-    claim_task(warehouse, audit=audit, known_policies=policies_validated).drain()
+    # The claims are parsed while the policies are merged, and judged only once that has succeeded.
+    with in_background(warehouse.spark, policy_task(warehouse, audit=audit).drain) as (merge,):
+
+        def merged_policies(_: Warehouse) -> DataFrame:
+            merge.result()
+            return policies_validated(warehouse)
+
+        claim_task(warehouse, audit=audit, known_policies=merged_policies).drain()
+        merge.result()
     update_star(warehouse, clock, incremental)
     star = StoredStar(warehouse)
     kpis.publish(star)

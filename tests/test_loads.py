@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from policylake.plans import feeds, orphans, sql_checks, trail
 from policylake.plans.feeds import CLAIMS, POLICIES
 from policylake.plans.orphans import retry_orphans
+from policylake.plans.queries import check_feeds_in_sql
 from policylake.plans.reconcile import differences, state_of
 from policylake.plans.validated import Audit, merge_claims, merge_policies, policies_by_arrival
 from policylake.sources.dataset import read_table
+from tests.awkward import write_dataset
 from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, merge, policy, raw_policies, values
-from tests.support import NO_BROADCAST, assert_matches_statement, settings
+from tests.support import NO_BROADCAST, assert_matches_statement, settings, shuffled_rows
 
 
 def test_an_invalid_update_is_quarantined_as_it_came(warehouse):
@@ -53,6 +55,15 @@ def test_the_sql_claim_check_needs_this_very_policy(spark):
     assert verdicts.where("NOT ok").count() == 3
 
 
+def test_the_sql_checks_look_a_master_policy_up_once(spark, tmp_path):
+    claims = [claim(f"C{n}", f"P{n % 3}") for n in range(3000)]
+    tables = {"claims_raw": claims, "policy_book": [{"policy_number": "P1"}]}
+    with settings(spark, NO_BROADCAST):
+        counts = check_feeds_in_sql(spark, write_dataset(tmp_path, tables))
+        assert counts.collect() == [("claims", "claims.json", 3000, 1000)]
+        assert shuffled_rows(counts) < 20
+
+
 def test_a_replayed_load_is_logged_once(warehouse):
     first = [policy("P1"), policy("P1"), policy(None)]
     merge(warehouse, "first", first, audit=Audit.CHANGES)
@@ -113,7 +124,7 @@ def test_differences_notice_added_and_changed_rows(warehouse):
 def test_retrying_orphans_gives_the_table_of_one_big_batch(warehouse, awkward_dir):
     warehouse.move_in(awkward_dir)
     raw = warehouse.log(CLAIMS.raw_table).read()
-    merge_claims(warehouse, raw, "arrived", known=policies_by_arrival(warehouse))
+    merge_claims(warehouse, raw, "arrived", known=policies_by_arrival)
     outcomes = values(retry_orphans(warehouse, "first"), "outcome")
     assert set(outcomes) == {"RECOVERED", "SUPERSEDED", "WAITING"}
     assert_matches_statement(warehouse.table("validated.claims").read(), "load_claims", awkward_dir)
