@@ -34,8 +34,9 @@ WEIGHT_DECAY = 0.01
 # A chunk's symbols: the bytes, padding, and then the same again as echoes.
 _PADDING = 256
 _ECHO = _PADDING + 1
-# Scoring this many chunks at a time keeps their responses in the processor's cache.
-_CHUNKS_AT_ONCE = 16
+# So few chunks at a time keep the intermediate arrays in the processor's cache.
+_CHUNKS_PER_PRODUCT = 16
+_CHUNKS_PER_SORT = 256
 
 
 class Network(NamedTuple):
@@ -52,7 +53,7 @@ class Network(NamedTuple):
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each text, from all of its bytes."""
         chunks, counts = chunks_of(texts)
-        batches = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
+        batches = _in_batches(chunks, _CHUNKS_PER_PRODUCT)
         peaks = np.concatenate([self.responses(batch)[1].max(axis=0) for batch in batches])
         evidence = self.activations(peaks.astype(np.float64)) @ self.output
         return _sigmoid(np.add.reduceat(evidence, starts_of(counts)) / counts + self.output_bias)
@@ -108,7 +109,12 @@ def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = offsets[owners] + np.minimum(ramps(counts) * stride, last_starts[owners])
     chunks = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts]
     beyond_text = np.arange(CHUNK_BYTES) >= lengths[owners, None]
-    return np.where(beyond_text, _PADDING, chunks + np.int16(_ECHO) * _echoes(chunks)), counts
+    echoes = np.concatenate(list(map(_echoes, _in_batches(chunks, _CHUNKS_PER_SORT))))
+    return np.where(beyond_text, _PADDING, chunks + np.int16(_ECHO) * echoes), counts
+
+
+def _in_batches(chunks: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(chunks, range(size, len(chunks), size))
 
 
 def _echoes(chunks: np.ndarray) -> np.ndarray:
