@@ -45,13 +45,12 @@ def refunds(policies: DataFrame, cancellations: DataFrame) -> DataFrame:
 def retention(policies: DataFrame, renewals: DataFrame, as_of: date) -> DataFrame:
     """Per line and ``term_no``: how many policies that expired by ``as_of`` were renewed.
 
-    A policy's term number is its place in its chain of renewals. ``premium_change_pct`` compares
-    the premiums of the renewals with those of the policies that they continue.
+    A policy's term number is its place in its chain of renewals. ``dearer_pct`` is the share of
+    renewals with a higher premium, which unlike a mean change is not swayed by mistyped amounts.
     """
     links = materialize(_links(policies, renewals))
     continued = links.selectExpr("prior_policy_number AS policy_number", "new_premium")
-    old_premium = F.sum(F.when(F.isnotnull("new_premium"), F.col("annual_premium")))
-    change = percentage(F.sum("new_premium") - old_premium, old_premium, MONEY_TOTAL)
+    dearer = F.count_if(F.col("new_premium") > F.col("annual_premium"))
     return (
         policies.where(F.col("expiration_date") <= as_of)
         .join(_earlier_terms(links), "policy_number", "left")
@@ -61,7 +60,7 @@ def retention(policies: DataFrame, renewals: DataFrame, as_of: date) -> DataFram
             F.count("*").alias("expired_policies"),
             F.count("new_premium").alias("renewed_policies"),
             percentage(F.count("new_premium"), F.count("*")).alias("retention_pct"),
-            change.alias("premium_change_pct"),
+            percentage(dearer, F.count("new_premium")).alias("dearer_pct"),
         )
     )
 

@@ -165,7 +165,7 @@ def renewal_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per line and number of terms held, the share of policies renewed and the premium change."""
+    """Per line and number of terms held, the share of policies renewed, and renewed dearer."""
     policies = read_table(spark, data_dir, "policy_book")
     return notices.retention(policies, read_table(spark, data_dir, "policy_renewals"), BOOK_DATE)
 

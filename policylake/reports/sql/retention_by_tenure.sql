@@ -20,14 +20,12 @@ WITH RECURSIVE notices AS (
 ), totals AS (
     SELECT upper(trim(policy_type, ' ')) AS policy_type, term_no,
         count(*) AS expired_policies, count(successor) AS renewed_policies,
-        (100 * sum(annual_premium) FILTER (successor IS NOT NULL))::HUGEINT AS base,
-        (100 * sum(renewed_at - annual_premium))::HUGEINT AS rise
+        count(*) FILTER (renewed_at > annual_premium) AS dearer
     FROM policy_book JOIN terms USING (policy_number) LEFT JOIN links USING (policy_number)
     WHERE expiration_date <= DATE '2025-07-01'
     GROUP BY 1, 2
 )
-SELECT * EXCLUDE (base, rise),
+SELECT * EXCLUDE (dearer),
     (20000 * renewed_policies + expired_policies) // (2 * expired_policies) * 0.01 AS retention_pct,
-    (sign(rise * base) * ((20000 * abs(rise) + abs(base)) // nullif(2 * abs(base), 0)))::BIGINT * 0.01
-        AS premium_change_pct
+    (20000 * dearer + renewed_policies) // nullif(2 * renewed_policies, 0) * 0.01 AS dearer_pct
 FROM totals

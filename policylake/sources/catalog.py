@@ -74,6 +74,7 @@ def declare_view(spark: SparkSession, name: str, query: str) -> None:
 
 def _declare(warehouse: Warehouse, name: str, prefix: str) -> None:
     table, sql_name = warehouse.any_table(name), prefix + name
+    table.create()
     if isinstance(table, KeyedTable):
         _declare_keyed(warehouse, table, sql_name)
     elif table.adopted_path() is None:
@@ -88,13 +89,15 @@ def _declare(warehouse: Warehouse, name: str, prefix: str) -> None:
 
 def _declare_keyed(warehouse: Warehouse, table: KeyedTable, sql_name: str) -> None:
     spark, (snapshot, changes) = warehouse.spark, table.folders()
-    folder = snapshot[0] if snapshot else f"{table.path}/empty"
+    files, folder = FileSystem(spark, table.path), next(iter(snapshot), f"{table.path}/empty")
+    if not snapshot:
+        files.make_folder(folder)
     base = f"{sql_name}_base_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     _declare_folder(warehouse, table, base, folder)
     query = f"TABLE {base}"
     if changes:
         names = ",".join(change.removeprefix(f"{table.path}/") for change in changes)
-        pattern = f"{FileSystem(spark, table.path).absolute(table.path)}/{{{names}}}"
+        pattern = f"{files.absolute(table.path)}/{{{names}}}"
         same_key = " AND ".join(f"later.{column} <=> kept.{column}" for column in table.key)
         query = f"""
             WITH changes AS (SELECT * FROM parquet.`{pattern.replace("`", "``")}`)
@@ -121,7 +124,6 @@ def _declare_folder(
 
 
 def _location(warehouse: Warehouse, folder: str) -> str:
-    """A folder, made if need be, as a SQL literal that means the same from any working folder."""
-    files = FileSystem(warehouse.spark, folder)
-    files.make_folder(folder)
-    return "'" + files.absolute(folder).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A folder as a SQL literal. The catalog would resolve a relative one against its own root."""
+    absolute = FileSystem(warehouse.spark, folder).absolute(folder)
+    return "'" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,10 +6,13 @@ import pytest
 
 from tests.support import NO_BROADCAST, all_queries, physical_plan, settings
 
+# These hand back rows that they have stored or collected, so their final plan shows nothing.
+WITHOUT_A_PLAN = ("backfill_kpi_history", "publish_lasting_views")
 REPORTS = {
     name: query
     for name, query in all_queries().items()
     if re.search(r"\.(reports|quality|governance)\.", query.__module__)
+    and name not in WITHOUT_A_PLAN
 }
 
 

@@ -255,7 +255,7 @@ def test_the_earliest_notice_within_the_term_decides_the_refund(spark):
 
 
 def test_retention_follows_each_chain_of_renewals(spark):
-    terms = {f"P{n}": (f"{2010 + n}-01-01", f"{2011 + n}-01-01", 100 + 10 * n) for n in range(5)}
+    terms = {f"P{n}": (f"{2010 + n}-01-01", f"{2011 + n}-01-01", 100 + n % 3) for n in range(5)}
     terms |= {"lone": ("2010-01-01", "2011-01-01", 100), "rival": ("2011-01-01", "2099-01-01", 1)}
     policies = (
         policy(number, **held("U1", "AUTO", start, end, annual_premium=str(premium)))
@@ -267,11 +267,11 @@ def test_retention_follows_each_chain_of_renewals(spark):
     renewals = spark.createDataFrame(rows, schemas.POLICY_RENEWALS)
     assert_report(
         notices.retention(policy_book(spark, *policies), renewals, date(2026, 1, 1)),
-        "sinn%Σ",
-        "AUTO 1 2 1 50.00 10.00",
-        "AUTO 2 1 1 100.00 9.09",
-        "AUTO 3 1 1 100.00 8.33",
-        "AUTO 4 1 1 100.00 7.69",
+        "sinn%%",
+        "AUTO 1 2 1 50.00 100.00",
+        "AUTO 2 1 1 100.00 100.00",
+        "AUTO 3 1 1 100.00 0.00",
+        "AUTO 4 1 1 100.00 100.00",
         "AUTO 5 1 0 0.00 -",
     )
 
