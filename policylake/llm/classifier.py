@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.llm.documents import doc_id, document_key, whole_text
+from policylake.llm.documents import doc_id, document_key, keep_batches_small, whole_text
 from policylake.llm.network import CHUNK_BYTES, Network, chunks_of, train
 from policylake.llm.words import in_runs, runs_of, starts_of
 
@@ -42,6 +42,7 @@ def fit_classifier(
     other than 0 and 1 are left out, and of conflicting labels 0 counts. With no labelled document
     every text scores 0.5, and with only one label every text gets that label's smoothed share.
     """
+    keep_batches_small(docs.sparkSession)
     known = labels.where(F.col(label).isin(0, 1)).groupBy(doc_id()).agg(F.min(label).alias("label"))
     draw = F.xxhash64("doc_id", F.lit(seed))
     present = known.join(docs.select(doc_id()), "doc_id", "left_semi")
@@ -61,20 +62,21 @@ def classify(docs: DataFrame, network: Network, threshold: float = THRESHOLD) ->
     Only the text is scored, whole at any length; null scores as empty. So ids may be null and rows
     repeated. Other columns are ignored, and an empty table gives no rows.
     """
-    scored = docs.select(doc_id(), _score(network).alias("score"))
+    scored = docs.select(doc_id(), _score(docs, network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def accepted(docs: DataFrame, network: Network, threshold: float = THRESHOLD) -> DataFrame:
     """The documents for which ``classify`` predicts 1, with all their columns."""
-    return docs.where(_score(network) >= threshold)
+    return docs.where(_score(docs, network) >= threshold)
 
 
-def _score(network: Network) -> Column:
+def _score(docs: DataFrame, network: Network) -> Column:
     def probability(texts: pa.Array) -> pa.Array:
         scores = [network.probabilities(texts[run]) for run in runs_of(texts)]
         return pa.array(np.concatenate([np.zeros(0), *scores]))
 
+    keep_batches_small(docs.sparkSession)
     return F.arrow_udf(probability, "double")(whole_text())
 
 

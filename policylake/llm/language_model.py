@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from policylake.llm.documents import doc_id, whole_text
+from policylake.llm.documents import doc_id, keep_batches_small, whole_text
 from policylake.llm.words import Words, as_lists, in_runs, split_words
 from policylake.operators.merge import stack
 from policylake.scratch import materialize
@@ -75,6 +75,7 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff in (0, 1].")
     spark, leave_own_out = docs.sparkSession, corpus is None
+    keep_batches_small(spark)
     blocks = _in_blocks(docs, block_bytes)
     counted = blocks if leave_own_out else _in_blocks(corpus, block_bytes)
     counted_words = counted.agg(F.sum("n_words")).first()[0] or 0

@@ -26,7 +26,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policylake.llm.documents import doc_id, document_key, whole_text, with_results
+from policylake.llm.documents import (
+    doc_id,
+    document_key,
+    keep_batches_small,
+    whole_text,
+    with_results,
+)
 from policylake.llm.expressions import indexes
 from policylake.llm.minmax import Banding, band_keys, shingle_sets, signatures
 from policylake.llm.stars import LINKS, least_reachable, stars
@@ -84,6 +90,7 @@ def _judged(
 ) -> DataFrame:
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("A shingle needs at least one word, and the similarity must be in (0, 1].")
+    keep_batches_small(docs.sparkSession)
     sign = partial(_signed, shingle_words, Banding.to_find(similarity, miss_chance, BAND_ROWS))
     texts = docs.select(document_key(), whole_text().alias("text")).select("doc_key.*", "text")
     signed = materialize(texts.mapInArrow(sign, _SIGNED))
@@ -94,7 +101,8 @@ def _judged(
     threshold = Fraction(str(similarity))
     sizes = members.groupBy("pivot").agg(_slices(F.lit(True), slice_size).alias("slices"))
     members = salted_lookup(members, materialize(sizes), ["pivot"], salt_by=["node"])
-    parents = least_reachable(_links(_around_pivots(members), sets, threshold).union(copies))
+    links = materialize(_links(_around_pivots(members), sets, threshold))
+    parents = least_reachable(links.union(copies))
     unsettled = materialize(_unsettled(members.where("slices > 1"), parents))
     if not unsettled.isEmpty():
         tiles = _across_slices(materialize(_with_prospects(unsettled, sets, threshold)), slice_size)

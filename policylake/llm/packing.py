@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylake.llm.documents import doc_id, whole_text
+from policylake.llm.documents import doc_id, keep_batches_small, whole_text
 from policylake.llm.tokens import ID_TYPE, Encoder, load_tokenizer
 from policylake.llm.words import in_runs
 
@@ -28,7 +28,7 @@ CAPACITY = 1024
 MOST_SLACK = 4
 POOL_SEQUENCES = 4096
 
-_RUN_BYTES = 4 << 20
+_RUN_BYTES = 5 << 20
 _PIECES_PER_BATCH = 2048
 _SEQUENCE_BITS = 33
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -67,6 +67,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence needs room for at least one token.")
+    keep_batches_small(docs.sparkSession)
     # A Python worker keeps a broadcast value, and with it the encoded segments, from task to task.
     shared = docs.sparkSession.sparkContext.broadcast((load_tokenizer(tokenizer_file), {}))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.llm import sketches
-from policylake.llm.documents import WORD, doc_id, whole_text
+from policylake.llm.documents import WORD, doc_id, keep_batches_small, whole_text
 from policylake.llm.words import Words, in_runs, split_words, utf8_bytes
 from policylake.operators.joins import lookup
 from policylake.operators.salting import salted_lookup
@@ -66,6 +66,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     those equal to an earlier one, and ``n_repeat_words`` the words in any five-word window that
     the text holds twice or more.
     """
+    keep_batches_small(docs.sparkSession)
     group = [F.col(name).cast("string") for name in _GROUP]
     schema = ", ".join(["doc_id long, lang string, source string", *(f"{n} long" for n in _COUNTS)])
     return docs.select(doc_id(), *group, whole_text().alias("text")).mapInArrow(_counted, schema)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from policylake.llm.words import as_lists, utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_SEGMENTS = 600_000
-LONGEST_REMEMBERED_BYTES = 64
+REMEMBERED_BYTES = 6 << 20
 
 _SEGMENTS_PER_CALL = 512
 _NOWHERE, _BEFORE, _BETWEEN = range(3)
@@ -34,46 +33,46 @@ class Encoder:
 
     A byte-level tokenizer never merges a word, with the space before it, into its neighbours.
     Texts are cut at such borders, each distinct segment is encoded once, and the ids are put
-    together again. Any other kind of tokenizer gets each text whole. ``known`` remembers the ids
-    of segments, and may be shared between encoders of one tokenizer.
+    together again. Any other kind of tokenizer gets each text whole. ``known`` remembers the
+    first ``REMEMBERED_BYTES`` of segments with their ids. Encoders of one tokenizer may share it.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
+    def __init__(self, tokenizer: Tokenizer, known: dict[str, pa.Array]):
         self._tokenizer = tokenizer
         self._borders = _borders(tokenizer)
         self._known = known
+        known.setdefault("segments", pa.array([b""], pa.large_binary()))
+        known.setdefault("ids", as_lists(np.zeros(0, ID_TYPE), [0]))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         data, text_offsets = utf8_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        borders = self._borders.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        borders = self._borders[data[:-1], data[1:]]
         is_cut[:-2] = borders == _BEFORE
         is_cut[1:-1] |= borders == _BETWEEN
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        segments = segments.dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        ids = self._ids_of(distinct).take(segments.indices)
+        ids = self._ids_of(segments)
         text_ends = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets[1:-1])]
         return np.split(ids.values.to_numpy(), text_ends)
 
-    def _ids_of(self, segments: np.ndarray) -> pa.ListArray:
-        packed = list(map(self._known.get, segments))
-        unknown = (number for number, ids in enumerate(packed) if ids is None)
-        for numbers in batched(unknown, _SEGMENTS_PER_CALL):
-            new = [segments[number].decode(errors="replace") for number in numbers]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-            has_room = len(self._known) < REMEMBERED_SEGMENTS
-            for number, (start, end) in zip(numbers, pairwise(bounds.tolist())):
-                packed[number] = ids[start:end]
-                if has_room and len(segments[number]) <= LONGEST_REMEMBERED_BYTES:
-                    self._known[segments[number]] = packed[number]
-        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        return as_lists(np.frombuffer(b"".join(packed), ID_TYPE), counts)
+    def _ids_of(self, segments: pa.Array) -> pa.ListArray:
+        known = len(self._known["segments"])
+        coded = pa.concat_arrays([self._known["segments"], segments]).dictionary_encode()
+        starts = range(known, len(coded.dictionary), _SEGMENTS_PER_CALL)
+        new = (self._encoded(coded.dictionary[at : at + _SEGMENTS_PER_CALL]) for at in starts)
+        ids = pa.concat_arrays([self._known["ids"], *new])
+        if coded.dictionary.nbytes <= REMEMBERED_BYTES:
+            self._known.update(segments=coded.dictionary, ids=ids)
+        return ids.take(coded.indices[known:])
+
+    def _encoded(self, segments: pa.Array) -> pa.ListArray:
+        texts = [raw.decode(errors="replace") for raw in segments.to_numpy(zero_copy_only=False)]
+        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
+        return as_lists(np.array(encoding.ids, ID_TYPE), counts)
 
 
 def _borders(tokenizer: Tokenizer) -> np.ndarray:

@@ -73,6 +73,8 @@ def in_runs(
     """Batches cut into runs by their column ``text``."""
     for batch in batches:
         yield from (batch[run] for run in runs_of(batch["text"], most_bytes))
+    # Spark keeps its Python workers, which would otherwise keep their peak memory while they idle.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
