@@ -7,10 +7,13 @@ and gives no rows for an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from policylake.llm import classifier, lines, mixing, near_duplicates, queries
 from policylake.scratch import scratch_folder, scratch_scope
+from policylake.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, rows, sf_dir).write.parquet(folder)
         rows = spark.read.parquet(folder)
     return rows
+
+
+def main() -> None:
+    """Pack a dataset's documents into a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.dataset).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
