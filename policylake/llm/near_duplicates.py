@@ -16,12 +16,14 @@ So any two documents that share a bucket end up either compared or connected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,11 +46,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MISS_CHANCE = 1e-5
 BAND_ROWS = 6
-SLICE_DOCUMENTS = 1024
-# A document takes one place in a slice for every so many shingles, and at least one.
+SLICE_DOCUMENTS = 256
+# The first slices repeat only the pivot, so they can be this much finer, which spreads them better.
+FIRST_SLICES_PER_SLICE = 2
+# A document takes one place in a slice for every so many shingles, up to the whole slice.
 SHINGLES_PER_PLACE = 1024
 
 _SHINGLES_AT_ONCE = 2048
+_SHINGLES_PER_PART = 2_000_000
 _SIGNED = "doc_id long, content long, n_shingles long, fingerprint binary, buckets array<long>"
 
 
@@ -99,14 +104,15 @@ def _judged(
     sets = materialize(_full_sets(docs, members, shingle_words))
 
     threshold = Fraction(str(similarity))
-    sizes = members.groupBy("pivot").agg(_slices(F.lit(True), slice_size).alias("slices"))
-    members = salted_lookup(members, materialize(sizes), ["pivot"], salt_by=["node"])
+    slices = _slices(F.lit(True), math.ceil(slice_size / FIRST_SLICES_PER_SLICE))
+    sizes = materialize(members.groupBy("pivot").agg(slices.alias("slices")))
+    members = salted_lookup(members, sizes, ["pivot"], salt_by=["node"])
     links = materialize(_links(_around_pivots(members), sets, threshold))
     parents = least_reachable(links.union(copies))
     unsettled = materialize(_unsettled(members.where("slices > 1"), parents))
-    if not unsettled.isEmpty():
-        tiles = _across_slices(materialize(_with_prospects(unsettled, sets, threshold)), slice_size)
-        bridges = materialize(_links(tiles, sets, threshold))
+    if shingles := unsettled.agg(F.sum("n_shingles")).first()[0]:
+        hopeful = materialize(_with_prospects(unsettled, sets, shingles, threshold))
+        bridges = materialize(_links(_across_slices(hopeful, slice_size), sets, threshold))
         if not bridges.isEmpty():
             parents = least_reachable(parents.union(bridges))
 
@@ -174,7 +180,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataF
 
 def _slices(counted: Column, slice_size: int) -> Column:
     """How many slices the ``counted`` members of a neighbourhood fill."""
-    places = F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE)
+    places = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE), F.lit(slice_size))
     return F.ceil(F.sum(F.when(counted, places).otherwise(0)) / slice_size).cast("int")
 
 
@@ -204,15 +210,16 @@ def _unsettled(members: DataFrame, parents: DataFrame) -> DataFrame:
     return rows.select("pivot", "node", "n_shingles", "label", apart)
 
 
-def _with_prospects(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_prospects(
+    members: DataFrame, sets: DataFrame, shingles: int, threshold: Fraction
+) -> DataFrame:
     """Leave out members with so many shingles of their own that no link can reach the threshold.
 
     This clears, in linear time, the large neighbourhoods that form around a shared passage.
     """
     held = sets.join(members.select("node"), "node", "left_semi")
-    holders = held.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    alone = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-    own = alone.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
+    cores = sets.sparkSession.sparkContext.defaultParallelism
+    own = _own_shingles(held, parts=max(math.ceil(shingles / _SHINGLES_PER_PART), cores))
     # An id has several sets if rows with different texts share it.
     size = F.size("shingles").cast("long")
     sizes = held.groupBy("node").agg(F.sum(size).alias("all"), F.min(size).alias("least"))
@@ -221,6 +228,32 @@ def _with_prospects(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     return members.join(sizes.join(own, "node", "left").where(in_reach), "node", "left_semi")
 
 
+def _own_shingles(sets: DataFrame, parts: int) -> DataFrame:
+    """Per ``node``, how many shingles no other set has. A shingle leaves each batch once."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            holders = batch["node"].take(pc.list_parent_indices(batch["shingles"])).to_numpy()
+            shingles = batch["shingles"].flatten().to_numpy()
+            shingles, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+            by_part = np.argsort(shingles % parts)
+            filled, sizes = np.unique(shingles % parts, return_counts=True)
+            columns = {"shingles": shingles, "holders": holders[firsts], "alone": counts == 1}
+            lists = {name: as_lists(values[by_part], sizes) for name, values in columns.items()}
+            yield pa.record_batch({"part": filled, **lists})
+
+    def counted(part: pa.Table) -> pa.Table:
+        shingles, holders, alone = (pc.list_flatten(lists).to_numpy() for lists in part.columns[1:])
+        _, which, batches = np.unique(shingles, return_inverse=True, return_counts=True)
+        nodes, own = np.unique(holders[alone & (batches[which] == 1)], return_counts=True)
+        return pa.table({"node": nodes, "own": own})
+
+    schema = "part long, shingles array<long>, holders array<long>, alone array<boolean>"
+    in_parts = sets.mapInArrow(dealt, schema).groupBy("part")
+    own = in_parts.applyInArrow(counted, "node long, own long")
+    return own.groupBy("node").agg(F.sum("own").alias("own"))
+
+
 def _across_slices(members: DataFrame, slice_size: int) -> DataFrame:
     """A tile for each pair of slices of which at least one holds members that are apart."""
     apart = F.col("apart")

@@ -6,6 +6,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from policylake.llm import near_duplicates as module
 from policylake.llm.minmax import Banding, shingle_sets, signatures
 from policylake.llm.near_duplicates import near_duplicates, without_near_duplicates
 from policylake.llm.stars import LINKS, least_reachable
@@ -65,6 +66,19 @@ def test_no_link_is_lost_between_the_slices_of_a_large_neighbourhood(spark):
     assert in_order(found) == by_all_pairs(rows, 3, 85)
 
 
+def test_documents_that_merely_share_a_passage_do_not_meet_across_slices(spark, monkeypatch):
+    left_over, across_slices = [], module._across_slices
+
+    def counting(members, slice_size):
+        left_over.append(members.count())
+        return across_slices(members, slice_size)
+
+    monkeypatch.setattr(module, "_across_slices", counting)
+    rows = [(n, f"{prose(n, 25)} {prose(-1, 100)}") for n in range(2, 1500)]
+    assert near_duplicates(documents(spark, rows), 3, 0.85).where("NOT kept").isEmpty()
+    assert left_over == [0]
+
+
 def test_one_document_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     words = prose(1, 104, vocabulary=10**9).split()
     texts = {3: " ".join(words), 2: " ".join(words[:84]), 4: " ".join(words[21:]), 5: None}
