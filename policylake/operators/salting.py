@@ -7,7 +7,7 @@ that. So the commonest keys are salted, and only lesser skew is left to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +43,21 @@ def salted_lookup(
     """
     if is_broadcastable(table):
         return lookup(rows, table, on, how, where)
-    salts = _salts_by_key_hash(key_sample(rows) if sample is None else sample, on)
+    (salts,) = hot_key_salts(key_sample(rows) if sample is None else sample, [on])
+    return lookup_with_salts(rows, table, on, how, where, salt_by=salt_by, salts=salts)
+
+
+def lookup_with_salts(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    where: Column | None = None,
+    *,
+    salt_by: Sequence[str],
+    salts: Mapping[int, int],
+) -> DataFrame:
+    """A ``salted_lookup`` whose ``salts`` were found beforehand, by ``hot_key_salts``."""
     if not salts:
         return lookup(rows, table, on, how, where)
     by_hash = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
@@ -54,15 +68,25 @@ def salted_lookup(
     return lookup(rows, table, [*on, "_salt"], how, where).drop("_salt")
 
 
-def _salts_by_key_hash(sample: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """Fetched once, so that both sides of the join and every retried task agree on them."""
-    counts = sample.select(F.xxhash64(*on).alias("key_hash")).rollup("key_hash").count()
-    commonest = dict(counts.orderBy(F.desc("count"), "key_hash").take(HOT_KEYS + 1))
-    sampled = commonest.pop(None, 0)
+def hot_key_salts(sample: DataFrame, joins: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For the key columns of each join: how many salts its hot keys get, by their hash.
+
+    One pass over the sample serves all ``joins``. The answer is fetched, so that both sides of a
+    join and every retried task agree on it.
+    """
+    if not joins:
+        return []
+    keys = [
+        F.struct(F.lit(number).alias("number"), F.xxhash64(*on).alias("hash"))
+        for number, on in enumerate(joins)
+    ]
+    counts = sample.select(F.explode(F.array(*keys)).alias("key")).rollup("key").count()
+    commonest = dict(counts.orderBy(F.desc("count"), "key").take(HOT_KEYS * len(joins) + 1))
+    sampled = commonest.pop(None, 0) // len(joins)
     partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # One row of a key is in the sample just because the key is, so it says nothing of its share.
-    salts = {
-        key: (count - 1) * SALTS_PER_PARTITION * partitions // sampled
-        for key, count in commonest.items()
-    }
-    return {key: count for key, count in salts.items() if count > 1}
+    salts = [{} for _ in joins]
+    for (number, key_hash), count in commonest.items():
+        # One row of a key is in the sample just because the key is, and says nothing of its share.
+        if (its_salts := (count - 1) * SALTS_PER_PARTITION * partitions // sampled) > 1:
+            salts[number][key_hash] = its_salts
+    return salts

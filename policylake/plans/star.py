@@ -13,7 +13,8 @@ from policylake.functions import flags
 from policylake.functions.text import code, codes, digits, email_address
 from policylake.operators.merge import stack
 from policylake.operators.ranking import latest_per_key
-from policylake.operators.salting import key_sample, salted_lookup
+from policylake.operators.salting import hot_key_salts, key_sample, lookup_with_salts
+from policylake.operators.sizing import is_broadcastable
 from policylake.sources.warehouse import Warehouse
 
 DIMENSIONS = ("dim_customer", "dim_agent", "dim_policy")
@@ -95,14 +96,20 @@ def claim_measures(claims: DataFrame) -> DataFrame:
 def with_dimensions(
     facts: DataFrame, grain: str, dimensions: Iterable[DataFrame], how: str = "left"
 ) -> DataFrame:
-    """Join dimensions, each on its first column, to facts that have one row per ``grain``."""
-    joined, sample = facts, key_sample(facts)
-    for dimension in dimensions:
-        key = dimension.columns[0]
+    """Join dimensions, each on its first column, to facts that have one row per ``grain``.
+
+    The facts are sampled for hot keys once, and only if some dimension is too large to broadcast.
+    """
+    by_key = {dimension.columns[0]: dimension for dimension in dimensions}
+    large = [key for key, table in by_key.items() if key != grain and not is_broadcastable(table)]
+    salts_by_key = dict(zip(large, hot_key_salts(key_sample(facts), [[key] for key in large])))
+    joined = facts
+    for key, dimension in by_key.items():
         if key == grain:
             joined = joined.join(dimension, key, how)
         else:
-            joined = salted_lookup(joined, dimension, [key], how, salt_by=[grain], sample=sample)
+            salts = salts_by_key.get(key, {})
+            joined = lookup_with_salts(joined, dimension, [key], how, salt_by=[grain], salts=salts)
     return joined
 
 

@@ -17,8 +17,9 @@ from policylake.operators.joins import broadcast_if_small, lookup, narrowed_for
 from policylake.operators.merge import not_rewritten, update_matched, upsert
 from policylake.operators.numbering import new_surrogate_keys, number_rows
 from policylake.operators.ranking import exact_percentiles, latest_per_key, with_descending_rank
-from policylake.operators.salting import salted_lookup
+from policylake.operators.salting import hot_key_salts, salted_lookup
 from policylake.operators.sizing import spread
+from policylake.plans.star import with_dimensions
 from policylake.sources.dataset import read_table
 from tests.rows import values
 from tests.support import (
@@ -88,6 +89,28 @@ def test_only_hot_keys_are_copied_and_only_as_their_share_warrants(spark, key, m
     assert most_copies / 3 <= moved - 60_000 <= most_copies
 
 
+def test_each_join_gets_salts_for_its_own_hot_keys(spark):
+    sample = spark.range(900).selectExpr("if(id < 300, 0, id) a", "if(id < 450, 0, id) b", "id")
+    salts = hot_key_salts(sample, [["a"], ["b"], ["id"]])
+    assert [list(of_join.values()) for of_join in salts] == [[21], [31], []]
+
+
+def test_facts_are_sampled_once_however_many_dimensions_are_large(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    facts = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS a", "id % 2 AS b")
+    dimensions = [spark.range(30_000).selectExpr(f"id AS {k}", f"-id AS of_{k}") for k in "ab"]
+    with settings(spark, NO_BROADCAST):
+        joined = with_dimensions(facts.mapInArrow(counted, facts.schema), "id", dimensions)
+        assert rows_read.value == 30_000
+        assert joined.where("of_a = -a AND of_b = -b").count() == joined.count() == 30_000
+
+
 def test_the_pairs_of_one_signature_are_formed_once_and_by_many_tasks(spark):
     signed = spark.range(200).selectExpr("string(id) AS t", "7 AS _signature", "20L AS _groups")
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
