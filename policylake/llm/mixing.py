@@ -50,8 +50,7 @@ def plan_mix(
     in id, null or not, text and source are drawn together. Draws and ties depend only on those
     three and on ``seed``. Other columns are ignored, and an empty table gives no rows.
     """
-    drawn = _drawn(docs, weights, budget, max_epochs, seed)
-    return drawn.withColumn("repeat", F.explode(indexes(F.col("rows")))).select(
+    return _row_by_row(_drawn(docs, weights, budget, max_epochs, seed)).select(
         "doc_key.doc_id", "source", "size", "source_size", "target", "copies", "inclusion"
     )
 
@@ -101,6 +100,14 @@ def _units(docs: DataFrame) -> DataFrame:
     return units.withColumn("length_class", length_class)
 
 
+def _row_by_row(units: DataFrame) -> DataFrame:
+    """Each unit once for each of its n rows, in √n runs so that no task has to make them all."""
+    rows, run = F.col("rows"), F.ceil(F.sqrt("rows"))
+    runs = units.withColumn("first_row", F.explode(F.sequence(F.lit(0), rows - 1, run)))
+    in_run = indexes(F.least(run, rows - F.col("first_row")))
+    return runs.repartition("doc_key", "first_row").withColumn("repeat", F.explode(in_run))
+
+
 def _targets(classes: DataFrame, weights: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources below their cap use up the budget."""
     sizes = classes.groupBy("source").agg(F.sum("class_words").alias("source_size"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from policylake.llm.mixing import cycled_weights, mixed, plan_mix
 from tests.llm.corpus import ODD_ROWS, documents, in_order, words_of
@@ -87,3 +88,15 @@ def test_odd_rows_are_planned_and_taken_as_planned(spark):
     assert mix.dtypes == docs.dtypes
     expected = ((row.doc_id, "size") for row in rows for _ in range(row.copies))
     assert in_order(mix.select("doc_id", "size").collect()) == in_order(expected)
+
+
+def test_the_repeats_of_one_row_are_planned_by_many_tasks(spark):
+    docs = spark.range(10_050).selectExpr(
+        "if(id < 10007, NULL, id) AS doc_id", "'two words' AS text", "'web' AS source"
+    )
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_mix(docs, cycled_weights(docs, (1,)), 1.5, 2)
+        rows = plan.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (len(rows), rows.doc_id.count()) == (10_050, 43)
+    assert rows[rows.doc_id.isna()].copies.nunique() == 1
+    assert rows.task.value_counts().max() < len(rows) / 4
