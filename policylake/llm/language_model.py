@@ -13,6 +13,11 @@ The work is relational, on rows that each hold a packed column of values:
 An n-gram leaves a block once however often it occurs, so common words and passages cause no skew.
 No count is pruned, and no part of the table is broadcast or collected. The n-grams outweigh their
 texts, so the first three steps take the partitions in rounds, which reuse the same disk space.
+
+Blocks and partitions both grow in number with the corpus, so a row for each pair of them would
+grow with its square. N-grams are therefore cut into a bounded number of hash ranges at a time. If
+that is not fine enough, relays merge one range of several senders and cut it again, and the counts
+come back the same way. Rows and groups so keep their size, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -21,12 +26,13 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylake.llm.documents import doc_id, keep_batches_small, whole_text
@@ -39,15 +45,40 @@ BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 PARTITION_WORDS = 1_000_000
 ROUNDS = 3
+FAN_OUT = 512
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS = "doc_ids array<long>, n_words long, counts binary, codes binary, hashes binary"
 _COUNT_TABLE = "part long, key_gaps binary, counts binary"
-_NGRAMS = f"block long, {_COUNT_TABLE}"
-_FOUND = "block long, part long, counts binary"
+_NGRAMS = f"sender long, {_COUNT_TABLE}"
+_FOUND = "sender long, part long, counts binary"
 _SCORES = "doc_id long, n_words long, log10_score double, n_backoffs long, n_unknown long"
 
 
+class Route(NamedTuple):
+    """The hashes are in ``parts`` equal ranges, and each of ``hops`` cuts them ``fan_out`` ways."""
+
+    parts: int
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def to_reach(cls, partitions: int, rounds: int, most_fan_out: int) -> Route:
+        """The fewest hops from a part per round. Each hop needs disk space, and so adds rounds."""
+        hops = 1
+        while rounds * hops * most_fan_out**hops < partitions:
+            hops += 1
+        return cls(rounds * hops, math.ceil((partitions / (rounds * hops)) ** (1 / hops)), hops)
+
+    def onward(self) -> Route:
+        """What is left after one hop."""
+        return Route(self.parts * self.fan_out, self.fan_out, self.hops - 1)
+
+    def bounds(self, part: int) -> tuple[int, int]:
+        """The least and the greatest hash in a part."""
+        return part * 2**64 // self.parts, (part + 1) * 2**64 // self.parts - 1
+
+
 def score_documents(
     docs: DataFrame,
     order: int = ORDER,
@@ -56,6 +87,7 @@ def score_documents(
     block_bytes: int = BLOCK_BYTES,
     partition_words: int = PARTITION_WORDS,
     rounds: int = ROUNDS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the summed ``log10_score`` and the ``perplexity``.
 
@@ -65,8 +97,8 @@ def score_documents(
 
     ``n_backoffs`` counts the steps back to a shorter n-gram. ``n_unknown`` counts the words that
     were never counted; each backs off once more, to one in the counted words plus one.
-    ``block_bytes`` and ``partition_words`` bound a task's memory, and ``rounds`` the disk space.
-    None of these three affects a score.
+    ``block_bytes`` and ``partition_words`` bound a task's memory, ``rounds`` the disk space, and
+    ``fan_out`` the rows that a block or relay sends in a round. None of them affects a score.
 
     Texts of any length are scored whole. Null and empty ones have no words, score 0 and have a
     null perplexity. Ids are only carried along, so they may be null, and repeated rows count as
@@ -74,23 +106,23 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff in (0, 1].")
+    if rounds < 1 or fan_out < 2:
+        raise ValueError("At least one round and a fan-out of two are needed.")
     spark, leave_own_out = docs.sparkSession, corpus is None
     keep_batches_small(spark)
     blocks = _in_blocks(docs, block_bytes)
-    counted = blocks if leave_own_out else _in_blocks(corpus, block_bytes)
-    counted_words = counted.agg(F.sum("n_words")).first()[0] or 0
-    all_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    parts = math.ceil(max(counted_words, all_words) / partition_words)
-    parts = max(parts, rounds * spark.sparkContext.defaultParallelism)
-
-    def found_in(turn: int) -> DataFrame:
-        def ngrams(of: DataFrame) -> GroupedData:
-            explode = partial(_exploded, order, range(turn, parts, rounds))
-            return of.mapInArrow(explode, _NGRAMS).groupBy("part")
-
-        count_table = ngrams(counted).applyInArrow(_summed, _COUNT_TABLE).groupBy("part")
+    sides = [blocks] if leave_own_out else [blocks, _in_blocks(corpus, block_bytes)]
+    sizes = [side.agg(F.sum("n_words")).first()[0] or 0 for side in sides]
+    counted_words = sizes[-1]
+    partitions = math.ceil(max(sizes) / partition_words)
+    partitions = max(partitions, rounds * min(spark.sparkContext.defaultParallelism, fan_out))
+    route = Route.to_reach(partitions, rounds, fan_out)
+
+    def found_in(part: int) -> DataFrame:
+        explode = partial(_exploded, order, route, part)
+        ngrams = [side.mapInArrow(explode, _NGRAMS) for side in sides]
         with _shuffles_released(spark):
-            return materialize(ngrams(blocks).cogroup(count_table).applyInArrow(_joined, _FOUND))
+            return materialize(_looked_up(ngrams, route))
 
     def scored(block: pa.Table, found: pa.Table) -> pa.Table:
         words = _words_of(block, 0)
@@ -99,8 +131,8 @@ def score_documents(
         sums = _summed_scores(words, counts, other_words, order, backoff)
         return pa.table({"doc_id": block["doc_ids"][0].values, **sums})
 
-    found = stack(map(found_in, range(rounds)))
-    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(scored, _SCORES)
+    found = stack(map(found_in, range(route.parts)))
+    scores = blocks.groupBy("block").cogroup(found.groupBy("sender")).applyInArrow(scored, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
@@ -159,46 +191,87 @@ def _words_of(blocks: pa.Table | pa.RecordBatch, row: int) -> Words:
     return Words(counts.astype(np.int64), codes.astype(np.int32), hashes)
 
 
-def _distinct_ngrams(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of a block's n-grams of every length, and how often each occurs."""
+def _all_ngrams(words: Words, order: int) -> np.ndarray:
+    """The hashes of a block's n-grams of every length."""
     places = words.places()
-    whole = np.concatenate([grams[places >= n] for n, grams in enumerate(words.ngrams(order))])
-    return np.unique(whole, return_counts=True)
+    return np.concatenate([grams[places >= n] for n, grams in enumerate(words.ngrams(order))])
 
 
 def _exploded(
-    order: int, parts: range, batches: Iterator[pa.RecordBatch]
+    order: int, route: Route, part: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams with their counts, in one row for each of the ``parts``."""
-    range_starts = np.arange(parts.stop, dtype=np.uint64) * np.uint64((2**64 - 1) // parts.stop)
-    wanted = np.array(parts, np.int64)
+    """Each block's distinct n-grams in one ``part``, with their counts, cut for the first hop."""
+    least, greatest = route.bounds(part)
     for batch in batches:
         for row in np.flatnonzero(batch["n_words"]):
-            keys, counts = _distinct_ngrams(_words_of(batch, row), order)
-            cuts = np.append(np.searchsorted(keys, range_starts), len(keys))
-            filled = wanted[cuts[wanted] < cuts[wanted + 1]]
-            ranges = (slice(cuts[part], cuts[part + 1]) for part in filled)
-            columns = _count_columns([(keys[its], counts[its]) for its in ranges])
-            block = pa.repeat(batch["block"][row], len(filled))
-            yield pa.record_batch({"block": block, "part": filled, **columns})
+            grams = _all_ngrams(_words_of(batch, row), order)
+            entries = np.unique(grams[(grams >= least) & (grams <= greatest)], return_counts=True)
+            yield from _cut(route, batch["block"][row], part, *entries).to_batches()
+
+
+def _cut(
+    route: Route, sender: pa.Scalar, part: int, keys: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """The sorted n-grams of a ``part``, in a row for each of its finer parts that has any."""
+    finer = range(part * route.fan_out, (part + 1) * route.fan_out)
+    least, greatest = np.array(list(map(route.onward().bounds, finer)), np.uint64).T
+    starts, stops = np.searchsorted(keys, least), np.searchsorted(keys, greatest, side="right")
+    filled = np.flatnonzero(starts < stops)
+    ranges = map(slice, starts[filled], stops[filled])
+    columns = _count_columns([(keys[its], counts[its]) for its in ranges])
+    senders = pa.repeat(sender, len(filled))
+    return pa.table({"sender": senders, "part": finer.start + filled, **columns})
+
+
+def _looked_up(sides: list[DataFrame], route: Route) -> DataFrame:
+    """For each row of n-grams on the first side, their counts over all rows of the last."""
+    route = route.onward()
+    if not route.hops:
+        count_table = sides[-1].groupBy("part").applyInArrow(_summed, _COUNT_TABLE).groupBy("part")
+        return sides[0].groupBy("part").cogroup(count_table).applyInArrow(_joined, _FOUND)
+
+    def passed_on(ngrams: pa.Table) -> pa.Table:
+        return _cut(route, ngrams["relay"][0], ngrams["part"][0].as_py(), *_merged(ngrams))
+
+    def passed_back(ngrams: pa.Table, found: pa.Table) -> pa.Table:
+        return _answers(ngrams, _merged(ngrams)[0], _in_key_order(found))
+
+    relay = F.pmod(F.xxhash64("sender"), F.lit(route.fan_out**route.hops))
+    relays = [side.withColumn("relay", relay).groupBy("part", "relay") for side in sides]
+    found = _looked_up([side.applyInArrow(passed_on, _NGRAMS) for side in relays], route)
+    found = found.withColumn("coarser", F.expr(f"part div {route.fan_out}"))
+    return relays[0].cogroup(found.groupBy("coarser", "sender")).applyInArrow(passed_back, _FOUND)
+
+
+def _merged(ngrams: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct hashes in some rows of n-grams, and their summed counts."""
+    keys, entries = np.unique(np.concatenate(list(_keys_of(ngrams))), return_inverse=True)
+    return keys, np.bincount(entries, np.concatenate(list(map(_unpacked, ngrams["counts"]))))
 
 
 def _summed(ngrams: pa.Table) -> pa.Table:
     """One partition of the count table."""
-    keys, entries = np.unique(np.concatenate(list(_keys_of(ngrams))), return_inverse=True)
-    counts = np.bincount(entries, np.concatenate(list(map(_unpacked, ngrams["counts"]))))
-    return pa.table({"part": ngrams["part"][:1], **_count_columns([(keys, counts)])})
+    return pa.table({"part": ngrams["part"][:1], **_count_columns([_merged(ngrams)])})
 
 
 def _joined(ngrams: pa.Table, count_table: pa.Table) -> pa.Table:
-    """The count of each block's n-grams, in their own order; 0 for those not in the table."""
     keys = next(_keys_of(count_table), np.zeros(1, np.uint64))
     counts = next(map(_unpacked, count_table["counts"]), np.zeros(1, np.uint64))
+    return _answers(ngrams, keys, counts)
+
+
+def _answers(ngrams: pa.Table, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """The count of each sender's n-grams, in their own order; 0 for those not among ``keys``."""
     found = []
     for wanted in _keys_of(ngrams):
         nearest = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
         found.append(_packed(counts[nearest] * (keys[nearest] == wanted)))
-    return ngrams.select(["block", "part"]).append_column("counts", pa.array(found, pa.binary()))
+    return ngrams.select(["sender", "part"]).append_column("counts", pa.array(found, pa.binary()))
+
+
+def _in_key_order(found: pa.Table) -> np.ndarray:
+    """All the counts that came back to one sender, in the order of its sorted hashes."""
+    return np.concatenate([np.zeros(0), *map(_unpacked, found.sort_by("part")["counts"])])
 
 
 def _counts_by_word(
@@ -206,8 +279,8 @@ def _counts_by_word(
 ) -> Iterator[np.ndarray]:
     """For each n: the count of the n-gram that ends at each word of a block."""
     places, owners = words.places(), words.owners()
-    keys = _distinct_ngrams(words, order)[0]
-    by_key = np.concatenate([np.zeros(0), *map(_unpacked, found.sort_by("part")["counts"])])
+    keys, _ = np.unique(_all_ngrams(words, order), return_counts=True)
+    by_key = _in_key_order(found)
     for n, grams in enumerate(words.ngrams(order)):
         whole = np.flatnonzero(places >= n)
         whole = whole[np.argsort(grams[whole])]

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from policylake.llm.language_model import score_documents
+from policylake.llm.language_model import FAN_OUT, Route, score_documents
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, prose, words_of
 
 # The score of "a b c x" by the counts of "a b d b c".
@@ -38,7 +38,13 @@ def by_dictionary(texts, order):
 
 
 @pytest.mark.parametrize(
-    ("order", "layout"), [(3, {}), (4, {"block_bytes": 500, "partition_words": 3000, "rounds": 3})]
+    ("order", "layout"),
+    [
+        (3, {}),
+        (4, {"block_bytes": 500, "partition_words": 3000, "rounds": 3}),
+        (3, {"block_bytes": 500, "partition_words": 100, "rounds": 1, "fan_out": 3}),
+    ],
+    ids=["default", "small blocks", "two relays"],
 )
 def test_scores_do_not_depend_on_blocks_partitions_or_rounds(spark, order, layout):
     rows = [(n, prose(n, n % 50, vocabulary=12).replace("w1", "W1", 1)) for n in range(150)]
@@ -62,3 +68,21 @@ def test_a_separate_corpus_supplies_all_the_counts(spark):
     docs, corpus = documents(spark, [(1, "a b c x")] * 2), documents(spark, [(1, "a b d b c")])
     found = score_documents(docs, corpus=corpus).collect()
     assert [row.log10_score for row in found] == pytest.approx([math.log10(HAND_WORKED)] * 2)
+
+
+def test_a_separate_corpus_is_counted_through_relays_too(spark):
+    docs, corpus = documents(spark, [(1, "a b c x")] * 2), documents(spark, [(1, "a b d b c")])
+    found = score_documents(docs, corpus=corpus, partition_words=1, rounds=1, fan_out=2).collect()
+    assert [row.log10_score for row in found] == pytest.approx([math.log10(HAND_WORKED)] * 2)
+
+
+@pytest.mark.parametrize(("partitions", "hops"), [(1, 1), (1536, 1), (1537, 2), (20_000_000, 3)])
+def test_a_route_reaches_all_partitions_with_a_bounded_fan_out(partitions, hops):
+    route = Route.to_reach(partitions, rounds=3, most_fan_out=FAN_OUT)
+    assert route.hops == hops and route.fan_out <= FAN_OUT
+    while route.hops:
+        finer = route.onward()
+        assert finer.bounds(route.fan_out)[0] == route.bounds(1)[0] == route.bounds(0)[1] + 1
+        route = finer
+    assert route.parts >= partitions
+    assert (route.bounds(0)[0], route.bounds(route.parts - 1)[1]) == (0, 2**64 - 1)
