@@ -1,6 +1,6 @@
 """Nearest neighbours by inner product: a block matrix join on 8-bit codes, with exact results.
 
-Queries and candidates are dealt into blocks by id, and each pair of blocks is one tile of work. A
+Queries and candidates are dealt into blocks by hash, and each pair of blocks is one tile of work. A
 tile multiplies the vectors' int8 codes, which gives every score to within a known error. A pair
 whose upper bound is below the query's k-th greatest lower bound cannot be among the nearest. The
 few others are recomputed in double precision, and the tiles' lists are merged through a heap.
@@ -18,15 +18,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from policylake.llm.expressions import indexes
 from policylake.llm.words import as_lists, ramps
 
-BLOCK_ROWS = 8192
-# A tile's products are formed for this many queries at a time.
-STRIP_ROWS = 128
+BLOCK_ROWS = 32_768
+BLOCK_COMPONENTS = 4 << 20
+# A tile's products are formed in strips of whole queries, about this many at a time.
+STRIP_PRODUCTS = 1 << 20
 OUTPUT_ROWS = 10_000
 
 _TILE = ["width", "query_block", "candidate_block"]
@@ -35,7 +36,11 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    block_rows: int = BLOCK_ROWS,
+    block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -44,17 +49,26 @@ def nearest_neighbours(
     go to the smaller id. Rows with a null id, or a vector that is null, empty, zero or has a null
     or non-finite component, take no part. Repeated rows count once, and different queries under
     one id share a list. Without queries or candidates there are no rows.
+
+    A block has about ``block_rows`` vectors, or fewer if they exceed ``block_components`` in all.
+    Larger blocks shuffle less and need more memory; they never change a result.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
     queries, candidates = _usable(queries), _usable(candidates)
-    blocks = {
-        name: max(math.ceil(side.count() / block_rows), 1)
-        for name, side in (("query_block", queries), ("candidate_block", candidates))
-    }
 
-    def in_tiles(side: DataFrame, own: str, other: str):
-        side = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
+    def blocks_of(side: DataFrame, fewest: float) -> int:
+        rows, components = side.agg(F.count("*"), F.sum("width")).first()
+        return math.ceil(max(rows / block_rows, (components or 0) / block_components, fewest))
+
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    blocks = {"query_block": blocks_of(queries, 1)}
+    blocks["candidate_block"] = blocks_of(candidates, cores / blocks["query_block"])
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Neither the repeats of a row nor the vectors that share an id may pile up in one block.
+        block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks[own])).cast("int")
+        side = side.distinct().withColumn(own, block)
         return side.withColumn(other, F.explode(indexes(F.lit(blocks[other])))).groupBy(*_TILE)
 
     def searched(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
@@ -90,14 +104,10 @@ class Block(NamedTuple):
 
 
 def quantised(rows: pa.Table) -> Block:
-    """The distinct rows, each scaled so that its greatest component becomes 127."""
+    """The rows, each scaled so that its greatest component becomes 127."""
     ids = rows["vec_id"].to_numpy()
     vectors = rows["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     vectors = vectors.astype(np.float64).reshape(len(ids), -1)
-    if len(np.unique(ids)) < len(ids):
-        whole_rows = np.column_stack([ids, vectors.view(np.int64)])
-        _, once = np.unique(whole_rows, return_index=True, axis=0)
-        ids, vectors = ids[once], vectors[once]
     peaks = np.abs(vectors).max(axis=1)
     steps = vectors / peaks[:, None] * 127
     codes = np.rint(steps).astype(np.int8)
@@ -116,9 +126,9 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, k: int) -> pa.T
     exact_type = np.float32 if candidates.codes.shape[1] * 127**2 < 2**24 else np.float64
     codes = candidates.codes.T.astype(exact_type)
     components = np.ascontiguousarray(candidates.vectors.T)
-    lists = []
-    for start in range(0, len(queries.ids), STRIP_ROWS):
-        strip = Block(*(field[start : start + STRIP_ROWS] for field in queries))
+    lists, strip_rows = [], math.ceil(STRIP_PRODUCTS / len(candidates.ids))
+    for start in range(0, len(queries.ids), strip_rows):
+        strip = Block(*(field[start : start + strip_rows] for field in queries))
         rows, columns = survivors(strip, candidates, strip.codes.astype(exact_type) @ codes, k)
         # Summing component by component gives equal vectors equal scores in every tile.
         scores = np.zeros(len(rows))

@@ -46,3 +46,20 @@ def test_the_bounds_leave_few_pairs_to_recompute():
     products = block.codes.astype(float) @ block.codes.T.astype(float)
     queries, _ = neighbours.survivors(block, block, products, k=10)
     assert 10 <= np.bincount(queries).min() and len(queries) < 0.03 * 1000 * 1000
+
+
+@pytest.mark.parametrize("limit", [{"block_rows": 40}, {"block_components": 40 * 16}])
+def test_blocks_stay_small_for_wide_vectors_a_hot_id_and_a_repeated_row(spark, monkeypatch, limit):
+    search_tile = neighbours._search_tile
+
+    def bounded(query_rows, candidate_rows, k):
+        if len(candidate_rows) > 80:
+            raise ValueError(f"A block has {len(candidate_rows)} rows.")
+        return search_tile(query_rows, candidate_rows, k)
+
+    monkeypatch.setattr(neighbours, "_search_tile", bounded)
+    drawn = np.random.default_rng(1).standard_normal((1200, 16)).tolist()
+    rows = [(min(number, 600), vector) for number, vector in enumerate(drawn)]
+    table = vectors(spark, [*rows, *[rows[7]] * 600])
+    found = nearest_neighbours(table.where("vec_id < 10"), table, 3, **limit).collect()
+    assert sorted(found) == list(by_all_pairs(rows[:10], rows, 3))
