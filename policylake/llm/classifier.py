@@ -45,7 +45,7 @@ def fit_classifier(
     keep_batches_small(docs.sparkSession)
     known = labels.where(F.col(label).isin(0, 1)).groupBy(doc_id()).agg(F.min(label).alias("label"))
     draw = F.xxhash64("doc_id", F.lit(seed))
-    present = known.join(docs.select(doc_id()), "doc_id", "left_semi")
+    present = known.join(docs.select(doc_id()).distinct(), "doc_id")
     chosen = F.broadcast(present.orderBy(draw).limit(sample_documents))
     texts = docs.select(doc_id(), document_key(), whole_text().alias("text")).join(chosen, "doc_id")
     texts = texts.select(F.xxhash64("doc_key").alias("key"), F.col("label").cast("int"), "text")

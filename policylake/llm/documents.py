@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylake.operators.salting import hot_key_salts, key_sample, salted_lookup
+from policylake.operators.sizing import is_broadcastable
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -51,4 +54,24 @@ def with_results(docs: DataFrame, results: DataFrame, how: str, *also: str) -> D
     be small enough to broadcast.
     """
     rows = docs.select(document_key(*also), F.struct("*").alias("row"))
-    return rows.join(results, "doc_key", how)
+    return join_by_key(rows, results, how)
+
+
+def join_by_key(rows: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """Join on ``doc_key``, dealing out the rows of any document that is repeated very often.
+
+    Only a hot id can have a hot key, so the texts are not read to learn that there is none.
+    """
+    ids = key_sample(rows.select("doc_key.doc_id"))
+    if is_broadcastable(results) or not any(hot_key_salts(ids, [["doc_id"]])):
+        return rows.join(results, "doc_key", how)
+    return join_dealt_out(rows, results, "doc_key", how)
+
+
+def join_dealt_out(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """A salted join for rows that may be alike in every column. Null matches null.
+
+    The salt is the partition that a row comes from, which a retried task finds unchanged.
+    """
+    placed, sample = rows.withColumn("_from", F.spark_partition_id()), key_sample(rows.select(key))
+    return salted_lookup(placed, table, [key], how, salt_by=["_from"], sample=sample).drop("_from")

@@ -25,7 +25,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylake.llm.documents import document_key, whole_text
+from policylake.llm.documents import document_key, join_by_key, whole_text
 from policylake.llm.expressions import bind, indexes, literal, literal_rows, or_empty
 from policylake.llm.license_texts import NOTICES, PHRASES, Template
 from policylake.scratch import materialize
@@ -71,7 +71,7 @@ def scan_licenses(
     start = (F.col("block_start") + F.col("place")).cast("long").alias("start")
     match = F.struct(start, "template", "label", "verbatim", "containment")
     found = placed.groupBy("doc_key").agg(F.sort_array(F.collect_set(match)).alias("matches"))
-    rows = blocks.where("block_start = 0").join(found, "doc_key", "left")
+    rows = join_by_key(blocks.where("block_start = 0"), found, "left")
     return rows.select("doc_key.doc_id", "n_words", or_empty("matches").alias("matches"))
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from policylake.llm.documents import (
     doc_id,
     document_key,
+    join_dealt_out,
     keep_batches_small,
     whole_text,
     with_results,
@@ -116,7 +117,7 @@ def _judged(
         if not bridges.isEmpty():
             parents = least_reachable(parents.union(bridges))
 
-    rows = signed.join(parents.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rows = join_dealt_out(signed, parents.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     verdict = {"component_id": F.coalesce("parent", "doc_id"), "kept": F.col("parent").isNull()}
     return rows.withColumns(verdict)
 
@@ -174,7 +175,7 @@ def _full_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataF
             yield pa.record_batch({"node": run["node"], "shingles": lists}).filter(sizes > 0)
 
     texts = docs.select(doc_id().alias("node"), whole_text().alias("text"))
-    wanted = texts.join(members.select("node"), "node", "left_semi").distinct()
+    wanted = join_dealt_out(texts, members.select("node"), "node", "left_semi").distinct()
     return wanted.mapInArrow(shingled, "node long, shingles array<long>")
 
 

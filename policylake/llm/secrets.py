@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policylake.llm.documents import document_key, whole_text
+from policylake.llm.documents import document_key, join_by_key, whole_text
 from policylake.llm.expressions import bind, indexes, literal_rows, or_empty
 from policylake.llm.secret_rules import FORMAT_RULES, GENERIC_RULES, Rule
 from policylake.llm.trigrams import EVERYTHING, Query, trigram_query
@@ -56,7 +56,7 @@ def scan_secrets(
     texts = docs.select(document_key(), whole_text().alias("text"))
     if wanted := set().union(*(query.trigrams() for query in queries)):
         postings = trigram_index(docs, wanted) if index is None else _postings_of(index, wanted)
-        texts = texts.join(materialize(_candidates(postings, queries)), "doc_key", "left")
+        texts = join_by_key(texts, materialize(_candidates(postings, queries)), "left")
 
     def matches(number: int) -> Column:
         found = _matches(rules[number], number)
@@ -71,7 +71,7 @@ def scan_secrets(
         in_order, lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end")))
     )
     found = spans.groupBy("doc_key").agg(secrets.alias("secrets"))
-    rows = docs.select(document_key()).join(found, "doc_key", "left")
+    rows = join_by_key(docs.select(document_key()), found, "left")
     return rows.select("doc_key.doc_id", or_empty("secrets").alias("secrets"))
 
 
