@@ -6,28 +6,38 @@ a job for every table and figure.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from policylake.functions.hashes import content
+from policylake.functions.hashes import checksum, content
+from policylake.operators.joins import broadcast_if_small
 from policylake.operators.merge import stack
 from policylake.plans import star
 from policylake.plans.feeds import FEEDS
 from policylake.schemas import MONEY, MONEY_TOTAL
+from policylake.sources.tables import KeyedTable
 from policylake.sources.warehouse import KEYED_TABLES, Warehouse
 
 State = Mapping[str, DataFrame]
+Reader = Callable[[KeyedTable], DataFrame]
+
+# Into how many slices of its keys a table is cut for comparing checksums.
+SLICES = 1024
 
 _NATURAL_KEYS = {name.split(".")[1]: key[0] for name, (_, key) in KEYED_TABLES.items()}
 
 
-def state_of(warehouse: Warehouse, layers: Sequence[str] = ("validated", "curated")) -> State:
+def state_of(
+    warehouse: Warehouse,
+    layers: Sequence[str] = ("validated", "curated"),
+    read: Reader = KeyedTable.read,
+) -> State:
     """The current rows of the layers' tables by short name. Later loads do not change them."""
     names = (name.split(".") for name in KEYED_TABLES)
     return {
-        table: warehouse.table(f"{layer}.{table}").read()
+        table: read(warehouse.table(f"{layer}.{table}"))
         for layer, table in names
         if layer in layers
     }
@@ -69,16 +79,30 @@ def star_load_summary(before: State, after: State, sources: State) -> DataFrame:
 
 
 def differences(before: State, after: State) -> DataFrame:
-    """Per table: natural keys that were added, lost or changed, and rows that were restamped."""
+    """Per table: natural keys that were added, lost or changed, and rows that were restamped.
+
+    Every key is matched, but its content travels with it only if its slice's checksum has moved.
+    """
     parts = []
     for side, state in (("before", before), ("after", after)):
         for name, rows in state.items():
-            key = F.col(_NATURAL_KEYS[name]).alias("key")
-            fields = content(rows.drop("updated_at").columns).alias(f"content_{side}")
+            key = (F.col(_NATURAL_KEYS[name]).alias("key"), _slice(name).alias("slice"))
+            fields = content(rows.drop("updated_at").columns).alias("content")
             stamp = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None)
-            parts.append(_labelled(rows, name, side, key, fields, stamp.alias(f"stamp_{side}")))
-    sides = ("content_before", "content_after", "stamp_before", "stamp_after")
-    keys = stack(parts).groupBy("table_name", "key").agg(*(F.max(s).alias(s) for s in sides))
+            parts.append(_labelled(rows, name, side, *key, fields, stamp.alias("stamp")))
+    unequal = _unequal_slices(before, after)
+    if unequal.isEmpty():
+        rows = stack(parts).withColumn("content", F.lit(0))
+    else:
+        rows = stack(parts).join(unequal, ["table_name", "slice"], "left")
+        rows = rows.withColumn("content", F.expr("if(differs, content, array())"))
+    keys = rows.groupBy("table_name", "key").agg(
+        *(
+            F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{name}_{side}")
+            for name in ("content", "stamp")
+            for side in ("before", "after")
+        )
+    )
     return _per_table([keys], after).agg(
         F.count("content_before").alias("rows_before"),
         F.count("content_after").alias("rows_after"),
@@ -87,6 +111,23 @@ def differences(before: State, after: State) -> DataFrame:
     )
 
 
+def _unequal_slices(before: State, after: State) -> DataFrame:
+    """The slices of each table whose checksum is not the same in both states."""
+    sums = stack(
+        rows.groupBy(_slice(name).alias("slice"))
+        .agg(checksum(rows.drop("updated_at").columns).alias(side))
+        .withColumn("table_name", F.lit(name))
+        for side, state in (("before", before), ("after", after))
+        for name, rows in state.items()
+    )
+    differs = F.expr("max(before) IS DISTINCT FROM max(after)").alias("differs")
+    return broadcast_if_small(sums.groupBy("table_name", "slice").agg(differs).where("differs"))
+
+
+def _slice(table_name: str) -> Column:
+    return F.pmod(F.xxhash64(_NATURAL_KEYS[table_name]), F.lit(SLICES))
+
+
 def _labelled(rows: DataFrame, table_name: str, side: str, *columns: Column) -> DataFrame:
     return rows.select(F.lit(table_name).alias("table_name"), F.lit(side).alias("side"), *columns)
 

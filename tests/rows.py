@@ -1,12 +1,19 @@
 """Made-up raw rows that are valid unless a test says otherwise."""
 
 import json
+import random
 from datetime import datetime
 
 from policylake import schemas
 from policylake.plans.validated import Audit, merge_claims, merge_policies
 
 DAY_1, DAY_2, DAY_3 = (datetime(2026, 1, day) for day in (1, 2, 3))
+BULK_BYTES = 400_000
+
+
+def bulk(seed):
+    """Made-up text of ``BULK_BYTES`` that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(BULK_BYTES // 2).hex()
 
 
 def policy(number, loaded=DAY_1, **fields):

@@ -2,10 +2,13 @@
 
 import importlib
 from collections import Counter
-from contextlib import contextmanager
+from concurrent.futures import wait
+from contextlib import contextmanager, suppress
+from pathlib import Path
 
 import duckdb
 
+from policylake.session import in_background
 from policylake.sources.dataset import SCHEMAS, table_path
 from policylake.statements import statement
 
@@ -93,6 +96,25 @@ def shuffled_rows(rows):
     return moved_by(rows._jdf.queryExecution().executedPlan())
 
 
+def shuffled_bytes(spark, action):
+    """Run any number of jobs and return how many bytes their shuffles moved."""
+
+    def written():
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    # Spark removes a shuffle's files once nothing refers to it, so they are watched meanwhile.
+    earlier, sizes, is_done = written(), {}, False
+    with in_background(spark, action) as (job,):
+        while not is_done:
+            is_done = bool(wait([job], timeout=0.05).done)
+            for path in written() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        job.result()
+    return sum(sizes.values())
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, letter in enumerate(a, start=1):
