@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from policylake.operators.places import at_places, except_places, placed
 from policylake.plans.reconcile import differences, state_of
+from policylake.plans.refresh import catch_up_star, refresh_star
 from policylake.sources.tables import KeyedTable
-from tests.rows import BULK_BYTES, DAY_2, bulk, merge, policy, values
+from tests.rows import BULK_BYTES, DAY_1, DAY_2, bulk, merge, policy, values
 from tests.support import NO_BROADCAST, assert_same_rows, settings, shuffled_bytes
 
 
@@ -43,3 +44,11 @@ def test_comparing_two_states_does_not_shuffle_the_content_of_equal_rows(spark,
         assert ("policies", 2, 2, 1, 0) in found.collect()
 
     assert 0 < shuffled_bytes(spark, compare) < BULK_BYTES / 2
+
+
+def test_an_increment_does_not_shuffle_its_owners_older_policies(spark, warehouse):
+    merge(warehouse, "first", [policy("P1", address=bulk(1))])
+    refresh_star(warehouse, DAY_1)
+    merge(warehouse, "second", [policy("P2", DAY_2, address="New")])
+    assert shuffled_bytes(spark, lambda: catch_up_star(warehouse, DAY_2)) < BULK_BYTES / 2
+    assert values(warehouse.table("curated.dim_customer").read(), "address") == ["New"]
