@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylake import schemas
 from policylake.functions.times import moment
-from policylake.operators.merge import stack, update_matched, upsert
+from policylake.operators.joins import lookup, never_broadcast
+from policylake.operators.merge import stack, update_matched
 from policylake.operators.numbering import number_after
+from policylake.operators.places import PLACE, at_places, placed
 from policylake.plans import star
 from policylake.scratch import materialize
 from policylake.session import run_together
@@ -23,11 +26,19 @@ from policylake.sources.tables import KeyedTable
 from policylake.sources.warehouse import Warehouse
 
 
+class _Target(NamedTuple):
+    """The ``rows`` to merge into, and those that a rewrite of the table has to carry over."""
+
+    rows: DataFrame
+    untouched: list[DataFrame]
+
+
 class StarLoad:
     """One load of the curated tables, stamped with ``clock``.
 
     A full load rewrites each table. With an ``increment`` name, it stores only the rows that it is
     given, as an upsert of that name, and shuffles only the stored rows that those refer to.
+    Stored attributes are never shuffled: they are either overwritten or copied from where they lie.
     """
 
     def __init__(self, warehouse: Warehouse, clock: datetime, increment: str | None = None):
@@ -55,6 +66,9 @@ class StarLoad:
 
     def dim_customer(self, policies: DataFrame) -> None:
         """Give each holder of these policies the personal data of the newest one."""
+        if not self._increment:
+            policies = placed(policies)
+            policies = at_places(policies, star.newest_policy_of(policies, "customer_id"))
         target = self._target("dim_customer", policies.select("customer_id").distinct())
         self._merge("dim_customer", target, star.customer_attributes(policies))
 
@@ -74,47 +88,65 @@ class StarLoad:
         A policy has at most one fact, so the fact takes the policy's own surrogate key.
         """
         measures = star.policy_measures(policies)
-        keys = [self._stored_keys(name, measures) for name in star.DIMENSIONS]
+        customers, agents, own = (self._stored_keys(name, measures) for name in star.DIMENSIONS)
+        keys = [customers, agents, never_broadcast(own)]
         facts = star.with_dimensions(measures, "policy_number", keys, "inner")
         facts = facts.withColumn("policy_fact_key", F.col("policy_key"))
         facts = facts.selectExpr(*schemas.FACT_POLICY.names)
         table = self._table("fact_policy")
-        if self._increment:
-            table.upsert(facts, self._increment)
-        else:
-            table.replace(upsert(table.read(), facts, table.key, source_keys=measures))
+        if self._rewrites(table):
+            stored, sold = table.placed_rows(), never_broadcast(measures.select(*table.key))
+            untouched = at_places(stored, lookup(stored, sold, table.key, "left_anti"))
+            facts = stack([facts, untouched])
+        self._store(table, facts)
 
     def fact_claim(self, claims: DataFrame) -> None:
         """Store the claims. One whose claimant or policy is in no dimension gets a null key."""
         self._merge_claims(self._target("fact_claim", claims), claims)
 
-    def _merge_claims(self, target: DataFrame, claims: DataFrame) -> None:
-        measures = star.claim_measures(claims)
-        keys = [self._stored_keys(name, measures) for name in ("dim_customer", "dim_policy")]
-        facts = star.with_dimensions(measures, "claim_id", keys)
-        self._merge("fact_claim", target, facts.drop("customer_id"))
+    def _merge_claims(self, target: _Target, claims: DataFrame) -> None:
+        """The keys are looked up for the ids alone, so that whole claims are shuffled just once."""
+        ids = claims.select("claim_id", "customer_id", "policy_number")
+        keys = [self._stored_keys(name, ids) for name in ("dim_customer", "dim_policy")]
+        links = star.with_dimensions(ids, "claim_id", keys).drop("customer_id", "policy_number")
+        linked = claims.join(never_broadcast(links.dropDuplicates(["claim_id"])), "claim_id")
+        self._merge("fact_claim", target, star.claim_measures(linked).drop("customer_id"))
 
-    def _target(self, name: str, seen: DataFrame) -> DataFrame:
+    def _target(self, name: str, seen: DataFrame) -> _Target:
         """The rows to merge into: the stored ones, and a blank one for each new key in ``seen``."""
-        surrogate_key, natural_key = star.KEYS[name]
-        stored = self._relevant(name, seen, "*")
-        unknown = seen.select(natural_key).join(stored, natural_key, "left_anti")
-        new = number_after(self._table(name).stored_rows(), unknown, natural_key, surrogate_key)
+        table, (surrogate_key, natural_key) = self._table(name), star.KEYS[name]
+        lasting = [c for c in table.schema.names if c in (surrogate_key, natural_key, "created_at")]
+        stored, seen = self._relevant(name, seen, *lasting), seen.select(natural_key)
+        if self._rewrites(table):
+            rows = table.placed_rows()
+            both = rows.join(seen.withColumn("is_seen", F.lit(True)), natural_key, "full")
+            unmatched = both.where("is_seen IS NULL OR _row IS NULL").select(natural_key, *PLACE)
+            unmatched = materialize(unmatched)
+            unknown = unmatched.where("_row IS NULL").select(natural_key)
+            untouched = [at_places(rows, unmatched.where("_row IS NOT NULL"))]
+        else:
+            unknown, untouched = seen.join(never_broadcast(stored), natural_key, "left_anti"), []
+        new = number_after(table.stored_rows(), unknown, natural_key, surrogate_key)
         if name in star.DIMENSIONS:
             new = new.withColumn("created_at", moment(self._clock))
-        return stack([stored, new])
+        return _Target(stack([stored, new]).to(table.schema), untouched)
 
-    def _merge(self, name: str, target: DataFrame, source: DataFrame) -> None:
+    def _merge(self, name: str, target: _Target, source: DataFrame) -> None:
         """Overwrite the rows of a ``_target`` with those of ``source``, and store the result."""
         if name in star.DIMENSIONS:
             source = source.withColumn("updated_at", moment(self._clock))
-        table = self._table(name)
-        is_rewrite = not self._increment and not table.is_new()
-        merged = update_matched(target, source, *table.key, keep_unmatched=is_rewrite)
+        table, rows = self._table(name), never_broadcast(target.rows)
+        merged = update_matched(rows, source, *table.key, keep_unmatched=False)
+        self._store(table, stack([merged, *target.untouched]))
+
+    def _rewrites(self, table: KeyedTable) -> bool:
+        return not self._increment and not table.is_new()
+
+    def _store(self, table: KeyedTable, rows: DataFrame) -> None:
         if self._increment:
-            table.upsert(merged, self._increment)
+            table.upsert(rows, self._increment)
         else:
-            table.replace(merged)
+            table.replace(rows)
 
     def _stored_keys(self, name: str, measures: DataFrame) -> DataFrame:
         """The natural and surrogate keys of a dimension, for the facts to look up."""

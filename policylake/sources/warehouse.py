@@ -58,7 +58,8 @@ OPENING_DATA = {
 MERGE_TARGETS = tuple(name for name in OPENING_DATA if name.startswith(("validated", "curated")))
 
 # Raw rows are read whole and are costly to parse. Small row groups let many tasks share one file.
-RAW_WRITE_OPTIONS = {"parquet.block.size": str(4 * 1024 * 1024)}
+# They are also bulky and kept for good, so they are compressed harder than by default.
+RAW_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(4 * 1024 * 1024)}
 
 
 class Warehouse:

@@ -7,7 +7,7 @@ from policylake.operators.places import at_places, except_places, placed
 from policylake.plans.reconcile import differences, state_of
 from policylake.plans.refresh import catch_up_star, refresh_star
 from policylake.sources.tables import KeyedTable
-from tests.rows import BULK_BYTES, DAY_1, DAY_2, bulk, merge, policy, values
+from tests.rows import BULK_BYTES, DAY_1, DAY_2, bulk, claim, merge, policy, values
 from tests.support import NO_BROADCAST, assert_same_rows, settings, shuffled_bytes
 
 
@@ -52,3 +52,12 @@ def test_an_increment_does_not_shuffle_its_owners_older_policies(spark, warehous
     merge(warehouse, "second", [policy("P2", DAY_2, address="New")])
     assert shuffled_bytes(spark, lambda: catch_up_star(warehouse, DAY_2)) < BULK_BYTES / 2
     assert values(warehouse.table("curated.dim_customer").read(), "address") == ["New"]
+
+
+def test_a_refresh_shuffles_a_claim_once_and_outdated_customer_data_never(spark, warehouse):
+    merge(warehouse, "first", [policy("P1", address=bulk(1))], [claim("C1", claim_type=bulk(2))])
+    refresh_star(warehouse, DAY_1)
+    merge(warehouse, "second", [policy("P2", DAY_2, address="New")])
+    assert shuffled_bytes(spark, lambda: refresh_star(warehouse, DAY_2)) < 1.5 * BULK_BYTES
+    customers = warehouse.table("curated.dim_customer").read()
+    assert values(customers, "customer_key", "address", "created_at") == [(1, "New", DAY_1)]
