@@ -44,24 +44,27 @@ def withdraw_day(warehouse: Warehouse, day: date, clock: datetime) -> DataFrame:
 
     policies, claims = (warehouse.table(feed.validated_table) for feed in FEEDS)
     judged_policies = feeds.judge_policies(still_counting(warehouse, raw[POLICIES.name]))
-    of_policies = _correct(warehouse, POLICIES, policies.read().where(on_day), judged_policies)
+    stored = policies.read_in_place()
+    of_policies = _correct(warehouse, POLICIES, stored, stored.where(on_day), judged_policies)
 
     arrivals = warehouse.table("audit.policy_arrivals")
     arrivals.replace(first_arrivals(warehouse, raw[POLICIES.name]))
     known = feeds.known_policies(stack([policies.read(version=0), arrivals.read()]))
-    stored = claims.read()
+    stored = claims.read_in_place()
     named = stored.select("policy_number").distinct()
     unknown = lookup(named, known, ["policy_number"], "left_anti")
     orphaned = salted_lookup(stored, unknown, ["policy_number"], "left_semi", salt_by=["claim_id"])
     parsed = feeds.parsed_claims(still_counting(warehouse, raw[CLAIMS.name]), keep_received=False)
     doubted = stored.where(on_day).union(orphaned.where(~on_day))
-    of_claims = _correct(warehouse, CLAIMS, doubted, feeds.judge_claims(parsed, known))
+    of_claims = _correct(warehouse, CLAIMS, stored, doubted, feeds.judge_claims(parsed, known))
 
     _correct_star(warehouse, on_day, clock)
     return of_policies.union(of_claims)
 
 
-def _correct(warehouse: Warehouse, feed: Feed, doubted: DataFrame, judged: DataFrame) -> DataFrame:
+def _correct(
+    warehouse: Warehouse, feed: Feed, stored: DataFrame, doubted: DataFrame, judged: DataFrame
+) -> DataFrame:
     """Give each doubted row the state that ``judged`` and the book lead to; list what differs."""
     table, key = warehouse.table(feed.validated_table), feed.key
     doubted = materialize(doubted)
@@ -74,7 +77,7 @@ def _correct(warehouse: Warehouse, feed: Feed, doubted: DataFrame, judged: DataF
     changes = materialize(old.join(new, key, "left").where("old IS DISTINCT FROM new"))
     if not changes.isEmpty():
         replacements = changes.where("new IS NOT NULL").select("new.*")
-        table.replace(upsert(table.read(), replacements, [key], source_keys=changes))
+        table.replace(upsert(stored, replacements, [key], source_keys=changes))
     follow_writes(warehouse, [feed.validated_table])
     return changes.selectExpr(
         f"'{feed.name}' AS table_name",

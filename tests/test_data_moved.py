@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from policylake.operators.places import at_places, except_places, placed
 from policylake.plans.reconcile import differences, state_of
 from policylake.plans.refresh import catch_up_star, refresh_star
+from policylake.plans.withdrawal import withdraw_day
 from policylake.sources.tables import KeyedTable
-from tests.rows import BULK_BYTES, DAY_1, DAY_2, bulk, claim, merge, policy, values
+from tests.rows import BULK_BYTES, DAY_1, DAY_2, bulk, claim, deliver, merge, policy, values
 from tests.support import NO_BROADCAST, assert_same_rows, settings, shuffled_bytes
 
 
@@ -61,3 +62,13 @@ def test_a_refresh_shuffles_a_claim_once_and_outdated_customer_data_never(spark,
     assert shuffled_bytes(spark, lambda: refresh_star(warehouse, DAY_2)) < 1.5 * BULK_BYTES
     customers = warehouse.table("curated.dim_customer").read()
     assert values(customers, "customer_key", "address", "created_at") == [(1, "New", DAY_1)]
+
+
+def test_a_withdrawal_does_not_shuffle_the_rows_that_it_leaves(spark, warehouse):
+    good = [policy("P1", address=bulk(1)), policy("P2")]
+    for batch, policies in (("good", good), ("bad", [policy("P3", DAY_2)])):
+        deliver(warehouse, batch, policies)
+        merge(warehouse, batch, policies)
+    moved = shuffled_bytes(spark, lambda: withdraw_day(warehouse, DAY_2.date(), DAY_2))
+    assert moved < BULK_BYTES / 2
+    assert values(warehouse.table("validated.policies").read(), "policy_number") == ["P1", "P2"]
