@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake import schemas
@@ -42,9 +42,9 @@ CLAIM_CLEANING = {
 }
 
 
-def newest_policy_of(policies: DataFrame, owner: str) -> DataFrame:
+def newest_policy_of(policies: DataFrame, owner: str, *within: str) -> DataFrame:
     """The policy that speaks for each customer or agent: the one loaded last."""
-    return latest_per_key(policies, [owner], ["load_timestamp", "policy_number"])
+    return latest_per_key(policies, [owner, *within], ["load_timestamp", "policy_number"])
 
 
 def sold_by_agents(policies: DataFrame) -> DataFrame:
@@ -71,16 +71,20 @@ def policy_attributes(policies: DataFrame) -> DataFrame:
     return policies.select("policy_number", *codes(*schemas.POLICY_CODES), *term)
 
 
-def policy_measures(policies: DataFrame) -> DataFrame:
-    """The policies with an agent, with their status and data-quality flags added."""
+def policy_flags() -> dict[str, Column]:
+    """A policy's status and data-quality flags by name."""
     conditions = {
         "active_flag": flags.is_active_policy(),
         "invalid_contact_flag": flags.lacks_contact_data(),
         "premium_anomaly_flag": flags.has_premium_anomaly(),
         "invalid_term_flag": flags.has_invalid_term(),
     }
-    as_flags = {name: condition.cast("int") for name, condition in conditions.items()}
-    return sold_by_agents(policies).withColumns(as_flags)
+    return {name: condition.cast("int") for name, condition in conditions.items()}
+
+
+def policy_measures(policies: DataFrame) -> DataFrame:
+    """The policies with an agent, with their status and data-quality flags added."""
+    return sold_by_agents(policies).withColumns(policy_flags())
 
 
 def claim_measures(claims: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A monthly history of the KPIs, rebuilt from the opening books and the append-only raw tables.
 
-The raw rows are judged once, and reduced to each key's states with the months for which they held.
-A snapshot is then the usual reports over the states that held on its date.
+The raw rows are judged, cleaned and flagged once, and reduced to each key's states with the months
+for which they held. A snapshot is then the usual reports over the states that held on its date.
 """
 
 from __future__ import annotations
@@ -11,16 +11,17 @@ from datetime import date
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from policylake.functions.text import code
+from policylake.operators.joins import never_broadcast
 from policylake.operators.merge import stack
-from policylake.plans import feeds
+from policylake.plans import feeds, star
 from policylake.plans.feeds import CLAIMS, FEEDS, POLICIES, Feed, accepted
-from policylake.plans.star import DerivedStar
 from policylake.plans.validated import still_counting
 from policylake.reports import kpis
-from policylake.schemas import MONEY_TOTAL
+from policylake.schemas import MONEY_TOTAL, POLICY_FLAGS
 from policylake.scratch import materialize, scratch_scope
 from policylake.session import run_together
 from policylake.sources.warehouse import Warehouse
@@ -57,33 +58,88 @@ def backfill(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     def claim_states() -> DataFrame:
         known = feeds.known_policies(books[POLICIES.name], feeds.policy_arrivals(valid_policies))
         parsed = feeds.parsed_claims(raw[CLAIMS.name], keep_received=False)
-        return _states(CLAIMS, books[CLAIMS.name], accepted(feeds.judge_claims(parsed, known)))
+        return _claim_states(books[CLAIMS.name], accepted(feeds.judge_claims(parsed, known)))
 
     with scratch_scope(spark):
-        policy_states = partial(_states, POLICIES, books[POLICIES.name], valid_policies)
-        states = run_together(spark, policy_states, claim_states)
+        policy_states = partial(_policy_states, books[POLICIES.name], valid_policies)
+        (policies, agents), claims = run_together(spark, policy_states, claim_states)
+        states = (policies, agents, claims)
         for some_days in batched(days, MONTHS_AT_ONCE):
             snapshots = (partial(_snapshot, *states, former_customers, day) for day in some_days)
             history.upsert(stack(run_together(spark, *snapshots)), uuid.uuid4().hex)
     return history.read()
 
 
-def _states(feed: Feed, book: DataFrame, valid: DataFrame) -> DataFrame:
-    """Each key's last row of each month, with the month starts ``since`` and ``until`` it held."""
+def _monthly_rows(feed: Feed, book: DataFrame, valid: DataFrame) -> DataFrame:
+    """The book and each key's last row of each month, with the month start ``since`` it held."""
     next_month = F.add_months(F.trunc(F.to_date("load_timestamp"), "month"), 1)
-    loaded = feed.newest(valid.withColumn("since", next_month), "since")
-    states = stack([book, loaded])
-    until = F.lead("since").over(Window.partitionBy(feed.key).orderBy("since"))
-    return materialize(states.withColumn("until", until))
+    return stack([book, feed.newest(valid.withColumn("since", next_month), "since")])
 
 
-def _snapshot(policies: DataFrame, claims: DataFrame, former: DataFrame, day: date) -> DataFrame:
+def _until(feed: Feed) -> Column:
+    return F.lead("since").over(Window.partitionBy(feed.key).orderBy("since")).alias("until")
+
+
+def _policy_states(book: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the reports need of each policy state, and the states that can speak for an agent.
+
+    Most reports sum up per customer, so a customer's states are stored next to each other.
+    """
+    rows = _monthly_rows(POLICIES, book, valid).withColumns(star.policy_flags())
+    agency = ("agent_id", "agency_name", "agency_region", "policy_number", "load_timestamp")
+    states = rows.select(
+        *agency,
+        "customer_id",
+        *(star.CUSTOMER_CLEANING[name](name).alias(name) for name in ("state", "city")),
+        code("policy_type").alias("policy_type"),
+        "annual_premium",
+        "effective_date",
+        *POLICY_FLAGS,
+        "since",
+        _until(POLICIES),
+    )
+    in_ranges = materialize(states).repartitionByRange("customer_id", "policy_number")
+    states = materialize(in_ranges.sortWithinPartitions("customer_id"))
+    sold = star.sold_by_agents(states).select(*agency, "since", "until")
+    return states, materialize(star.newest_policy_of(sold, "agent_id", "since", "until"))
+
+
+def _claim_states(book: DataFrame, valid: DataFrame) -> DataFrame:
+    """What the reports need of each claim state."""
+    rows = star.claim_measures(_monthly_rows(CLAIMS, book, valid))
+    claimant = F.col("customer_id").alias("customer_key")
+    measures = ("state", "city", "claim_severity", "closed_claim_flag")
+    return materialize(rows.select("policy_number", claimant, *measures, "since", _until(CLAIMS)))
+
+
+class _MonthStar(star.DerivedStar):
+    """The star of the states that held on one day. All reports share its two dimensions."""
+
+    def __init__(
+        self, policies: DataFrame, agents: DataFrame, claims: DataFrame, former: DataFrame
+    ):
+        super().__init__(policies, claims, former)
+        keys = {"customer_id": "customer_key", "agent_id": "agent_key"}
+        # A former customer's row has no load, so it counts only for someone without a policy.
+        customers = star.newest_policy_of(stack([policies, former]), "customer_id")
+        customers = customers.select("customer_id", "state", "city").withColumnsRenamed(keys)
+        agents = star.agent_attributes(agents).withColumn("agent_key", F.col("agent_id"))
+        self.dim_customer = never_broadcast(materialize(customers))
+        self.dim_agent = materialize(agents)
+        sold = star.sold_by_agents(policies).drop("agency_name", "agency_region", "state", "city")
+        self.typed_facts = sold.withColumnsRenamed(keys)
+        self.fact_claim = claims
+
+
+def _snapshot(
+    policies: DataFrame, agents: DataFrame, claims: DataFrame, former: DataFrame, day: date
+) -> DataFrame:
     since, until = F.col("since"), F.col("until")
     held = (since.isNull() | (since <= day)) & (until.isNull() | (until > day))
-    star = DerivedStar(policies.where(held), claims.where(held), former)
+    month = _MonthStar(policies.where(held), agents.where(held), claims.where(held), former)
 
     def trend(name: str, member: str | None, value: str) -> DataFrame:
-        report = kpis.VIEWS[name](star)
+        report = kpis.VIEWS[name](month)
         return report.selectExpr(
             f"'{name}' AS view_name",
             f"string({member or 'NULL'}) AS member",

@@ -1,6 +1,7 @@
 """Jobs that go back over earlier loads: increments, withdrawals, lasting views and KPI history."""
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -9,14 +10,14 @@ from policylake.plans.orphans import retry_orphans
 from policylake.plans.refresh import catch_up_star, refresh_star
 from policylake.plans.star import StoredStar
 from policylake.plans.withdrawal import withdraw_day
-from policylake.reports import kpi_history, shared_views
+from policylake.reports import kpi_history, kpis, shared_views
 from policylake.reports import queries as reports
 from policylake.sources.catalog import trial_prefix
 from policylake.sources.dataset import table_path
 from policylake.sources.warehouse import KEYED_TABLES
 from policylake.statements import statement
 from tests.rows import DAY_1, DAY_2, DAY_3, claim, deliver, merge, policy, values
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_same_rows, duckdb_over, physical_plan
 
 
 def load(warehouse, batch, policies=(), claims=()):
@@ -147,3 +148,18 @@ def test_backfilling_a_month_again_replaces_only_that_month(warehouse):
     agents = values(stored.where("view_name LIKE 'kpi_agent%'"), "snapshot_date", "member")
     assert agents == [(date(2026, 2, 1), "A1"), (date(2026, 3, 1), "A2")]
     assert set(versions(warehouse)) == {0}
+
+
+def test_a_months_reports_share_their_cleaning_and_their_dimensions(warehouse, monkeypatch):
+    seen = []
+
+    def noting(report, star):
+        seen.append(physical_plan(report(star)))
+        return report(star)
+
+    for name in ("kpi_policy_validity_by_state", "kpi_city_premium_benchmark", "kpi_cross_sell"):
+        monkeypatch.setitem(kpis.VIEWS, name, partial(noting, kpis.VIEWS[name]))
+    deliver(warehouse, "first", [policy("P1", state="tx"), policy("P2", DAY_2, state=" ca ")])
+    stored = kpi_history.backfill(warehouse, date(2026, 2, 1), date(2026, 2, 1))
+    assert values(stored.where("view_name LIKE '%by_state'"), "member") == ["CA"]
+    assert len(seen) == 3 and not any("Window" in plan or "upper(" in plan for plan in seen)
