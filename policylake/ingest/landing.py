@@ -73,7 +73,7 @@ def land(
     )
     entries = files.join(counts, "location", "left").fillna(0)
     entries = entries.withColumn("load_timestamp", moment(clock))
-    record.upsert(entries, batch=folder.path.rpartition("/")[2])
+    record.upsert(entries, folder.path.rpartition("/")[2])
     _publish_last_landing(warehouse, feed)
 
 
