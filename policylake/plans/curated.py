@@ -90,7 +90,7 @@ class StarLoad:
         measures = star.policy_measures(policies)
         customers, agents, own = (self._stored_keys(name, measures) for name in star.DIMENSIONS)
         keys = [customers, agents, never_broadcast(own)]
-        facts = star.with_dimensions(measures, "policy_number", keys, "inner")
+        facts = _with_keys(measures, "policy_number", keys, "inner")
         facts = facts.withColumn("policy_fact_key", F.col("policy_key"))
         facts = facts.selectExpr(*schemas.FACT_POLICY.names)
         table = self._table("fact_policy")
@@ -105,11 +105,8 @@ class StarLoad:
         self._merge_claims(self._target("fact_claim", claims), claims)
 
     def _merge_claims(self, target: _Target, claims: DataFrame) -> None:
-        """The keys are looked up for the ids alone, so that whole claims are shuffled just once."""
-        ids = claims.select("claim_id", "customer_id", "policy_number")
-        keys = [self._stored_keys(name, ids) for name in ("dim_customer", "dim_policy")]
-        links = star.with_dimensions(ids, "claim_id", keys).drop("customer_id", "policy_number")
-        linked = claims.join(never_broadcast(links.dropDuplicates(["claim_id"])), "claim_id")
+        keys = [self._stored_keys(name, claims) for name in ("dim_customer", "dim_policy")]
+        linked = _with_keys(claims, "claim_id", keys, "left")
         self._merge("fact_claim", target, star.claim_measures(linked).drop("customer_id"))
 
     def _target(self, name: str, seen: DataFrame) -> _Target:
@@ -162,3 +159,10 @@ class StarLoad:
 
     def _table(self, name: str) -> KeyedTable:
         return self._warehouse.table(f"curated.{name}")
+
+
+def _with_keys(facts: DataFrame, grain: str, keys: list[DataFrame], how: str) -> DataFrame:
+    """Look surrogate keys up for the facts' ids alone, so that whole facts are shuffled once."""
+    ids = [table.columns[0] for table in keys if table.columns[0] != grain]
+    links = star.with_dimensions(facts.select(grain, *ids), grain, keys, how).drop(*ids)
+    return facts.join(never_broadcast(links.dropDuplicates([grain])), grain)

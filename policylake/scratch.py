@@ -76,13 +76,13 @@ def _current_folder(spark: SparkSession) -> str:
     return _scope_folder.get() or process_folder(spark)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Compute ``rows`` once, as a table in the shared folder that no lost executor can change.
 
     This cuts the lineage like ``checkpoint``, but the copy is compressed, its columns can be read
-    one by one, and the optimizer learns its true size.
+    one by one, and the optimizer learns its true size. ``dense`` compresses bulky rows harder.
     """
-    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"), "zstd" if dense else None)
 
 
 def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -91,6 +91,6 @@ def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
     return _stored(rows, folder), FileSystem(rows.sparkSession, folder).size(folder)
 
 
-def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _stored(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,11 +4,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from policylake.operators.places import at_places, except_places, placed
+from policylake.plans.feeds import parsed_claims
 from policylake.plans.reconcile import differences, state_of
 from policylake.plans.refresh import catch_up_star, refresh_star
 from policylake.plans.withdrawal import withdraw_day
 from policylake.sources.tables import KeyedTable
-from tests.rows import BULK_BYTES, DAY_1, DAY_2, bulk, claim, deliver, merge, policy, values
+from tests.rows import (
+    BULK_BYTES,
+    DAY_1,
+    DAY_2,
+    bulk,
+    claim,
+    deliver,
+    merge,
+    policy,
+    raw_claims,
+    values,
+)
 from tests.support import NO_BROADCAST, assert_same_rows, settings, shuffled_bytes
 
 
@@ -72,3 +84,10 @@ def test_a_withdrawal_does_not_shuffle_the_rows_that_it_leaves(spark, warehouse)
     moved = shuffled_bytes(spark, lambda: withdraw_day(warehouse, DAY_2.date(), DAY_2))
     assert moved < BULK_BYTES / 2
     assert values(warehouse.table("validated.policies").read(), "policy_number") == ["P1", "P2"]
+
+
+def test_a_merge_keeps_its_copy_of_the_documents_small(spark):
+    raw = claim("C1", notes=bulk(1))
+    parsed = parsed_claims(raw_claims(spark, raw))
+    assert values(parsed, "received.raw_data") == [raw["raw_data"]]
+    assert sum(values(parsed, "_metadata.file_size")) < 0.7 * BULK_BYTES
