@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylake.functions.times import moment
-from policylake.operators.joins import having_keys, lookup
+from policylake.operators.joins import broadcast_if_small, lookup
 from policylake.operators.merge import stack, upsert
 from policylake.operators.salting import salted_lookup
 from policylake.plans import feeds
@@ -68,7 +68,9 @@ def _correct(
     """Give each doubted row the state that ``judged`` and the book lead to; list what differs."""
     table, key = warehouse.table(feed.validated_table), feed.key
     doubted = materialize(doubted)
-    remaining = feed.newest(having_keys(accepted(judged), doubted, key)).select(*feed.schema.names)
+    keys = broadcast_if_small(doubted.select(key).dropna().distinct())
+    candidates = lookup(accepted(judged), keys, [key], "left_semi")
+    remaining = feed.newest(candidates).select(*feed.schema.names)
     restored = upsert(table.read_having(doubted, key, version=0), materialize(remaining), [key])
     old, new = (
         rows.select(key, F.struct(*feed.schema.names).alias(side))
@@ -77,7 +79,8 @@ def _correct(
     changes = materialize(old.join(new, key, "left").where("old IS DISTINCT FROM new"))
     if not changes.isEmpty():
         replacements = changes.where("new IS NOT NULL").select("new.*")
-        table.replace(upsert(stored, replacements, [key], source_keys=changes))
+        changed_keys = broadcast_if_small(changes.select(key))
+        table.replace(upsert(stored, replacements, [key], source_keys=changed_keys))
     follow_writes(warehouse, [feed.validated_table])
     return changes.selectExpr(
         f"'{feed.name}' AS table_name",
