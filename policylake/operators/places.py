@@ -6,25 +6,55 @@ one bit per row, and only if even those bits are too many to broadcast are the r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policylake.operators.joins import broadcast_if_small
+from policylake.operators.joins import broadcast_if_small, lookup
+from policylake.operators.ranking import top_per_group
 from policylake.scratch import materialize
 
 PLACE = ("_file", "_row")
 
+_WORD, _BIT = "_row DIV 64", "shiftleft(1L, int(_row % 64))"
+
 
 def placed(scan: DataFrame) -> DataFrame:
-    """Add the ``PLACE`` of each row of a Parquet scan. Rows from no file are written down first."""
+    """Add the ``PLACE`` of each row of a Parquet scan. Any other rows are written down first."""
     if set(PLACE) <= set(scan.columns):
         return scan
     try:
         file = scan.metadataColumn("_metadata")
+        return scan.withColumns({"_file": F.xxhash64(file["file_path"]), "_row": file["row_index"]})
     except AnalysisException:
         return placed(materialize(scan))
-    return scan.withColumns({"_file": F.xxhash64(file["file_path"]), "_row": file["row_index"]})
+
+
+def uniquely_placed(rows: DataFrame) -> DataFrame:
+    """``placed`` for rows of any origin. If a join left several in one place, all are copied."""
+    rows = placed(rows)
+    if _words(rows).where(F.bit_count("_bits") < F.col("_rows")).isEmpty():
+        return rows
+    return placed(materialize(rows.drop(*PLACE)))
+
+
+def latest_places(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The place of each key's greatest row by ``order``, and all places of keys where that is tied.
+
+    Two rows per key show a tie, so a hot key is never gathered in one task.
+    """
+    best_two = top_per_group(rows, key, [F.desc(name) for name in order], 2, "_position")
+    runner_up = F.lead(F.struct(*order)).over(Window.partitionBy(*key).orderBy("_position"))
+    tied_key = F.when(runner_up == F.struct(*order), F.struct(*key))
+    best = best_two.withColumn("_tied_key", tied_key).where("_position = 1")
+    best = materialize(best.select(*PLACE, "_tied_key"))
+    tied_keys = best.where("_tied_key IS NOT NULL").select("_tied_key.*")
+    tied = lookup(rows, tied_keys, key, "left_semi")
+    return best.where("_tied_key IS NULL").select(*PLACE), tied.select(*PLACE)
 
 
 def at_places(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -38,8 +68,12 @@ def except_places(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _marked(rows: DataFrame, places: DataFrame) -> DataFrame:
-    word, bit = F.expr("_row DIV 64"), F.expr("shiftleft(1L, int(_row % 64))")
-    words = places.groupBy("_file", word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    words = broadcast_if_small(words)
-    rows = rows.withColumn("_word", word).join(words, ["_file", "_word"], "left")
-    return rows.withColumn("_is_marked", F.zeroifnull("_bits").bitwiseAND(bit) != 0)
+    words = broadcast_if_small(_words(places).drop("_rows"))
+    rows = rows.withColumn("_word", F.expr(_WORD)).join(words, ["_file", "_word"], "left")
+    return rows.withColumn("_is_marked", F.zeroifnull("_bits").bitwiseAND(F.expr(_BIT)) != 0)
+
+
+def _words(places: DataFrame) -> DataFrame:
+    return places.groupBy("_file", F.expr(_WORD).alias("_word")).agg(
+        F.bit_or(F.expr(_BIT)).alias("_bits"), F.count("*").alias("_rows")
+    )

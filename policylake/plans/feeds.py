@@ -25,6 +25,9 @@ from policylake.operators.salting import salted_lookup
 from policylake.operators.sizing import spread
 from policylake.scratch import materialize
 
+# Of two rows with one business key, the one that is greater in these columns is the newer.
+LINEAGE = ("load_timestamp", "source_file")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -74,8 +77,7 @@ class Feed:
 
         The fields break ties within a file, so the choice never depends on row order.
         """
-        order = ["load_timestamp", "source_file", *self.fields]
-        return latest_per_key(typed, [self.key, *within], order)
+        return latest_per_key(typed, [self.key, *within], [*LINEAGE, *self.fields])
 
 
 POLICIES = Feed(

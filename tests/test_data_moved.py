@@ -3,12 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from policylake.operators.places import at_places, except_places, placed
-from policylake.plans.feeds import parsed_claims
+from policylake.operators.places import at_places, except_places, latest_places, placed
+from policylake.plans.feeds import FEEDS, parsed_claims
 from policylake.plans.reconcile import differences, state_of
 from policylake.plans.refresh import catch_up_star, refresh_star
+from policylake.plans.validated import Audit, merge_claims, merge_policies
 from policylake.plans.withdrawal import withdraw_day
+from policylake.sources.dataset import read_table
 from policylake.sources.tables import KeyedTable
+from policylake.sources.warehouse import scratch_warehouse
 from tests.rows import (
     BULK_BYTES,
     DAY_1,
@@ -91,3 +94,50 @@ def test_a_merge_keeps_its_copy_of_the_documents_small(spark):
     parsed = parsed_claims(raw_claims(spark, raw))
     assert values(parsed, "received.raw_data") == [raw["raw_data"]]
     assert sum(values(parsed, "_metadata.file_size")) < 0.7 * BULK_BYTES
+
+
+def test_a_merge_shuffles_neither_its_newest_rows_nor_those_that_they_supersede(spark, warehouse):
+    policies = [policy("P1", address=bulk(1)), policy("P1", DAY_2, address=bulk(2))]
+    deliver(warehouse, "first", policies, [claim("C1", claim_type=bulk(3))])
+
+    def merge_both():
+        merge_policies(warehouse, warehouse.log("raw.policies_raw").read(), "first", Audit.COUNTS)
+        merge_claims(warehouse, warehouse.log("raw.claims_raw").read(), "first", Audit.COUNTS)
+
+    assert shuffled_bytes(spark, merge_both) < BULK_BYTES / 2
+    assert values(warehouse.table("validated.policies").read(), "address") == [bulk(2)]
+    assert values(warehouse.table("validated.claims").read(), "claim_type") == [bulk(3)]
+
+
+def test_only_a_tie_for_the_greatest_row_leaves_a_key_undecided(spark):
+    turns = [("a", 1), ("a", 1), ("a", 2), ("b", 1), ("b", 2), ("b", 2), ("c", None)]
+    turns += [(None, None), (None, None)]
+    numbered = [(number, *row) for number, row in enumerate(turns)]
+    rows = placed(spark.createDataFrame(numbered, "id int, key string, turn int"))
+    sole, tied = latest_places(rows, ["key"], ["turn"])
+    assert values(at_places(rows, sole), "id") == [2, 6]
+    assert values(at_places(rows, tied), "id") == [3, 4, 5, 7, 8]
+
+
+def test_large_and_small_batches_merge_alike(spark, awkward_dir):
+    def merged():
+        warehouse = scratch_warehouse(spark, awkward_dir)
+        for load, table in ((merge_policies, "policies_raw"), (merge_claims, "claims_raw")):
+            load(warehouse, read_table(spark, awkward_dir, table), "pending", Audit.CHANGES)
+        return warehouse
+
+    large = merged()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        small = merged()
+    for feed in FEEDS:
+        for name in (feed.validated_table, feed.quarantine, feed.load_log, feed.change_log):
+            assert_same_rows(*(side.any_table(name).read().toArrow() for side in (large, small)))
+
+
+def test_a_merge_tells_apart_rows_that_were_joined_from_one_stored_row(spark, warehouse):
+    deliver(warehouse, "first", [policy("P1")])
+    premiums = spark.range(3).selectExpr("string(id) AS annual_premium")
+    raw = warehouse.log("raw.policies_raw").read().drop("annual_premium").crossJoin(premiums)
+    merge_policies(warehouse, raw, "first")
+    assert values(warehouse.table("validated.policies").read(), "annual_premium") == [2]
+    assert values(warehouse.log("quarantine.policies").read(), "annual_premium") == ["0"]
