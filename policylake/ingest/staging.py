@@ -18,7 +18,8 @@ def staged_lines(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def deliver_staged_files(spark: SparkSession, data_dir: str, feed: Feed) -> str:
-    """Write a feed's staged lines as files, and return the new delivery folder."""
+    """Write a feed's staged lines as zipped files, and return the new delivery folder."""
     folder = scratch_folder(spark, f"delivered_{feed.name}")
-    write_files(staged_lines(spark, data_dir, feed), folder, has_header=feed is POLICIES)
+    lines = staged_lines(spark, data_dir, feed)
+    write_files(lines, folder, has_header=feed is POLICIES, compression="gzip")
     return folder

@@ -139,7 +139,11 @@ def _file_name() -> Column:
 
 
 def write_files(
-    stage: DataFrame, folder: str, has_header: bool, lines_per_part: int = LINES_PER_PART
+    stage: DataFrame,
+    folder: str,
+    has_header: bool,
+    lines_per_part: int = LINES_PER_PART,
+    compression: str | None = None,
 ) -> None:
     """Write staged lines to a new delivery folder. A large file goes in parts, one per task."""
     part = F.floor((F.col("line_no") - 1) / lines_per_part)
@@ -157,7 +161,7 @@ def write_files(
         F.concat_ws("\t", carried_name, "line_text").alias("line_text"),
     )
     in_order = files.sortWithinPartitions("file_name", "line_offset", "line_no").drop("line_no")
-    in_order.write.partitionBy("file_name", "line_offset").text(folder)
+    in_order.write.partitionBy("file_name", "line_offset").text(folder, compression)
 
 
 def _missing_headers(lines: DataFrame) -> DataFrame:
