@@ -110,12 +110,16 @@ class AppendTable:
 
     def stream(self) -> DataFrame:
         """The table as a stream from its first row. Micro-batches consist of whole batches."""
-        self.create()
-        appended, adopted = self._file_stream(self.location), self.adopted_path()
-        return appended.union(self._file_stream(adopted)) if adopted else appended
+        return stack(self._file_streams())
+
+    def placed_stream(self) -> DataFrame:
+        """``stream`` with the ``PLACE`` of each row, which a micro-batch cannot tell afterwards."""
+        return stack(map(placed, self._file_streams()))
 
-    def _file_stream(self, path: str) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).options(**EVERY_FILE).parquet(path)
+    def _file_streams(self) -> Iterator[DataFrame]:
+        self.create()
+        for path in filter(None, (self.location, self.adopted_path())):
+            yield self.spark.readStream.schema(self.schema).options(**EVERY_FILE).parquet(path)
 
 
 class Folders(NamedTuple):

@@ -29,7 +29,7 @@ def policy_task(
     warehouse: Warehouse, interval: timedelta = POLICY_INTERVAL, audit: Audit = Audit.NONE
 ) -> Task:
     """Merges raw policy rows into the validated table as they arrive."""
-    source = warehouse.log(POLICIES.raw_table).stream()
+    source = warehouse.log(POLICIES.raw_table).placed_stream()
     merge = partial(validated.merge_policies, warehouse, audit=audit)
     return Task(warehouse, POLICIES.name, source, merge, interval)
 
@@ -56,8 +56,8 @@ def claim_task(
 
     # New policies start a micro-batch but bring no rows. A checkpoint fixes its number of sources,
     # so they do that even without ``retry``, which can then be switched on later.
-    claims = warehouse.log(CLAIMS.raw_table).stream()
-    wake_ups = warehouse.log(POLICIES.raw_table).stream().where(F.lit(False)).to(claims.schema)
+    policies, claims = (warehouse.log(feed.raw_table).placed_stream() for feed in FEEDS)
+    wake_ups = policies.where(F.lit(False)).to(claims.schema)
     return Task(warehouse, CLAIMS.name, claims.union(wake_ups), merge, interval)
 
 
